@@ -15,23 +15,29 @@ from deedbook.schema.types import MONEY
 _SPACE = r"\p{IsWhite_Space}*+"
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# Spellings of 0 that the decimal cast can't take: '0e50' overflows it, and '1e-999999999' never ends.
+_NEGLIGIBLE = r"[+-]?(?:[0.]*+[eE]|[0-9.]*+[eE]-0*+[0-9]{6})"
 _WORDS = r"\p{L}++(?: \p{L}++)*+"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _padded(pattern: str) -> str:
+    return rf"\A{_SPACE}({pattern}){_SPACE}\z"
+
+
 def _spelled(text: Column, pattern: str) -> Column:
     """The text without surrounding Unicode white space if it then fits ``pattern``, else ''."""
-    return F.regexp_extract(text, rf"\A{_SPACE}({pattern}){_SPACE}\z", 1)
+    return F.regexp_extract(text, _padded(pattern), 1)
 
 
 def is_integer(text: Column) -> Column:
     """Whether the text is an optional sign and ASCII digits, however many."""
-    return _spelled(text, _INTEGER) != ""
+    return text.rlike(_padded(_INTEGER))
 
 
 def is_number(text: Column) -> Column:
     """Whether the text is a decimal number of any size, with an optional exponent."""
-    return _spelled(text, _NUMBER) != ""
+    return text.rlike(_padded(_NUMBER))
 
 
 def parse_integer(text: Column, integer_type: str) -> Column:
@@ -39,29 +45,19 @@ def parse_integer(text: Column, integer_type: str) -> Column:
     return _spelled(text, _INTEGER).try_cast(integer_type)
 
 
-def _to_decimal(number: Column, decimal_type: DecimalType, unreadable: int | None) -> Column:
-    # The magnitude is judged as a double first: an exact cast of '1e-999999999' would never end.
-    magnitude = F.abs(number.try_cast("double"))
-    return (
-        F.when(number.isNull() | (number == ""), unreadable)
-        .when(magnitude < 10.0 ** -(decimal_type.scale + 1), 0)
-        .when(magnitude < 10.0**decimal_type.precision, number.try_cast(decimal_type))
-        .cast(decimal_type)
-    )
+def _decimal_or_zero(text: Column, decimal_type: DecimalType) -> Column:
+    number = _spelled(text, f"(?!{_NEGLIGIBLE}){_NUMBER}")
+    return F.coalesce(F.nullif(number, F.lit("")), F.lit("0")).try_cast(decimal_type)
 
 
 def parse_decimal(text: Column, decimal_type: DecimalType) -> Column:
     """The exact number, rounded halves away from zero; null if it is unreadable or too large."""
-    return _to_decimal(_spelled(text, _NUMBER), decimal_type, unreadable=None)
-
-
-def without_currency_marks(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("$")), F.lit(","))
+    return F.when(is_number(text), _decimal_or_zero(text, decimal_type))
 
 
 def parse_price(text: Column) -> Column:
-    """Currency text as exact cents. Unreadable or missing text is 0; only an overflow is null."""
-    return _to_decimal(_spelled(without_currency_marks(text), _NUMBER), MONEY, unreadable=0)
+    """Text with any $ and commas as exact cents. Unreadable or missing text is 0; only an overflow is null."""
+    return _decimal_or_zero(F.replace(F.replace(text, F.lit("$")), F.lit(",")), MONEY)
 
 
 def parse_date(text: Column) -> Column:

@@ -34,11 +34,6 @@ def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return first_per_key(batch, key, order).join(stored, list(key), "left_anti")
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert or wholly replace rows. The batch has one row per key."""
-    return stored.join(batch, list(key), "left_anti").unionByName(batch)
-
-
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: str, refresh: Sequence[str]) -> DataFrame:
     """Insert new keys, and update the ``refresh`` columns from each key's last row, even to null.
 

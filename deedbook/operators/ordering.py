@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +13,18 @@ from deedbook.sources.scratch import checkpoint
 _ROW_BITS = 33
 
 
-class Numbered(NamedTuple):
-    rows: DataFrame
-    row_count: int
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start`` in the given order, which must leave no ties.
 
     The rows are sorted into ranges and numbered within each. Only the size of each range is
-    collected, to shift its numbers by the rows before it. The checkpoint fixes the sampled range
-    bounds, so the numbers stay the same when an executor is lost.
+    collected, to shift its numbers by the rows before it. The second checkpoint fixes the sampled
+    range bounds, so the numbers stay the same when an executor is lost.
     """
+    rows = checkpoint(rows)
+    if rows.rdd.getNumPartitions() <= 1:
+        # Spark found the rows few enough for one partition, so there are no ranges to form.
+        return rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + start)
+
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
@@ -33,8 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     first_of_range = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), range_no)
-    numbered = tagged.withColumn(name, first_of_range + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
-    return Numbered(numbered, sum(sizes.values()))
+    return tagged.withColumn(name, first_of_range + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
 def rank_descending(rows: DataFrame, measure: str, key: str, name: str) -> DataFrame:
@@ -42,14 +40,14 @@ def rank_descending(rows: DataFrame, measure: str, key: str, name: str) -> DataF
 
     The unique ``key`` spreads a large group of ties over several ranges.
     """
-    placed = number_rows(rows, [F.desc(measure), key], name).rows
+    placed = number_rows(rows, [F.desc(measure), key], name)
     ranks = placed.groupBy(measure).agg(F.min(name).alias(name))
     return lookup(placed.drop(name), ranks, measure).select(*rows.columns, name)
 
 
 def cut_into_tiles(rows: DataFrame, order: Sequence[Column | str], tiles: int, name: str) -> DataFrame:
     """Cut the ordered rows into consecutive tiles from 1, as SQL's NTILE: earlier ones take the remainder."""
-    placed, row_count = number_rows(rows, order, name)
-    size, remainder = divmod(row_count, tiles)
+    placed = number_rows(rows, order, name)
+    size, remainder = divmod(placed.count(), tiles)
     ends = accumulate(size + (tile < remainder) for tile in range(tiles - 1))
     return placed.withColumn(name, sum(((F.col(name) > end).cast("int") for end in ends), F.lit(1)))

@@ -7,7 +7,7 @@ from deedbook.concurrency import LazyTables
 from deedbook.operators.joins import lookup, union_all
 from deedbook.operators.merge import highest_id
 from deedbook.operators.ordering import number_rows
-from deedbook.plans.lookups import FIRST_UNLISTED_ID, listed_codes
+from deedbook.plans.lookups import FIRST_UNLISTED_ID, listed_codes, listed_names
 from deedbook.schema.books import BOOK_NAMES, BOOKS, FOLDED_FIELDS
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
 from deedbook.sources.books import Tables
@@ -53,7 +53,7 @@ class History(LazyTables):
         return rows
 
     def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._with_lookup_ids(name, number_rows(rows, rows.columns, WAREHOUSE[name].primary_key).rows)
+        return self._with_lookup_ids(name, number_rows(rows, rows.columns, WAREHOUSE[name].primary_key))
 
     def _zip_cities(self) -> DataFrame:
         """Each ZIP with the city of its first property, else of its first office."""
@@ -70,11 +70,10 @@ class History(LazyTables):
     def _with_unlisted_codes(self, name: str) -> DataFrame:
         table, book_column = WAREHOUSE[name], FOLDED_FIELDS[name][0].name
         code = table.natural_key[0]
-        listed = listed_codes(self.spark, name)
         used = union_all(
             self._books[book.name].select(F.col(book_column).alias(code))
             for book in BOOKS.values()
             if book_column in book.columns
         )
-        unlisted = used.join(F.broadcast(listed), code, "left_anti").distinct()
-        return union_all([listed, number_rows(unlisted, [code], table.primary_key, FIRST_UNLISTED_ID).rows])
+        unlisted = used.where(~F.col(code).isin(listed_names(name))).distinct()
+        return union_all([listed_codes(self.spark, name), number_rows(unlisted, [code], table.primary_key, FIRST_UNLISTED_ID)])

@@ -19,7 +19,7 @@ from deedbook.plans.resolve import UNRESOLVED_ROWS
 from deedbook.plans.staging import REJECTED_LINES
 from deedbook.schema.feed import STAGING
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
-from deedbook.sources.books import Source, open_books, open_feed
+from deedbook.sources.books import Source, open_books
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Warehouse
 
@@ -50,7 +50,8 @@ _PROPOSALS = {
 # Likewise for the intermediate results that several tables share.
 _INTERMEDIATES = {
     "roster": (resolve.client_roster, "clients"),
-    "looked_up": (resolve.look_up, STAGING.name, "cities", "neighborhoods", "zip_codes", "agents", "roster"),
+    "numbered": (resolve.with_row_numbers, STAGING.name),
+    "looked_up": (resolve.look_up, "numbered", "cities", "neighborhoods", "zip_codes", "agents", "roster"),
     "resolved_records": (resolve.resolved_records, "looked_up"),
     "home_records": (resolve.home_records, "resolved_records", "properties"),
     "listing_records": (resolve.listing_records, "home_records", "listings", "roster"),
@@ -62,16 +63,16 @@ _QUARANTINES = {"staging": [REJECTED_LINES], "facts": [UNRESOLVED_ROWS]}
 
 
 class Load(LazyTables):
-    """The tables of ``target`` after a load of ``lines``, uncommitted.
+    """The tables of ``target`` after a load of ``feed``, uncommitted.
 
     Asking for a table merges and writes it, along with those that it depends on and no others.
     The rows that count as stored are those of ``history`` if it is given, else the target's own.
     """
 
-    def __init__(self, target: Warehouse, lines: DataFrame, *, history: History | None = None, strict: bool = False):
+    def __init__(self, target: Warehouse, feed: Source, *, history: History | None = None, strict: bool = False):
         super().__init__(target.spark, [*WAREHOUSE, *_INTERMEDIATES, REJECTED_LINES, UNRESOLVED_ROWS], self._build)
         self.target = target
-        self._checked = staging.check_lines(lines)
+        self._checked = staging.checked_feed(self.spark, feed)
         self._history = history
         self._stored = history or target.snapshot()
         self._strict = strict
@@ -98,7 +99,7 @@ class Load(LazyTables):
             batch = staging.latest_by_delivery(staging.committed_lines(self._checked, verdicts))
         else:
             batch = staging.staged_rows(self._checked)
-        return staging.upsert_staged(self.target, materialize(batch) if STAGING.name in self.target else batch)
+        return staging.upsert_staged(self.target, batch)
 
     def _merge(self, name: str) -> DataFrame:
         proposal, stored, last_id = concurrently(
@@ -156,7 +157,7 @@ def load_feed(
     if reset and not resuming:
         target.clear()
 
-    load = Load(target, open_feed(spark, feed), strict=strict)
+    load = Load(target, feed, strict=strict)
     for stage, tables in STAGES.items():
         if stage in done:
             load.provide({name: target[name] for name in tables})

@@ -27,6 +27,10 @@ _LISTED = {
 }
 
 
+def listed_names(name: str) -> list[str]:
+    return [code for code, *_ in _LISTED[name]]
+
+
 def listed_codes(spark: SparkSession, name: str) -> DataFrame:
     """The rows that the policy gives a lookup table."""
     table = WAREHOUSE[name]

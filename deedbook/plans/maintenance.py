@@ -36,7 +36,7 @@ def insert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
     """
     table = WAREHOUSE[name]
     if table.primary_key not in batch.columns:
-        batch = number_rows(batch, batch.columns, table.primary_key, highest_id(WAREHOUSE, warehouse, name) + 1).rows
+        batch = number_rows(batch, batch.columns, table.primary_key, highest_id(WAREHOUSE, warehouse, name) + 1)
     before = warehouse.snapshot()
     append_batch(warehouse, table, batch)
     _commit_if_sound(warehouse, before, name)

@@ -59,7 +59,7 @@ class Proposal:
 
     def _with_ids(self, table: Table, rows: DataFrame, highest_id: int) -> DataFrame:
         if self.new_ids is NewIds.CONSECUTIVE:
-            return number_rows(rows, [ARRIVAL], table.primary_key, highest_id + 1).rows
+            return number_rows(rows, [ARRIVAL], table.primary_key, highest_id + 1)
         offset = highest_id if self.new_ids is NewIds.BY_ARRIVAL else 0
         return rows.withColumn(table.primary_key, F.col(ARRIVAL) + offset)
 

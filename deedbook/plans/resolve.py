@@ -15,7 +15,7 @@ from deedbook.operators.joins import lookup
 from deedbook.operators.merge import first_per_key
 from deedbook.operators.ordering import number_rows
 from deedbook.plans.proposal import ARRIVAL, with_id
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import checkpoint, materialize
 from deedbook.sources.warehouse import names_by_id
 
 UNRESOLVED_ROWS = "unresolved_rows"
@@ -33,8 +33,8 @@ LOOKUP_FLAGS = {
 
 def client_roster(clients: DataFrame) -> DataFrame:
     """Every client with a ``seat``, their place from 0 by ascending id, and the number of ``seats``."""
-    roster, seats = number_rows(clients.select("client_id", "email"), ["client_id"], "seat", start=0)
-    return roster.withColumn("seats", F.lit(seats).cast("bigint"))
+    roster = number_rows(clients.select("client_id", "email"), ["client_id"], "seat", start=0)
+    return roster.withColumn("seats", F.lit(clients.count()).cast("bigint"))
 
 
 def seat_from_seller(steps: Column | int) -> Column:
@@ -48,10 +48,15 @@ def with_seated_client(rows: DataFrame, roster: DataFrame, seat: Column, name: s
     return lookup(rows.withColumn("seat", seat), seated, "seat").drop("seat")
 
 
+def with_row_numbers(staged: DataFrame) -> DataFrame:
+    """Add ``row_no``, the place by ``raw_id`` among all staged rows. Only the ids are sorted."""
+    return staged.join(number_rows(staged.select("raw_id"), ["raw_id"], "row_no"), "raw_id")
+
+
 def look_up(
     staged: DataFrame, cities: DataFrame, neighborhoods: DataFrame, zips: DataFrame, agents: DataFrame, roster: DataFrame
 ) -> DataFrame:
-    """Every staged row with its ``row_no`` and its six ids, null where a lookup fails."""
+    """Every numbered staged row with its six ids, null where a lookup fails."""
     sellers = first_per_key(roster, ["email"], "client_id").withColumnsRenamed(
         {"email": "client_email", "client_id": "seller_client_id", "seat": "seller_seat"}
     )
@@ -60,6 +65,7 @@ def look_up(
     rows = with_id(rows, "agents", agents, on=["agent_email"], how="left")
     rows = lookup(rows, sellers, "client_email", "left").select(
         "raw_id",
+        "row_no",
         F.col("property_address").alias("address"),
         "zip_code_id",
         "neighborhood_id",
@@ -78,7 +84,7 @@ def look_up(
         "seller_seat",
         "seats",
     )
-    return number_rows(rows, ["raw_id"], "row_no").rows
+    return checkpoint(rows)
 
 
 def _with_neighborhood(staged: DataFrame, neighborhoods: DataFrame) -> DataFrame:
@@ -94,7 +100,8 @@ def _with_neighborhood(staged: DataFrame, neighborhoods: DataFrame) -> DataFrame
 def unresolved_rows(looked_up: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows that fail a lookup, whole and with a flag for each lookup."""
     flags = looked_up.select("raw_id", *(F.isnull(column).alias(flag) for flag, column in LOOKUP_FLAGS.items()))
-    return staged.join(flags.where(F.greatest(*LOOKUP_FLAGS)), "raw_id")
+    # Once Spark can see that the failures are few, it fetches their rows without shuffling staging.
+    return staged.join(materialize(flags.where(F.greatest(*LOOKUP_FLAGS))), "raw_id")
 
 
 def _cycle(values: range) -> Column:
@@ -129,13 +136,13 @@ def with_buyer(records: DataFrame, roster: DataFrame) -> DataFrame:
 def home_records(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Resolved records with their ``property_id`` in place of the home's description."""
     described = ["raw_id", "address", "neighborhood_id", "property_type_id", "bedrooms", "bathrooms", "sqft"]
-    return materialize(with_id(records, "properties", properties).drop(*described))
+    return checkpoint(with_id(records, "properties", properties).drop(*described))
 
 
 def listing_records(records: DataFrame, listings: DataFrame, roster: DataFrame) -> DataFrame:
     """Home records with their ``listing_id`` and buyer."""
     described = ["property_id", "zip_code_id", "service_type_id", "asking_price", "seller_seat"]
-    return materialize(with_buyer(with_id(records, "listings", listings), roster).drop(*described))
+    return checkpoint(with_buyer(with_id(records, "listings", listings), roster).drop(*described))
 
 
 def closed_records(records: DataFrame) -> DataFrame:
@@ -146,4 +153,4 @@ def closed_records(records: DataFrame) -> DataFrame:
 def deal_records(records: DataFrame, transactions: DataFrame) -> DataFrame:
     """Closed records with their ``transaction_id``."""
     booked = [ARRIVAL, "transaction_id", "buyer_client_id", "service_type", "closing_date", "commission"]
-    return materialize(with_id(records, "transactions", transactions).select(booked))
+    return checkpoint(with_id(records, "transactions", transactions).select(booked))

@@ -1,17 +1,17 @@
 """Validate and type the feed's lines, and keep the latest version of each record in staging."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import policy
 from deedbook.functions.parsing import parse_date, parse_decimal, parse_integer, parse_price, parse_state
 from deedbook.operators.joins import lookup
-from deedbook.operators.merge import last_per_key, replace_rows
+from deedbook.operators.merge import last_per_key
 from deedbook.schema.feed import FEED, STAGING, TEXT_LIMITS
 from deedbook.schema.types import ONE_PLACE
+from deedbook.sources.books import Source, open_feed
 from deedbook.sources.store import TableStore
 
 REJECTED_LINES = "rejected_lines"
@@ -43,6 +43,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("parsed", F.explode(F.array(values))).withColumn("reason", reason)
 
 
+def checked_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """The checked lines of a source's feed."""
+    return check_lines(open_feed(spark, source, spread=True))
+
+
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that staging can't hold, whole and with their reason."""
     return checked.where(F.isnotnull("reason")).select(*FEED.columns, "reason")
@@ -89,13 +94,8 @@ def latest_by_delivery(typed_lines: DataFrame) -> DataFrame:
 
 
 def upsert_staged(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Insert or wholly replace staged rows, rewriting only the files that hold a replaced record.
-
-    The batch is read several times if staging exists, so the caller should materialize it then.
-    """
-    if STAGING.name not in store:
-        return store.replace(STAGING.name, batch)
-    return store.merge(STAGING.name, batch.select("raw_id"), partial(replace_rows, batch=batch, key=["raw_id"]))
+    """Insert or wholly replace staged rows, and return all of staging."""
+    return store.upsert(STAGING.name, batch, ["raw_id"])
 
 
 def quarantine_lines(store: TableStore, checked: DataFrame) -> DataFrame:

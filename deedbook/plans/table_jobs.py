@@ -14,7 +14,7 @@ from deedbook.operators.joins import lookup
 from deedbook.plans.history import History
 from deedbook.plans.load import Load
 from deedbook.plans.resolve import LOOKUP_FLAGS, UNRESOLVED_ROWS, with_buyer
-from deedbook.sources.books import Source, open_books, open_feed
+from deedbook.sources.books import Source, open_books
 from deedbook.sources.warehouse import Warehouse, as_books, names_by_id
 
 _HOME = ["address", "zip_code"]
@@ -24,7 +24,7 @@ _LISTING = [*_HOME, "list_date"]
 def trial_load(spark: SparkSession, source: Source, target: str | None, *tables: str) -> Load:
     """Merge the source's feed with its books as far as ``tables`` need it, and commit what was written."""
     history = History(spark, open_books(spark, source))
-    load = Load(Warehouse.create(spark, target), open_feed(spark, source), history=history)
+    load = Load(Warehouse.create(spark, target), source, history=history)
     load.together(*tables)
     load.target.commit()
     return load

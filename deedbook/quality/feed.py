@@ -7,7 +7,7 @@ from deedbook.functions.labels import as_map, or_empty
 from deedbook.functions.money import difference
 from deedbook.operators.joins import union_all
 from deedbook.operators.windows import OrderedGroups
-from deedbook.plans.staging import check_lines, good_lines, staged_rows
+from deedbook.plans.staging import checked_feed, good_lines, staged_rows
 from deedbook.schema.feed import FEED_KEYS, STAGING
 from deedbook.sources.books import Source, open_feed
 from deedbook.sources.scratch import materialize
@@ -26,7 +26,7 @@ _KEY_FIELDS = ["agent_email", "client_email", "office_name", "property_address",
 def feed_correction_log(spark: SparkSession, source: Source) -> DataFrame:
     """For each good line that replaces an earlier one, the staging columns whose cleaned value it changed."""
     columns = sorted(STAGING.columns[1:])
-    lines = materialize(good_lines(check_lines(open_feed(spark, source))))
+    lines = materialize(good_lines(checked_feed(spark, source)))
     versions = OrderedGroups.of(lines, ["raw_id"], "line_id").lag(F.struct("line_id", *columns), "previous").rows
     changed = F.array_compact(F.array([F.expr(f"if({name} <> previous.{name}, '{name}', NULL)") for name in columns]))
     return versions.where(F.isnotnull("previous")).select(
@@ -44,7 +44,7 @@ def feed_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     ``first_value`` is the value of the lowest ``raw_id``, and ``dissenting_records`` hold another.
     """
     used = dict.fromkeys(column for key, attributes in _ENTITIES.values() for column in [*key, *attributes])
-    staged = materialize(staged_rows(check_lines(open_feed(spark, source)), ["raw_id", *used]))
+    staged = materialize(staged_rows(checked_feed(spark, source), ["raw_id", *used]))
     subject = ["entity", "entity_key", "key_zip", "attribute"]
     return (
         union_all(_descriptions(staged, entity) for entity in _ENTITIES)
@@ -82,7 +82,7 @@ def _descriptions(staged: DataFrame, entity: str) -> DataFrame:
 def listing_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each listing's versions: the runs of consecutive staged records with one asking price and status."""
     listing, terms = FEED_KEYS["listing"], ["asking_price", "status"]
-    staged = materialize(staged_rows(check_lines(open_feed(spark, source)), ["raw_id", *listing, *terms]))
+    staged = materialize(staged_rows(checked_feed(spark, source), ["raw_id", *listing, *terms]))
     starts_version = ~F.equal_null(F.struct(terms), "previous")
     records = (
         OrderedGroups.of(staged, listing, "raw_id")

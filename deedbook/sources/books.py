@@ -16,6 +16,11 @@ from deedbook.sources.warehouse import Warehouse, as_books
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
+_MIN_BYTES_PER_TASK = 512 * 2**10
+_MAX_BYTES_PER_TASK = 128 * 2**20
+# Spreading pays only if it puts this many times more tasks to work.
+_MIN_GAIN = 4
+
 
 def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
@@ -32,10 +37,26 @@ def open_books(spark: SparkSession, source: Source) -> Tables:
     return LazyTables(spark, BOOKS, lambda name: _read_table(spark, source, BOOKS[name]))
 
 
-def open_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """The feed's lines: a folder's ``deal_feed.parquet``, CSV deliveries, or a given DataFrame."""
+def open_feed(spark: SparkSession, source: Source, *, spread: bool = False) -> DataFrame:
+    """The feed's lines: a folder's ``deal_feed.parquet``, CSV deliveries, or a given DataFrame.
+
+    Parsing a line costs more than moving it, and neither a CSV file nor a row group can be split.
+    So ``spread`` deals a small feed that comes in few pieces out to all cores. A large one is never shuffled.
+    """
     if isinstance(source, Mapping):
         return source[FEED.name]
-    if Folder(spark, str(source)).has(f"{FEED.name}.parquet"):
-        return _read_table(spark, source, FEED)
-    return read_feed_csv(spark, str(source)).select(FEED.columns)
+    location = str(source)
+    if Folder(spark, location).has(f"{FEED.name}.parquet"):
+        lines, location = _read_table(spark, location, FEED), f"{location}/{FEED.name}.parquet"
+    else:
+        lines = read_feed_csv(spark, location).select(FEED.columns)
+    return _spread(lines, Folder(spark, location).size()) if spread else lines
+
+
+def _spread(lines: DataFrame, size: int) -> DataFrame:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    if tasks < _MIN_GAIN or size > cores * _MAX_BYTES_PER_TASK:
+        return lines
+    busy_tasks = lines.select(F.spark_partition_id()).distinct().count()
+    return lines.repartition(tasks, "line_id") if busy_tasks * _MIN_GAIN <= tasks else lines

@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """How many bytes lie at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))

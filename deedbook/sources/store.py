@@ -51,6 +51,14 @@ class TableStore(Mapping[str, DataFrame]):
             raise FileExistsError(f"{store.root} already holds tables")
         return store
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Self:
+        """Open a store that must exist, so that a mistyped folder doesn't pass for an empty one."""
+        store = cls(spark, root, version)
+        if not store.version:
+            raise FileNotFoundError(f"{root} holds no tables")
+        return store
+
     def __getitem__(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*self.paths(name)).to(schema)
@@ -94,6 +102,16 @@ class TableStore(Mapping[str, DataFrame]):
         """Add rows without rewriting the stored ones, and return the whole table."""
         return self._write(name, rows, self._tables[name]["parts"] if name in self else [])
 
+    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Insert or wholly replace rows, of which there is one per key, and return the whole table."""
+        if name not in self:
+            return self.replace(name, rows)
+        aside = self.snapshot()
+        keys = aside.replace(name, rows).select(key)
+        self.merge(name, keys, lambda stored: stored.join(keys, key, "left_anti"))
+        self._tables[name]["parts"] += aside._tables[name]["parts"]
+        return self[name]
+
     def merge(self, name: str, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Rewrite only the files that hold one of ``keys``, and return the whole table.
 
