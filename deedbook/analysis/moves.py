@@ -18,13 +18,9 @@ def move_chains(spark: SparkSession, source: Source, days: int = 60) -> DataFram
     chain's last deal, and ``chain_volume`` sums the prices from this deal through that one.
     """
     deals = closed_listings(open_books(spark, source)).where(F.col("service_name").isin(*policy.SALE_SERVICES))
-    sold = deals.select(
-        F.col("transaction_id").alias("node"),
-        F.col("seller_client_id").alias("mover"),
-        "closing_date",
-        F.col("agreed_price").cast(MONEY_TOTAL).alias("weight"),
-    )
-    bought = deals.select(F.col("transaction_id").alias("next"), F.col("buyer_client_id").alias("mover"), "closing_date")
+    weighed = deals.withColumn("weight", F.col("agreed_price").cast(MONEY_TOTAL))
+    sold = weighed.selectExpr("transaction_id AS node", "seller_client_id AS mover", "closing_date", "weight")
+    bought = deals.selectExpr("transaction_id AS next", "buyer_client_id AS mover", "closing_date")
     return follow_chains(with_next_event(sold, bought, ["mover"], "closing_date", days, "next")).toDF(
         "transaction_id", "next_transaction_id", "last_transaction_id", "links", "chain_volume"
     )

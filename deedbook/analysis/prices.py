@@ -19,9 +19,9 @@ _QUANTILES = {"p10_ppsf": 0.1, "p50_ppsf": 0.5, "p90_ppsf": 0.9}
 
 def neighborhood_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each neighborhood's exact median price per square foot by year, beside its city's and last year's."""
-    priced = sales(open_books(spark, source)).select(*NEIGHBORHOOD, F.year("closing_date").alias("closing_year"), "ppsf")
-    medians = partial(exact_medians, materialize(priced), value="ppsf")
     local_year, city_year = [*NEIGHBORHOOD, "closing_year"], ["city_name", "closing_year"]
+    sold = sales(open_books(spark, source)).withColumn("closing_year", F.year("closing_date"))
+    medians = partial(exact_medians, materialize(sold.select(*local_year, "ppsf")), value="ppsf")
     local, city = concurrently(spark, [partial(medians, local_year), partial(medians, city_year)])
 
     year_before = Window.partitionBy(NEIGHBORHOOD).orderBy("closing_year").rangeBetween(-1, -1)

@@ -1,7 +1,8 @@
 -- Each sale listing against the similar homes sold in the year before.
 -- uses: sales
 WITH offered AS (
-    SELECT * FROM listings JOIN brokerage_properties USING (property_id) WHERE service_name IN ('Sell', 'Buy') AND sqft > 0
+    SELECT * FROM listings JOIN brokerage_properties USING (property_id)
+    WHERE service_name IN ('Sell', 'Buy') AND sqft > 0
 )
 SELECT listing_id, count(transaction_id) AS comparable_count, sum(agreed_price) / sum(s.sqft) AS comparable_ppsf,
        comparable_ppsf * o.sqft AS indicated_price, asking_price / indicated_price AS ask_ratio

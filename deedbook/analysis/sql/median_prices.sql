@@ -7,7 +7,10 @@ WITH areas AS (
 ), cities AS (
     SELECT city_name, closing_year, median(ppsf) AS city_median_ppsf FROM sales GROUP BY ALL
 ), earlier AS (
-    SELECT neighborhood_name, city_name, closing_year + 1 AS closing_year, median_ppsf AS prev_year_median_ppsf FROM areas
+    SELECT neighborhood_name, city_name, closing_year + 1 AS closing_year, median_ppsf AS prev_year_median_ppsf
+    FROM areas
 )
 SELECT *
-FROM areas JOIN cities USING (city_name, closing_year) LEFT JOIN earlier USING (neighborhood_name, city_name, closing_year)
+FROM areas
+JOIN cities USING (city_name, closing_year)
+LEFT JOIN earlier USING (neighborhood_name, city_name, closing_year)

@@ -1,9 +1,9 @@
--- Office revenue on a full calendar.
+-- Office revenue on a full calendar. Division is on whole cents, so that it is exact.
 -- uses: office_month_revenue
 WITH calendar AS (
     SELECT office_name,
-           strftime(unnest(generate_series(min(tx_month || '-01')::DATE, max(tx_month || '-01')::DATE, INTERVAL 1 MONTH)),
-                    '%Y-%m') AS tx_month
+           strftime(unnest(generate_series(min(tx_month || '-01')::DATE, max(tx_month || '-01')::DATE,
+                                           INTERVAL 1 MONTH)), '%Y-%m') AS tx_month
     FROM office_month_revenue
     GROUP BY office_name
 ), filled AS (
@@ -11,7 +11,9 @@ WITH calendar AS (
     FROM calendar LEFT JOIN office_month_revenue USING (office_name, tx_month)
 )
 SELECT *,
-       (sum(monthly_rev) OVER (PARTITION BY office_name, left(tx_month, 4) ORDER BY tx_month))::DECIMAL(22, 2) AS ytd_rev,
+       (sum(monthly_rev) OVER (PARTITION BY office_name, left(tx_month, 4) ORDER BY tx_month))::DECIMAL(22, 2)
+           AS ytd_rev,
        lag(monthly_rev, 12) OVER (PARTITION BY office_name ORDER BY tx_month) AS year_ago_rev,
-       (100 * (monthly_rev - year_ago_rev) / nullif(year_ago_rev, 0))::DECIMAL(30, 9)::DECIMAL(22, 2) AS yoy_growth_pct
+       (((monthly_rev - year_ago_rev) * 100)::HUGEINT * 100000 // nullif(year_ago_rev * 100, 0)::HUGEINT
+        * 0.001)::DECIMAL(22, 2) AS yoy_growth_pct
 FROM filled

@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ from deedbook.session import build_session
 from deedbook.sources.feed_csv import write_feed_csv
 from deedbook.sources.warehouse import Warehouse
 
+_CHOICES = {"job": JOBS, "table": WAREHOUSE}
+
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return control_totals(create_warehouse(spark, args.warehouse, args.history))
@@ -62,11 +64,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedbook", description="Load, check and report on a brokerage's warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, summary: str, *positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, *positionals: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(action=action)
         for positional in positionals:
-            options.add_argument(positional, choices={"job": JOBS, "table": WAREHOUSE}.get(positional), metavar=positional)
+            options.add_argument(positional, choices=_CHOICES.get(positional), metavar=positional)
         options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         options.add_argument("--rows", type=int, default=50, help="how many rows to show (default: %(default)s)")
         return options

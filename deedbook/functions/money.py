@@ -31,7 +31,7 @@ def to_cents(amount: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column, places: int = 2) -> Column:
     """The rounded quotient; null if the divisor is 0.
 
-    Decimal division rounds by itself, and rounding its result again can be off by one digit.
+    A decimal quotient comes already rounded, and rounding it again can be off by one digit.
     Truncating to one place more loses nothing that the rounding needs.
     """
     scaled = dividend.cast(DecimalType(28, 2)) * 10 ** (places + 1)

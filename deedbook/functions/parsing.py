@@ -14,12 +14,18 @@ from deedbook.schema.types import MONEY
 
 _SPACE = r"\p{IsWhite_Space}*+"
 _INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-# Spellings of 0 that the decimal cast can't take: '0e50' overflows it, and '1e-999999999' never ends.
-_NEGLIGIBLE = r"[+-]?(?:[0.]*+[eE]|[0-9.]*+[eE]-0*+[0-9]{6})"
+_MANTISSA = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_MANTISSA}(?:[eE]{_INTEGER})?"
 _WORDS = r"\p{L}++(?: \p{L}++)*+"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The decimal cast fails on absurd exponents: it takes '0e50' for an overflow, never ends on
+# '1e-999999999' and crashes on '1e2147483647'. So this pattern skips what is 0 anyway, and captures
+# only six digits of an exponent, which overflow just as surely.
+_NEGLIGIBLE = r"[+-]?(?:[0.]*+[eE]|[0-9.]*+[eE]-0*+[0-9]{6})"
+_SHORT_EXPONENT = r"[eE][+-]?(?=[0-9])0*+[0-9]{0,6}+"
+_CASTABLE_NUMBER = rf"\A{_SPACE}(?!{_NEGLIGIBLE})({_MANTISSA}(?:{_SHORT_EXPONENT})?)[0-9]*+{_SPACE}\z"
+
 
 def _padded(pattern: str) -> str:
     return rf"\A{_SPACE}({pattern}){_SPACE}\z"
@@ -46,7 +52,7 @@ def parse_integer(text: Column, integer_type: str) -> Column:
 
 
 def _decimal_or_zero(text: Column, decimal_type: DecimalType) -> Column:
-    number = _spelled(text, f"(?!{_NEGLIGIBLE}){_NUMBER}")
+    number = F.regexp_extract(text, _CASTABLE_NUMBER, 1)
     return F.coalesce(F.nullif(number, F.lit("")), F.lit("0")).try_cast(decimal_type)
 
 

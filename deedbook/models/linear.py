@@ -42,7 +42,8 @@ def _fitted_score(
 ) -> Column:
     examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
     model = estimator.fit(examples)
-    return sum((weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features)), F.lit(model.intercept))
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
+    return sum(terms, F.lit(model.intercept))
 
 
 def fitted_probability(rows: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:

@@ -16,8 +16,9 @@ _TIME_ORIGIN = date(2019, 1, 1)
 
 def with_best_school(homes: DataFrame, books: Tables, how: str = "inner") -> DataFrame:
     """Add ``rating``, the highest among the rated schools linked to each row's property."""
-    ratings = books["school_proximity"].groupBy("property_id").agg(F.max("school_rating").cast("double").alias("rating"))
-    return lookup(homes, ratings.dropna(), "property_id", how)
+    rated = books["school_proximity"].where(F.isnotnull("school_rating"))
+    ratings = rated.groupBy("property_id").agg(F.max("school_rating").cast("double").alias("rating"))
+    return lookup(homes, ratings, "property_id", how)
 
 
 def school_premium_fit(spark: SparkSession, source: Source, min_sales: int = 30) -> DataFrame:

@@ -19,11 +19,12 @@ def buyer_segments(spark: SparkSession, source: Source, segments: int = 4, seed:
     ``recency_days`` runs from a buyer's last closing to the firm's.
     """
     buyers = materialize(_buyers(open_books(spark, source)))
-    if buyers.isEmpty():
+    traits = [F.log1p("deal_count"), F.log1p(F.greatest("volume", F.lit(0))), F.col("recency_days")]
+    coordinates = _standardized(buyers, traits)
+    if not coordinates:
         return buyers.withColumn("segment", F.lit(1))
 
-    traits = [F.log1p("deal_count"), F.log1p(F.greatest("volume", F.lit(0))), F.col("recency_days")]
-    points = buyers.withColumn("features", array_to_vector(F.array(_standardized(buyers, traits))))
+    points = buyers.withColumn("features", array_to_vector(F.array(coordinates)))
     clustered = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
     volumes = dict(clustered.groupBy("prediction").avg("volume").collect())
     numbers = code_ids(sorted(volumes, key=lambda cluster: (-volumes[cluster], cluster)))
@@ -34,7 +35,11 @@ def _buyers(books: Tables) -> DataFrame:
     deals = closed_deals(books)
     return (
         deals.groupBy(F.col("buyer_client_id").alias("client_id"))
-        .agg(F.count("*").alias("deal_count"), total("agreed_price").alias("volume"), F.max("closing_date").alias("last"))
+        .agg(
+            F.count("*").alias("deal_count"),
+            total("agreed_price").alias("volume"),
+            F.max("closing_date").alias("last"),
+        )
         .join(books["brokerage_clients"], "client_id", "left_semi")
         .withColumn("recency_days", F.datediff(deals.agg(F.max("closing_date")).scalar(), "last"))
         .drop("last")
@@ -42,6 +47,6 @@ def _buyers(books: Tables) -> DataFrame:
 
 
 def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
-    """The traits scaled to mean 0 and variance 1 over the rows; a constant one becomes 0."""
+    """The traits that vary over the rows, scaled to mean 0 and variance 1."""
     moments = rows.select([F.struct(F.avg(t), F.stddev_pop(t), F.min(t) < F.max(t)) for t in traits]).first()
-    return [(trait - mean) / spread if varies else F.lit(0.0) for trait, (mean, spread, varies) in zip(traits, moments)]
+    return [(trait - mean) / spread for trait, (mean, spread, varies) in zip(traits, moments) if varies]

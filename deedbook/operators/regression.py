@@ -22,12 +22,16 @@ def least_squares(rows: DataFrame, keys: Sequence[str], target: str, regressors:
     def cell(row: int, column: int) -> Column:
         return F.col(f"cov_{row}_{column}")
 
+    def covariance(row: int, column: int) -> Column:
+        # Spelled alike on both sides of the diagonal, so that Spark computes it once.
+        return F.covar_pop(variables[min(row, column)], variables[max(row, column)])
+
     system = rows.groupBy(*keys).agg(
         F.count("*").alias("size"),
         F.lit(True).alias("is_unique"),
         *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(variables)),
         *(F.avg(F.col(name) * F.col(name)).alias(f"square_{i}") for i, name in enumerate(regressors)),
-        *(F.covar_pop(variables[min(i, j)], variables[max(i, j)]).alias(f"cov_{i}_{j}") for i, j in product(places, places)),
+        *(covariance(i, j).alias(f"cov_{i}_{j}") for i, j in product(places, places)),
     )
     for pivot in range(y):
         step = {"is_unique": F.col("is_unique") & (cell(pivot, pivot) > _SINGULAR * F.col(f"square_{pivot}"))}

@@ -35,7 +35,9 @@ def with_trailing_sums(
     return lookup(rows, sums.where("_asked").drop("_asked"), place)
 
 
-def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str, days: int, value: str) -> DataFrame:
+def with_next_event(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str, days: int, value: str
+) -> DataFrame:
     """Add ``value`` of the key's first event from 1 to ``days`` days after a row, else null.
 
     Of several events on one day, the lowest value wins.

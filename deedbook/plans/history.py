@@ -76,4 +76,5 @@ class History(LazyTables):
             if book_column in book.columns
         )
         unlisted = used.where(~F.col(code).isin(listed_names(name))).distinct()
-        return union_all([listed_codes(self.spark, name), number_rows(unlisted, [code], table.primary_key, FIRST_UNLISTED_ID)])
+        numbered = number_rows(unlisted, [code], table.primary_key, FIRST_UNLISTED_ID)
+        return union_all([listed_codes(self.spark, name), numbered])

@@ -102,9 +102,9 @@ class Load(LazyTables):
         return staging.upsert_staged(self.target, batch)
 
     def _merge(self, name: str) -> DataFrame:
+        propose = partial(self._apply, *_PROPOSALS[name])
         proposal, stored, last_id = concurrently(
-            self.spark,
-            [partial(self._apply, *_PROPOSALS[name]), lambda: self._stored[name], partial(self.highest_stored_id, name)],
+            self.spark, [propose, lambda: self._stored[name], lambda: self.highest_stored_id(name)]
         )
         if proposal.refresh:
             return self.target.replace(name, proposal.upserted(WAREHOUSE[name], stored, last_id))

@@ -77,5 +77,5 @@ def with_id(rows: DataFrame, name: str, parent: DataFrame, on: Sequence[str] = (
     """
     table = WAREHOUSE[name]
     key = on or table.natural_key
-    ids = parent.groupBy(table.natural_key).min(table.primary_key).toDF(*key, table.primary_key)
-    return lookup(rows, ids, key, how)
+    ids = parent.groupBy(table.natural_key).agg(F.min(table.primary_key).alias(table.primary_key))
+    return lookup(rows, ids.toDF(*key, table.primary_key), key, how)

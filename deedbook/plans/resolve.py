@@ -54,7 +54,12 @@ def with_row_numbers(staged: DataFrame) -> DataFrame:
 
 
 def look_up(
-    staged: DataFrame, cities: DataFrame, neighborhoods: DataFrame, zips: DataFrame, agents: DataFrame, roster: DataFrame
+    staged: DataFrame,
+    cities: DataFrame,
+    neighborhoods: DataFrame,
+    zips: DataFrame,
+    agents: DataFrame,
+    roster: DataFrame,
 ) -> DataFrame:
     """Every numbered staged row with its six ids, null where a lookup fails."""
     sellers = first_per_key(roster, ["email"], "client_id").withColumnsRenamed(

@@ -3,7 +3,8 @@
 -- uses: merged_clients, loaded_assignments, merged_properties, loaded_features, merged_school_links, merged_listings
 -- uses: loaded_appointments, merged_open_houses, merged_sign_ins, merged_deals, loaded_participants
 -- uses: merged_revenues, merged_expenses
-SELECT 'staging' AS stage, 'staging_raw_data' AS table_name, count(*) AS row_count, NULL AS amount_total FROM staged_rows
+SELECT 'staging' AS stage, 'staging_raw_data' AS table_name, count(*) AS row_count, NULL AS amount_total
+FROM staged_rows
 UNION ALL SELECT 'lookups', unnest(['states', 'service_types']), 3, NULL
 UNION ALL SELECT 'lookups', unnest(['cities', 'property_types', 'expense_categories', 'school_districts']), 5, NULL
 UNION ALL SELECT 'places', 'zip_codes', count(*), NULL FROM merged_zip_codes

@@ -10,5 +10,6 @@ SELECT client_id, c.email, c.first_name, c.last_name, c.phone, client_type, agen
 FROM brokerage_clients c LEFT JOIN agents ON agent_id = assigned_agent_id
 UNION ALL
 SELECT (SELECT coalesce(max(client_id), 0) FROM brokerage_clients) + row_number() OVER (ORDER BY raw_id), client_email,
-       split_part(client_full_name, ' ', 1), split_part(client_full_name, ' ', 2), client_phone, client_type, agent_email
+       split_part(client_full_name, ' ', 1), split_part(client_full_name, ' ', 2),
+       client_phone, client_type, agent_email
 FROM added

@@ -12,4 +12,6 @@ SELECT coalesce(transaction_id, (SELECT coalesce(max(id), 0) FROM used) + head.c
        coalesce(tail.agreed_price, agreed_price) AS agreed_price,
        coalesce(tail.closing_date, closing_date) AS closing_date,
        coalesce(status, 'Closed') AS status
-FROM stored_deals LEFT JOIN agents ON agent_id = closing_agent_id FULL JOIN fed_deals USING (address, zip_code, list_date)
+FROM stored_deals
+LEFT JOIN agents ON agent_id = closing_agent_id
+FULL JOIN fed_deals USING (address, zip_code, list_date)

@@ -9,7 +9,8 @@ WITH all_deals AS (
     SELECT transaction_id, amount AS earned, 0 AS spent
     FROM merged_revenues JOIN merged_deals USING (address, zip_code, list_date)
     UNION ALL SELECT transaction_id, amount, 0 FROM revenues ANTI JOIN merged_revenues USING (revenue_id)
-    UNION ALL SELECT transaction_id, 0, amount FROM merged_expenses JOIN merged_deals USING (address, zip_code, list_date)
+    UNION ALL SELECT transaction_id, 0, amount
+              FROM merged_expenses JOIN merged_deals USING (address, zip_code, list_date)
     UNION ALL SELECT transaction_id, 0, amount FROM expenses ANTI JOIN merged_expenses USING (expense_id)
 ), placed AS (
     SELECT state_abbr, agreed_price, earned, spent

@@ -23,10 +23,14 @@ def client_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     clients = open_books(spark, source)["brokerage_clients"]
     digits = F.regexp_replace("phone", "[^0-9]", "")
-    keys = {"email": F.nullif(F.lower(F.trim("email")), F.lit("")), "phone": F.when(digits.rlike(_USABLE_PHONE), digits)}
+    keys = {
+        "email": F.nullif(F.lower(F.trim("email")), F.lit("")),
+        "phone": F.when(digits.rlike(_USABLE_PHONE), digits),
+    }
     contact = ["kind", "key"]
     contacts = clients.select("client_id", F.explode(as_map(keys)).alias(*contact)).dropna()
-    shared = contacts.groupBy(contact).agg(F.min("client_id").alias("a"), F.count("*").alias("users")).where("users > 1")
+    usage = contacts.groupBy(contact).agg(F.min("client_id").alias("a"), F.count("*").alias("users"))
+    shared = usage.where(F.col("users") > 1)
     links = lookup(contacts, shared, contact).select("a", F.col("client_id").alias("b")).where("a <> b")
 
     members = materialize(connected_components(links).withColumnRenamed("node", "client_id"))
@@ -99,11 +103,11 @@ def _with_match_keys(homes: DataFrame, needs_city: Column) -> DataFrame:
         "without_remarks": (F.col("standard_address"), F.col("standard_zip")),
         "by_city": (F.col("standard_address"), F.when(needs_city, F.lower(F.trim("city_name")))),
     }
-    keys = as_map({rule: F.struct(street.alias("street"), area.alias("area")) for rule, (street, area) in rules.items()})
+    keys = {rule: F.struct(street.alias("street"), area.alias("area")) for rule, (street, area) in rules.items()}
     # Text without a house number, such as 'Address withheld', names no home and is matched only exactly.
     identifies_home = (F.col("match_rule") == "exact") | F.col("street").rlike("[0-9]")
     return (
-        standardized.select("*", F.posexplode(keys).alias("strictness", "match_rule", "key"))
+        standardized.select("*", F.posexplode(as_map(keys)).alias("strictness", "match_rule", "key"))
         .select("*", "key.*")
         .where(F.isnotnull("area") & identifies_home)
     )

@@ -25,10 +25,11 @@ def _purge(spark: SparkSession, source: Source, target: str | None, table: str,
     return deletion
 
 
-def _with_removed(requests: DataFrame, removed: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates over the rows that each request removes, 0 if it removes none."""
-    per_request = removed.groupBy(REQUEST).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return requests.join(per_request, REQUEST, "left").withColumns({name: or_zero(name) for name in aggregates})
+def _with_removed(requests: DataFrame, children: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Name the requests by ``key``, and add aggregates over the children that go with each, 0 if none do."""
+    per_parent = children.groupBy(key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    if_deleted = {name: or_zero(F.when(F.col("deleted"), F.col(name))) for name in aggregates}
+    return requests.withColumnRenamed(REQUEST, key).join(per_parent, key, "left").withColumns(if_deleted)
 
 
 def _affected_rows(request_name: str, **rows_by_action: dict[str, DataFrame]) -> DataFrame:
@@ -46,9 +47,9 @@ def _affected_rows(request_name: str, **rows_by_action: dict[str, DataFrame]) ->
 
 def delete_properties_restrict(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Delete unmeasured homes with their school links, unless they were listed. One row per request."""
-    deletion = _purge(spark, source, target, "brokerage_properties", F.col("sqft") == 0)
-    outcome = _with_removed(deletion.requests, deletion.removed["school_proximity"], links_removed=F.count("*"))
-    return outcome.withColumnRenamed(REQUEST, "property_id")
+    books = open_books(spark, source)
+    requests = _purge(spark, books, target, "brokerage_properties", F.col("sqft") == 0).requests
+    return _with_removed(requests, books["school_proximity"], "property_id", links_removed=F.count("*"))
 
 
 def delete_listings_cascade(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -63,13 +64,12 @@ def delete_listings_cascade(spark: SparkSession, source: Source, target: str | N
 
 def delete_deals_cascade(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Delete cancelled deals, and show the revenue and expenses that leave the books with each."""
-    deletion = _purge(spark, source, target, "deals", F.col("status") == policy.CANCELLED)
-    rows, amount = F.count("*"), F.sum("amount")
-    outcome = _with_removed(deletion.requests, deletion.removed["revenues"], revenue_rows=rows, revenue_removed=amount)
-    outcome = _with_removed(outcome, deletion.removed["expenses"], expense_rows=rows, expenses_removed=amount)
-    return outcome.select(
-        F.col(REQUEST).alias("transaction_id"), "revenue_rows", "expense_rows", "revenue_removed", "expenses_removed"
-    )
+    books = open_books(spark, source)
+    outcome = _purge(spark, books, target, "deals", F.col("status") == policy.CANCELLED).requests
+    key, rows, amount = "transaction_id", F.count("*"), F.sum("amount")
+    outcome = _with_removed(outcome, books["revenues"], key, revenue_rows=rows, revenue_removed=amount)
+    outcome = _with_removed(outcome, books["expenses"], key, expense_rows=rows, expenses_removed=amount)
+    return outcome.select(key, "revenue_rows", "expense_rows", "revenue_removed", "expenses_removed")
 
 
 def delete_agents_set_null(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -84,6 +84,6 @@ def delete_agents_set_null(spark: SparkSession, source: Source, target: str | No
 
 def delete_clients(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Erase unassigned clients with their sign-ins, unless they sold or bought. One row per request."""
-    deletion = _purge(spark, source, target, "brokerage_clients", F.isnull("assigned_agent_id"))
-    outcome = _with_removed(deletion.requests, deletion.removed["open_house_attendees"], sign_ins_removed=F.count("*"))
-    return outcome.withColumnRenamed(REQUEST, "client_id")
+    books = open_books(spark, source)
+    requests = _purge(spark, books, target, "brokerage_clients", F.isnull("assigned_agent_id")).requests
+    return _with_removed(requests, books["open_house_attendees"], "client_id", sign_ins_removed=F.count("*"))

@@ -81,7 +81,7 @@ def reconcile_listing_status(spark: SparkSession, source: Source) -> DataFrame:
     }
     # Should a listing have several deals, its first closed one speaks for it, else its first.
     deals = books["deals"].withColumnRenamed("status", "deal_status")
-    deals = first_per_key(deals.withColumn("precedence", F.struct(~closed, "transaction_id")), ["listing_id"], "precedence")
+    deals = first_per_key(deals.withColumn("order", F.struct(~closed, "transaction_id")), ["listing_id"], "order")
     return (
         books["listings"]
         .withColumnRenamed("status", "listing_status")

@@ -74,7 +74,10 @@ def deal_profit(deals: DataFrame, revenues: DataFrame, expenses: DataFrame, targ
             .withColumn("net_profit", difference("gross_revenue", "total_expenses"))
         )
 
-    return into_store(entries, target, lambda store, batch: fold_into(store, DEAL_PROFIT, batch, "transaction_id", per_deal))
+    def apply_batch(store: TableStore, batch: DataFrame) -> None:
+        fold_into(store, DEAL_PROFIT, batch, "transaction_id", per_deal)
+
+    return into_store(entries, target, apply_batch)
 
 
 def closed_deal_profits(store: TableStore) -> DataFrame:

@@ -21,7 +21,9 @@ def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch:
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def into_store(stream: DataFrame, target: str, apply_batch: Callable[[TableStore, DataFrame], object]) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, target: str, apply_batch: Callable[[TableStore, DataFrame], object]
+) -> DataStreamWriter:
     """A writer that commits what ``apply_batch`` writes. The caller picks a trigger and starts it.
 
     The batch's id is committed together with its tables, so a batch that Spark delivers again
