@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.jobs import JOBS
 from deedbook.operators.constraints import violation_counts
+from deedbook.operators.summaries import row_counts
 from deedbook.plans.load import create_warehouse, load_feed
 from deedbook.plans.maintenance import delete_rows
 from deedbook.plans.staging import REJECTED_LINES
@@ -16,6 +17,7 @@ from deedbook.reports.publish import publish_reports
 from deedbook.schema.warehouse import WAREHOUSE
 from deedbook.session import build_session
 from deedbook.sources.feed_csv import write_feed_csv
+from deedbook.sources.store import TableStore
 from deedbook.sources.warehouse import Warehouse
 
 _CHOICES = {"job": JOBS, "table": WAREHOUSE}
@@ -46,6 +48,18 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return deletion.requests.groupBy("deleted").count()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = TableStore.open(spark, args.store)
+    compacted = store.replace(args.name, store[args.name].hint("rebalance"))
+    store.commit()
+    return row_counts({args.name: compacted})
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    folders = TableStore.open(spark, args.store).expired_folders(args.keep)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish_reports(spark, args.source, args.target).orderBy("report_no")
 
@@ -89,6 +103,11 @@ def _parser() -> argparse.ArgumentParser:
     delete = command("delete", _delete, "delete rows, following the delete rules", "warehouse", "table")
     delete.add_argument("--where", required=True, help="a SQL condition on the table's columns")
 
+    command("compact", _compact, "rewrite a table that has gathered many small files", "store", "name")
+
+    expired = command("expired", _expired, "list the folders that only old versions need", "store")
+    expired.add_argument("--keep", type=int, default=10, help="how many versions to keep (default: %(default)s)")
+
     command("publish", _publish, "write all ten reports for dashboards", "source", "target")
 
     run = command("run", _run, "run one job on a warehouse, a folder of books or a feed", "job", "source")

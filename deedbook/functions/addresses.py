@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedbook.functions.labels import decode
-
 # Postal abbreviations of street suffixes and directions, and the words that introduce a unit.
 _ABBREVIATIONS = {
     "av": "ave",
@@ -42,10 +40,11 @@ _TRAILING_REMARK = rf"(?is)(?:\bc[/\\]o\b|\(|[\r\n]++)(?!.*(?:#|\b(?:{'|'.join(_
 
 def standard_address(address: Column) -> Column:
     """The whole address in lower case, without punctuation, abbreviated, and with any unit as 'apt 4b'."""
-    text = F.replace(F.lower(address), F.lit("½"), F.lit(" 1/2 "))
+    text = F.replace(F.concat(F.lit(" "), F.lower(address), F.lit(" ")), F.lit("½"), F.lit(" 1/2 "))
     text = F.regexp_replace(F.regexp_replace(text, _UNIT_MARK, " apt "), _PUNCTUATION, " ")
-    words = F.split(F.regexp_replace(F.trim(text), _SPLIT_UNIT, "apt $1$2"), " ")
-    return F.array_join(F.transform(words, lambda word: F.coalesce(decode(word, _ABBREVIATIONS), word)), " ")
+    for word, abbreviation in _ABBREVIATIONS.items():
+        text = F.replace(text, F.lit(f" {word} "), F.lit(f" {abbreviation} "))
+    return F.trim(F.regexp_replace(text, _SPLIT_UNIT, "apt $1$2"))
 
 
 def without_remarks(address: Column) -> Column:

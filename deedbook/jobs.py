@@ -15,6 +15,8 @@ JOBS = {
         warehouse_jobs.warehouse_reset_load,
         warehouse_jobs.feed_to_agent_scorecard,
         warehouse_jobs.refresh_state_dashboard,
+        warehouse_jobs.feed_to_reports,
+        warehouse_jobs.audit_loaded_warehouse,
         profit.agent_scorecard,
         clients.buyer_value_quartiles,
         profit.office_monthly_growth,
@@ -65,6 +67,7 @@ JOBS = {
         feed.feed_correction_log,
         feed.feed_conflicts,
         feed.listing_history,
+        feed.superseded_listings,
         feed.approx_feed_hot_keys,
         reconcile.reconcile_commissions,
         reconcile.reconcile_attendance,

@@ -36,11 +36,16 @@ class OrderedGroups:
     order: str
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
-        """Find the large groups and cut them. The rows are read several times, so materialize them first."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str, outline: DataFrame | None = None) -> Self:
+        """Find the large groups and cut them.
+
+        That takes extra passes over the keys and the order. If the rows are costly to compute, give
+        a cheaper ``outline`` with those columns: it only steers the cuts, so it needn't be exact.
+        """
+        outline = rows if outline is None else outline
         settings = rows.sparkSession.conf
         max_rows = int(settings.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+        sizes = outline.groupBy(*keys).agg(F.count("*").alias("_size"))
         large = materialize(sizes.where(F.col("_size") > max_rows))
         rows_to_cut = large.agg(F.sum("_size")).first()[0]
         if not rows_to_cut:
@@ -48,11 +53,12 @@ class OrderedGroups:
 
         tasks = int(settings.get("spark.sql.shuffle.partitions"))
         pieces = min(math.ceil(rows_to_cut / max_rows), tasks * _PIECES_PER_TASK)
-        marked, is_large = lookup(rows, large, keys, "left"), F.isnotnull("_size")
-        cuts = marked.where(is_large).approxQuantile(order, [cut / pieces for cut in range(1, pieces)], 0.1 / pieces)
+        shares = [cut / pieces for cut in range(1, pieces)]
+        cuts = lookup(outline, large, keys).approxQuantile(order, shares, 0.1 / pieces)
         cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol=order, outputCol=_PIECE)
-        piece = F.when(is_large, F.col(_PIECE).cast("int")).otherwise(_UNCUT)
-        return cls(cutter.transform(marked).withColumn(_PIECE, piece).drop("_size"), keys, order)
+        marked = cutter.transform(lookup(rows, large, keys, "left"))
+        piece = F.when(F.isnotnull("_size"), F.col(_PIECE).cast("int")).otherwise(_UNCUT)
+        return cls(marked.withColumn(_PIECE, piece).drop("_size"), keys, order)
 
     @property
     def rows(self) -> DataFrame:

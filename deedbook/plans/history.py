@@ -53,7 +53,7 @@ class History(LazyTables):
         return rows
 
     def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._with_lookup_ids(name, number_rows(rows, rows.columns, WAREHOUSE[name].primary_key))
+        return number_rows(self._with_lookup_ids(name, rows), rows.columns, WAREHOUSE[name].primary_key)
 
     def _zip_cities(self) -> DataFrame:
         """Each ZIP with the city of its first property, else of its first office."""
@@ -75,6 +75,7 @@ class History(LazyTables):
             for book in BOOKS.values()
             if book_column in book.columns
         )
-        unlisted = used.where(~F.col(code).isin(listed_names(name))).distinct()
-        numbered = number_rows(unlisted, [code], table.primary_key, FIRST_UNLISTED_ID)
-        return union_all([listed_codes(self.spark, name), numbered])
+        listed, unlisted = listed_codes(self.spark, name), used.where(~F.col(code).isin(listed_names(name)))
+        if unlisted.isEmpty():
+            return listed
+        return union_all([listed, number_rows(unlisted.distinct(), [code], table.primary_key, FIRST_UNLISTED_ID)])

@@ -90,16 +90,13 @@ def match_property_addresses(spark: SparkSession, source: Source) -> DataFrame:
 def _with_match_keys(homes: DataFrame, needs_city: Column) -> DataFrame:
     """One row per home and rule that applies to it, with that rule's ``street`` and ``area``."""
     address = F.col("address")
-    standardized = homes.withColumns(
-        {
-            "whole_address": standard_address(address),
-            "standard_address": standard_address(without_remarks(address)),
-            "standard_zip": standard_zip(F.col("zip_code")),
-        }
+    standardized = homes.withColumn("bare_address", without_remarks(address)).withColumns(
+        {"standard_address": standard_address(F.col("bare_address")), "standard_zip": standard_zip(F.col("zip_code"))}
     )
+    whole = F.when(address == F.col("bare_address"), F.col("standard_address")).otherwise(standard_address(address))
     rules = {
         "exact": (address, F.col("zip_code")),
-        "standardized": (F.col("whole_address"), F.col("standard_zip")),
+        "standardized": (whole, F.col("standard_zip")),
         "without_remarks": (F.col("standard_address"), F.col("standard_zip")),
         "by_city": (F.col("standard_address"), F.when(needs_city, F.lower(F.trim("city_name")))),
     }

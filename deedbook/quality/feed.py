@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.labels import as_map, or_empty
 from deedbook.functions.money import difference
-from deedbook.operators.joins import union_all
+from deedbook.functions.parsing import parse_integer
+from deedbook.operators.joins import lookup, union_all
+from deedbook.operators.merge import last_per_key
 from deedbook.operators.windows import OrderedGroups
-from deedbook.plans.staging import checked_feed, good_lines, staged_rows
+from deedbook.plans.staging import check_lines, checked_feed, good_lines, staged_rows
+from deedbook.reports.deals import is_closed
 from deedbook.schema.feed import FEED_KEYS, STAGING
 from deedbook.sources.books import Source, open_feed
 from deedbook.sources.scratch import materialize
@@ -20,14 +23,17 @@ _ENTITIES = {
     "property": (FEED_KEYS["property"], ["neighborhood_name", "property_type", "bedrooms", "bathrooms"]),
 }
 
+_LISTING_NAMES = {"property_address": "address", "transaction_date": "list_date"}
 _KEY_FIELDS = ["agent_email", "client_email", "office_name", "property_address", "zip_code"]
 
 
 def feed_correction_log(spark: SparkSession, source: Source) -> DataFrame:
     """For each good line that replaces an earlier one, the staging columns whose cleaned value it changed."""
     columns = sorted(STAGING.columns[1:])
-    lines = materialize(good_lines(checked_feed(spark, source)))
-    versions = OrderedGroups.of(lines, ["raw_id"], "line_id").lag(F.struct("line_id", *columns), "previous").rows
+    lines = open_feed(spark, source, spread=True)
+    outline = lines.select("line_id", parse_integer(F.col("raw_id"), "bigint").alias("raw_id"))
+    records = OrderedGroups.of(good_lines(check_lines(lines)), ["raw_id"], "line_id", outline.dropna())
+    versions = records.lag(F.struct("line_id", *columns), "previous").rows
     changed = F.array_compact(F.array([F.expr(f"if({name} <> previous.{name}, '{name}', NULL)") for name in columns]))
     return versions.where(F.isnotnull("previous")).select(
         "line_id",
@@ -45,37 +51,37 @@ def feed_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     used = dict.fromkeys(column for key, attributes in _ENTITIES.values() for column in [*key, *attributes])
     staged = materialize(staged_rows(checked_feed(spark, source), ["raw_id", *used]))
-    subject = ["entity", "entity_key", "key_zip", "attribute"]
+    subject = ["entity", "entity_key", "key_zip", "attribute", "record_count"]
     return (
-        union_all(_descriptions(staged, entity) for entity in _ENTITIES)
+        union_all(_disputed_values(staged, entity) for entity in _ENTITIES)
         .groupBy(*subject, "value")
-        .agg(F.sum("records").alias("records"), F.min("raw_id").alias("raw_id"))
+        .agg(F.sum("records").alias("records"), F.bool_or("is_first").alias("is_first"))
         .groupBy(subject)
         .agg(
-            F.sum("records").alias("record_count"),
             F.count("*").alias("distinct_values"),
-            F.min_by("value", "raw_id").alias("first_value"),
-            (F.sum("records") - F.min_by("records", "raw_id")).alias("dissenting_records"),
+            F.max_by("value", "is_first").alias("first_value"),
+            (F.col("record_count") - F.max_by("records", "is_first")).alias("dissenting_records"),
         )
         .where(F.col("distinct_values") > 1)
     )
 
 
-def _descriptions(staged: DataFrame, entity: str) -> DataFrame:
-    """An entity's attribute values, one per row. Records that agree throughout are merged beforehand."""
+def _disputed_values(staged: DataFrame, entity: str) -> DataFrame:
+    """Attribute values, one per row, of the few keys that the records describe in more than one way."""
     key, attributes = _ENTITIES[entity]
+    variants = staged.groupBy(*key, *attributes).agg(F.count("*").alias("records"), F.min("raw_id").alias("raw_id"))
+    per_key = variants.groupBy(key).agg(
+        F.count("*").alias("variants"), F.sum("records").alias("record_count"), F.min("raw_id").alias("first_raw_id")
+    )
     values = as_map({attribute: F.col(attribute).cast("string") for attribute in attributes})
-    return (
-        staged.groupBy(*key, *attributes)
-        .agg(F.count("*").alias("records"), F.min("raw_id").alias("raw_id"))
-        .select(
-            F.lit(entity).alias("entity"),
-            F.col(key[0]).alias("entity_key"),
-            (F.col(key[1]) if len(key) > 1 else F.lit("")).alias("key_zip"),
-            F.explode(values).alias("attribute", "value"),
-            "records",
-            "raw_id",
-        )
+    return lookup(variants, per_key.where(F.col("variants") > 1), key).select(
+        F.lit(entity).alias("entity"),
+        F.col(key[0]).alias("entity_key"),
+        (F.col(key[1]) if len(key) > 1 else F.lit("")).alias("key_zip"),
+        F.explode(values).alias("attribute", "value"),
+        "record_count",
+        "records",
+        (F.col("raw_id") == F.col("first_raw_id")).alias("is_first"),
     )
 
 
@@ -99,7 +105,28 @@ def listing_history(spark: SparkSession, source: Source) -> DataFrame:
             F.min_by(difference("asking_price", "previous.asking_price"), "raw_id").alias("price_change"),
         )
         .withColumn("version_no", F.col("version_no").cast("int"))
-        .withColumnsRenamed({"property_address": "address", "transaction_date": "list_date"})
+        .withColumnsRenamed(_LISTING_NAMES)
+    )
+
+
+def superseded_listings(spark: SparkSession, source: Source) -> DataFrame:
+    """The listings that only replaced lines name, because a correction moved their records elsewhere.
+
+    A load never retracts anything. So if such a listing was loaded before its correction came, it
+    stays in the warehouse, and where ``was_closed`` its deal is counted twice.
+    """
+    listing = FEED_KEYS["listing"]
+    lines = materialize(good_lines(checked_feed(spark, source)).select("line_id", "raw_id", *listing, "status"))
+    return (
+        lines.groupBy(listing)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.max("line_id").alias("last_line_id"),
+            F.max_by("raw_id", "line_id").alias("last_raw_id"),
+            F.bool_or(is_closed()).alias("was_closed"),
+        )
+        .join(last_per_key(lines, ["raw_id"], "line_id").select(listing).distinct(), listing, "left_anti")
+        .withColumnsRenamed(_LISTING_NAMES)
     )
 
 

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that a folder may lie on any file system that Spark can read."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,11 @@ class Folder:
         """How many bytes lie at or under this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The relative paths that match a glob pattern, in descending order."""
+        statuses = self._files.globStatus(self._child(pattern)) or []
+        for place in reversed(range(len(statuses))):
+            yield "/".join(statuses[place].getPath().toString().split("/")[-1 - pattern.count("/") :])
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -47,9 +49,16 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self._child(name).toString())
 
-    def make_temporary_child(self) -> str:
-        """Make a new subfolder that is removed again when the application ends."""
-        child = self._child(f"temporary-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder of ``parent``, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/temporary-{uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.sources.files import Folder
+from deedbook.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Readers can skip columns, and the optimizer learns the true size. Loops need that: the size
     estimates that a checkpoint inherits multiply with every join.
     """
-    spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).make_temporary_child()}/rows"
+    return _written(rows, TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows for one block only, as a stream must if it is to run for months."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.location}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ state that they opened.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from copy import copy
 from functools import partial
@@ -21,6 +22,7 @@ from deedbook.sources.files import Folder
 from deedbook.sources.scratch import new_folder
 
 COMMITS = "_commits"
+_PART_FOLDER = re.compile(r"/v([0-9]+)-[0-9a-f]{32}$")
 
 
 class CommitConflict(RuntimeError):
@@ -37,7 +39,7 @@ class TableStore(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "tables")
         self._commits = Folder(spark, f"{self.root}/{COMMITS}")
-        name = self._commits.last_match("*.json") if version is None else _commit_name(version)
+        name = next(self._commits.matches("*.json"), None) if version is None else _commit_name(version)
         state = json.loads(self._commits.read_text(name)) if name else {"version": 0, "notes": {}, "tables": {}}
         self.version: int = state["version"]
         self.notes: dict = state["notes"]
@@ -138,6 +140,20 @@ class TableStore(Mapping[str, DataFrame]):
             raise CommitConflict(f"{self.root} has changed since version {self.version} was opened") from error
         self.version, self.notes = state["version"], state["notes"]
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the last ``keep_versions`` commits needs, for a retention job to remove.
+
+        A folder is named after the commit that it was written for, so work in progress isn't listed.
+        """
+        oldest = max(self.version - max(keep_versions, 1) + 1, 1)
+        kept = TableStore(self.spark, self.root, oldest)._tables
+        needed = {f"{name}/{part.partition('/')[0]}" for name, table in kept.items() for part in table["parts"]}
+        return [
+            f"{self.root}/{folder}"
+            for folder in Folder(self.spark, self.root).matches("*/v*")
+            if (named := _PART_FOLDER.search(folder)) and int(named[1]) <= oldest and folder not in needed
+        ]
+
     def _write(self, name: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str] = ()) -> DataFrame:
         part = f"v{self.version + 1}-{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{name}/{part}", partitionBy=list(partition_by) or None)

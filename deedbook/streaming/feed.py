@@ -16,7 +16,7 @@ from deedbook.operators.merge import last_per_key
 from deedbook.plans.staging import check_lines, good_lines, quarantine_lines
 from deedbook.reports.deals import is_closed
 from deedbook.schema.feed import STAGING
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import materialized
 from deedbook.sources.store import TableStore
 from deedbook.streaming.tables import fold_into, into_store, totals_into_store
 
@@ -57,15 +57,16 @@ def closed_volume(lines: DataFrame, target: str) -> DataStreamWriter:
     """
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        arrived = materialize(_current_versions(batch))
-        if _VERSIONS in store:
-            old = materialize(store[_VERSIONS].join(arrived, "raw_id", "left_semi"))
-            new = _current_versions(old.unionByName(arrived))
-            parts = [store[CLOSED_VOLUME], _contributions(old, -1), _contributions(new, 1)]
-        else:
-            parts = [_contributions(arrived, 1)]
-        keep_versions = partial(fold_into, store, _VERSIONS, arrived, "raw_id", _current_versions)
-        concurrently(store.spark, [keep_versions, partial(store.replace, CLOSED_VOLUME, _summed(union_all(parts)))])
+        if _VERSIONS not in store:
+            versions = store.replace(_VERSIONS, _current_versions(batch))
+            store.replace(CLOSED_VOLUME, _summed(_contributions(versions, 1)))
+            return
+        with materialized(_current_versions(batch)) as arrived:
+            records, before = arrived.select("raw_id"), store[_VERSIONS]
+            after = store.merge(_VERSIONS, records, lambda stored: _current_versions(stored.unionByName(arrived)))
+            withdrawn = _contributions(before.join(records, "raw_id", "left_semi"), -1)
+            added = _contributions(after.join(records, "raw_id", "left_semi"), 1)
+            store.replace(CLOSED_VOLUME, _summed(union_all([store[CLOSED_VOLUME], withdrawn, added])))
 
     return into_store(good_lines(check_lines(lines)).select(_VERSION_COLUMNS), target, apply_batch)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedbook.operators.joins import union_all
 from deedbook.schema.model import Table
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import materialized
 from deedbook.sources.store import TableStore
 
 
@@ -55,5 +55,5 @@ def fold_into(store: TableStore, name: str, rows: DataFrame, key: str, fold: Cal
     if name not in store:
         store.replace(name, fold(rows))
         return
-    changes = materialize(fold(rows))
-    store.merge(name, changes.select(key), lambda stored: fold(union_all([stored, changes])))
+    with materialized(fold(rows)) as changes:
+        store.merge(name, changes.select(key), lambda stored: fold(union_all([stored, changes])))

@@ -35,6 +35,7 @@ QUICK_JOBS = {
     "feed_correction_log": "line_corrections",
     "feed_conflicts": "record_disagreements",
     "listing_history": "listing_versions",
+    "superseded_listings": "abandoned_listings",
     "approx_feed_hot_keys": "hot_values",
     "reconcile_commissions": "booking_differences",
     "reconcile_attendance": "attendance_differences",

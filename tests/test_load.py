@@ -1,5 +1,6 @@
 """Whole loads. The people and homes are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 from deedbook.definitions import definition
 from deedbook.operators.constraints import violation_counts
 from deedbook.plans.load import create_warehouse, load_feed
-from deedbook.plans.warehouse_jobs import warehouse_create_schema, warehouse_next_delivery
+from deedbook.plans.warehouse_jobs import (
+    audit_loaded_warehouse,
+    feed_to_reports,
+    warehouse_create_schema,
+    warehouse_next_delivery,
+)
 from deedbook.reports.publish import REPORTS
 from deedbook.schema.books import BOOK_NAMES, BOOKS
 from deedbook.schema.feed import FEED_FIELDS
@@ -98,7 +104,9 @@ def staged_by_sql(folder, lines):
 def worked_warehouse(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
     (folder / "feed.csv").write_text("\n".join([",".join(FEED_FIELDS), *WORKED_FEED]))
-    return load_feed(spark, str(folder / "feed.csv"), str(folder / "warehouse")).root
+    sizes = feed_to_reports(spark, str(folder / "feed.csv"), str(folder / "warehouse"))
+    assert dict(tuples(sizes, "report_name", "row_count")) == {name: len(rows) for name, rows in WORKED_REPORTS.items()}
+    return str(folder / "warehouse")
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +120,7 @@ def two_runs(spark, awkward_folder, tmp_path_factory):
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_on_a_feed_worked_by_hand(spark, worked_warehouse, report):
     assert tuples(REPORTS[report](spark, worked_warehouse)) == WORKED_REPORTS[report]
+    assert Counter(tuples(Warehouse(spark, worked_warehouse)[report])) == Counter(WORKED_REPORTS[report])
 
 
 def test_the_warehouse_answers_sql_by_table_name(spark, worked_warehouse):
@@ -210,6 +219,22 @@ def test_imported_books_read_back_unchanged(spark, awkward_folder, awkward_table
         create_warehouse(spark, str(tmp_path))
 
 
+def test_a_load_neither_adds_orphans_nor_adopts_any_but_by_fixed_client_ids(spark, awkward_folder, tmp_path):
+    audit = tuples(audit_loaded_warehouse(spark, awkward_folder, str(tmp_path)))
+    client_ids = {client for (client,) in tuples(Warehouse(spark, tmp_path)["clients"], "client_id")}
+    origins = {book: name for name, book in BOOK_NAMES.items()}
+    inherited = Counter(
+        (origins[row["table_name"]], "parent", row["column_name"])
+        for row in run_sql(awkward_folder, definition("orphaned_rows")).to_pylist()
+        if not (row["parent_table"] == "brokerage_clients" and row["missing_id"] in client_ids)
+    )
+    found = {row[:3]: row[3] for row in audit}
+    # The books also name schools that aren't tracked, and two cities whose state is unknown.
+    assert found.pop(("property_school_proximity", "parent", "school_id")) > 0
+    assert found.pop(("cities", "required", "state_id")) == 2
+    assert found == inherited
+
+
 def test_the_declarations_are_complete():
     rules = [link.on_delete for table in WAREHOUSE.values() for link in table.links]
     assert len(WAREHOUSE) == 25

@@ -52,3 +52,10 @@ def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
     assert "0 expenses" in capsys.readouterr().out
     main([*count_expenses, "--version", "6"])
     assert "3 expenses" in capsys.readouterr().out
+
+    scattered = TableStore(spark, warehouse).paths("agents")
+    main(["compact", warehouse, "agents"])
+    assert TableStore(spark, warehouse)["agents"].count() == 1
+    main(["expired", warehouse, "--keep", "1", "--rows", "999"])
+    listed = capsys.readouterr().out
+    assert len(scattered) == 2 and all(folder in listed for folder in scattered)

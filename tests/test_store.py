@@ -1,11 +1,12 @@
 """The table store, scratch space and concurrent jobs."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from deedbook.concurrency import LazyTables
-from deedbook.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder
+from deedbook.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, new_folder
 from deedbook.sources.store import CommitConflict, TableStore
 from tests.support import frame, session_settings, tuples
 
@@ -58,6 +59,26 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert not touched & set(merged.inputFiles())
 
 
+def test_only_folders_that_no_kept_version_needs_are_expired(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.replace("still_current", pairs(spark, (1, "a")))
+    generations = []
+    for value in "abc":
+        store.replace("t", pairs(spark, (1, value)))
+        store.commit()
+        generations += store.paths("t")
+    store.replace("t", pairs(spark, (1, "in progress")))
+    (tmp_path / "t" / "various notes").mkdir()
+    assert [sorted(store.expired_folders(keep)) for keep in (9, 2, 1)] == [[], generations[:1], generations[:2]]
+
+
+def test_rows_materialized_for_a_block_are_removed_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        files = [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+        assert rows.count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_scratch_space_follows_the_sessions_setting(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
