@@ -9,14 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.packing import packed
 from deedbook.operators.joins import union_all
 from deedbook.schema.model import Catalog
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """The whole last row of each key."""
-    values = F.struct(*(column for column in rows.columns if column not in key))
-    return rows.groupBy(*key).agg(F.max_by(values, order).alias("last")).select(*key, "last.*")
+    whole = rows.withColumn("_row", packed(*(column for column in rows.columns if column not in key)))
+    return whole.groupBy(*key).agg(F.max_by("_row", order).alias("_row")).select(*key, "_row.*")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str, refresh: Sequence[str] = ()) -> DataFrame:

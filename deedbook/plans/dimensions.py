@@ -10,6 +10,10 @@ from deedbook.operators.merge import first_per_key
 from deedbook.plans.proposal import ARRIVAL, NewIds, Proposal, with_id
 from deedbook.sources.constants import constant_rows
 
+# The staging columns that the places are built from, and those that the agents need with them.
+PLACE_COLUMNS = ["raw_id", "city_name", "zip_code", "neighborhood_name", "office_name"]
+AGENT_COLUMNS = [*PLACE_COLUMNS, "agent_full_name", "agent_email", "agent_phone"]
+
 
 def _first_seen(rows: DataFrame, *columns: Column | str, **constants: object) -> Proposal:
     return Proposal(rows.select(F.col("raw_id").alias(ARRIVAL), *columns), NewIds.CONSECUTIVE, constants=constants)
@@ -32,12 +36,11 @@ def neighborhoods(staged: DataFrame) -> Proposal:
 
 def offices(staged: DataFrame, zips: DataFrame) -> Proposal:
     """Each office, placed where its first home in a listed city lies: the feed has no office addresses."""
-    sightings = _in_listed_cities(staged).select("raw_id", "office_name", "city_id", "zip_code")
+    placed = ["office_name", "city_id", "zip_code_id"]
+    sightings = with_id(_in_listed_cities(staged), "zip_codes", zips).select("raw_id", *placed)
     return _first_seen(
-        with_id(first_per_key(sightings, ["office_name"], "raw_id"), "zip_codes", zips),
-        "office_name",
-        "city_id",
-        "zip_code_id",
+        first_per_key(sightings, ["office_name"], "raw_id"),
+        *placed,
         office_email("office_name").alias("email"),
         address=policy.OFFICE_ADDRESS,
         phone=policy.OFFICE_PHONE,

@@ -5,7 +5,7 @@ It inserts and updates but never deletes, and repeating it changes nothing.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from deedbook.operators.merge import highest_id
 from deedbook.plans import dimensions, facts, resolve, staging
 from deedbook.plans.history import History
 from deedbook.plans.lookups import refreshed_lookup
+from deedbook.plans.proposal import Proposal
 from deedbook.plans.resolve import UNRESOLVED_ROWS
 from deedbook.plans.staging import REJECTED_LINES
 from deedbook.schema.feed import STAGING
@@ -59,6 +60,7 @@ _INTERMEDIATES = {
     "deal_records": (resolve.deal_records, "closed_records", "transactions"),
 }
 
+_CHECKED_LINES = "checked_lines"
 _QUARANTINES = {"staging": [REJECTED_LINES], "facts": [UNRESOLVED_ROWS]}
 
 
@@ -67,39 +69,53 @@ class Load(LazyTables):
 
     Asking for a table merges and writes it, along with those that it depends on and no others.
     The rows that count as stored are those of ``history`` if it is given, else the target's own.
+    If the tables wanted read only a few staging columns, name them in ``stage_only``; staging is
+    then a narrow intermediate result and isn't stored.
     """
 
-    def __init__(self, target: Warehouse, feed: Source, *, history: History | None = None, strict: bool = False):
-        super().__init__(target.spark, [*WAREHOUSE, *_INTERMEDIATES, REJECTED_LINES, UNRESOLVED_ROWS], self._build)
+    def __init__(
+        self,
+        target: Warehouse,
+        feed: Source,
+        *,
+        history: History | None = None,
+        strict: bool = False,
+        stage_only: Sequence[str] = (),
+    ):
+        names = [*WAREHOUSE, *_INTERMEDIATES, _CHECKED_LINES, REJECTED_LINES, UNRESOLVED_ROWS]
+        super().__init__(target.spark, names, self._build)
         self.target = target
-        self._checked = staging.checked_feed(self.spark, feed)
+        self._feed = feed
         self._history = history
-        self._stored = history or target.snapshot()
+        self._stored = target.snapshot() if history is None else history
         self._strict = strict
+        self._stage_only = stage_only
 
     def _build(self, name: str) -> DataFrame:
         if name in _INTERMEDIATES:
             return self._apply(*_INTERMEDIATES[name])
         if name in _PROPOSALS:
             return self._merge(name)
-        if name == STAGING.name:
-            return self._stage()
+        if name in STAGES["lookups"]:
+            return self.target.replace(name, refreshed_lookup(name, self._stored[name]))
+        if name == _CHECKED_LINES:
+            return staging.checked_feed(self.spark, self._feed)
         if name == REJECTED_LINES:
-            return staging.quarantine_lines(self.target, self._checked)
+            return staging.quarantine_lines(self.target, self[_CHECKED_LINES])
         if name == UNRESOLVED_ROWS:
             return self.target.replace(name, self._apply(resolve.unresolved_rows, "looked_up", STAGING.name))
-        return self.target.replace(name, refreshed_lookup(name, self._stored[name]))
+        return self._stage(self[_CHECKED_LINES])
 
-    def _apply(self, step: Callable, *inputs: str):
+    def _apply(self, step: Callable, *inputs: str) -> DataFrame | Proposal:
         return step(*self.together(*inputs))
 
-    def _stage(self) -> DataFrame:
+    def _stage(self, checked: DataFrame) -> DataFrame:
         if self._strict:
-            verdicts = materialize(staging.delivery_verdicts(self._checked))
-            batch = staging.latest_by_delivery(staging.committed_lines(self._checked, verdicts))
+            verdicts = materialize(staging.delivery_verdicts(checked))
+            batch = staging.latest_by_delivery(staging.committed_lines(checked, verdicts))
         else:
-            batch = staging.staged_rows(self._checked)
-        return staging.upsert_staged(self.target, batch)
+            batch = staging.staged_rows(checked, self._stage_only or STAGING.columns)
+        return materialize(batch) if self._stage_only else staging.upsert_staged(self.target, batch)
 
     def _merge(self, name: str) -> DataFrame:
         propose = partial(self._apply, *_PROPOSALS[name])

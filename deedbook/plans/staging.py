@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import policy
+from deedbook.functions.packing import packed
 from deedbook.functions.parsing import parse_date, parse_decimal, parse_integer, parse_price, parse_state
 from deedbook.operators.joins import lookup
 from deedbook.operators.merge import last_per_key
@@ -19,7 +20,7 @@ REJECTED_LINES = "rejected_lines"
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``parsed``, a line's numbers and date, and ``reason``, the first check it fails or null."""
-    values = F.struct(
+    parsed = packed(
         parse_integer(F.col("raw_id"), "bigint").alias("raw_id"),
         parse_integer(F.col("bedrooms"), "int").alias("bedrooms"),
         parse_decimal(F.col("bathrooms"), ONE_PLACE).alias("bathrooms"),
@@ -38,9 +39,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("parsed.transaction_date"), "date")
         .when(F.expr(too_long), "length")
     )
-    # A filter is pushed through a projection by repeating its expressions. It can't pass a
-    # generator, so exploding the one struct has every line parsed only once.
-    return lines.withColumn("parsed", F.explode(F.array(values))).withColumn("reason", reason)
+    return lines.withColumn("parsed", parsed).withColumn("reason", reason)
 
 
 def checked_feed(spark: SparkSession, source: Source) -> DataFrame:

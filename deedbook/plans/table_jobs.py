@@ -7,10 +7,13 @@ its parents shown by their natural keys, so rows whose listing or home is missin
 not shown.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.operators.joins import lookup
+from deedbook.plans.dimensions import AGENT_COLUMNS, PLACE_COLUMNS
 from deedbook.plans.history import History
 from deedbook.plans.load import Load
 from deedbook.plans.resolve import LOOKUP_FLAGS, UNRESOLVED_ROWS, with_buyer
@@ -21,10 +24,12 @@ _HOME = ["address", "zip_code"]
 _LISTING = [*_HOME, "list_date"]
 
 
-def trial_load(spark: SparkSession, source: Source, target: str | None, *tables: str) -> Load:
+def trial_load(
+    spark: SparkSession, source: Source, target: str | None, *tables: str, stage_only: Sequence[str] = ()
+) -> Load:
     """Merge the source's feed with its books as far as ``tables`` need it, and commit what was written."""
     history = History(spark, open_books(spark, source))
-    load = Load(Warehouse.create(spark, target), source, history=history)
+    load = Load(Warehouse.create(spark, target), source, history=history, stage_only=stage_only)
     load.together(*tables)
     load.target.commit()
     return load
@@ -59,32 +64,33 @@ def _with_deal(rows: DataFrame, load: Load) -> DataFrame:
 
 def load_zip_codes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every ZIP with one city. The feed adds ZIPs of listed cities, but never moves a known one."""
-    load = trial_load(spark, source, target, "zip_codes", "cities")
+    load = trial_load(spark, source, target, "zip_codes", "cities", stage_only=PLACE_COLUMNS)
     return _with_name(load["zip_codes"], load, "cities").select("zip_code", "city_name")
 
 
 def load_neighborhoods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every pair of neighborhood and city; ``is_new`` marks those that only the feed knows."""
-    load = trial_load(spark, source, target, "neighborhoods", "cities")
+    load = trial_load(spark, source, target, "neighborhoods", "cities", stage_only=PLACE_COLUMNS)
     is_new = F.col("neighborhood_id") > load.highest_stored_id("neighborhoods")
     return names_by_id(load, "neighborhoods").withColumn("is_new", is_new)
 
 
 def load_schools(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The tracked schools whose ZIP occurs in the books or the feed."""
-    load = trial_load(spark, source, target, "schools", "cities")
+    load = trial_load(spark, source, target, "schools", "cities", stage_only=PLACE_COLUMNS)
     schools = _with_name(_with_name(load["schools"], load, "cities"), load, "zip_codes")
     return schools.select("school_id", "school_name", "district_id", "school_level", "rating", "city_name", "zip_code")
 
 
 def merge_offices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored offices, and those that the feed names for the first time with standard contact details."""
-    return as_books(spark, trial_load(spark, source, target, "offices", "cities"))["offices"]
+    load = trial_load(spark, source, target, "offices", "cities", stage_only=PLACE_COLUMNS)
+    return as_books(spark, load)["offices"]
 
 
 def merge_agents(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored agents, and one more for each new email, described by its first record."""
-    load = trial_load(spark, source, target, "agents")
+    load = trial_load(spark, source, target, "agents", stage_only=AGENT_COLUMNS)
     agents = lookup(load["agents"], load["offices"].select("office_id", "office_name"), "office_id", "left")
     return agents.select("agent_id", "email", "first_name", "last_name", "phone", "office_name")
 

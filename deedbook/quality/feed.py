@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.labels import as_map, or_empty
 from deedbook.functions.money import difference
+from deedbook.functions.packing import packed
 from deedbook.functions.parsing import parse_integer
 from deedbook.operators.joins import lookup, union_all
 from deedbook.operators.merge import last_per_key
@@ -32,9 +33,10 @@ def feed_correction_log(spark: SparkSession, source: Source) -> DataFrame:
     columns = sorted(STAGING.columns[1:])
     lines = open_feed(spark, source, spread=True)
     outline = lines.select("line_id", parse_integer(F.col("raw_id"), "bigint").alias("raw_id"))
-    records = OrderedGroups.of(good_lines(check_lines(lines)), ["raw_id"], "line_id", outline.dropna())
-    versions = records.lag(F.struct("line_id", *columns), "previous").rows
-    changed = F.array_compact(F.array([F.expr(f"if({name} <> previous.{name}, '{name}', NULL)") for name in columns]))
+    typed = good_lines(check_lines(lines)).select("line_id", "raw_id", packed("line_id", *columns).alias("line"))
+    versions = OrderedGroups.of(typed, ["raw_id"], "line_id", outline.dropna()).lag(F.col("line"), "previous").rows
+    names_if_changed = [F.expr(f"if(line.{name} <> previous.{name}, '{name}', NULL)") for name in columns]
+    changed = F.array_compact(F.array(names_if_changed))
     return versions.where(F.isnotnull("previous")).select(
         "line_id",
         "raw_id",
