@@ -9,7 +9,8 @@ from deedbook.concurrency import concurrently
 from deedbook.operators.joins import lookup
 from deedbook.operators.medians import exact_medians
 from deedbook.operators.timelines import with_trailing_sums
-from deedbook.reports.deals import NEIGHBORHOOD, is_measured_and_for_sale, listed_homes, sales
+from deedbook.reports.deals import is_measured_and_for_sale, listed_homes, sales
+from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.books import Source, open_books
 from deedbook.sources.scratch import materialize
 

@@ -13,7 +13,8 @@ from deedbook import policy
 from deedbook.functions.money import or_zero
 from deedbook.models.linear import DAYS_PER_YEAR, NeighborhoodModel, clamp, fitted_probability, indicators, season
 from deedbook.models.schools import with_best_school
-from deedbook.reports.deals import NEIGHBORHOOD, closed_homes, is_converted, listed_homes, sales
+from deedbook.reports.deals import closed_homes, is_converted, listed_homes, sales
+from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.books import Source, open_books
 from deedbook.sources.scratch import materialize
 

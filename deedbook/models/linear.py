@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.money import or_zero
 from deedbook.operators.joins import lookup
-from deedbook.reports.deals import NEIGHBORHOOD
+from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.scratch import materialize
 
 DAYS_PER_YEAR = 365.25

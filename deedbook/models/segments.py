@@ -1,10 +1,13 @@
 """Segment buyers by how often, how much and how recently they bought."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.concurrency import concurrently
 from deedbook.functions.labels import code_ids, decode
 from deedbook.functions.money import total
 from deedbook.reports.deals import closed_deals
@@ -12,11 +15,12 @@ from deedbook.sources.books import Source, Tables, open_books
 from deedbook.sources.scratch import materialize
 
 
-def buyer_segments(spark: SparkSession, source: Source, segments: int = 4, seed: int = 1) -> DataFrame:
+def buyer_segments(spark: SparkSession, source: Source, segments: int = 4, attempts: int = 3) -> DataFrame:
     """Cluster the buyers of closed deals with k-means. Segment 1 has the highest mean volume.
 
     Deal count and volume are taken as logarithms, so that a few investors don't set the scale.
-    ``recency_days`` runs from a buyer's last closing to the firm's.
+    ``recency_days`` runs from a buyer's last closing to the firm's. K-means can settle in a poor
+    local optimum, so the tightest of several ``attempts`` with fixed seeds is kept.
     """
     buyers = materialize(_buyers(open_books(spark, source)))
     traits = [F.log1p("deal_count"), F.log1p(F.greatest("volume", F.lit(0))), F.col("recency_days")]
@@ -25,7 +29,8 @@ def buyer_segments(spark: SparkSession, source: Source, segments: int = 4, seed:
         return buyers.withColumn("segment", F.lit(1))
 
     points = buyers.withColumn("features", array_to_vector(F.array(coordinates)))
-    clustered = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit, points) for seed in range(attempts)]
+    clustered = min(concurrently(spark, fits), key=lambda model: model.summary.trainingCost).transform(points)
     volumes = dict(clustered.groupBy("prediction").avg("volume").collect())
     numbers = code_ids(sorted(volumes, key=lambda cluster: (-volumes[cluster], cluster)))
     return clustered.select(*buyers.columns, decode("prediction", numbers).alias("segment"))

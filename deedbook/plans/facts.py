@@ -10,7 +10,7 @@ from deedbook.functions.labels import as_map, code_id, decode
 from deedbook.functions.money import standard_expenses, to_cents
 from deedbook.operators.joins import lookup
 from deedbook.plans.proposal import ARRIVAL, Proposal, nth_arrival, with_id
-from deedbook.plans.resolve import seat_from_seller, with_seated_client
+from deedbook.plans.roster import with_visitors
 
 
 def _after_listing(delay: timedelta) -> Column:
@@ -82,11 +82,7 @@ def open_houses(listing_records: DataFrame) -> Proposal:
 def attendees(listing_records: DataFrame, known_open_houses: DataFrame, roster: DataFrame) -> Proposal:
     """As many sign-ins as each record's turnout, at its listing's standard open house."""
     held = listing_records.withColumn("start_time", _after_listing(policy.OPEN_HOUSE_STARTS_AFTER))
-    visits = with_id(held, "open_houses", known_open_houses).withColumn(
-        "place", F.explode(F.sequence(F.lit(0), F.col("turnout") - 1))
-    )
-    seat = seat_from_seller(F.col("row_no") + F.col("place") * policy.VISITOR_STRIDE)
-    rows = with_seated_client(visits, roster, seat, "client_id").select(
+    rows = with_visitors(with_id(held, "open_houses", known_open_houses), roster).select(
         nth_arrival(F.col("place"), max(policy.TURNOUTS)),
         "open_house_id",
         "client_id",

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.concurrency import LazyTables
-from deedbook.operators.joins import lookup, union_all
+from deedbook.operators.joins import union_all
 from deedbook.operators.merge import highest_id
 from deedbook.operators.ordering import number_rows
 from deedbook.plans.lookups import FIRST_UNLISTED_ID, listed_codes, listed_names
 from deedbook.schema.books import BOOK_NAMES, BOOKS, FOLDED_FIELDS
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
 from deedbook.sources.books import Tables
-from deedbook.sources.warehouse import names_by_id
+from deedbook.sources.scratch import materialize
+from deedbook.sources.warehouse import folded_lookups, with_ids
 
 
 class History(LazyTables):
@@ -46,14 +47,12 @@ class History(LazyTables):
         return WAREHOUSE[name].empty(self.spark)
 
     def _with_lookup_ids(self, name: str, rows: DataFrame) -> DataFrame:
-        parents = [field.parent for field in WAREHOUSE[name].links if field.parent in FOLDED_FIELDS]
-        self.together(*parents)
-        for parent in parents:
-            rows = lookup(rows, names_by_id(self, parent), [field.name for field in FOLDED_FIELDS[parent]], "left")
-        return rows
+        self.together(*folded_lookups(name))
+        return with_ids(rows, self, *folded_lookups(name))
 
     def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
-        return number_rows(self._with_lookup_ids(name, rows), rows.columns, WAREHOUSE[name].primary_key)
+        """Derived places with ids, materialized so that Spark can tell how few they are."""
+        return materialize(number_rows(self._with_lookup_ids(name, rows), rows.columns, WAREHOUSE[name].primary_key))
 
     def _zip_cities(self) -> DataFrame:
         """Each ZIP with the city of its first property, else of its first office."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.concurrency import LazyTables, concurrently
 from deedbook.operators.merge import highest_id
-from deedbook.plans import dimensions, facts, resolve, staging
+from deedbook.plans import dimensions, facts, resolve, roster, staging
 from deedbook.plans.history import History
 from deedbook.plans.lookups import refreshed_lookup
 from deedbook.plans.proposal import Proposal
@@ -50,9 +50,10 @@ _PROPOSALS = {
 
 # Likewise for the intermediate results that several tables share.
 _INTERMEDIATES = {
-    "roster": (resolve.client_roster, "clients"),
+    "roster": (roster.client_roster, "clients"),
     "numbered": (resolve.with_row_numbers, STAGING.name),
-    "looked_up": (resolve.look_up, "numbered", "cities", "neighborhoods", "zip_codes", "agents", "roster"),
+    "named_neighborhoods": (resolve.named_neighborhoods, "neighborhoods", "cities"),
+    "looked_up": (resolve.look_up, "numbered", "named_neighborhoods", "zip_codes", "agents", "roster"),
     "resolved_records": (resolve.resolved_records, "looked_up"),
     "home_records": (resolve.home_records, "resolved_records", "properties"),
     "listing_records": (resolve.listing_records, "home_records", "listings", "roster"),

@@ -1,8 +1,7 @@
 """Turn staged rows into records that hold ids instead of names, ready for the fact tables.
 
-The feed names no buyer, turnout or closing date. They follow from a record's row number and from
-the list of all clients. Neither is ever collected: both are numbered in parallel, and picking the
-client at a position is a join.
+A record gains the id of its home, its listing and its deal as each of those tables is merged. The
+feed names no turnout or closing date; they follow from the record's row number.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,9 @@ from deedbook.operators.joins import lookup
 from deedbook.operators.merge import first_per_key
 from deedbook.operators.ordering import number_rows
 from deedbook.plans.proposal import ARRIVAL, with_id
+from deedbook.plans.roster import with_buyer
+from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.scratch import checkpoint, materialize
-from deedbook.sources.warehouse import names_by_id
 
 UNRESOLVED_ROWS = "unresolved_rows"
 
@@ -31,41 +31,24 @@ LOOKUP_FLAGS = {
 }
 
 
-def client_roster(clients: DataFrame) -> DataFrame:
-    """Every client with a ``seat``, their place from 0 by ascending id, and the number of ``seats``."""
-    roster = number_rows(clients.select("client_id", "email"), ["client_id"], "seat", start=0)
-    return roster.withColumn("seats", F.lit(clients.count()).cast("bigint"))
-
-
-def seat_from_seller(steps: Column | int) -> Column:
-    """The seat at the seller's id plus ``steps``, around the roster. The sum can't overflow."""
-    return (F.pmod("seller_client_id", "seats") + steps) % F.col("seats")
-
-
-def with_seated_client(rows: DataFrame, roster: DataFrame, seat: Column, name: str) -> DataFrame:
-    """Add the id of the client in ``seat`` as column ``name``."""
-    seated = roster.select("seat", F.col("client_id").alias(name))
-    return lookup(rows.withColumn("seat", seat), seated, "seat").drop("seat")
-
-
 def with_row_numbers(staged: DataFrame) -> DataFrame:
     """Add ``row_no``, the place by ``raw_id`` among all staged rows. Only the ids are sorted."""
     return staged.join(number_rows(staged.select("raw_id"), ["raw_id"], "row_no"), "raw_id")
 
 
+def named_neighborhoods(neighborhoods: DataFrame, cities: DataFrame) -> DataFrame:
+    """Neighborhoods with their city's name, materialized so that Spark can tell how few they are."""
+    return materialize(lookup(neighborhoods, cities, "city_id").select("neighborhood_id", *NEIGHBORHOOD))
+
+
 def look_up(
-    staged: DataFrame,
-    cities: DataFrame,
-    neighborhoods: DataFrame,
-    zips: DataFrame,
-    agents: DataFrame,
-    roster: DataFrame,
+    staged: DataFrame, neighborhoods: DataFrame, zips: DataFrame, agents: DataFrame, roster: DataFrame
 ) -> DataFrame:
     """Every numbered staged row with its six ids, null where a lookup fails."""
     sellers = first_per_key(roster, ["email"], "client_id").withColumnsRenamed(
         {"email": "client_email", "client_id": "seller_client_id", "seat": "seller_seat"}
     )
-    rows = _with_neighborhood(staged, names_by_id({"neighborhoods": neighborhoods, "cities": cities}, "neighborhoods"))
+    rows = _with_neighborhood(staged, neighborhoods)
     rows = with_id(rows, "zip_codes", zips, how="left")
     rows = with_id(rows, "agents", agents, on=["agent_email"], how="left")
     rows = lookup(rows, sellers, "client_email", "left").select(
@@ -97,7 +80,7 @@ def _with_neighborhood(staged: DataFrame, neighborhoods: DataFrame) -> DataFrame
     namesakes = neighborhoods.groupBy("neighborhood_name").agg(
         F.min_by("neighborhood_id", "city_name").alias("namesake_id")
     )
-    rows = lookup(staged, neighborhoods, ["neighborhood_name", "city_name"], "left")
+    rows = lookup(staged, neighborhoods, NEIGHBORHOOD, "left")
     rows = lookup(rows, namesakes, "neighborhood_name", "left")
     return rows.withColumn("neighborhood_id", F.coalesce("neighborhood_id", "namesake_id"))
 
@@ -106,7 +89,7 @@ def unresolved_rows(looked_up: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows that fail a lookup, whole and with a flag for each lookup."""
     flags = looked_up.select("raw_id", *(F.isnull(column).alias(flag) for flag, column in LOOKUP_FLAGS.items()))
     # Once Spark can see that the failures are few, it fetches their rows without shuffling staging.
-    return staged.join(materialize(flags.where(F.greatest(*LOOKUP_FLAGS))), "raw_id")
+    return staged.join(materialize(flags.where(F.greatest(*LOOKUP_FLAGS))), "raw_id").hint("rebalance")
 
 
 def _cycle(values: range) -> Column:
@@ -131,13 +114,6 @@ def resolved_records(looked_up: DataFrame) -> DataFrame:
     )
 
 
-def with_buyer(records: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add ``buyer_client_id``. If the first pick is the seller, a second one stands, whoever it is."""
-    first_pick = seat_from_seller(F.col("row_no") * policy.BUYER_STRIDE)
-    seat = F.when(first_pick == F.col("seller_seat"), seat_from_seller(1)).otherwise(first_pick)
-    return with_seated_client(records, roster, seat, "buyer_client_id")
-
-
 def home_records(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Resolved records with their ``property_id`` in place of the home's description."""
     described = ["raw_id", "address", "neighborhood_id", "property_type_id", "bedrooms", "bathrooms", "sqft"]

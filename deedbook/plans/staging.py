@@ -102,4 +102,4 @@ def quarantine_lines(store: TableStore, checked: DataFrame) -> DataFrame:
     rejected = bad_lines(checked)
     if REJECTED_LINES in store:
         rejected = rejected.subtract(store[REJECTED_LINES])
-    return store.append(REJECTED_LINES, rejected)
+    return store.append(REJECTED_LINES, rejected.hint("rebalance"))

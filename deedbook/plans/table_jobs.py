@@ -16,9 +16,10 @@ from deedbook.operators.joins import lookup
 from deedbook.plans.dimensions import AGENT_COLUMNS, PLACE_COLUMNS
 from deedbook.plans.history import History
 from deedbook.plans.load import Load
-from deedbook.plans.resolve import LOOKUP_FLAGS, UNRESOLVED_ROWS, with_buyer
+from deedbook.plans.resolve import LOOKUP_FLAGS, UNRESOLVED_ROWS
+from deedbook.plans.roster import with_buyer
 from deedbook.sources.books import Source, open_books
-from deedbook.sources.warehouse import Warehouse, as_books, names_by_id
+from deedbook.sources.warehouse import Warehouse, as_books, with_names
 
 _HOME = ["address", "zip_code"]
 _LISTING = [*_HOME, "list_date"]
@@ -35,11 +36,6 @@ def trial_load(
     return load
 
 
-def _with_name(rows: DataFrame, load: Load, lookup_table: str) -> DataFrame:
-    names = names_by_id(load, lookup_table)
-    return lookup(rows, names, names.columns[0])
-
-
 def _with_email(rows: DataFrame, people: DataFrame, id_column: str, name: str) -> DataFrame:
     return lookup(rows, people.select(people.columns[0], "email").toDF(id_column, name), id_column, "left")
 
@@ -49,7 +45,7 @@ def _with_agent(rows: DataFrame, load: Load, id_column: str = "agent_id") -> Dat
 
 
 def _with_home(rows: DataFrame, load: Load) -> DataFrame:
-    homes = _with_name(load["properties"], load, "zip_codes")
+    homes = with_names(load["properties"], load, "zip_codes")
     return lookup(rows, homes.select("property_id", *_HOME), "property_id")
 
 
@@ -65,20 +61,21 @@ def _with_deal(rows: DataFrame, load: Load) -> DataFrame:
 def load_zip_codes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every ZIP with one city. The feed adds ZIPs of listed cities, but never moves a known one."""
     load = trial_load(spark, source, target, "zip_codes", "cities", stage_only=PLACE_COLUMNS)
-    return _with_name(load["zip_codes"], load, "cities").select("zip_code", "city_name")
+    return with_names(load["zip_codes"], load, "cities").select("zip_code", "city_name")
 
 
 def load_neighborhoods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every pair of neighborhood and city; ``is_new`` marks those that only the feed knows."""
     load = trial_load(spark, source, target, "neighborhoods", "cities", stage_only=PLACE_COLUMNS)
     is_new = F.col("neighborhood_id") > load.highest_stored_id("neighborhoods")
-    return names_by_id(load, "neighborhoods").withColumn("is_new", is_new)
+    neighborhoods = with_names(load["neighborhoods"], load, "cities")
+    return neighborhoods.select("neighborhood_id", "neighborhood_name", "city_name", is_new.alias("is_new"))
 
 
 def load_schools(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The tracked schools whose ZIP occurs in the books or the feed."""
     load = trial_load(spark, source, target, "schools", "cities", stage_only=PLACE_COLUMNS)
-    schools = _with_name(_with_name(load["schools"], load, "cities"), load, "zip_codes")
+    schools = with_names(load["schools"], load, "cities", "zip_codes")
     return schools.select("school_id", "school_name", "district_id", "school_level", "rating", "city_name", "zip_code")
 
 
@@ -106,7 +103,7 @@ def load_assignments(spark: SparkSession, source: Source, target: str | None = N
     """Which listed services each client in the feed uses with their assigned agent."""
     load = trial_load(spark, source, target, "client_agent_assignments", "service_types")
     rows = _with_email(load["client_agent_assignments"], load["clients"], "client_id", "client_email")
-    rows = _with_name(_with_agent(rows, load), load, "service_types")
+    rows = with_names(_with_agent(rows, load), load, "service_types")
     return rows.select("client_email", "service_name", "agent_email", "status")
 
 
@@ -147,7 +144,7 @@ def merge_school_proximity(spark: SparkSession, source: Source, target: str | No
 def merge_listings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Listings by home and list date, with their first parties and their latest price and status."""
     load = trial_load(spark, source, target, "listings", "service_types")
-    listings = _with_home(_with_agent(_with_name(load["listings"], load, "service_types"), load), load)
+    listings = _with_home(_with_agent(with_names(load["listings"], load, "service_types"), load), load)
     return listings.select(
         "listing_id", *_LISTING, "seller_client_id", "agent_email", "service_name", "asking_price", "status"
     )
@@ -201,5 +198,5 @@ def merge_revenues(spark: SparkSession, source: Source, target: str | None = Non
 def merge_expenses(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored expenses, with the three standard ones of every deal that the feed closes upserted."""
     load = trial_load(spark, source, target, "expenses", "expense_categories")
-    expenses = _with_deal(_with_name(load["expenses"], load, "expense_categories"), load)
+    expenses = _with_deal(with_names(load["expenses"], load, "expense_categories"), load)
     return expenses.select("expense_id", *_LISTING, "category_name", "amount", "expense_date")

@@ -11,7 +11,6 @@ from deedbook.functions.money import total
 from deedbook.operators.joins import lookup, union_all
 from deedbook.sources.books import Tables
 
-NEIGHBORHOOD = ["neighborhood_name", "city_name"]
 _AMOUNTS = ["total_transaction_volume", "gross_revenue", "total_expenses"]
 FIGURES = ["closed_deals", *_AMOUNTS, "net_profit"]
 

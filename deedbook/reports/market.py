@@ -7,7 +7,8 @@ from deedbook import policy
 from deedbook.functions.labels import tier
 from deedbook.functions.money import mean_ratio, percentage, quotient, ratio
 from deedbook.operators.joins import lookup
-from deedbook.reports.deals import NEIGHBORHOOD, closed_homes, closed_listings, is_converted
+from deedbook.reports.deals import closed_homes, closed_listings, is_converted
+from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.books import Source, open_books
 
 

@@ -13,7 +13,8 @@ from deedbook.functions.money import difference, or_zero
 from deedbook.operators.joins import lookup
 from deedbook.operators.summaries import row_counts
 from deedbook.reports import clients, market, profit
-from deedbook.reports.deals import NEIGHBORHOOD, with_amounts
+from deedbook.reports.deals import with_amounts
+from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.books import Source, Tables, open_books
 from deedbook.sources.store import TableStore
 

@@ -23,6 +23,9 @@ BOOK_NAMES = {
     "open_house_attendees": "open_house_attendees",
 }
 
+# A neighborhood's name is unique only within its city.
+NEIGHBORHOOD = ["neighborhood_name", "city_name"]
+
 # What stands in the books for a link to a table that they don't have.
 FOLDED_FIELDS = {
     "cities": [text("city_name", 100)],

@@ -122,10 +122,14 @@ class TableStore(Mapping[str, DataFrame]):
         stored = self[name]
         located = stored.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "left_semi")
         touched = {row.file_name for row in located.select("file_name").distinct().collect()}
-        parts = {file: f"{folder}/{file}" for *_, folder, file in (uri.split("/") for uri in stored.inputFiles())}
-        paths = [f"{self.root}/{name}/{parts.pop(file)}" for file in touched]
+        folders = {file: folder for *_, folder, file in (uri.split("/") for uri in stored.inputFiles())}
+        opened = {folders[file] for file in touched}
+        kept = [part for part in self._tables[name]["parts"] if part.partition("/")[0] not in opened]
+        kept += [f"{folder}/{file}" for file, folder in folders.items() if folder in opened and file not in touched]
+
+        paths = [f"{self.root}/{name}/{folders[file]}/{file}" for file in touched]
         old_rows = self.spark.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)
-        return self._write(name, rewrite(old_rows).select(stored.columns), sorted(parts.values()))
+        return self._write(name, rewrite(old_rows).select(stored.columns), kept)
 
     def clear(self) -> None:
         """Start again from no tables. Their files stay, for readers of earlier commits."""

@@ -23,23 +23,46 @@ class Warehouse(TableStore):
             self[name].createOrReplaceTempView(name)
 
 
-def names_by_id(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """A small lookup table as its id and the columns that stand for that id in the books."""
-    rows = tables[name].withColumnRenamed("type_name", "property_type")
-    if name == "neighborhoods":
-        rows = lookup(rows, names_by_id(tables, "cities"), "city_id", "left")
-    return rows.select(WAREHOUSE[name].primary_key, *(field.name for field in FOLDED_FIELDS[name]))
+def _names_by_id(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """A lookup table as its id and its name in the books. A neighborhood also has its ``city_id``."""
+    table = WAREHOUSE[name]
+    named = [f"{table.natural_key[0]} AS {FOLDED_FIELDS[name][0].name}"]
+    return tables[name].selectExpr(table.primary_key, *(table.natural_key if name == "neighborhoods" else named))
+
+
+def with_names(rows: DataFrame, tables: Mapping[str, DataFrame], *lookups: str) -> DataFrame:
+    """Add the names for the rows' ids of some lookup tables.
+
+    Each table is joined by itself, so that Spark sees its true size and can broadcast it.
+    """
+    for name in lookups:
+        rows = lookup(rows, _names_by_id(tables, name), WAREHOUSE[name].primary_key, "left")
+        if name == "neighborhoods":
+            rows = with_names(rows, tables, "cities")
+    return rows
+
+
+def with_ids(rows: DataFrame, tables: Mapping[str, DataFrame], *lookups: str) -> DataFrame:
+    """The reverse of ``with_names``: add the ids for the rows' names."""
+    for name in lookups:
+        if name == "neighborhoods":
+            rows = with_ids(rows, tables, "cities")
+        names = _names_by_id(tables, name)
+        rows = lookup(rows, names, names.columns[1:], "left")
+    return rows
+
+
+def folded_lookups(name: str) -> list[str]:
+    """The lookup tables that a warehouse table refers to by id, and its book by name."""
+    return [field.parent for field in WAREHOUSE[name].links if field.parent in FOLDED_FIELDS]
 
 
 def as_books(spark: SparkSession, tables: Mapping[str, DataFrame]) -> LazyTables:
-    """View warehouse tables as books, with names in place of the ids of small lookups."""
+    """View warehouse tables as books."""
     origins = {book: name for name, book in BOOK_NAMES.items()}
 
     def fold(book: str) -> DataFrame:
-        rows = tables[origins[book]]
-        for field in WAREHOUSE[origins[book]].links:
-            if field.parent in FOLDED_FIELDS:
-                rows = lookup(rows, names_by_id(tables, field.parent), field.name, "left")
-        return rows.select(BOOKS[book].columns)
+        name = origins[book]
+        return with_names(tables[name], tables, *folded_lookups(name)).select(BOOKS[book].columns)
 
     return LazyTables(spark, BOOKS, fold)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedbook.definitions import definition
 from deedbook.operators.constraints import violation_counts
 from deedbook.plans.load import create_warehouse, load_feed
+from deedbook.plans.roster import client_roster, with_visitors
 from deedbook.plans.warehouse_jobs import (
     audit_loaded_warehouse,
     feed_to_reports,
@@ -25,7 +26,7 @@ from deedbook.sources.books import open_books
 from deedbook.sources.warehouse import Warehouse
 from tests.awkward import DELIVERIES
 from tests.row_model import RowModel, by_natural_key
-from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_tables
 
 WORKED_FEED = [
     '10,1 Alder St,New York, ny ,10012,SoHo,Condo,2,1.5,1000,"$1,050,000","$1,000,000",2024-01-01,Closed,'
@@ -235,6 +236,16 @@ def test_a_load_neither_adds_orphans_nor_adopts_any_but_by_fixed_client_ids(spar
     assert found == inherited
 
 
+@pytest.mark.parametrize("size", [1, 2, 63, 64, 65, 200])
+def test_visitors_are_counted_off_around_the_roster(spark, size):
+    ids = [n * n - 50 for n in range(size - 1)] + [2**63 - 1]
+    roster = client_roster(frame(spark, "client_id bigint, email string", [(client, "") for client in ids]))
+    rows = [(row_no, ids[-row_no % size], size, 22) for row_no in range(1, 140)]
+    sellers = frame(spark, "row_no bigint, seller_client_id bigint, seats bigint, turnout int", rows)
+    expected = [(n, place, ids[(seller + n + 3 * place) % size]) for n, seller, *_ in rows for place in range(22)]
+    assert sorted(tuples(with_visitors(sellers, roster), "row_no", "place", "client_id")) == expected
+
+
 def test_the_declarations_are_complete():
     rules = [link.on_delete for table in WAREHOUSE.values() for link in table.links]
     assert len(WAREHOUSE) == 25
