@@ -48,6 +48,12 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return deletion.requests.groupBy("deleted").count()
 
 
+def _views(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = TableStore.open(spark, args.store)
+    store.create_views(args.database)
+    return row_counts(store)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = TableStore.open(spark, args.store)
     compacted = store.replace(args.name, store[args.name].hint("rebalance"))
@@ -70,7 +76,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    Warehouse.open(spark, args.warehouse, args.version).register_views()
+    Warehouse.open(spark, args.warehouse, args.version).create_temp_views()
     return spark.sql(args.statement)
 
 
@@ -103,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     delete = command("delete", _delete, "delete rows, following the delete rules", "warehouse", "table")
     delete.add_argument("--where", required=True, help="a SQL condition on the table's columns")
 
+    command("views", _views, "point catalog views at a store's current tables", "store", "database")
     command("compact", _compact, "rewrite a table that has gathered many small files", "store", "name")
 
     expired = command("expired", _expired, "list the folders that only old versions need", "store")

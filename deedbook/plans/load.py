@@ -126,25 +126,28 @@ class Load(LazyTables):
         if proposal.refresh:
             return self.target.replace(name, proposal.upserted(WAREHOUSE[name], stored, last_id))
         new = proposal.inserted(WAREHOUSE[name], stored, last_id)
-        return self.target.append(name, stored.unionByName(new) if self._history else new)
+        return self.target.append(name, new if self._history is None else stored.unionByName(new))
 
     def highest_stored_id(self, name: str) -> int:
         """The id after which this load numbers a table's new rows."""
         # Buyers and visitors are computed from client ids, so those follow the clients alone.
         with_orphans = name != "clients"
-        if self._history:
+        if self._history is not None:
             return self._history.highest_id(name, with_orphans=with_orphans)
         return highest_id(WAREHOUSE, self._stored, name, with_orphans=with_orphans) if name in self._stored else 0
 
 
 def create_warehouse(spark: SparkSession, folder: str | None = None, history: Source | None = None) -> Warehouse:
-    """Create the 25 typed tables in a new folder: empty, or holding the rows of the books in ``history``."""
+    """Create the 25 typed tables in a new folder: empty, or holding the rows of the books in ``history``.
+
+    Their keys, defaults and delete rules are recorded with the commit, for readers without this library.
+    """
     warehouse = Warehouse.create(spark, folder)
     if history is None:
         warehouse.replace_all({name: table.empty(spark) for name, table in WAREHOUSE.items()})
     else:
         warehouse.replace_all(History(spark, open_books(spark, history)))
-    warehouse.commit()
+    warehouse.commit(declarations=[table.describe() for table in WAREHOUSE.values()])
     return warehouse
 
 
@@ -170,17 +173,22 @@ def load_feed(
     """
     target = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
     resuming = load_id is not None and target.notes.get("load_id") == load_id
-    done: list[str] = target.notes["stages"] if resuming else []
+    done = list(target.notes["stages"]) if resuming else []
     if reset and not resuming:
         target.clear()
 
-    load = Load(target, feed, strict=strict)
-    for stage, tables in STAGES.items():
-        if stage in done:
-            load.provide({name: target[name] for name in tables})
-            continue
-        load.together(*tables, *_QUARANTINES.get(stage, []))
-        done = [*done, stage]
-        target.commit(load_id=load_id, stages=done)
-        log.info("committed stage %s as version %d of %s", stage, target.version, target.root)
+    load = Load(target.snapshot(), feed, strict=strict)
+    load.provide({name: target[name] for stage in done for name in STAGES[stage]})
+    pending = {stage: [*tables, *_QUARANTINES.get(stage, [])] for stage, tables in STAGES.items() if stage not in done}
+
+    def commit_in_order() -> None:
+        for stage, tables in pending.items():
+            load.together(*tables)
+            done.append(stage)
+            target.adopt(load.target, tables)
+            target.commit(load_id=load_id, stages=list(done))
+            log.info("committed stage %s as version %d of %s", stage, target.version, target.root)
+
+    # Only the commits wait for each other. A table is started as soon as its own inputs are written.
+    concurrently(spark, [commit_in_order, *(partial(load.together, *tables) for tables in pending.values())])
     return target

@@ -37,9 +37,9 @@ def insert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
     table = WAREHOUSE[name]
     if table.primary_key not in batch.columns:
         batch = number_rows(batch, batch.columns, table.primary_key, highest_id(WAREHOUSE, warehouse, name) + 1)
-    before = warehouse.snapshot()
-    append_batch(warehouse, table, batch)
-    _commit_if_sound(warehouse, before, name)
+    draft = warehouse.snapshot()
+    append_batch(draft, table, batch)
+    _commit_if_sound(warehouse, draft, name)
 
 
 def update_rows(warehouse: Warehouse, name: str, condition: Column | str, values: dict[str, Column]) -> None:
@@ -49,9 +49,9 @@ def update_rows(warehouse: Warehouse, name: str, condition: Column | str, values
         raise ConstraintViolation(f"{', '.join(sorted(fixed))} can't be updated in {name}")
     chosen = F.expr(condition) if isinstance(condition, str) else condition
     changes = {column: F.when(chosen, value).otherwise(F.col(column)) for column, value in values.items()}
-    before = warehouse.snapshot()
-    warehouse.replace(name, table.conform(warehouse[name].withColumns(changes)))
-    _commit_if_sound(warehouse, before, name)
+    draft = warehouse.snapshot()
+    draft.replace(name, table.conform(warehouse[name].withColumns(changes)))
+    _commit_if_sound(warehouse, draft, name)
 
 
 def delete_rows(warehouse: Warehouse, name: str, condition: Column | str) -> Deletion:
@@ -62,13 +62,13 @@ def delete_rows(warehouse: Warehouse, name: str, condition: Column | str) -> Del
     return deletion
 
 
-def _commit_if_sound(warehouse: Warehouse, before: Warehouse, name: str) -> None:
+def _commit_if_sound(warehouse: Warehouse, draft: Warehouse, name: str) -> None:
     def faults(state: Warehouse) -> dict[str, int]:
         counts = violation_counts(WAREHOUSE, state, [name]).collect()
         return {f"{row.rule} ({row.subject})": row.violations for row in counts}
 
-    known = faults(before)
-    if broken := sorted(rule for rule, count in faults(warehouse).items() if count > known.get(rule, 0)):
-        warehouse.revert_to(before)
+    known = faults(warehouse)
+    if broken := sorted(rule for rule, count in faults(draft).items() if count > known.get(rule, 0)):
         raise ConstraintViolation(f"the change to {name} breaks: {', '.join(broken)}")
+    warehouse.adopt(draft, [name])
     warehouse.commit()

@@ -75,6 +75,18 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    def describe(self) -> dict[str, str]:
+        """The declaration in words."""
+        columns = (f"{f.name} {f.type.simpleString()}" + (" not null" if f.required else "") for f in self.fields)
+        return {
+            "table_name": self.name,
+            "columns": ", ".join(columns),
+            "primary_key": self.primary_key,
+            "unique_keys": ", ".join(f"({', '.join(key)})" for key in self.unique),
+            "foreign_keys": ", ".join(f"{f.name} -> {f.parent} on delete {f.on_delete}" for f in self.links),
+            "defaults": ", ".join(f"{f.name} = {f.default}" for f in self.fields if f.default is not None),
+        }
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """A relation that the optimizer knows to be empty, so that joins against it fall away."""
         nulls = [f"CAST(NULL AS {field.type.simpleString()}) AS {field.name}" for field in self.fields]

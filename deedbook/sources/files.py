@@ -1,6 +1,5 @@
 """Small-file access through Hadoop, so that a folder may lie on any file system that Spark can read."""
 
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,14 +20,14 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def size(self) -> int:
-        """How many bytes lie at or under this path."""
-        return self._files.getContentSummary(self._path).getLength()
-
-    def matches(self, pattern: str) -> Iterator[str]:
-        """The relative paths that match a glob pattern, in descending order."""
-        statuses = self._files.globStatus(self._child(pattern)) or []
-        for place in reversed(range(len(statuses))):
-            yield "/".join(statuses[place].getPath().toString().split("/")[-1 - pattern.count("/") :])
+        """How many bytes lie at or under this path, which may be a glob pattern."""
+        matches = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

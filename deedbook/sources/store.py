@@ -7,8 +7,7 @@ state that they opened.
 """
 
 import json
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from copy import copy
 from functools import partial
 from typing import Self
@@ -22,7 +21,6 @@ from deedbook.sources.files import Folder
 from deedbook.sources.scratch import new_folder
 
 COMMITS = "_commits"
-_PART_FOLDER = re.compile(r"/v([0-9]+)-[0-9a-f]{32}$")
 
 
 class CommitConflict(RuntimeError):
@@ -39,7 +37,7 @@ class TableStore(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "tables")
         self._commits = Folder(spark, f"{self.root}/{COMMITS}")
-        name = next(self._commits.matches("*.json"), None) if version is None else _commit_name(version)
+        name = self._commits.last_match("*.json") if version is None else _commit_name(version)
         state = json.loads(self._commits.read_text(name)) if name else {"version": 0, "notes": {}, "tables": {}}
         self.version: int = state["version"]
         self.notes: dict = state["notes"]
@@ -75,14 +73,14 @@ class TableStore(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def snapshot(self) -> Self:
-        """A handle on the present state, which this handle's later writes leave alone."""
+        """A second handle on the present state. Neither sees the other's later writes."""
         frozen = copy(self)
         frozen._tables = dict(self._tables)
         return frozen
 
-    def revert_to(self, snapshot: Self) -> None:
-        """Give up the writes made since a snapshot was taken."""
-        self._tables = dict(snapshot._tables)
+    def adopt(self, draft: Self, names: Iterable[str]) -> None:
+        """Take over some tables from a snapshot that has been written to, so as to commit only those."""
+        self._tables |= {name: draft._tables[name] for name in names}
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders and files that hold a table, for tools that read it directly."""
@@ -145,21 +143,25 @@ class TableStore(Mapping[str, DataFrame]):
         self.version, self.notes = state["version"], state["notes"]
 
     def expired_folders(self, keep_versions: int) -> list[str]:
-        """The folders that none of the last ``keep_versions`` commits needs, for a retention job to remove.
+        """The folders that only commits before the last ``keep_versions`` list, for a retention job to remove.
 
-        A folder is named after the commit that it was written for, so work in progress isn't listed.
+        Folders that no commit lists are left out: they may be work in progress.
         """
-        oldest = max(self.version - max(keep_versions, 1) + 1, 1)
-        kept = TableStore(self.spark, self.root, oldest)._tables
-        needed = {f"{name}/{part.partition('/')[0]}" for name, table in kept.items() for part in table["parts"]}
-        return [
-            f"{self.root}/{folder}"
-            for folder in Folder(self.spark, self.root).matches("*/v*")
-            if (named := _PART_FOLDER.search(folder)) and int(named[1]) <= oldest and folder not in needed
+        listed = [
+            {f"{self.root}/{name}/{part.partition('/')[0]}" for name in state for part in state._tables[name]["parts"]}
+            for state in (TableStore(self.spark, self.root, version) for version in range(self.version, 0, -1))
         ]
+        return sorted(set().union(*listed).difference(*listed[: max(keep_versions, 1)]))
+
+    def create_views(self, database: str) -> None:
+        """Point one view per table in a catalog database at its current files, for SQL and dashboard tools."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name in self:
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in self.paths(name))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {rows}")
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        part = f"v{self.version + 1}-{uuid4().hex}"
+        part = uuid4().hex
         rows.write.parquet(f"{self.root}/{name}/{part}", partitionBy=list(partition_by) or None)
         self._tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "parts": [*kept, part]}
         return self[name]
@@ -167,3 +169,7 @@ class TableStore(Mapping[str, DataFrame]):
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

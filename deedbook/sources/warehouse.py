@@ -17,8 +17,8 @@ class Warehouse(TableStore):
     def __getitem__(self, name: str) -> DataFrame:
         return super().__getitem__(name) if name in self else WAREHOUSE[name].empty(self.spark)
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its own name."""
+    def create_temp_views(self) -> None:
+        """Make every table available to this session's ``spark.sql`` under its own name."""
         for name in {*WAREHOUSE, *self}:
             self[name].createOrReplaceTempView(name)
 

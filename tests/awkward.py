@@ -68,21 +68,22 @@ def feed_line(line_id, **fields):
     return usual | fields
 
 
-def tables(seed=1):
-    """The books and a feed that overlaps them, as lists of dicts."""
+def tables(seed=1, repeat_keys=False):
+    """The books and a feed that overlaps them, as lists of dicts. Natural keys repeat only if asked to."""
     rng = random.Random(seed)
-    books = _books(rng)
+    books = _books(rng, repeat_keys)
     return books | {"deal_feed": _feed(rng, books)}
 
 
-def _books(rng):
+def _books(rng, repeat_keys):
     pick, books = rng.choice, {}
 
     def fill(name, count, make_values):
         table = BOOKS[name]
         ids = rng.sample([*range(-20, 3 * count), *range(2**33, 2**33 + 20)], count)
         rows = [dict(zip(table.columns, [row_id, *make_values(n)], strict=True)) for n, row_id in enumerate(ids)]
-        books[name] = list({tuple(row[column] for column in table.natural_key): row for row in rows}.values())
+        by_key = {tuple(row[column] for column in table.natural_key): row for row in rows}
+        books[name] = rows if repeat_keys else list(by_key.values())
 
     def parent(name):
         ids = [row[BOOKS[name].primary_key] for row in books[name]]

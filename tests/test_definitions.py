@@ -4,7 +4,9 @@ import pytest
 
 from deedbook.definitions import definition
 from deedbook.jobs import JOBS
-from tests.support import assert_matches_sql, run_sql
+from deedbook.reports.publish import REPORTS
+from tests import awkward
+from tests.support import assert_matches_sql, run_sql, tuples, write_tables
 
 QUICK_JOBS = {
     "agent_scorecard": "agent_ranking",
@@ -103,6 +105,21 @@ def test_on_empty_tables(spark, empty_folder, job):
     check(spark, empty_folder, job)
 
 
+@pytest.fixture(scope="module")
+def repeated_keys_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("repeated"), awkward.tables(seed=2, repeat_keys=True))
+
+
+@pytest.mark.parametrize("job", [*REPORTS, "export_deal_facts", "open_house_buyer_funnel", "delete_deals_cascade"])
+def test_where_natural_keys_repeat(spark, repeated_keys_folder, job):
+    check(spark, repeated_keys_folder, job)
+
+
+def test_repeated_natural_keys_never_multiply_a_loads_rows(spark, repeated_keys_folder):
+    ids = tuples(JOBS["merge_expenses"](spark, repeated_keys_folder), "expense_id")
+    assert len(ids) == len(set(ids)) > 0
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "job",

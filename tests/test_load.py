@@ -125,7 +125,7 @@ def test_reports_on_a_feed_worked_by_hand(spark, worked_warehouse, report):
 
 
 def test_the_warehouse_answers_sql_by_table_name(spark, worked_warehouse):
-    Warehouse(spark, worked_warehouse).register_views()
+    Warehouse(spark, worked_warehouse).create_temp_views()
     closings = spark.sql(
         """SELECT address, bedrooms, sqft, listings.status, closing_date
            FROM transactions JOIN listings USING (listing_id) JOIN properties USING (property_id) ORDER BY address"""

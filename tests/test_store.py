@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from deedbook.cli import main
 from deedbook.concurrency import LazyTables
 from deedbook.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, new_folder
 from deedbook.sources.store import CommitConflict, TableStore
@@ -62,14 +63,26 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
 def test_only_folders_that_no_kept_version_needs_are_expired(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("still_current", pairs(spark, (1, "a")))
-    generations = []
+    draft, generations = store.snapshot(), []
+    draft.replace("committed_late", pairs(spark, (1, "a")))
     for value in "abc":
         store.replace("t", pairs(spark, (1, value)))
         store.commit()
         generations += store.paths("t")
-    store.replace("t", pairs(spark, (1, "in progress")))
-    (tmp_path / "t" / "various notes").mkdir()
-    assert [sorted(store.expired_folders(keep)) for keep in (9, 2, 1)] == [[], generations[:1], generations[:2]]
+    assert [store.expired_folders(keep) for keep in (9, 2, 1)] == [[], generations[:1], sorted(generations[:2])]
+
+    store.adopt(draft, ["committed_late"])
+    store.commit()
+    assert store.expired_folders(2) == store.expired_folders(0) == sorted(generations[:2])
+
+
+def test_catalog_views_follow_the_tables(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for count in (1, 2):
+        store.append("t", pairs(spark, (count, "a")))
+        store.commit()
+        main(["views", store.root, "dashboards"])
+        assert spark.table("dashboards.t").count() == count
 
 
 def test_rows_materialized_for_a_block_are_removed_after_it(spark):
