@@ -9,6 +9,7 @@ from deedbook.operators.timelines import with_next_event
 from deedbook.reports.deals import closed_listings
 from deedbook.schema.types import MONEY_TOTAL
 from deedbook.sources.books import Source, open_books
+from deedbook.sources.scratch import materialize
 
 
 def move_chains(spark: SparkSession, source: Source, days: int = 60) -> DataFrame:
@@ -18,8 +19,9 @@ def move_chains(spark: SparkSession, source: Source, days: int = 60) -> DataFram
     chain's last deal, and ``chain_volume`` sums the prices from this deal through that one.
     """
     deals = closed_listings(open_books(spark, source)).where(F.col("service_name").isin(*policy.SALE_SERVICES))
-    weighed = deals.withColumn("weight", F.col("agreed_price").cast(MONEY_TOTAL))
-    sold = weighed.selectExpr("transaction_id AS node", "seller_client_id AS mover", "closing_date", "weight")
+    weight = F.col("agreed_price").cast(MONEY_TOTAL).alias("weight")
+    deals = materialize(deals.select("transaction_id", "seller_client_id", "buyer_client_id", "closing_date", weight))
+    sold = deals.selectExpr("transaction_id AS node", "seller_client_id AS mover", "closing_date", "weight")
     bought = deals.selectExpr("transaction_id AS next", "buyer_client_id AS mover", "closing_date")
     return follow_chains(with_next_event(sold, bought, ["mover"], "closing_date", days, "next")).toDF(
         "transaction_id", "next_transaction_id", "last_transaction_id", "links", "chain_volume"

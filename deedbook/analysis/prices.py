@@ -9,7 +9,7 @@ from deedbook.concurrency import concurrently
 from deedbook.operators.joins import lookup
 from deedbook.operators.medians import exact_medians
 from deedbook.operators.timelines import with_trailing_sums
-from deedbook.reports.deals import is_measured_and_for_sale, listed_homes, sales
+from deedbook.reports.deals import closed_deals, is_measured_and_for_sale, listed_homes, sales
 from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.books import Source, open_books
 from deedbook.sources.scratch import materialize
@@ -42,9 +42,10 @@ def comparable_sales(spark: SparkSession, source: Source, days: int = 365) -> Da
     a timeline, and the home's own earlier sales are then taken out again.
     """
     books = open_books(spark, source)
-    sold = sales(books).withColumnRenamed("closing_date", "day")
-    listings = listed_homes(books).where(is_measured_and_for_sale()).withColumnRenamed("list_date", "day")
-    listings = materialize(listings.select("listing_id", "property_id", *_SIMILAR_HOMES, "day", "asking_price", "sqft"))
+    offered = listed_homes(books).where(is_measured_and_for_sale()).withColumnRenamed("list_date", "day")
+    listings = materialize(offered.select("listing_id", "property_id", *_SIMILAR_HOMES, "day", "asking_price", "sqft"))
+    priced = closed_deals(books).where(F.col("agreed_price") > 0).withColumnRenamed("closing_date", "day")
+    sold = lookup(priced, listings.drop("day"), "listing_id")
 
     measures = {"count": F.lit(1), "price": F.col("agreed_price"), "sqft": F.col("sqft")}
     similar, own = (

@@ -1,6 +1,7 @@
 """The command line: ``python -m deedbook <command>``, or the same under ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -14,9 +15,10 @@ from deedbook.plans.maintenance import delete_rows
 from deedbook.plans.staging import REJECTED_LINES
 from deedbook.plans.totals import control_totals
 from deedbook.reports.publish import publish_reports
+from deedbook.schema.feed import FEED
 from deedbook.schema.warehouse import WAREHOUSE
 from deedbook.session import build_session
-from deedbook.sources.feed_csv import write_feed_csv
+from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
 from deedbook.sources.store import TableStore
 from deedbook.sources.warehouse import Warehouse
 
@@ -28,7 +30,8 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    loaded = load_feed(spark, args.feed, args.warehouse, reset=args.reset, strict=args.strict, load_id=args.load_id)
+    feed = {FEED.name: read_feed_csv(spark, args.feed, multi_line=False)} if args.split_files else args.feed
+    loaded = load_feed(spark, feed, args.warehouse, reset=args.reset, strict=args.strict, load_id=args.load_id)
     return control_totals(loaded)
 
 
@@ -71,8 +74,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {"target": args.target} if args.target else {}
-    return JOBS[args.job](spark, args.source, **options)
+    job = JOBS[args.job]
+    if not args.target:
+        return job(spark, args.source)
+    if "target" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} writes no tables; use --output to keep its result")
+    return job(spark, args.source, target=args.target)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "merge a feed into a warehouse", "feed", "warehouse")
     load.add_argument("--reset", action="store_true", help="first empty all tables and restart their ids")
     load.add_argument("--strict", action="store_true", help="refuse a whole delivery for one bad line")
+    load.add_argument("--split-files", action="store_true", help="split large CSV files; no value may span lines")
     load.add_argument("--load-id", help="repeat it after a failure to skip the stages already committed")
 
     rejects = command("rejects", _rejects, "count the quarantined lines", "warehouse")

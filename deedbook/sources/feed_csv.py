@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.operators.joins import lookup
 from deedbook.schema.feed import FEED_FIELDS, OMITTABLE_FIELDS
 from deedbook.schema.model import SchemaError
-from deedbook.sources.scratch import checkpoint
+from deedbook.sources.scratch import checkpoint, materialize
 
 # Quotes are doubled, backslashes are ordinary, and white space belongs to the value.
 _DIALECT = {
@@ -26,7 +26,12 @@ _LINES_PER_DAY = 10**12
 
 
 def read_feed_csv(
-    spark: SparkSession, location: str, *, undated_on: date | None = None, max_columns: int = 32
+    spark: SparkSession,
+    location: str,
+    *,
+    multi_line: bool = True,
+    undated_on: date | None = None,
+    max_columns: int = 32,
 ) -> DataFrame:
     """Read every file under ``location`` as ``line_id``, ``delivered_on``, ``record_no`` and the 23 fields.
 
@@ -36,17 +41,19 @@ def read_feed_csv(
 
     A file belongs to the delivery of the last yyyy-MM-dd in its path, else to ``undated_on``, by
     default today. A delivery's records are numbered through its files in natural order of their
-    names. Values may hold line breaks, so a file is never split: deliver large feeds in many files.
+    names.
+
+    A file whose values may hold line breaks can only be read from its start, by one task. So either
+    deliver a large feed in many files, or turn ``multi_line`` off to have large files split.
     """
-    records = checkpoint(_scan(spark, location, max_columns + 1))
-    files = checkpoint(_describe_files(records, undated_on))
-    _refuse_unreadable(files, max_columns)
+    records = checkpoint(_scan(spark, location, max_columns + 1, multi_line))
+    pieces = materialize(_describe_pieces(records, undated_on))
+    _refuse_unreadable(pieces, max_columns)
 
-    layouts = files.select("file", "delivered_on", "header_at", "records_before", "places")
-    record_no = F.col("records_before") + F.col("at") - F.col("header_at")
+    record_no = F.col("records_before") + F.col("at") - F.col("first_at") + 1
     return (
-        lookup(records, layouts, "file")
-        .where(F.col("at") > F.col("header_at"))
+        lookup(records, pieces, ["file", "piece"])
+        .where(F.col("at") >= F.col("first_at"))
         .select(
             (F.unix_date("delivered_on").cast("bigint") * _LINES_PER_DAY + record_no).alias("line_id"),
             "delivered_on",
@@ -69,41 +76,40 @@ def write_feed_csv(lines: DataFrame, folder: str, fields: Sequence[str] = tuple(
     )
 
 
-def _scan(spark: SparkSession, location: str, width: int) -> DataFrame:
-    """Every record, headers included, by position. ``at`` counts up within a file."""
+def _scan(spark: SparkSession, location: str, width: int, multi_line: bool) -> DataFrame:
+    """Every record, headers included, by position. ``at`` counts up within each piece of a file."""
     cells = [f"cell_{place}" for place in range(width)]
     reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
     return (
-        reader.options(multiLine=True, recursiveFileLookup=True, **_DIALECT)
+        reader.options(multiLine=multi_line, recursiveFileLookup=True, **_DIALECT)
         .csv(location)
         .selectExpr(
             "_metadata.file_path AS file",
+            "_metadata.file_block_start AS piece",
             "monotonically_increasing_id() AS at",
             f"array({', '.join(cells)}) AS cells",
         )
     )
 
 
-def _describe_files(records: DataFrame, undated_on: date | None) -> DataFrame:
-    """One row per file: its delivery, how many records precede it there, and where each field stands."""
+def _describe_pieces(records: DataFrame, undated_on: date | None) -> DataFrame:
+    """One row per piece of a file: its delivery, the records before it there, and where each field stands.
+
+    The windows see only these rows, which are as few as the entries of Spark's own file listing.
+    """
+    within_file = Window.partitionBy("delivered_on", "file").orderBy("piece")
+    within_delivery = Window.partitionBy("delivered_on").orderBy(_natural_order("file"), "file", "piece")
     dated_on = F.regexp_extract("file", _LAST_DATE_IN_PATH, 1).try_cast("date")
-    earlier_files = (
-        Window.partitionBy("delivered_on")
-        .orderBy(_natural_order("file"), "file")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    header_rows = (F.row_number().over(within_file) == 1).cast("int")
+    header = F.transform(F.first("top").over(within_file), lambda name: F.ltrim(name, F.lit(_BYTE_ORDER_MARK)))
+    places = F.transform(F.lit(FEED_FIELDS), lambda name: (F.array_position("header", name) - 1).cast("int"))
     return (
-        records.groupBy("file")
-        .agg(
-            F.min("at").alias("header_at"),
-            F.transform(F.min_by("cells", "at"), lambda name: F.ltrim(name, F.lit(_BYTE_ORDER_MARK))).alias("header"),
-            (F.count("*") - 1).alias("records"),
-        )
+        records.groupBy("file", "piece")
+        .agg(F.min("at").alias("top_at"), F.max("at").alias("last_at"), F.min_by("cells", "at").alias("top"))
         .withColumn("delivered_on", F.coalesce(dated_on, F.lit(undated_on), F.current_date()))
-        .withColumn("records_before", F.coalesce(F.sum("records").over(earlier_files), F.lit(0)))
-        .withColumn(
-            "places", F.transform(F.lit(FEED_FIELDS), lambda name: (F.array_position("header", name) - 1).cast("int"))
-        )
+        .withColumns({"header": header, "first_at": F.col("top_at") + header_rows})
+        .withColumns({"places": places, "records": F.col("last_at") - F.col("first_at") + 1})
+        .withColumn("records_before", F.sum("records").over(within_delivery) - F.col("records"))
     )
 
 
@@ -112,10 +118,10 @@ def _natural_order(path: str) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "000000000000$0"), "0*([0-9]{12,})", "$1")
 
 
-def _refuse_unreadable(files: DataFrame, max_columns: int) -> None:
+def _refuse_unreadable(pieces: DataFrame, max_columns: int) -> None:
     required = [name for name in FEED_FIELDS if name not in OMITTABLE_FIELDS]
     faulty = (
-        files.select(
+        pieces.select(
             "file",
             F.array_except(F.lit(required), "header").alias("lacking"),
             F.get("header", max_columns).isNotNull().alias("too_wide"),

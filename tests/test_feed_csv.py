@@ -10,7 +10,7 @@ from deedbook.schema.feed import FEED_FIELDS, OMITTABLE_FIELDS
 from deedbook.schema.model import SchemaError
 from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
 from tests.awkward import feed_line
-from tests.support import records, source_of, tuples
+from tests.support import records, session_settings, source_of, tuples
 
 ODD_TEXTS = ['a "b", c', '""', '"', "end\\", '\\"', " pad\t", "two\nlines\n", "cr\rlf\r\n", "#1", "007", "é🏠", "\x00"]
 
@@ -67,6 +67,18 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_large_file_without_line_breaks_is_split_and_stays_in_order(spark, tmp_path):
+    lines = [feed_line(n) if n % 7 else dict(zip(FEED_FIELDS, FEED_FIELDS)) for n in range(300)]
+    write_file(tmp_path / "a.csv", lines[:200], FEED_FIELDS[::-1], line_end="\r\n")
+    write_file(tmp_path / "b.csv", lines[200:])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        read = read_feed_csv(spark, str(tmp_path), multi_line=False)
+    assert read.rdd.getNumPartitions() > 10
+    in_order = records(read.orderBy("line_id"))
+    assert fields_of(in_order) == fields_of(lines)
+    assert [line["record_no"] for line in in_order] == list(range(1, 301))
+
+
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     write_file(tmp_path / "good.csv", [feed_line(1)])
     write_file(tmp_path / "short.csv", [feed_line(2)], [name for name in FEED_FIELDS if name != "sqft"])

@@ -29,19 +29,23 @@ def test_deal_facts_lie_in_one_folder_per_month_and_never_double(spark, awkward_
 
 
 @pytest.mark.usefixtures("spark")
-def test_the_command_line_refuses_a_folder_without_a_warehouse(tmp_path):
+def test_the_command_line_refuses_what_it_cannot_do(tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["audit", str(tmp_path)])
+    with pytest.raises(SystemExit, match="writes no tables"):
+        main(["run", "agent_scorecard", str(tmp_path), "--target", str(tmp_path)])
 
 
 def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
     feed = write_tables(tmp_path / "feed", {"deal_feed": [feed_line(1), feed_line(2, bedrooms="studio")]})
-    warehouse, fixes, result = (str(tmp_path / name) for name in ("warehouse", "fixes", "result"))
+    warehouse, fixes, findings, result = (str(tmp_path / name) for name in ("warehouse", "fixes", "audit", "result"))
     main(["create", warehouse])
     main(["load", feed, warehouse])
     main(["rejects", warehouse, "--export", fixes])
     assert tuples(read_feed_csv(spark, fixes), "raw_id", "bedrooms") == [("2", "studio")]
 
+    main(["audit", warehouse, "--output", findings])
+    assert spark.read.parquet(findings).isEmpty()
     main(["run", "agent_scorecard", warehouse, "--output", result])
     assert tuples(spark.read.parquet(result), "agent_name", "net_profit") == [("Ana Ruiz", 46000)]
 
