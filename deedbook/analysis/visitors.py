@@ -7,7 +7,7 @@ from deedbook import policy
 from deedbook.functions.labels import code_ids, decode, month_label
 from deedbook.functions.money import percentage
 from deedbook.operators.joins import lookup
-from deedbook.reports.deals import closed_deals, staff
+from deedbook.reports.deals import closed_deals
 from deedbook.sources.books import Source, open_books
 
 # 2^14 registers give a standard error of 0.8%.
@@ -55,7 +55,8 @@ def approx_visitor_reach(spark: SparkSession, source: Source) -> DataFrame:
     The sign-ins are sketched once, by month; the longer periods merge those HyperLogLog sketches.
     """
     books = open_books(spark, source)
-    hosted = lookup(books["open_houses"], staff(books), "agent_id").select("open_house_id", "office_name")
+    hosted = lookup(books["open_houses"], books["agents"], "agent_id")
+    hosted = lookup(hosted, books["offices"], "office_id").select("open_house_id", "office_name")
     monthly = (
         lookup(books["open_house_attendees"], hosted, "open_house_id")
         .groupBy("office_name", F.trunc(F.col("signed_in_at").cast("date"), "month").alias("month"))

@@ -49,17 +49,17 @@ def growth_pct(current: str, earlier: str) -> Column:
 
 
 def ratio(amount: Column, divisor: str) -> Column:
-    """An amount per unit, to 20 places so that it can be averaged; null if the divisor is 0."""
-    return F.try_divide(amount.cast(DecimalType(18, 2)), F.col(divisor).cast(DecimalType(17, 2)))
+    """An amount per unit, to 16 places so that it can be averaged; null if the divisor is 0."""
+    return F.try_divide(amount.cast(MONEY_TOTAL), F.col(divisor).cast(DecimalType(13, 2)))
 
 
 def mean_ratio(ratio_sum: Column, ratio_count: Column, factor: int = 1) -> Column:
     """``factor`` times the mean of ratios, to 2 places; null if there are none.
 
-    The mean is first rounded to 16 places, where the error of the single ratios has vanished, so
+    The mean is first rounded to 15 places, where the error of the single ratios has vanished, so
     that a mean that is exactly half a cent is seen as such.
     """
-    mean = F.try_divide(ratio_sum.cast(DecimalType(38, 18)), ratio_count).cast(DecimalType(30, 16))
+    mean = F.try_divide(ratio_sum, ratio_count).cast(DecimalType(30, 15))
     return F.round(mean * factor, 2).cast(MONEY_TOTAL)
 
 

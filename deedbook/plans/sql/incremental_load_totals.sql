@@ -1,10 +1,21 @@
 -- Control totals of a load into the stored books.
--- uses: load_totals, book_rows
+-- uses: load_totals, book_rows, listed_cities, commission_rates, expense_shares
 WITH held AS (
     SELECT table_name, count(*) AS rows_before, count(*) FILTER (NOT reachable) AS unreached,
            sum(amount) FILTER (NOT reachable) AS unreached_amount
     FROM book_rows
     GROUP BY table_name
+    -- Codes that only the books know are added to their lookup.
+    UNION ALL SELECT 'cities', 0, count(*), NULL
+              FROM (SELECT city_name FROM offices UNION SELECT city_name FROM brokerage_properties)
+              ANTI JOIN listed_cities USING (city_name)
+    UNION ALL SELECT 'service_types', 0, count(DISTINCT service_name), NULL
+              FROM listings ANTI JOIN commission_rates USING (service_name)
+    UNION ALL SELECT 'property_types', 0, count(DISTINCT property_type), NULL FROM brokerage_properties
+              WHERE property_type NOT IN ('Condo', 'Co-op', 'Single Family', 'Townhouse', 'Multi-Family')
+    UNION ALL SELECT 'expense_categories', 0, count(DISTINCT category_name), NULL
+              FROM expenses ANTI JOIN expense_shares USING (category_name)
+              WHERE category_name NOT IN ('Inspection & Appraisal', 'Title & Escrow')
 ), changes AS (
     SELECT 'properties' AS table_name, count(*) AS rows_changed
     FROM brokerage_properties b JOIN merged_properties a USING (property_id) WHERE a.sqft <> b.sqft

@@ -1,15 +1,18 @@
-"""Reports on prices and on how listings fare."""
+"""Reports on prices and on how listings fare.
+
+Deals, school links and open houses are each summed per home or listing before they meet. The joins
+then share one partitioning, have no hot keys, and never pair single rows.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import policy
-from deedbook.functions.labels import tier
+from deedbook.functions.labels import as_map, tier
 from deedbook.functions.money import mean_ratio, percentage, quotient, ratio
-from deedbook.operators.joins import lookup
-from deedbook.reports.deals import closed_homes, closed_listings, is_converted
+from deedbook.reports.deals import closed_deals, closed_listings, is_converted
 from deedbook.schema.books import NEIGHBORHOOD
-from deedbook.sources.books import Source, open_books
+from deedbook.sources.books import Source, Tables, open_books
 
 
 def neighborhood_price_per_sqft(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,10 +21,9 @@ def neighborhood_price_per_sqft(spark: SparkSession, source: Source) -> DataFram
     Deals on unmeasured homes are counted but not averaged.
     """
     return (
-        closed_homes(open_books(spark, source))
-        .withColumn("ppsf", ratio(F.col("agreed_price"), "sqft"))
+        _deals_per_home(open_books(spark, source))
         .groupBy(NEIGHBORHOOD)
-        .agg(F.count("*").alias("closed_deals"), mean_ratio(F.sum("ppsf"), F.count("ppsf")).alias("avg_price_per_sqft"))
+        .agg(F.sum("deals").alias("closed_deals"), _mean_price_per("sqft").alias("avg_price_per_sqft"))
         .orderBy(F.desc_nulls_first("avg_price_per_sqft"), *NEIGHBORHOOD)
     )
 
@@ -37,34 +39,20 @@ def listing_conversion(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _weighted(measure: str) -> Column:
-    return F.col(measure) * F.col("weight")
-
-
-def _weighted_mean_ratio(amount: str, divisor: str, factor: int = 1) -> Column:
-    weight = F.when(F.col(divisor) != 0, F.col("weight"))
-    return mean_ratio(F.sum(ratio(_weighted(amount), divisor)), F.sum(weight), factor)
-
-
 def school_tier_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Compare closed prices of homes near top-rated schools with those near other schools.
 
-    A deal weighs once per linked school. The links are counted per home and tier and used as a
-    weight, so deals are never paired with single links.
+    A deal weighs once per linked school, and a home can count in both tiers.
     """
     books = open_books(spark, source)
-    links = (
-        books["school_proximity"]
-        .groupBy("property_id", tier(F.col("school_rating"), policy.SCHOOL_TIERS).alias("school_tier"))
-        .agg(F.count("*").alias("weight"))
-    )
+    links = _tier_weights(books["school_proximity"], "property_id", "school_rating", policy.SCHOOL_TIERS)
     return (
-        lookup(closed_homes(books), links, "property_id")
-        .groupBy("school_tier")
+        _weighted(_deals_per_home(books).join(links, "property_id"), "deals", "prices")
+        .groupBy(F.col("tier").alias("school_tier"))
         .agg(
-            F.count_distinct("property_id").alias("property_count"),
-            _weighted_mean_ratio("agreed_price", "sqft").alias("avg_agreed_ppsf"),
-            quotient(F.sum(_weighted("agreed_price")), F.sum("weight")).alias("avg_agreed_price"),
+            F.count("*").alias("property_count"),
+            _mean_price_per("sqft").alias("avg_agreed_ppsf"),
+            quotient(F.sum("prices"), F.sum("deals")).alias("avg_agreed_price"),
         )
         .orderBy(F.desc_nulls_first("avg_agreed_ppsf"), "school_tier")
     )
@@ -76,19 +64,49 @@ def open_house_turnout(spark: SparkSession, source: Source) -> DataFrame:
     A deal weighs once per open house of its listing.
     """
     books = open_books(spark, source)
-    open_houses = (
-        books["open_houses"]
-        .groupBy("listing_id", tier(F.col("attendees_count"), policy.TURNOUT_TIERS).alias("turnout_tier"))
-        .agg(F.count("*").alias("weight"))
+    open_houses = _tier_weights(books["open_houses"], "listing_id", "attendees_count", policy.TURNOUT_TIERS)
+    listings = (
+        _deals_per(closed_deals(books), "listing_id")
+        .join(books["listings"], "listing_id")
+        .withColumn("days", F.col("closing_days") - F.col("deals") * F.unix_date("list_date"))
     )
     return (
-        lookup(closed_listings(books), open_houses, "listing_id")
-        .withColumn("days", F.datediff("closing_date", "list_date"))
-        .groupBy("turnout_tier")
+        _weighted(listings.join(open_houses, "listing_id"), "deals", "prices", "days")
+        .groupBy(F.col("tier").alias("turnout_tier"))
         .agg(
-            F.sum("weight").alias("closed_deals"),
-            quotient(F.sum(_weighted("days")), F.sum("weight"), places=1).alias("avg_days_to_close"),
-            _weighted_mean_ratio("agreed_price", "asking_price", factor=100).alias("price_to_ask_ratio_pct"),
+            F.sum("deals").alias("closed_deals"),
+            quotient(F.sum("days"), F.sum("deals"), places=1).alias("avg_days_to_close"),
+            _mean_price_per("asking_price", factor=100).alias("price_to_ask_ratio_pct"),
         )
         .orderBy("avg_days_to_close", "turnout_tier")
     )
+
+
+def _deals_per(deals: DataFrame, key: str) -> DataFrame:
+    return deals.groupBy(key).agg(
+        F.count("*").alias("deals"),
+        F.sum("agreed_price").alias("prices"),
+        F.sum(F.unix_date("closing_date")).alias("closing_days"),
+    )
+
+
+def _deals_per_home(books: Tables) -> DataFrame:
+    return _deals_per(closed_listings(books), "property_id").join(books["brokerage_properties"], "property_id")
+
+
+def _tier_weights(rows: DataFrame, key: str, measure: str, tiers: policy.Tiers) -> DataFrame:
+    """One row per key and ``tier`` that it has rows in, with their number as ``weight``."""
+    label = tier(F.col(measure), tiers)
+    counts = {name: F.count_if(label == name) for name in [*tiers.from_bounds, tiers.otherwise]}
+    per_key = rows.groupBy(key).agg(as_map(counts).alias("counts"))
+    return per_key.select(key, F.explode("counts").alias("tier", "weight")).where(F.col("weight") > 0)
+
+
+def _weighted(rows: DataFrame, *sums: str) -> DataFrame:
+    return rows.withColumns({name: F.col(name) * F.col("weight") for name in sums})
+
+
+def _mean_price_per(unit: str, factor: int = 1) -> Column:
+    """Aggregate: the mean over the single deals of price / ``unit``, leaving out those where it is 0."""
+    measured_deals = F.sum(F.when(F.col(unit) != 0, F.col("deals")))
+    return mean_ratio(F.sum(ratio(F.col("prices"), unit)), measured_deals, factor)

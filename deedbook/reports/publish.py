@@ -62,14 +62,12 @@ def export_deal_facts(spark: SparkSession, source: Source, target: str | None =
 
 def _deal_facts(books: Tables) -> DataFrame:
     """Every deal, of any status. What depends on a missing parent is null."""
-    agents = lookup(books["agents"], books["offices"].select("office_id", "office_name"), "office_id", "left").select(
-        F.col("agent_id").alias("closing_agent_id"), full_name().alias("agent_name"), "office_name"
-    )
     deals = with_amounts(books["deals"], books)
     deals = lookup(deals, books["listings"].drop("status"), "listing_id", "left")
     deals = lookup(deals, books["brokerage_properties"], "property_id", "left")
+    deals = lookup(deals, books["agents"].withColumnRenamed("agent_id", "closing_agent_id"), "closing_agent_id", "left")
     return (
-        lookup(deals, agents, "closing_agent_id", "left")
+        lookup(deals, books["offices"].select("office_id", "office_name"), "office_id", "left")
         .select(
             "transaction_id",
             "status",
@@ -82,7 +80,7 @@ def _deal_facts(books: Tables) -> DataFrame:
             *NEIGHBORHOOD,
             "property_type",
             "sqft",
-            "agent_name",
+            full_name().alias("agent_name"),
             "office_name",
             or_zero("revenue").alias("gross_revenue"),
             or_zero("expenses").alias("total_expenses"),

@@ -21,12 +21,13 @@ def spark(tmp_path_factory):
     return build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Small pages and a short job history let thousands of tiny jobs fit the default heap.
+            # Small pages and a short job history let thousands of tiny jobs share one heap.
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.retainedJobs": "50",

@@ -1,5 +1,7 @@
 """Every job that SQL can describe returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deedbook.definitions import definition
@@ -73,6 +75,7 @@ LOADING_JOBS = {
     "load_participants": "loaded_participants",
     "merge_revenues": "merged_revenues",
     "merge_expenses": "merged_expenses",
+    "warehouse_incremental_load": "incremental_load_totals",
     "warehouse_reset_load": "reset_load_totals",
     "feed_to_agent_scorecard": "feed_agent_ranking",
     "refresh_state_dashboard": "refreshed_state_totals",
@@ -80,39 +83,44 @@ LOADING_JOBS = {
 
 DEFINITIONS = QUICK_JOBS | LOADING_JOBS
 
+# The jobs to compare on each set of tables.
+CASES = {
+    "awkward_folder": DEFINITIONS,
+    "sample": [*QUICK_JOBS, "warehouse_incremental_load"],
+    "empty_folder": [*QUICK_JOBS, "warehouse_reset_load", "refresh_state_dashboard"],
+    "repeated_keys_folder": [*REPORTS, "export_deal_facts", "open_house_buyer_funnel", "delete_deals_cascade"],
+}
+
 
 def check(spark, folder, job):
     assert_matches_sql(JOBS[job](spark, folder), folder, definition(DEFINITIONS[job]))
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_awkward_tables(spark, awkward_folder, job):
-    assert run_sql(awkward_folder, definition(DEFINITIONS[job])).num_rows > 0
-    check(spark, awkward_folder, job)
-
-
-@pytest.mark.parametrize("job", QUICK_JOBS)
-def test_on_sample_tables(spark, sample, job):
-    check(spark, sample, job)
-
-
-def test_incremental_load_on_sample_tables(spark, sample):
-    assert_matches_sql(JOBS["warehouse_incremental_load"](spark, sample), sample, definition("incremental_load_totals"))
+@pytest.fixture(scope="module")
+def repeated_keys_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("repeated"), awkward.tables(seed=2, repeat_keys=True))
 
 
-@pytest.mark.parametrize("job", [*QUICK_JOBS, "warehouse_reset_load", "refresh_state_dashboard"])
-def test_on_empty_tables(spark, empty_folder, job):
-    check(spark, empty_folder, job)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Start all selected comparisons at once. They are hundreds of tiny jobs, which mostly wait."""
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (case["data"], case["job"]): pool.submit(check, spark, request.getfixturevalue(case["data"]), case["job"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def repeated_keys_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("repeated"), awkward.tables(seed=2, repeat_keys=True))
+class TestAgainstSql:
+    @pytest.mark.parametrize("data, job", [(data, job) for data, jobs in CASES.items() for job in sorted(jobs)])
+    def test_job(self, comparisons, data, job):
+        comparisons[data, job].result()
 
 
-@pytest.mark.parametrize("job", [*REPORTS, "export_deal_facts", "open_house_buyer_funnel", "delete_deals_cascade"])
-def test_where_natural_keys_repeat(spark, repeated_keys_folder, job):
-    check(spark, repeated_keys_folder, job)
+def test_the_awkward_tables_give_every_job_something_to_return(awkward_folder):
+    assert [name for name in DEFINITIONS.values() if not run_sql(awkward_folder, definition(name)).num_rows] == []
 
 
 def test_repeated_natural_keys_never_multiply_a_loads_rows(spark, repeated_keys_folder):
