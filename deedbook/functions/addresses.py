@@ -29,7 +29,7 @@ _ABBREVIATIONS = {
 }
 _UNIT_WORDS = ["apartment", "apt", "unit", "suite", "ste"]
 
-_UNIT_MARK = rf"(?:#[\s.]*|\b(?:{'|'.join(_UNIT_WORDS)})(?!\p{{L}})[\s.]*)+"
+_UNIT_MARK = rf"(?:#[\s.]*|\b(?:{'|'.join(_UNIT_WORDS)})(?!\p{{L}})[\s.]*)++"
 _SPLIT_UNIT = r"\bapt ([0-9]+) (\p{L})\b"
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}/]+"
 

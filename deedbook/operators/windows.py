@@ -66,40 +66,32 @@ class OrderedGroups:
 
     def lag(self, value: Column, name: str) -> Self:
         """Add the value of the group's previous row; null in its first. The value must not be null."""
-        return self._add(name, value, F.lag, F.max_by(value, self.order), F.lag(_CARRY).over, F.coalesce)
+        end_of_previous_piece = F.lag(F.max_by(value, self.order)).over(self._pieces)
+        return self._add(name, F.lag(value), end_of_previous_piece, F.coalesce)
 
     def lead(self, value: Column, name: str) -> Self:
         """Add the value of the group's next row; null in its last. The value must not be null."""
-        return self._add(name, value, F.lead, F.min_by(value, self.order), F.lead(_CARRY).over, F.coalesce)
+        start_of_next_piece = F.lead(F.min_by(value, self.order)).over(self._pieces)
+        return self._add(name, F.lead(value), start_of_next_piece, F.coalesce)
 
     def running_sum(self, value: Column, name: str) -> Self:
         """Add the sum of a non-null value from the group's first row through this one."""
+        earlier_pieces = F.sum(F.sum(value)).over(self._pieces.rowsBetween(Window.unboundedPreceding, -1))
+        return self._add(name, F.sum(value), earlier_pieces, lambda own, carry: own + or_zero(carry))
 
-        def earlier_pieces(pieces: WindowSpec) -> Column:
-            return F.sum(_CARRY).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
-
-        return self._add(name, value, F.sum, F.sum(value), earlier_pieces, lambda own, carry: own + or_zero(carry))
+    @property
+    def _pieces(self) -> WindowSpec:
+        """A window over one row per piece of a group."""
+        return Window.partitionBy(*self.keys).orderBy(_PIECE)
 
-    def _add(
-        self,
-        name: str,
-        value: Column,
-        function: Callable[[Column], Column],
-        piece_summary: Column,
-        carry_in: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
+    def _add(self, name: str, function: Column, carry: Column, combine: Callable[[Column, Column], Column]) -> Self:
+        """Run a window function within each piece, and combine it with what the other pieces carry in."""
         is_cut = _PIECE in self._rows.columns
         piece = [*self.keys, _PIECE] if is_cut else list(self.keys)
-        within_piece = function(value).over(Window.partitionBy(piece).orderBy(self.order))
+        within_piece = function.over(Window.partitionBy(piece).orderBy(self.order))
         if not is_cut:
             return replace(self, _rows=self._rows.withColumn(name, within_piece))
 
-        carries = (
-            self._rows.where(F.col(_PIECE) != _UNCUT)
-            .groupBy(piece)
-            .agg(piece_summary.alias(_CARRY))
-            .withColumn(_CARRY, carry_in(Window.partitionBy(*self.keys).orderBy(_PIECE)))
-        )
+        carries = self._rows.where(F.col(_PIECE) != _UNCUT).groupBy(piece).agg(carry.alias(_CARRY))
         rows = self._rows.join(carries, piece, "left").withColumn(name, combine(within_piece, F.col(_CARRY)))
         return replace(self, _rows=rows.drop(_CARRY))

@@ -48,9 +48,11 @@ def offices(staged: DataFrame, zips: DataFrame) -> Proposal:
 
 
 def schools(zips: DataFrame) -> Proposal:
-    """Each tracked school whose ZIP is loaded. Its id doesn't depend on which others are."""
-    tracked = _in_listed_cities(constant_rows(zips.sparkSession, policy.SCHOOLS, policy.School._fields))
-    return Proposal(with_id(tracked, "zip_codes", zips).withColumnRenamed("school_id", ARRIVAL), NewIds.FIXED)
+    """Each tracked school whose ZIP is loaded, in its district's city. Its id doesn't depend on which others are."""
+    cities = list(policy.SCHOOL_DISTRICTS.values())
+    rows = [(place, cities[school.district_id - 1], *school) for place, school in enumerate(policy.SCHOOLS, 1)]
+    tracked = constant_rows(zips.sparkSession, rows, [ARRIVAL, "city_name", *policy.School._fields])
+    return Proposal(with_id(_in_listed_cities(tracked), "zip_codes", zips), NewIds.FIXED)
 
 
 def agents(staged: DataFrame, known_offices: DataFrame) -> Proposal:

@@ -10,7 +10,7 @@ from deedbook.operators.ordering import number_rows
 from deedbook.plans.lookups import FIRST_UNLISTED_ID, listed_codes, listed_names
 from deedbook.schema.books import BOOK_NAMES, BOOKS, FOLDED_FIELDS
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
-from deedbook.sources.books import Tables
+from deedbook.sources.books import Source, open_books
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import folded_lookups, with_ids
 
@@ -18,13 +18,14 @@ from deedbook.sources.warehouse import folded_lookups, with_ids
 class History(LazyTables):
     """The 25 warehouse tables as far as the books can fill them, each derived when first used.
 
-    Cities, types, services and categories that the policy doesn't list are added to their lookup
-    table by name alone. They keep old rows readable, but a load still treats them as unlisted.
+    A folder need not hold all eleven books. Cities, types, services and categories that the policy
+    doesn't list are added to their lookup table by name alone. They keep old rows readable, but a
+    load still treats them as unlisted.
     """
 
-    def __init__(self, spark: SparkSession, books: Tables):
+    def __init__(self, spark: SparkSession, source: Source):
         super().__init__(spark, WAREHOUSE, lambda name: WAREHOUSE[name].conform(self._derive(name)))
-        self._books = books
+        self._books = open_books(spark, source, partial=True)
 
     def highest_id(self, name: str, *, with_orphans: bool) -> int:
         """The highest id in use, read from the books so that no child table has to be derived."""

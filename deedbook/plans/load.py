@@ -20,7 +20,7 @@ from deedbook.plans.resolve import UNRESOLVED_ROWS
 from deedbook.plans.staging import REJECTED_LINES
 from deedbook.schema.feed import STAGING
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
-from deedbook.sources.books import Source, open_books
+from deedbook.sources.books import Source
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Warehouse
 
@@ -146,7 +146,7 @@ def create_warehouse(spark: SparkSession, folder: str | None = None, history: So
     if history is None:
         warehouse.replace_all({name: table.empty(spark) for name, table in WAREHOUSE.items()})
     else:
-        warehouse.replace_all(History(spark, open_books(spark, history)))
+        warehouse.replace_all(History(spark, history))
     warehouse.commit(declarations=[table.describe() for table in WAREHOUSE.values()])
     return warehouse
 

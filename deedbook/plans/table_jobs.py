@@ -18,7 +18,7 @@ from deedbook.plans.history import History
 from deedbook.plans.load import Load
 from deedbook.plans.resolve import LOOKUP_FLAGS, UNRESOLVED_ROWS
 from deedbook.plans.roster import with_buyer
-from deedbook.sources.books import Source, open_books
+from deedbook.sources.books import Source
 from deedbook.sources.warehouse import Warehouse, as_books, with_names
 
 _HOME = ["address", "zip_code"]
@@ -29,8 +29,7 @@ def trial_load(
     spark: SparkSession, source: Source, target: str | None, *tables: str, stage_only: Sequence[str] = ()
 ) -> Load:
     """Merge the source's feed with its books as far as ``tables`` need it, and commit what was written."""
-    history = History(spark, open_books(spark, source))
-    load = Load(Warehouse.create(spark, target), source, history=history, stage_only=stage_only)
+    load = Load(Warehouse.create(spark, target), source, history=History(spark, source), stage_only=stage_only)
     load.together(*tables)
     load.target.commit()
     return load

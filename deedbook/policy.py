@@ -60,22 +60,20 @@ SCHOOL_DISTRICTS = {
 
 
 class School(NamedTuple):
-    school_id: int
     school_name: str
     district_id: int
     school_level: str
     rating: Decimal
     address: str
-    city_name: str
     zip_code: str
 
 
 SCHOOLS = (
-    School(1, "PS 234 Independence", 1, "Elementary", Decimal("9.8"), "292 Greenwich St", "New York", "10012"),
-    School(2, "PS 15 Williamsburg", 2, "Middle", Decimal("7.5"), "150 Williamsburg Ave", "New York", "11201"),
-    School(3, "McNair Academic High", 3, "High", Decimal("9.6"), "123 Coles St", "Jersey City", "07302"),
-    School(4, "Hoboken High School", 4, "High", Decimal("8.2"), "800 Clinton St", "Hoboken", "07030"),
-    School(5, "Greenwich High School", 5, "High", Decimal("9.7"), "10 Hillside Rd", "Greenwich", "06830"),
+    School("PS 234 Independence (A+ Rated)", 1, "Elementary", Decimal("9.8"), "292 Greenwich St", "10012"),
+    School("PS 15 Williamsburg (Standard)", 2, "Middle", Decimal("7.5"), "150 Williamsburg Ave", "11201"),
+    School("McNair Academic High (A+ Rated)", 3, "High", Decimal("9.6"), "123 Coles St", "07302"),
+    School("Hoboken High School (Standard)", 4, "High", Decimal("8.2"), "800 Clinton St", "07030"),
+    School("Greenwich High School (A+ Rated)", 5, "High", Decimal("9.7"), "10 Hillside Rd", "06830"),
 )
 SCHOOL_DISTANCE_MILES = Decimal("0.40")
 

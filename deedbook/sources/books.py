@@ -27,15 +27,25 @@ def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
 
 
-def open_books(spark: SparkSession, source: Source) -> Tables:
-    """The books in a warehouse, in a folder with one ``<table>.parquet`` each, or given as DataFrames."""
+def open_books(spark: SparkSession, source: Source, *, partial: bool = False) -> Tables:
+    """The books in a warehouse, in a folder with one ``<table>.parquet`` each, or given as DataFrames.
+
+    With ``partial``, a table that an existing folder lacks reads as empty instead of failing.
+    """
     if isinstance(source, Warehouse):
         return as_books(spark, source)
     if isinstance(source, Mapping):
         return source
-    if Folder(spark, str(source)).has(COMMITS):
+    folder = Folder(spark, str(source))
+    if folder.has(COMMITS):
         return as_books(spark, Warehouse(spark, source))
-    return LazyTables(spark, BOOKS, lambda name: _read_table(spark, source, BOOKS[name]))
+
+    def read(name: str) -> DataFrame:
+        if partial and not folder.has(f"{name}.parquet") and folder.exists():
+            return BOOKS[name].empty(spark)
+        return _read_table(spark, source, BOOKS[name])
+
+    return LazyTables(spark, BOOKS, read)
 
 
 def open_feed(spark: SparkSession, source: Source, *, spread: bool = False) -> DataFrame:

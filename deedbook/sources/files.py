@@ -16,6 +16,9 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -43,6 +43,7 @@ UNMATCHED = [
     ("9 W Élan Ave", "10012"),
     ("ADDRESS WITHHELD", "10012"),
     ("", ""),
+    ("#" * 20_000, "10012"),
 ]
 
 

@@ -5,10 +5,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from deedbook.definitions import definition
 from deedbook.operators.constraints import violation_counts
+from deedbook.plans.history import History
 from deedbook.plans.load import create_warehouse, load_feed
 from deedbook.plans.roster import client_roster, with_visitors
 from deedbook.plans.warehouse_jobs import (
@@ -26,7 +28,7 @@ from deedbook.sources.books import open_books
 from deedbook.sources.warehouse import Warehouse
 from tests.awkward import DELIVERIES
 from tests.row_model import RowModel, by_natural_key
-from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_table, write_tables
 
 WORKED_FEED = [
     '10,1 Alder St,New York, ny ,10012,SoHo,Condo,2,1.5,1000,"$1,050,000","$1,000,000",2024-01-01,Closed,'
@@ -236,6 +238,14 @@ def test_a_load_neither_adds_orphans_nor_adopts_any_but_by_fixed_client_ids(spar
     assert found == inherited
 
 
+def test_history_may_lack_tables_but_its_folder_must_exist(spark, awkward_tables, tmp_path):
+    write_table(tmp_path / "offices.parquet", BOOKS["offices"], awkward_tables["offices"])
+    history = History(spark, str(tmp_path))
+    assert (history["offices"].count(), history["listings"].count()) == (len(awkward_tables["offices"]), 0)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        History(spark, str(tmp_path / "mistyped"))["agents"]
+
+
 @pytest.mark.parametrize("size", [1, 2, 63, 64, 65, 200])
 def test_visitors_are_counted_off_around_the_roster(spark, size):
     ids = [n * n - 50 for n in range(size - 1)] + [2**63 - 1]
