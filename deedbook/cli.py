@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +21,9 @@ from deedbook.session import build_session
 from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
 from deedbook.sources.store import TableStore
 from deedbook.sources.warehouse import Warehouse
+from deedbook.streaming.jobs import STREAMS, start_stream
 
-_CHOICES = {"job": JOBS, "table": WAREHOUSE}
+_CHOICES = {"job": JOBS, "stream": STREAMS, "table": WAREHOUSE}
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,17 +83,27 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.source, target=args.target)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    start_stream(spark, args.stream, args.incoming, args.target, fixed=args.books, every=args.every).awaitTermination()
+    return row_counts(TableStore.open(spark, args.target))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     Warehouse.open(spark, args.warehouse, args.version).create_temp_views()
     return spark.sql(args.statement)
 
 
+def _summaries(jobs: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedbook", description="Load, check and report on a brokerage's warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, summary: str, *positionals: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
+        options.formatter_class = argparse.RawDescriptionHelpFormatter
         options.set_defaults(action=action)
         for positional in positionals:
             options.add_argument(positional, choices=_CHOICES.get(positional), metavar=positional)
@@ -127,7 +138,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run one job on a warehouse, a folder of books or a feed", "job", "source")
     run.add_argument("--target", help="where a job that writes tables puts them")
-    run.epilog = f"jobs: {', '.join(JOBS)}"
+    run.epilog = _summaries(JOBS)
+
+    stream = command("stream", _stream, "keep a table current as Parquet files arrive", "stream", "incoming", "target")
+    stream.add_argument("--books", help="the warehouse or books in which to look up deals, agents and open houses")
+    stream.add_argument("--every", help="keep running, and look for files at this interval, such as '1 minute'")
+    stream.epilog = _summaries({name: entry.job for name, entry in STREAMS.items()})
 
     sql = command("sql", _sql, "query the warehouse's tables by name", "warehouse", "statement")
     sql.add_argument("--version", type=int, help="read this earlier commit")

@@ -9,6 +9,7 @@ from deedbook import policy
 from deedbook.functions.labels import as_map, code_id, decode
 from deedbook.functions.money import standard_expenses, to_cents
 from deedbook.operators.joins import lookup
+from deedbook.operators.merge import first_per_key
 from deedbook.plans.proposal import ARRIVAL, Proposal, nth_arrival, with_id
 from deedbook.plans.roster import with_visitors
 
@@ -18,7 +19,7 @@ def _after_listing(delay: timedelta) -> Column:
 
 
 def _homes(home_records: DataFrame) -> DataFrame:
-    return home_records.groupBy("property_id", "zip_code_id").agg(F.min(ARRIVAL).alias(ARRIVAL))
+    return first_per_key(home_records.select(ARRIVAL, "property_id", "zip_code_id"), ["property_id"], ARRIVAL)
 
 
 def properties(records: DataFrame) -> Proposal:

@@ -85,8 +85,8 @@ def closed_deal_profits(store: TableStore) -> DataFrame:
     return store[DEAL_PROFIT].where(F.isnotnull("closing_agent_id"))
 
 
-def open_house_turnout(sign_ins: DataFrame, open_houses: DataFrame, target: str) -> DataStreamWriter:
-    """Keep ``open_house_turnout`` current: the sign-ins and turnout tier of each of the fixed ``open_houses``."""
+def open_house_turnout(sign_ins: DataFrame, books: Tables, target: str) -> DataStreamWriter:
+    """Keep ``open_house_turnout`` current: the sign-ins and turnout tier of each open house in the fixed ``books``."""
 
     def per_open_house(rows: DataFrame) -> DataFrame:
         return (
@@ -101,7 +101,7 @@ def open_house_turnout(sign_ins: DataFrame, open_houses: DataFrame, target: str)
         )
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        known = lookup(batch, open_houses.select("open_house_id", "listing_id"), "open_house_id")
+        known = lookup(batch, books["open_houses"].select("open_house_id", "listing_id"), "open_house_id")
         fold_into(store, TURNOUT, known, "open_house_id", per_open_house)
 
     entries = sign_ins.select(

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from deedbook.cli import main
 from deedbook.definitions import definition
 from deedbook.sources.books import open_books
 from deedbook.sources.store import TableStore
@@ -70,5 +71,15 @@ def test_deal_profit(replay):
 
 
 def test_open_house_turnout(spark, awkward_folder, replay):
-    job = partial(books.open_house_turnout, open_houses=open_books(spark, awkward_folder)["open_houses"])
+    job = partial(books.open_house_turnout, books=open_books(spark, awkward_folder))
     replay(job, ["open_house_attendees"], {"sign_in_totals": lambda store: store[books.TURNOUT]})
+
+
+def test_a_stream_starts_from_the_command_line(spark, awkward_folder, awkward_tables, tmp_path):
+    write_table(tmp_path / "revenues" / "monday.parquet", SOURCE_TABLES["revenues"], awkward_tables["revenues"])
+    command = ["stream", "office_revenue", str(tmp_path), str(tmp_path / "live")]
+    with pytest.raises(ValueError, match="needs fixed books"):
+        main(command)
+    main([*command, "--books", awkward_folder])
+    live = TableStore.open(spark, tmp_path / "live")[books.OFFICE_REVENUE]
+    assert_matches_sql(live, awkward_folder, definition("office_month_revenue"))
