@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedbook.functions.labels import or_empty
 from deedbook.operators.joins import lookup
 from deedbook.schema.feed import FEED_FIELDS, OMITTABLE_FIELDS
 from deedbook.schema.model import SchemaError
-from deedbook.sources.scratch import checkpoint, materialize
+from deedbook.sources.csv_records import CsvRecords, cell_value, read_csv_records
+from deedbook.sources.scratch import materialize
 
 # Quotes are doubled, backslashes are ordinary, and white space belongs to the value.
 _DIALECT = {
@@ -19,47 +21,36 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A line_id is the delivery's day times this, plus the record's place in the delivery.
 _LINES_PER_DAY = 10**12
 
 
-def read_feed_csv(
-    spark: SparkSession,
-    location: str,
-    *,
-    multi_line: bool = True,
-    undated_on: date | None = None,
-    max_columns: int = 32,
-) -> DataFrame:
+def read_feed_csv(spark: SparkSession, location: str, *, undated_on: date | None = None) -> DataFrame:
     """Read every file under ``location`` as ``line_id``, ``delivered_on``, ``record_no`` and the 23 fields.
 
     Each file binds its columns by its own header, so their order may differ from file to file and
-    unknown columns are ignored. All fields are text; empty and omitted ones give ''. A file that
-    lacks a required column, or has more than ``max_columns``, raises ``SchemaError``.
+    unknown columns, however many, are ignored. All fields are text; empty and omitted ones give ''.
+    A file that lacks a required column or never closes a quote raises ``SchemaError``.
 
     A file belongs to the delivery of the last yyyy-MM-dd in its path, else to ``undated_on``, by
-    default today. A delivery's records are numbered through its files in natural order of their
-    names.
-
-    A file whose values may hold line breaks can only be read from its start, by one task. So either
-    deliver a large feed in many files, or turn ``multi_line`` off to have large files split.
+    default the UTC day on which it was last changed. A delivery's records are numbered through its
+    files in natural order of their names.
     """
-    records = checkpoint(_scan(spark, location, max_columns + 1, multi_line))
-    pieces = materialize(_describe_pieces(records, undated_on))
-    _refuse_unreadable(pieces, max_columns)
-
-    record_no = F.col("records_before") + F.col("at") - F.col("first_at") + 1
-    return (
-        lookup(records, pieces, ["file", "piece"])
-        .where(F.col("at") >= F.col("first_at"))
-        .select(
-            (F.unix_date("delivered_on").cast("bigint") * _LINES_PER_DAY + record_no).alias("line_id"),
-            "delivered_on",
-            record_no.alias("record_no"),
-            *(F.expr(f"coalesce(get(cells, places[{i}]), '') AS {name}") for i, name in enumerate(FEED_FIELDS)),
-        )
+    content = read_csv_records(spark, location)
+    files = materialize(_describe_files(content, undated_on))
+    _refuse_unreadable(files)
+
+    records = lookup(content.records.where("number > 0"), files, "file").selectExpr(
+        "delivered_on",
+        "records_before + number AS record_no",
+        *(f"get(cells, places[{place}]) AS {name}" for place, name in enumerate(FEED_FIELDS)),
+    )
+    return records.select(
+        (F.unix_date("delivered_on").cast("bigint") * _LINES_PER_DAY + F.col("record_no")).alias("line_id"),
+        "delivered_on",
+        "record_no",
+        *(or_empty(cell_value(F.col(name))).alias(name) for name in FEED_FIELDS),
     )
 
 
@@ -76,40 +67,26 @@ def write_feed_csv(lines: DataFrame, folder: str, fields: Sequence[str] = tuple(
     )
 
 
-def _scan(spark: SparkSession, location: str, width: int, multi_line: bool) -> DataFrame:
-    """Every record, headers included, by position. ``at`` counts up within each piece of a file."""
-    cells = [f"cell_{place}" for place in range(width)]
-    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
-    return (
-        reader.options(multiLine=multi_line, recursiveFileLookup=True, **_DIALECT)
-        .csv(location)
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS piece",
-            "monotonically_increasing_id() AS at",
-            f"array({', '.join(cells)}) AS cells",
-        )
-    )
-
-
-def _describe_pieces(records: DataFrame, undated_on: date | None) -> DataFrame:
-    """One row per piece of a file: its delivery, the records before it there, and where each field stands.
-
-    The windows see only these rows, which are as few as the entries of Spark's own file listing.
-    """
-    within_file = Window.partitionBy("delivered_on", "file").orderBy("piece")
-    within_delivery = Window.partitionBy("delivered_on").orderBy(_natural_order("file"), "file", "piece")
+def _describe_files(content: CsvRecords, undated_on: date | None) -> DataFrame:
+    """One row per file: its delivery, the records before it there, where each field stands, and any ``fault``."""
+    within_delivery = Window.partitionBy("delivered_on").orderBy(_natural_order("file"), "file")
     dated_on = F.regexp_extract("file", _LAST_DATE_IN_PATH, 1).try_cast("date")
-    header_rows = (F.row_number().over(within_file) == 1).cast("int")
-    header = F.transform(F.first("top").over(within_file), lambda name: F.ltrim(name, F.lit(_BYTE_ORDER_MARK)))
+    changed_on = F.expr("date_from_unix_date(int(unix_seconds(modified_at) div 86400))")
     places = F.transform(F.lit(FEED_FIELDS), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    lacking = F.array_except(F.lit([name for name in FEED_FIELDS if name not in OMITTABLE_FIELDS]), "header")
+    has_bare_return = F.exists("cells", lambda cell: F.regexp_replace(cell, '"[^"]*"', "").contains("\r"))
+    fault = (
+        F.when(F.col("ends_in_quotes"), "never closes a quoted value")
+        .when(has_bare_return, "ends its lines with CR alone")
+        .when(F.size(lacking) > 0, F.concat(F.lit("lacks the required columns "), F.array_join(lacking, ", ")))
+    )
+    own_records = F.col("records") - 1
     return (
-        records.groupBy("file", "piece")
-        .agg(F.min("at").alias("top_at"), F.max("at").alias("last_at"), F.min_by("cells", "at").alias("top"))
-        .withColumn("delivered_on", F.coalesce(dated_on, F.lit(undated_on), F.current_date()))
-        .withColumns({"header": header, "first_at": F.col("top_at") + header_rows})
-        .withColumns({"places": places, "records": F.col("last_at") - F.col("first_at") + 1})
-        .withColumn("records_before", F.sum("records").over(within_delivery) - F.col("records"))
+        content.files.join(content.headers, "file")
+        .withColumn("delivered_on", F.coalesce(dated_on, F.lit(undated_on), changed_on))
+        .withColumn("header", F.transform("cells", cell_value))
+        .withColumn("records_before", F.sum(own_records).over(within_delivery) - own_records)
+        .select("file", "delivered_on", "records_before", places.alias("places"), fault.alias("fault"))
     )
 
 
@@ -118,18 +95,6 @@ def _natural_order(path: str) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "000000000000$0"), "0*([0-9]{12,})", "$1")
 
 
-def _refuse_unreadable(pieces: DataFrame, max_columns: int) -> None:
-    required = [name for name in FEED_FIELDS if name not in OMITTABLE_FIELDS]
-    faulty = (
-        pieces.select(
-            "file",
-            F.array_except(F.lit(required), "header").alias("lacking"),
-            F.get("header", max_columns).isNotNull().alias("too_wide"),
-        )
-        .where((F.size("lacking") > 0) | F.col("too_wide"))
-        .first()
-    )
-    if faulty and faulty.too_wide:
-        raise SchemaError(f"{faulty.file} has more than {max_columns} columns; raise max_columns")
-    if faulty:
-        raise SchemaError(f"{faulty.file} lacks the required columns {', '.join(faulty.lacking)}")
+def _refuse_unreadable(files: DataFrame) -> None:
+    if faulty := files.where(F.isnotnull("fault")).first():
+        raise SchemaError(f"{faulty.file} {faulty.fault}")

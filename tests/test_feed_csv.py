@@ -2,12 +2,17 @@
 
 import csv
 import gzip
-from datetime import date
+import io
+import os
+import random
+from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedbook.schema.feed import FEED_FIELDS, OMITTABLE_FIELDS
 from deedbook.schema.model import SchemaError
+from deedbook.sources.csv_records import cell_value, read_csv_records
 from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
 from tests.awkward import feed_line
 from tests.support import records, session_settings, source_of, tuples
@@ -47,9 +52,10 @@ def test_a_round_trip_keeps_every_character_and_the_order(spark, tmp_path, awkwa
     assert [(line["delivered_on"], line["record_no"]) for line in read] == places
 
 
-def test_files_of_another_writer_lose_nothing(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_files_of_another_writer_lose_nothing(spark, tmp_path, line_end):
     lines = [*odd_lines(), dict.fromkeys(FEED_FIELDS), dict(zip(FEED_FIELDS, FEED_FIELDS))]
-    write_file(tmp_path / "feed.csv", lines)
+    write_file(tmp_path / "feed.csv", lines, line_end=line_end)
     assert fields_of(records(read_in_order(spark, tmp_path))) == fields_of(lines)
 
 
@@ -67,18 +73,37 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_a_large_file_without_line_breaks_is_split_and_stays_in_order(spark, tmp_path):
-    lines = [feed_line(n) if n % 7 else dict(zip(FEED_FIELDS, FEED_FIELDS)) for n in range(300)]
+def test_a_large_file_with_line_breaks_is_split_and_stays_in_order(spark, tmp_path):
+    addresses = [*ODD_TEXTS, "a\r\nb", "\n\n", 'spans,\r\n"several" pieces\n' * 500]
+    lines = [feed_line(n, property_address=addresses[n % len(addresses)]) for n in range(300)]
+    lines[::7] = [dict(zip(FEED_FIELDS, FEED_FIELDS))] * len(lines[::7])
     write_file(tmp_path / "a.csv", lines[:200], FEED_FIELDS[::-1], line_end="\r\n")
     write_file(tmp_path / "b.csv", lines[200:])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        read = read_feed_csv(spark, str(tmp_path), multi_line=False)
-    assert read.rdd.getNumPartitions() > 10
-    in_order = records(read.orderBy("line_id"))
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 10
+        in_order = records(read_in_order(spark, tmp_path))
     assert fields_of(in_order) == fields_of(lines)
     assert [line["record_no"] for line in in_order] == list(range(1, 301))
 
 
+def test_records_equal_those_of_pythons_reader_wherever_the_file_is_split(spark, tmp_path):
+    rng = random.Random(1)
+    cells = ["", "a", '5" pipe', 'x""y', '"a,b"', '""', '""""', '"\n"', '"a\r\n,""b"",\n\n"', '",\n,"', " \\"]
+    rows = [",".join(rng.choices(cells, k=rng.randint(1, 4))) + rng.choice(["\n", "\r\n"]) for _ in range(400)]
+    text = "".join(["\n", *rows, "unended"])
+    (tmp_path / "odd.csv").write_text(text, newline="")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "61"}):
+        read = read_csv_records(spark, str(tmp_path)).records.withColumn("cells", F.transform("cells", cell_value))
+    expected = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert sorted(tuples(read, "number", "cells")) == list(enumerate(expected))
+
+
+def test_an_undated_file_belongs_to_the_day_of_its_last_change(spark, tmp_path):
+    write_file(tmp_path / "feed.csv", [feed_line(1)])
+    os.utime(tmp_path / "feed.csv", (0, datetime(2021, 3, 4, 0, 30, tzinfo=UTC).timestamp()))
+    assert tuples(read_in_order(spark, tmp_path), "delivered_on") == [(date(2021, 3, 4),)]
+
+
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     write_file(tmp_path / "good.csv", [feed_line(1)])
     write_file(tmp_path / "short.csv", [feed_line(2)], [name for name in FEED_FIELDS if name != "sqft"])
@@ -86,8 +111,8 @@ def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
         read_feed_csv(spark, str(tmp_path))
 
 
-def test_a_wide_file_is_refused_rather_than_cut(spark, tmp_path):
-    write_file(tmp_path / "wide.csv", [feed_line(1)], [*(f"extra {n}" for n in range(20)), *FEED_FIELDS])
-    with pytest.raises(SchemaError, match="max_columns"):
+@pytest.mark.parametrize("rest, fault", [('\n1,"2 Elm\n', "never closes"), (',"remark"\r1,2\r', "with CR alone")])
+def test_a_file_whose_records_cannot_be_told_apart_is_refused(spark, tmp_path, rest, fault):
+    (tmp_path / "feed.csv").write_text(",".join(FEED_FIELDS) + rest, newline="")
+    with pytest.raises(SchemaError, match=fault):
         read_feed_csv(spark, str(tmp_path))
-    assert fields_of(records(read_in_order(spark, tmp_path, max_columns=43))) == fields_of([feed_line(1)])
