@@ -173,10 +173,21 @@ def test_recommendations_equal_scoring_every_pair(spark, request, data):
 
     best = {client: sorted((score(client, *offer) for offer in offers), reverse=True)[:3] for client in tastes}
     expected = {(client, rank): top for client in best for rank, top in enumerate(best[client], 1) if top}
-    recommended = tuples(listing_recommendations(spark, folder, per_client=3))
+    rows = tuples(listing_recommendations(spark, folder, per_client=3))
+    recommended = [row for row in rows if row[-1]]
     assert {(client, rank): top for client, rank, *_, top in recommended} == pytest.approx(expected)
     assert all(top == pytest.approx(score(c, listing, tuple(area))) for c, _, listing, *area, top in recommended)
 
+    signed_in = set(run_sql(folder, "SELECT client_id FROM open_house_attendees")["client_id"].to_pylist())
+    popular = sorted((listing for listing, _ in offers), key=lambda listing: (-visitors[listing], listing))
+    fallbacks = {
+        (client, rank, listing)
+        for client in signed_in - {client for client, _ in expected}
+        for rank, listing in enumerate([other for other in popular if (client, other) not in seen][:3], 1)
+    }
+    assert {row[:3] for row in rows if not row[-1]} == fallbacks
+    assert {row[0] for row in rows} == signed_in
+
 
 def test_recommendations_find_held_out_visits_better_than_popularity(spark, large_sample):
     books = dict(open_books(spark, large_sample))
