@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.labels import month_label
 from deedbook.functions.money import difference, growth_pct
-from deedbook.reports.deals import FIGURES, agent_results, monthly_office_revenue, summed_results
+from deedbook.reports.deals import FIGURES, agent_results, monthly_office_revenue, summed_results, with_state
 from deedbook.schema.types import MONEY_TOTAL
 from deedbook.sources.books import Source, open_books
 
@@ -15,7 +15,8 @@ def profit_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Net profit is revenue minus expenses here, so every figure is the sum of those one level down.
     """
-    results = agent_results(open_books(spark, source)).fillna({"state_abbr": "Other"})
+    books = open_books(spark, source)
+    results = with_state(agent_results(books), books).fillna({"state_abbr": "Other"})
     path = F.array(F.lit("All"), "state_abbr", "office_name", "email")
 
     def at_depth(values: Column, above: int = 0) -> Column:

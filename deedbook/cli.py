@@ -10,32 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.jobs import JOBS
 from deedbook.operators.constraints import violation_counts
 from deedbook.operators.summaries import row_counts
+from deedbook.plans.directory import load_school_directory
 from deedbook.plans.load import create_warehouse, load_feed
+from deedbook.plans.lookups import LOOKUPS, set_code
 from deedbook.plans.maintenance import delete_rows
+from deedbook.plans.preview import preview_load_changes
 from deedbook.plans.staging import REJECTED_LINES
 from deedbook.plans.totals import control_totals
 from deedbook.reports.publish import publish_reports
-from deedbook.schema.feed import FEED
 from deedbook.schema.warehouse import WAREHOUSE
 from deedbook.session import build_session
-from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
+from deedbook.sources.feed_csv import write_feed_csv
 from deedbook.sources.store import TableStore
 from deedbook.sources.warehouse import Warehouse
 from deedbook.streaming.jobs import STREAMS, start_stream
 
-_CHOICES = {"job": JOBS, "stream": STREAMS, "table": WAREHOUSE}
+_CHOICES = {"job": JOBS, "lookup": LOOKUPS, "stream": STREAMS, "table": WAREHOUSE}
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return control_totals(create_warehouse(spark, args.warehouse, args.history))
+    return control_totals(create_warehouse(spark, args.warehouse, args.history, partial_history=args.partial))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    feed = {FEED.name: read_feed_csv(spark, args.feed, multi_line=False)} if args.split_files else args.feed
-    loaded = load_feed(spark, feed, args.warehouse, reset=args.reset, strict=args.strict, load_id=args.load_id)
+    loaded = load_feed(spark, args.feed, args.warehouse, reset=args.reset, strict=args.strict, load_id=args.load_id)
     return control_totals(loaded)
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return preview_load_changes(spark, args.feed, args.warehouse)
+
+
+def _code(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse.open(spark, args.warehouse)
+    set_code(warehouse, args.lookup, args.code, **dict(pair.split("=", 1) for pair in args.values))
+    return warehouse[args.lookup]
+
+
+def _schools(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_school_directory(Warehouse.open(spark, args.warehouse), args.source)
+
+
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rejected = Warehouse.open(spark, args.warehouse)[REJECTED_LINES]
     if args.export:
@@ -58,13 +73,6 @@ def _views(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_counts(store)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store = TableStore.open(spark, args.store)
-    compacted = store.replace(args.name, store[args.name].hint("rebalance"))
-    store.commit()
-    return row_counts({args.name: compacted})
-
-
 def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     folders = TableStore.open(spark, args.store).expired_folders(args.keep)
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
@@ -89,7 +97,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    Warehouse.open(spark, args.warehouse, args.version).create_temp_views()
+    Warehouse.open(spark, args.warehouse).create_temp_views()
     return spark.sql(args.statement)
 
 
@@ -113,13 +121,20 @@ def _parser() -> argparse.ArgumentParser:
 
     create = command("create", _create, "create the 25 tables", "warehouse")
     create.add_argument("--history", help="a folder of flat books to move into them")
+    create.add_argument("--partial", action="store_true", help="take the books that the folder lacks as empty")
 
     load = command("load", _load, "merge a feed into a warehouse", "feed", "warehouse")
     load.add_argument("--reset", action="store_true", help="first empty all tables and restart their ids")
     load.add_argument("--strict", action="store_true", help="refuse a whole delivery for one bad line")
-    load.add_argument("--split-files", action="store_true", help="split large CSV files; no value may span lines")
     load.add_argument("--load-id", help="repeat it after a failure to skip the stages already committed")
 
+    command("preview", _preview, "list the stored values that a load would overwrite", "feed", "warehouse")
+
+    code = command("code", _code, "add a code to a lookup table or change it", "warehouse", "lookup", "code")
+    code.add_argument("values", nargs="*", metavar="column=value")
+
+    command("schools", _schools, "load the school directory with its current ratings", "source", "warehouse")
+
     rejects = command("rejects", _rejects, "count the quarantined lines", "warehouse")
     rejects.add_argument("--export", help="also write them to this new folder as CSV, to be fixed and sent again")
 
@@ -129,7 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     delete.add_argument("--where", required=True, help="a SQL condition on the table's columns")
 
     command("views", _views, "point catalog views at a store's current tables", "store", "database")
-    command("compact", _compact, "rewrite a table that has gathered many small files", "store", "name")
 
     expired = command("expired", _expired, "list the folders that only old versions need", "store")
     expired.add_argument("--keep", type=int, default=10, help="how many versions to keep (default: %(default)s)")
@@ -145,8 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, and look for files at this interval, such as '1 minute'")
     stream.epilog = _summaries({name: entry.job for name, entry in STREAMS.items()})
 
-    sql = command("sql", _sql, "query the warehouse's tables by name", "warehouse", "statement")
-    sql.add_argument("--version", type=int, help="read this earlier commit")
+    command("sql", _sql, "query the warehouse's tables by name", "warehouse", "statement")
     return parser
 
 

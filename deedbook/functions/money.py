@@ -63,10 +63,9 @@ def mean_ratio(ratio_sum: Column, ratio_count: Column, factor: int = 1) -> Colum
     return F.round(mean * factor, 2).cast(MONEY_TOTAL)
 
 
-def commission(price: str, service: str) -> Column:
-    """The unrounded commission at the service's rate; null for an unlisted service."""
-    rates = {name: pct / 100 for name, pct in policy.COMMISSION_PCT.items()}
-    return (F.col(price) * decode(service, rates)).cast(UNROUNDED_COMMISSION)
+def commission(price: str, percent: Column) -> Column:
+    """The unrounded commission at a rate with up to two decimal places."""
+    return (F.col(price) * percent * Decimal("0.01")).cast(UNROUNDED_COMMISSION)
 
 
 def standard_expenses(unrounded_commission: Column) -> dict[str, Column]:

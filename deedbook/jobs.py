@@ -2,8 +2,8 @@
 
 from deedbook.analysis import moves, offices, prices, visitors
 from deedbook.models import forecasts, recommendations, schools, segments
-from deedbook.plans import staging_jobs, table_jobs, warehouse_jobs
-from deedbook.quality import audits, duplicates, feed, purges, reconcile
+from deedbook.plans import directory, preview, staging_jobs, table_jobs, warehouse_jobs
+from deedbook.quality import audits, consolidation, duplicates, feed, purges, reconcile
 from deedbook.reports import clients, market, profit, publish
 
 JOBS = {
@@ -17,6 +17,8 @@ JOBS = {
         warehouse_jobs.refresh_state_dashboard,
         warehouse_jobs.feed_to_reports,
         warehouse_jobs.audit_loaded_warehouse,
+        preview.preview_load_changes,
+        directory.refresh_school_tiers,
         profit.agent_scorecard,
         clients.buyer_value_quartiles,
         profit.office_monthly_growth,
@@ -73,6 +75,7 @@ JOBS = {
         reconcile.reconcile_attendance,
         reconcile.reconcile_listing_status,
         duplicates.client_identity_groups,
+        consolidation.consolidate_clients,
         duplicates.match_property_addresses,
         offices.profit_rollup,
         offices.top_agents_per_office,

@@ -15,9 +15,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the hot
     partitions of ``rows``, but only if the join shares its partitioning with no aggregation or
     join before or after it. Joining on the key's hash as well gives it a partitioning of its own.
-    For the hashes to agree, each key column must have the same type on both sides.
+    The hashes agree only if each key column has one type on both sides; else ``TypeError`` is raised.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        left, right = (side.schema[key].dataType.simpleString() for side in (rows, table))
+        if left != right:
+            raise TypeError(f"the key {key} is {left} on one side of a lookup and {right} on the other")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)

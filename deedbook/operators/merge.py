@@ -6,12 +6,11 @@ before it is shuffled, so a key may hold any share of it. Keys must not be null.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.packing import packed
 from deedbook.operators.joins import union_all
-from deedbook.schema.model import Catalog
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
@@ -35,17 +34,31 @@ def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return first_per_key(batch, key, order).join(stored, list(key), "left_anti")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: str, refresh: Sequence[str]) -> DataFrame:
-    """Insert new keys, and update the ``refresh`` columns from each key's last row, even to null.
+def match_stored(stored: DataFrame, batch: DataFrame, key: Sequence[str], refresh: Sequence[str]) -> DataFrame:
+    """The first half of an upsert: add to a batch with one row per key what is ``stored`` for that key.
 
-    All other columns stay as stored; a new key takes them from its first row.
+    The first column of both is their id. ``stored`` holds the stored id and ``refresh`` columns, which
+    are all that is read of the table, and is null for a new key. Should the table repeat a key, each
+    of its rows is matched, and the batch's id becomes the lowest of theirs.
     """
-    values = [column for column in stored.columns if column not in key]
-    old = stored.select(*key, F.struct(*values).alias("old"))
-    new = first_per_key(batch, key, order, refresh).select(*key, F.struct(*values).alias("new"))
-    earliest, latest = F.coalesce("old", "new"), F.coalesce("new", "old")
-    merged = {column: (latest if column in refresh else earliest)[column] for column in values}
-    return old.join(new, list(key), "full").withColumns(merged).select(stored.columns)
+    row_id = stored.columns[0]
+    matched = batch.join(stored.select(*key, F.struct(row_id, *refresh).alias("stored")), list(key), "left")
+    lowest = F.min(f"stored.{row_id}").over(Window.partitionBy(*key))
+    return matched.withColumn(row_id, F.coalesce(lowest, row_id)).select(*batch.columns, "stored")
+
+
+def is_update(refresh: Sequence[str]) -> Column:
+    """Whether a matched row would change a stored value. Null differs from every value."""
+    return F.isnotnull("stored") & (F.struct(*refresh) != F.struct(*(f"stored.{column}" for column in refresh)))
+
+
+def upsert(rows: DataFrame, matched: DataFrame, refresh: Sequence[str]) -> DataFrame:
+    """The second half: stored ``rows`` with their ``refresh`` columns updated, even to null, and the new rows."""
+    row_id = rows.columns[0]
+    updates = matched.where(is_update(refresh)).select(f"stored.{row_id}", F.struct(*refresh).alias("update"))
+    latest = F.coalesce("update", F.struct(*refresh))
+    updated = rows.join(updates, row_id, "left").withColumns({column: latest[column] for column in refresh})
+    return updated.select(rows.columns).unionByName(matched.where(F.isnull("stored")).select(rows.columns))
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -55,13 +68,11 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return both.where(F.col("before") != F.col("after")).select(key)
 
 
-def highest_id(catalog: Catalog, tables: Mapping[str, DataFrame], name: str, *, with_orphans: bool = True) -> int:
-    """The highest id of a table that is in use, 0 if none is.
-
-    Ids that only orphaned children still hold count too, or a new row would adopt those children.
-    """
-    holders = [(name, catalog[name].primary_key)]
-    if with_orphans:
-        holders += [(child.name, field.name) for child, field in catalog.links_to(name)]
-    ids = union_all(tables[table].select(F.col(column).alias("id")) for table, column in holders)
-    return ids.agg(F.max("id")).first()[0] or 0
+def highest_ids(tables: Mapping[str, DataFrame], columns: Mapping[str, Mapping[str, str]]) -> dict[str, int]:
+    """The highest id of each kind, from one scan. ``columns`` maps tables to their id columns, and those to a kind."""
+    ids = [
+        tables[name].selectExpr(f"stack({len(kinds)}, {', '.join(f'{kind!r}, {of}' for of, kind in kinds.items())})")
+        for name, kinds in columns.items()
+        if kinds
+    ]
+    return dict(union_all(ids).toDF("kind", "id").dropna().groupBy("kind").max("id").collect()) if ids else {}

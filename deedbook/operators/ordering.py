@@ -7,26 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.joins import lookup
-from deedbook.sources.scratch import checkpoint
+from deedbook.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add consecutive numbers from ``start`` in the given order, which must leave no ties.
-
-    The rows are sorted into ranges and numbered within each. Only the size of each range is
-    collected, to shift its numbers by the rows before it. The second checkpoint fixes the sampled
-    range bounds, so the numbers stay the same when an executor is lost.
-    """
+    """Add consecutive numbers from ``start`` in the given order, which must leave no ties."""
     rows = checkpoint(rows)
     if rows.rdd.getNumPartitions() <= 1:
         # Spark found the rows few enough for one partition, so there are no ranges to form.
         return rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + start)
+    return number_stored_rows(rows, order, name, start)
+
 
+def number_stored_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """The same for rows that are cheap to read twice.
+
+    The rows are sorted into ranges and numbered within each. Only the size of each range is
+    collected, to shift its numbers by the rows before it. Writing them fixes the sampled range
+    bounds, so the numbers stay the same when an executor is lost.
+    """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
+    tagged = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(tagged.groupBy(range_no).count().collect())
 

@@ -1,10 +1,13 @@
-"""What staged rows propose for the dimensions. These only ever gain rows, from the lowest ``raw_id``."""
+"""What staged rows propose for the dimensions. These only ever gain rows, from the lowest ``raw_id``.
+
+The tables in which rows are looked up come with one row per natural key.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import policy
-from deedbook.functions.labels import code_id, name_parts, office_email
+from deedbook.functions.labels import name_parts, office_email
 from deedbook.operators.joins import lookup
 from deedbook.operators.merge import first_per_key
 from deedbook.plans.proposal import ARRIVAL, NewIds, Proposal, with_id
@@ -19,46 +22,47 @@ def _first_seen(rows: DataFrame, *columns: Column | str, **constants: object) ->
     return Proposal(rows.select(F.col("raw_id").alias(ARRIVAL), *columns), NewIds.CONSECUTIVE, constants=constants)
 
 
-def _in_listed_cities(rows: DataFrame) -> DataFrame:
-    listed = rows.where(F.col("city_name").isin(*policy.CITY_STATES))
-    return listed.withColumn("city_id", code_id("city_name", policy.CITY_STATES))
+def _first_of_each(staged: DataFrame, key: list[str], *described: str) -> DataFrame:
+    """The first record of each key, so that a busy agent's or office's records don't all reach a join."""
+    return first_per_key(staged.select("raw_id", *key, *described), key, "raw_id")
 
 
-def zip_codes(staged: DataFrame) -> Proposal:
-    """Each ZIP seen with a listed city."""
-    return _first_seen(_in_listed_cities(staged), "zip_code", "city_id")
+def zip_codes(staged: DataFrame, cities: DataFrame) -> Proposal:
+    """Each ZIP seen with a known city."""
+    return _first_seen(with_id(staged, "cities", cities), "zip_code", "city_id")
 
 
-def neighborhoods(staged: DataFrame) -> Proposal:
-    """Each neighborhood name in each listed city."""
-    return _first_seen(_in_listed_cities(staged), "neighborhood_name", "city_id")
+def neighborhoods(staged: DataFrame, cities: DataFrame) -> Proposal:
+    """Each neighborhood name in each known city."""
+    return _first_seen(with_id(staged, "cities", cities), "neighborhood_name", "city_id")
 
 
-def offices(staged: DataFrame, zips: DataFrame) -> Proposal:
-    """Each office, placed where its first home in a listed city lies: the feed has no office addresses."""
-    placed = ["office_name", "city_id", "zip_code_id"]
-    sightings = with_id(_in_listed_cities(staged), "zip_codes", zips).select("raw_id", *placed)
+def offices(staged: DataFrame, cities: DataFrame, zips: DataFrame) -> Proposal:
+    """Each office, placed where its first home in a known city lies: the feed has no office addresses."""
+    sightings = _first_of_each(with_id(staged, "cities", cities), ["office_name"], "city_id", "zip_code")
     return _first_seen(
-        first_per_key(sightings, ["office_name"], "raw_id"),
-        *placed,
+        with_id(sightings, "zip_codes", zips),
+        "office_name",
+        "city_id",
+        "zip_code_id",
         office_email("office_name").alias("email"),
         address=policy.OFFICE_ADDRESS,
         phone=policy.OFFICE_PHONE,
     )
 
 
-def schools(zips: DataFrame) -> Proposal:
+def schools(districts: DataFrame, zips: DataFrame) -> Proposal:
     """Each tracked school whose ZIP is loaded, in its district's city. Its id doesn't depend on which others are."""
-    cities = list(policy.SCHOOL_DISTRICTS.values())
-    rows = [(place, cities[school.district_id - 1], *school) for place, school in enumerate(policy.SCHOOLS, 1)]
-    tracked = constant_rows(zips.sparkSession, rows, [ARRIVAL, "city_name", *policy.School._fields])
-    return Proposal(with_id(_in_listed_cities(tracked), "zip_codes", zips), NewIds.FIXED)
+    rows = [(place, *school) for place, school in enumerate(policy.SCHOOLS, 1)]
+    tracked = constant_rows(zips.sparkSession, rows, [ARRIVAL, *policy.School._fields])
+    return Proposal(with_id(tracked.join(districts, "district_name"), "zip_codes", zips), NewIds.FIXED)
 
 
 def agents(staged: DataFrame, known_offices: DataFrame) -> Proposal:
     """Each agent email seen with a known office."""
+    sightings = _first_of_each(staged, ["agent_email", "office_name"], "agent_full_name", "agent_phone")
     return _first_seen(
-        with_id(staged, "offices", known_offices),
+        with_id(sightings, "offices", known_offices),
         *name_parts("agent_full_name"),
         F.col("agent_email").alias("email"),
         F.col("agent_phone").alias("phone"),
@@ -68,8 +72,10 @@ def agents(staged: DataFrame, known_offices: DataFrame) -> Proposal:
 
 def clients(staged: DataFrame, known_agents: DataFrame) -> Proposal:
     """Each client email seen with a known agent, who becomes the client's assigned agent."""
+    pair = ["client_email", "agent_email"]
+    sightings = _first_of_each(staged, pair, "client_full_name", "client_phone", "client_type")
     return _first_seen(
-        with_id(staged, "agents", known_agents, on=["agent_email"]),
+        with_id(sightings, "agents", known_agents, on=["agent_email"]),
         *name_parts("client_full_name"),
         F.col("client_email").alias("email"),
         F.col("client_phone").alias("phone"),
@@ -78,14 +84,10 @@ def clients(staged: DataFrame, known_agents: DataFrame) -> Proposal:
     )
 
 
-def assignments(staged: DataFrame, known_clients: DataFrame, known_agents: DataFrame) -> Proposal:
-    """Each listed service that a client uses, with the client's assigned agent, if that agent exists."""
-    uses = staged.select(
-        "raw_id",
-        F.col("client_email").alias("email"),
-        code_id("service_type", policy.COMMISSION_PCT).alias("service_type_id"),
-    )
-    assigned = known_clients.select("email", "client_id", F.col("assigned_agent_id").alias("agent_id"))
-    assigned = lookup(first_per_key(assigned, ["email"], "client_id"), known_agents, "agent_id", "left_semi")
-    rows = lookup(first_per_key(uses.dropna(), ["email", "service_type_id"], "raw_id"), assigned, "email")
+def assignments(staged: DataFrame, services: DataFrame, known_clients: DataFrame, all_agents: DataFrame) -> Proposal:
+    """Each known service that a client uses, with the client's assigned agent, if that agent exists."""
+    uses = _first_of_each(staged, ["client_email", "service_type"])
+    uses = with_id(uses, "service_types", services, on=["service_type"])
+    assigned = known_clients.selectExpr("email AS client_email", "client_id", "assigned_agent_id AS agent_id")
+    rows = lookup(uses, lookup(assigned, all_agents, "agent_id", "left_semi"), "client_email")
     return _first_seen(rows, "client_id", "agent_id", "service_type_id", status=policy.ACTIVE)

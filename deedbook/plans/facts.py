@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import policy
-from deedbook.functions.labels import as_map, code_id, decode
+from deedbook.functions.labels import as_map
 from deedbook.functions.money import standard_expenses, to_cents
 from deedbook.operators.joins import lookup
 from deedbook.operators.merge import first_per_key
 from deedbook.plans.proposal import ARRIVAL, Proposal, nth_arrival, with_id
 from deedbook.plans.roster import with_visitors
 
+# The only stored values that a load changes.
+REFRESHED = {
+    "properties": ["sqft"],
+    "listings": ["asking_price", "status"],
+    "open_houses": ["attendees_count"],
+    "transactions": ["agreed_price", "closing_date"],
+    "revenues": ["amount"],
+    "expenses": ["amount"],
+}
+
 
 def _after_listing(delay: timedelta) -> Column:
     return F.col("list_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(delay.days), secs=F.lit(delay.seconds))
@@ -25,7 +35,7 @@ def _homes(home_records: DataFrame) -> DataFrame:
 def properties(records: DataFrame) -> Proposal:
     """A home keeps its first description; only the floor area follows the latest record."""
     described = ["address", "zip_code_id", "neighborhood_id", "property_type_id", "bedrooms", "bathrooms", "sqft"]
-    return Proposal(records.select(ARRIVAL, *described), refresh=["sqft"])
+    return Proposal(records.select(ARRIVAL, "raw_id", *described), refresh=REFRESHED["properties"])
 
 
 def property_features(home_records: DataFrame) -> Proposal:
@@ -52,7 +62,7 @@ def listings(home_records: DataFrame) -> Proposal:
     """A listing keeps its first parties and service; price and status follow the latest record."""
     outcome = F.when(F.col("service_type").isin(*policy.SALE_SERVICES), policy.SOLD).otherwise(policy.RENTED)
     status = F.when(F.col("status") == policy.CLOSED, outcome).otherwise(F.col("status"))
-    return Proposal(home_records.withColumn("status", status), refresh=["asking_price", "status"])
+    return Proposal(home_records.withColumn("status", status), refresh=REFRESHED["listings"])
 
 
 def appointments(listing_records: DataFrame) -> Proposal:
@@ -71,13 +81,14 @@ def open_houses(listing_records: DataFrame) -> Proposal:
     """The standard open house of each listing, with the turnout of its latest record."""
     rows = listing_records.select(
         ARRIVAL,
+        "raw_id",
         "listing_id",
         "agent_id",
         _after_listing(policy.OPEN_HOUSE_STARTS_AFTER).alias("start_time"),
         _after_listing(policy.OPEN_HOUSE_ENDS_AFTER).alias("end_time"),
         F.col("turnout").alias("attendees_count"),
     )
-    return Proposal(rows, refresh=["attendees_count"])
+    return Proposal(rows, refresh=REFRESHED["open_houses"])
 
 
 def attendees(listing_records: DataFrame, known_open_houses: DataFrame, roster: DataFrame) -> Proposal:
@@ -95,7 +106,7 @@ def attendees(listing_records: DataFrame, known_open_houses: DataFrame, roster:
 def transactions(closed_records: DataFrame) -> Proposal:
     """A deal keeps its first buyer, agent and status; price and date follow the latest closed record."""
     rows = closed_records.withColumnRenamed("agent_id", "closing_agent_id")
-    return Proposal(rows, refresh=["agreed_price", "closing_date"])
+    return Proposal(rows, refresh=REFRESHED["transactions"])
 
 
 def participants(deal_records: DataFrame) -> Proposal:
@@ -111,25 +122,27 @@ def participants(deal_records: DataFrame) -> Proposal:
 
 def revenues(deal_records: DataFrame) -> Proposal:
     """A deal's commission. The amount follows the latest record, while date and note stay."""
-    notes = {service: f"{pct}% Commission Revenue ({service})" for service, pct in policy.COMMISSION_PCT.items()}
+    rate = F.col("commission_pct").cast("double").cast("string")
     rows = deal_records.select(
         ARRIVAL,
+        "raw_id",
         "transaction_id",
         to_cents("commission").alias("amount"),
         F.col("closing_date").alias("revenue_date"),
-        decode("service_type", notes).alias("notes"),
+        F.concat(rate, F.lit("% Commission Revenue ("), "service_type", F.lit(")")).alias("notes"),
     )
-    return Proposal(rows, refresh=["amount"])
+    return Proposal(rows, refresh=REFRESHED["revenues"])
 
 
-def expenses(deal_records: DataFrame) -> Proposal:
+def expenses(deal_records: DataFrame, categories: DataFrame) -> Proposal:
     """A deal's standard expenses. The amounts follow the latest record, while the dates stay."""
     shares = F.posexplode(as_map(standard_expenses(F.col("commission")))).alias("place", "category_name", "amount")
-    rows = deal_records.select("*", shares).select(
+    rows = with_id(deal_records.select("*", shares), "expense_categories", categories).select(
         nth_arrival(F.col("place"), len(policy.EXPENSE_SPLIT)),
+        "raw_id",
         "transaction_id",
-        code_id("category_name", policy.EXPENSE_CATEGORIES).alias("category_id"),
+        "category_id",
         "amount",
         F.col("closing_date").alias("expense_date"),
     )
-    return Proposal(rows, refresh=["amount"])
+    return Proposal(rows, refresh=REFRESHED["expenses"])

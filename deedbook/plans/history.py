@@ -1,16 +1,18 @@
 """Normalize flat books into warehouse tables, keeping every row and every id."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.concurrency import LazyTables
 from deedbook.operators.joins import union_all
-from deedbook.operators.merge import highest_id
+from deedbook.operators.merge import highest_ids
 from deedbook.operators.ordering import number_rows
-from deedbook.plans.lookups import FIRST_UNLISTED_ID, listed_codes, listed_names
 from deedbook.schema.books import BOOK_NAMES, BOOKS, FOLDED_FIELDS
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
 from deedbook.sources.books import Source, open_books
+from deedbook.sources.codes import LISTED, listed_codes
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import folded_lookups, with_ids
 
@@ -18,20 +20,33 @@ from deedbook.sources.warehouse import folded_lookups, with_ids
 class History(LazyTables):
     """The 25 warehouse tables as far as the books can fill them, each derived when first used.
 
-    A folder need not hold all eleven books. Cities, types, services and categories that the policy
-    doesn't list are added to their lookup table by name alone. They keep old rows readable, but a
-    load still treats them as unlisted.
+    A book that the source lacks is an error, unless ``partial`` lets it count as empty. Cities, types,
+    services and categories that the policy doesn't list are added to their lookup table by name, with
+    defaults for the rest, and loads then accept them too.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, *, partial: bool = False):
         super().__init__(spark, WAREHOUSE, lambda name: WAREHOUSE[name].conform(self._derive(name)))
-        self._books = open_books(spark, source, partial=True)
+        self._books = open_books(spark, source, partial=partial)
+        self._present = open_books(spark, source, partial=True)
 
-    def highest_id(self, name: str, *, with_orphans: bool) -> int:
-        """The highest id in use, read from the books so that no child table has to be derived."""
-        if name in BOOK_NAMES:
-            return highest_id(BOOKS, self._books, BOOK_NAMES[name], with_orphans=with_orphans)
-        return highest_id(WAREHOUSE, self, name, with_orphans=False)
+    def reserved_ids(self, names: Iterable[str] = BOOK_NAMES) -> dict[str, int]:
+        """The highest id that the books hold for each table, in its rows or in links to rows that are missing.
+
+        Buyers and visitors are computed from client ids, so those follow the clients alone.
+        """
+        wanted = {BOOK_NAMES[name]: name for name in names if name in BOOK_NAMES}
+        columns = {book: {} for book in BOOKS}
+        for book, name in wanted.items():
+            columns[book][BOOKS[book].primary_key] = name
+            for child, link in BOOKS.links_to(book) if name != "clients" else []:
+                columns[child.name][link.name] = name
+        return highest_ids(self._present, columns)
+
+    def highest_ids(self, names: Iterable[str]) -> dict[str, int]:
+        """For each table the highest id in use, 0 if none is."""
+        derived = {name: {WAREHOUSE[name].primary_key: name} for name in names if name not in BOOK_NAMES}
+        return dict.fromkeys(names, 0) | self.reserved_ids(names) | highest_ids(self, derived)
 
     def _derive(self, name: str) -> DataFrame:
         if name in BOOK_NAMES:
@@ -71,11 +86,12 @@ class History(LazyTables):
         table, book_column = WAREHOUSE[name], FOLDED_FIELDS[name][0].name
         code = table.natural_key[0]
         used = union_all(
-            self._books[book.name].select(F.col(book_column).alias(code))
+            self._present[book.name].select(F.col(book_column).alias(code))
             for book in BOOKS.values()
             if book_column in book.columns
         )
-        listed, unlisted = listed_codes(self.spark, name), used.where(~F.col(code).isin(listed_names(name)))
+        listed, unlisted = listed_codes(self.spark, name), used.where(~F.col(code).isin(*LISTED[name]))
         if unlisted.isEmpty():
             return listed
-        return union_all([listed, number_rows(unlisted.distinct(), [code], table.primary_key, FIRST_UNLISTED_ID)])
+        added = number_rows(unlisted.distinct(), [code], table.primary_key, len(LISTED[name]) + 1)
+        return listed.unionByName(table.conform(added))

@@ -9,43 +9,51 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook.concurrency import LazyTables, concurrently
-from deedbook.operators.merge import highest_id
+from deedbook.operators.merge import is_update, upsert
 from deedbook.plans import dimensions, facts, resolve, roster, staging
 from deedbook.plans.history import History
-from deedbook.plans.lookups import refreshed_lookup
-from deedbook.plans.proposal import Proposal
+from deedbook.plans.lookups import LOOKUPS, missing_codes
+from deedbook.plans.proposal import Proposal, one_per_key
 from deedbook.plans.resolve import UNRESOLVED_ROWS
 from deedbook.plans.staging import REJECTED_LINES
-from deedbook.schema.feed import STAGING
+from deedbook.schema.feed import FEED, STAGING, STORED_STAGING
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
-from deedbook.sources.books import Source
+from deedbook.sources.books import Source, is_csv_feed
 from deedbook.sources.scratch import materialize
-from deedbook.sources.warehouse import Warehouse
+from deedbook.sources.warehouse import RESERVED_IDS, Warehouse
 
 log = logging.getLogger(__name__)
 
 # For each table that staging fills: the function that proposes its rows, then that function's inputs.
+# "keys of" a table has one row per natural key that the feed can name, with its id.
 _PROPOSALS = {
-    "zip_codes": (dimensions.zip_codes, STAGING.name),
-    "neighborhoods": (dimensions.neighborhoods, STAGING.name),
-    "offices": (dimensions.offices, STAGING.name, "zip_codes"),
-    "schools": (dimensions.schools, "zip_codes"),
-    "agents": (dimensions.agents, STAGING.name, "offices"),
-    "clients": (dimensions.clients, STAGING.name, "agents"),
-    "client_agent_assignments": (dimensions.assignments, STAGING.name, "clients", "agents"),
+    "zip_codes": (dimensions.zip_codes, STAGING.name, "keys of cities"),
+    "neighborhoods": (dimensions.neighborhoods, STAGING.name, "keys of cities"),
+    "offices": (dimensions.offices, STAGING.name, "keys of cities", "zip_codes"),
+    "schools": (dimensions.schools, "keys of school_districts", "zip_codes"),
+    "agents": (dimensions.agents, STAGING.name, "keys of offices"),
+    "clients": (dimensions.clients, STAGING.name, "keys of agents"),
+    "client_agent_assignments": (
+        dimensions.assignments,
+        STAGING.name,
+        "keys of service_types",
+        "keys of clients",
+        "agents",
+    ),
     "properties": (facts.properties, "resolved_records"),
     "property_features": (facts.property_features, "home_records"),
     "property_school_proximity": (facts.school_links, "home_records", "schools"),
     "listings": (facts.listings, "home_records"),
     "appointments": (facts.appointments, "listing_records"),
     "open_houses": (facts.open_houses, "listing_records"),
-    "open_house_attendees": (facts.attendees, "listing_records", "open_houses", "roster"),
+    "open_house_attendees": (facts.attendees, "listing_records", "keys of open_houses", "roster"),
     "transactions": (facts.transactions, "closed_records"),
     "transaction_participants": (facts.participants, "deal_records"),
     "revenues": (facts.revenues, "deal_records"),
-    "expenses": (facts.expenses, "deal_records"),
+    "expenses": (facts.expenses, "deal_records", "keys of expense_categories"),
 }
 
 # Likewise for the intermediate results that several tables share.
@@ -53,12 +61,21 @@ _INTERMEDIATES = {
     "roster": (roster.client_roster, "clients"),
     "numbered": (resolve.with_row_numbers, STAGING.name),
     "named_neighborhoods": (resolve.named_neighborhoods, "neighborhoods", "cities"),
-    "looked_up": (resolve.look_up, "numbered", "named_neighborhoods", "zip_codes", "agents", "roster"),
+    "looked_up": (
+        resolve.look_up,
+        "numbered",
+        "named_neighborhoods",
+        "zip_codes",
+        "keys of property_types",
+        "keys of service_types",
+        "keys of agents",
+        "roster",
+    ),
     "resolved_records": (resolve.resolved_records, "looked_up"),
-    "home_records": (resolve.home_records, "resolved_records", "properties"),
-    "listing_records": (resolve.listing_records, "home_records", "listings", "roster"),
+    "home_records": (resolve.home_records, "resolved_records", "keys of properties"),
+    "listing_records": (resolve.listing_records, "home_records", "keys of listings", "roster"),
     "closed_records": (resolve.closed_records, "listing_records"),
-    "deal_records": (resolve.deal_records, "closed_records", "transactions"),
+    "deal_records": (resolve.deal_records, "closed_records", "keys of transactions"),
 }
 
 _CHECKED_LINES = "checked_lines"
@@ -68,7 +85,9 @@ _QUARANTINES = {"staging": [REJECTED_LINES], "facts": [UNRESOLVED_ROWS]}
 class Load(LazyTables):
     """The tables of ``target`` after a load of ``feed``, uncommitted.
 
-    Asking for a table merges and writes it, along with those that it depends on and no others.
+    Asking for a table merges and writes it, along with what it depends on and nothing else. "matches of"
+    a table with refreshed columns is what the feed brings for it beside what is stored, without a write.
+
     The rows that count as stored are those of ``history`` if it is given, else the target's own.
     If the tables wanted read only a few staging columns, name them in ``stage_only``; staging is
     then a narrow intermediate result and isn't stored.
@@ -79,75 +98,121 @@ class Load(LazyTables):
         target: Warehouse,
         feed: Source,
         *,
-        history: History | None = None,
+        history: History | Warehouse | None = None,
         strict: bool = False,
         stage_only: Sequence[str] = (),
     ):
-        names = [*WAREHOUSE, *_INTERMEDIATES, _CHECKED_LINES, REJECTED_LINES, UNRESOLVED_ROWS]
-        super().__init__(target.spark, names, self._build)
+        steps = {
+            _CHECKED_LINES: lambda: materialize(staging.checked_feed(self.spark, feed)),
+            STAGING.name: self._stage,
+            REJECTED_LINES: lambda: staging.quarantine_lines(target, self[_CHECKED_LINES]),
+            UNRESOLVED_ROWS: self._quarantine_unresolved,
+            **{name: partial(self._seed, name) for name in LOOKUPS},
+            **{name: partial(self._upsert if name in facts.REFRESHED else self._insert, name) for name in _PROPOSALS},
+            **{f"matches of {name}": partial(self._match, name) for name in facts.REFRESHED},
+            **{f"keys of {name}": partial(self._keys, name) for name in WAREHOUSE},
+            **{name: partial(self._apply, *step) for name, step in _INTERMEDIATES.items()},
+        }
+        super().__init__(target.spark, steps, lambda name: steps[name]())
         self.target = target
         self._feed = feed
-        self._history = history
+        self._in_place = history is None
         self._stored = target.snapshot() if history is None else history
         self._strict = strict
         self._stage_only = stage_only
 
-    def _build(self, name: str) -> DataFrame:
-        if name in _INTERMEDIATES:
-            return self._apply(*_INTERMEDIATES[name])
-        if name in _PROPOSALS:
-            return self._merge(name)
-        if name in STAGES["lookups"]:
-            return self.target.replace(name, refreshed_lookup(name, self._stored[name]))
-        if name == _CHECKED_LINES:
-            return staging.checked_feed(self.spark, self._feed)
-        if name == REJECTED_LINES:
-            return staging.quarantine_lines(self.target, self[_CHECKED_LINES])
-        if name == UNRESOLVED_ROWS:
-            return self.target.replace(name, self._apply(resolve.unresolved_rows, "looked_up", STAGING.name))
-        return self._stage(self[_CHECKED_LINES])
+    def highest_stored_id(self, name: str) -> int:
+        """The id after which this load numbers a table's new rows."""
+        return self._stored.highest_ids([name])[name]
+
+    def fingerprint(self) -> str:
+        """The number of the feed's lines and a checksum of them."""
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(FEED.columns))).cast("decimal(28, 0)"))
+        return "{} lines with checksum {}".format(*self[_CHECKED_LINES].agg(F.count("*"), checksum).first())
 
     def _apply(self, step: Callable, *inputs: str) -> DataFrame | Proposal:
         return step(*self.together(*inputs))
 
-    def _stage(self, checked: DataFrame) -> DataFrame:
+    def _stage(self) -> DataFrame:
+        checked = self[_CHECKED_LINES]
         if self._strict:
             verdicts = materialize(staging.delivery_verdicts(checked))
             batch = staging.latest_by_delivery(staging.committed_lines(checked, verdicts))
         else:
-            batch = staging.staged_rows(checked, self._stage_only or STAGING.columns)
-        return materialize(batch) if self._stage_only else staging.upsert_staged(self.target, batch)
-
-    def _merge(self, name: str) -> DataFrame:
-        propose = partial(self._apply, *_PROPOSALS[name])
-        proposal, stored, last_id = concurrently(
-            self.spark, [propose, lambda: self._stored[name], lambda: self.highest_stored_id(name)]
-        )
-        if proposal.refresh:
-            return self.target.replace(name, proposal.upserted(WAREHOUSE[name], stored, last_id))
-        new = proposal.inserted(WAREHOUSE[name], stored, last_id)
-        return self.target.append(name, new if self._history is None else stored.unionByName(new))
+            batch = staging.staged_rows(checked, self._stage_only or STORED_STAGING.columns)
+        if self._stage_only:
+            return materialize(batch)
+        if is_csv_feed(self.spark, self._feed):
+            # The reader's own line ids can't be compared with those of streamed lines.
+            batch = STORED_STAGING.conform(batch.drop("line_id"))
+        if not self._in_place:
+            batch = batch.unionByName(self._stored[STAGING.name].join(batch, "raw_id", "left_anti"))
+        return staging.upsert_staged(self.target, batch)
 
-    def highest_stored_id(self, name: str) -> int:
-        """The id after which this load numbers a table's new rows."""
-        # Buyers and visitors are computed from client ids, so those follow the clients alone.
-        with_orphans = name != "clients"
-        if self._history is not None:
-            return self._history.highest_id(name, with_orphans=with_orphans)
-        return highest_id(WAREHOUSE, self._stored, name, with_orphans=with_orphans) if name in self._stored else 0
+    def _quarantine_unresolved(self) -> DataFrame:
+        return self.target.replace(UNRESOLVED_ROWS, self._apply(resolve.unresolved_rows, "looked_up", STAGING.name))
+
+    def _seed(self, name: str) -> DataFrame:
+        missing = missing_codes(name, self._stored[name], self, self.highest_stored_id(name))
+        if missing is not None:
+            return self._add(name, missing)
+        return self.target[name] if self._in_place else self.target.replace(name, self._stored[name])
 
+    def _propose(self, name: str) -> tuple[Proposal, DataFrame, int]:
+        """What the feed proposes for a table, its stored rows and their highest id."""
+        propose, last_id = partial(self._apply, *_PROPOSALS[name]), partial(self.highest_stored_id, name)
+        return tuple(concurrently(self.spark, [propose, lambda: self._stored[name], last_id]))
 
-def create_warehouse(spark: SparkSession, folder: str | None = None, history: Source | None = None) -> Warehouse:
+    def _add(self, name: str, new: DataFrame) -> DataFrame:
+        return self.target.append(name, new if self._in_place else self._stored[name].unionByName(new))
+
+    def _insert(self, name: str) -> DataFrame:
+        proposal, stored, last_id = self._propose(name)
+        return self._add(name, proposal.inserted(WAREHOUSE[name], stored, last_id))
+
+    def _match(self, name: str) -> DataFrame:
+        proposal, stored, last_id = self._propose(name)
+        return materialize(proposal.matched(WAREHOUSE[name], stored, last_id))
+
+    def _upsert(self, name: str) -> DataFrame:
+        """Add the new rows, and rewrite only the files in which a value changes."""
+        table, refresh = WAREHOUSE[name], facts.REFRESHED[name]
+        if name not in self._stored:
+            proposal, _, last_id = self._propose(name)
+            return self.target.replace(name, table.conform(proposal.reduced(table, last_id)))
+        matched = self[f"matches of {name}"]
+        merge = partial(upsert, matched=matched, refresh=refresh)
+        if not self._in_place:
+            return self.target.replace(name, merge(self._stored[name]))
+        if matched.where(F.isnull("stored") | is_update(refresh)).isEmpty():
+            return self.target[name]
+        return self.target.merge(name, matched.where(is_update(refresh)).select(f"stored.{table.primary_key}"), merge)
+
+    def _keys(self, name: str) -> DataFrame:
+        if name not in facts.REFRESHED:
+            return one_per_key(name, self[name])
+        if name not in self._stored:
+            return self[name]
+        # The matches are as many as the feed's keys, however long the history, and are ready before the table is.
+        row_id = WAREHOUSE[name].primary_key
+        return self[f"matches of {name}"].where(F.isnull("stored") | (F.col(f"stored.{row_id}") == F.col(row_id)))
+
+
+def create_warehouse(
+    spark: SparkSession, folder: str | None = None, history: Source | None = None, *, partial_history: bool = False
+) -> Warehouse:
     """Create the 25 typed tables in a new folder: empty, or holding the rows of the books in ``history``.
 
-    Their keys, defaults and delete rules are recorded with the commit, for readers without this library.
+    All eleven books must be there, unless ``partial_history`` is set. The tables' keys, defaults and
+    delete rules are recorded with the commit, for readers without this library.
     """
-    warehouse = Warehouse.create(spark, folder)
+    warehouse, reserved = Warehouse.create(spark, folder), {}
     if history is None:
         warehouse.replace_all({name: table.empty(spark) for name, table in WAREHOUSE.items()})
     else:
-        warehouse.replace_all(History(spark, history))
-    warehouse.commit(declarations=[table.describe() for table in WAREHOUSE.values()])
+        tables = History(spark, history, partial=partial_history)
+        reserved, _ = concurrently(spark, [tables.reserved_ids, partial(warehouse.replace_all, tables)])
+    warehouse.commit(declarations=[table.describe() for table in WAREHOUSE.values()], **{RESERVED_IDS: reserved})
     return warehouse
 
 
@@ -169,7 +234,7 @@ def load_feed(
     first stage, so a feed that can't be read leaves the warehouse as it was.
 
     After a failure, run the load again. Give both attempts the same ``load_id`` to skip the stages
-    that the first one committed.
+    that the first one committed. Reusing it for another feed or other options raises ``ValueError``.
     """
     target = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
     resuming = load_id is not None and target.notes.get("load_id") == load_id
@@ -178,6 +243,9 @@ def load_feed(
         target.clear()
 
     load = Load(target.snapshot(), feed, strict=strict)
+    request = None if load_id is None else {"feed": load.fingerprint(), "reset": reset, "strict": strict}
+    if resuming and request != target.notes["request"]:
+        raise ValueError(f"the load {load_id} was {target.notes['request']}, but this is {request}; give it a new id")
     load.provide({name: target[name] for stage in done for name in STAGES[stage]})
     pending = {stage: [*tables, *_QUARANTINES.get(stage, [])] for stage, tables in STAGES.items() if stage not in done}
 
@@ -186,7 +254,7 @@ def load_feed(
             load.together(*tables)
             done.append(stage)
             target.adopt(load.target, tables)
-            target.commit(load_id=load_id, stages=list(done))
+            target.commit(load_id=load_id, request=request, stages=list(done))
             log.info("committed stage %s as version %d of %s", stage, target.version, target.root)
 
     # Only the commits wait for each other. A table is started as soon as its own inputs are written.

@@ -1,44 +1,58 @@
-"""The six lookup tables, which mirror the code lists of the policy."""
+"""The six lookup tables. The policy seeds them; after that, what is stored counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook import policy
-from deedbook.functions.labels import code_ids
-from deedbook.schema.warehouse import WAREHOUSE
+from deedbook.plans.proposal import one_per_key
+from deedbook.schema.warehouse import STAGES, WAREHOUSE
+from deedbook.sources.codes import LISTED, code_rows
 from deedbook.sources.constants import constant_rows
-
-# Ids from here up are for codes that only imported history knows, so that the lists can grow.
-FIRST_UNLISTED_ID = 1001
-
-_STATE_IDS = code_ids(policy.STATES)
-_CITY_IDS = code_ids(policy.CITY_STATES)
-
-_LISTED = {
-    "states": [(name, code) for code, name in policy.STATES.items()],
-    "cities": [(city, _STATE_IDS[state]) for city, state in policy.CITY_STATES.items()],
-    "property_types": policy.PROPERTY_TYPES.items(),
-    "service_types": policy.COMMISSION_PCT.items(),
-    "expense_categories": policy.EXPENSE_CATEGORIES.items(),
-    "school_districts": [
-        (district, _CITY_IDS[city], _STATE_IDS[policy.CITY_STATES[city]])
-        for district, city in policy.SCHOOL_DISTRICTS.items()
-    ],
-}
-
-
-def listed_names(name: str) -> list[str]:
-    return [code for code, *_ in _LISTED[name]]
-
-
-def listed_codes(spark: SparkSession, name: str) -> DataFrame:
-    """The rows that the policy gives a lookup table."""
+from deedbook.sources.warehouse import Warehouse
+
+LOOKUPS = STAGES["lookups"]
+
+
+def missing_codes(name: str, stored: DataFrame, parents: Mapping[str, DataFrame], highest_id: int) -> DataFrame | None:
+    """The rows for the policy's codes that a lookup table lacks, with new ids; None if it has them all."""
+    present = _ids_of(name, stored, LISTED[name])
+    if missing := [code for code in LISTED[name] if code not in present]:
+        new_ids = {code: row_id for row_id, code in enumerate(missing, highest_id + 1)}
+        return code_rows(stored.sparkSession, name, new_ids, lambda of: _ids_of(of, parents[of], LISTED[of]))
+    return None
+
+
+def set_code(warehouse: Warehouse, name: str, code: str, **values: object) -> None:
+    """Add a code to a lookup table, or change its other columns, and commit. The next load goes by it.
+
+    A parent is given by its code, as in ``set_code(warehouse, "cities", "Easton", state_abbr="PA")``.
+    A column omitted for a new code takes its default.
+    """
+    table = LOOKUPS[name]
+    for link in table.links:
+        if (parent_code := values.pop(LOOKUPS[link.parent].natural_key[0], None)) is not None:
+            if not (found := _ids_of(link.parent, warehouse[link.parent], [parent_code])):
+                raise ValueError(f"{link.parent} has no {parent_code}")
+            values[link.name] = found[parent_code]
+    if unknown := values.keys() - table.columns[1:]:
+        raise ValueError(f"{', '.join(sorted(unknown))} can't be set in {name}")
+
+    typed = {column: F.lit(value).cast(table.schema[column].dataType) for column, value in values.items()}
+    stored, code_column = warehouse[name], table.natural_key[0]
+    if _ids_of(name, stored, [code]):
+        is_code = F.col(code_column) == code
+        changes = {column: F.when(is_code, value).otherwise(F.col(column)) for column, value in typed.items()}
+        warehouse.replace(name, stored.withColumns(changes))
+    else:
+        row = (warehouse.highest_ids([name])[name] + 1, code)
+        new = constant_rows(warehouse.spark, [row], [table.primary_key, code_column])
+        warehouse.append(name, table.conform(new.withColumns(typed)))
+    # A load that is run again under its old id must not skip the change.
+    warehouse.commit(load_id=None)
+
+
+def _ids_of(name: str, rows: DataFrame, codes: Iterable[str]) -> dict[str, int]:
     table = WAREHOUSE[name]
-    rows = [(row_id, *values) for row_id, values in enumerate(_LISTED[name], 1)]
-    return table.conform(constant_rows(spark, rows, table.columns))
-
-
-def refreshed_lookup(name: str, stored: DataFrame) -> DataFrame:
-    """A lookup table after a load: the policy's codes, and the unlisted ones already stored."""
-    unlisted = stored.where(F.col(WAREHOUSE[name].primary_key) >= FIRST_UNLISTED_ID)
-    return listed_codes(stored.sparkSession, name).unionByName(unlisted)
+    code = table.natural_key[0]
+    return dict(one_per_key(name, rows.where(F.col(code).isin(*codes))).select(code, table.primary_key).collect())

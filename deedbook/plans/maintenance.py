@@ -1,25 +1,14 @@
-"""Insert into and delete from a warehouse between loads, under its declared rules.
-
-Each change is committed whole, or refused and leaves nothing visible.
-"""
+"""Add rows to, and delete rows from, stored tables between loads."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from deedbook.operators.constraints import violation_counts
 from deedbook.operators.deletes import Deletion, plan_deletion
-from deedbook.operators.merge import highest_id
-from deedbook.operators.ordering import number_rows
 from deedbook.schema.model import Table
 from deedbook.schema.warehouse import WAREHOUSE
 from deedbook.sources.store import TableStore
 from deedbook.sources.warehouse import Warehouse
 
 
-class ConstraintViolation(ValueError):
-    """A change was refused because it would break a declared rule."""
-
-
 def append_batch(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
     """Add a batch in the table's full schema, uncommitted, and return the whole table.
 
@@ -28,47 +17,9 @@ def append_batch(store: TableStore, table: Table, batch: DataFrame) -> DataFrame
     return store.append(table.name, table.conform(batch))
 
 
-def insert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
-    """Insert a batch, giving it new ids if it has none.
-
-    Raises ``ConstraintViolation`` if the batch adds a null in a required column, an overlong text,
-    a repeated key or a link to a missing parent. Faults that the table already had don't count.
-    """
-    table = WAREHOUSE[name]
-    if table.primary_key not in batch.columns:
-        batch = number_rows(batch, batch.columns, table.primary_key, highest_id(WAREHOUSE, warehouse, name) + 1)
-    draft = warehouse.snapshot()
-    append_batch(draft, table, batch)
-    _commit_if_sound(warehouse, draft, name)
-
-
-def update_rows(warehouse: Warehouse, name: str, condition: Column | str, values: dict[str, Column]) -> None:
-    """Set columns on the rows that meet a condition, under the checks of ``insert_rows``. Ids can't change."""
-    table = WAREHOUSE[name]
-    if fixed := values.keys() - table.columns[1:]:
-        raise ConstraintViolation(f"{', '.join(sorted(fixed))} can't be updated in {name}")
-    chosen = F.expr(condition) if isinstance(condition, str) else condition
-    changes = {column: F.when(chosen, value).otherwise(F.col(column)) for column, value in values.items()}
-    draft = warehouse.snapshot()
-    draft.replace(name, table.conform(warehouse[name].withColumns(changes)))
-    _commit_if_sound(warehouse, draft, name)
-
-
 def delete_rows(warehouse: Warehouse, name: str, condition: Column | str) -> Deletion:
     """Delete the rows that meet a condition and that no restricting link holds, following all delete rules."""
     deletion = plan_deletion(WAREHOUSE, warehouse.snapshot(), name, condition)
     warehouse.replace_all(deletion.remaining)
     warehouse.commit()
     return deletion
-
-
-def _commit_if_sound(warehouse: Warehouse, draft: Warehouse, name: str) -> None:
-    def faults(state: Warehouse) -> dict[str, int]:
-        counts = violation_counts(WAREHOUSE, state, [name]).collect()
-        return {f"{row.rule} ({row.subject})": row.violations for row in counts}
-
-    known = faults(warehouse)
-    if broken := sorted(rule for rule, count in faults(draft).items() if count > known.get(rule, 0)):
-        raise ConstraintViolation(f"the change to {name} breaks: {', '.join(broken)}")
-    warehouse.adopt(draft, [name])
-    warehouse.commit()

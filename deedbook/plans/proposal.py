@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.joins import lookup
-from deedbook.operators.merge import absent_rows, upsert
+from deedbook.operators.merge import absent_rows, first_per_key, match_stored
 from deedbook.operators.ordering import number_rows
 from deedbook.schema.model import Table
-from deedbook.schema.warehouse import WAREHOUSE
+from deedbook.schema.warehouse import STAGES, WAREHOUSE
 
 ARRIVAL = "arrival"
 
@@ -24,7 +24,7 @@ class NewIds(Enum):
     BY_ARRIVAL = auto()
     # Without gaps after the highest id in use, in order of arrival.
     CONSECUTIVE = auto()
-    # The arrival is the id.
+    # The arrival is the id. A stored row with that id wins, whatever its natural key.
     FIXED = auto()
 
 
@@ -33,8 +33,8 @@ class Proposal:
     """Candidate rows for a table, each with an ``arrival`` of its own that orders them.
 
     Of the rows with one natural key the stored one wins, else the first to arrive. Only the
-    ``refresh`` columns follow the last to arrive. ``constants`` are added to new rows after the
-    merge, so that they aren't shuffled.
+    ``refresh`` columns follow the last to arrive; if there are any, the rows also name their ``raw_id``.
+    ``constants`` are added to new rows after the merge, so that they aren't shuffled.
     """
 
     rows: DataFrame
@@ -49,13 +49,20 @@ class Proposal:
     def inserted(self, table: Table, stored: DataFrame, highest_id: int) -> DataFrame:
         """The rows to add to a table without ``refresh`` columns."""
         new = absent_rows(stored, self.rows, table.natural_key, ARRIVAL)
-        constants = {column: F.lit(value) for column, value in self.constants.items()}
-        return table.conform(self._with_ids(table, new, highest_id).withColumns(constants))
+        new = self._with_ids(table, new, highest_id)
+        if self.new_ids is NewIds.FIXED:
+            new = new.join(stored, table.primary_key, "left_anti")
+        return table.conform(new.withColumns({column: F.lit(value) for column, value in self.constants.items()}))
 
-    def upserted(self, table: Table, stored: DataFrame, highest_id: int) -> DataFrame:
-        """The whole table after the merge."""
-        batch = self._with_ids(table, self.rows, highest_id).select(*table.columns, ARRIVAL)
-        return table.conform(upsert(stored, batch, table.natural_key, ARRIVAL, self.refresh))
+    def reduced(self, table: Table, highest_id: int) -> DataFrame:
+        """One row per key, as an empty table would get it, with the ``raw_id`` of its last record."""
+        batch = self._with_ids(table, self.rows, highest_id).select(*table.columns, "raw_id", ARRIVAL)
+        reduced = first_per_key(batch, table.natural_key, ARRIVAL, [*self.refresh, "raw_id"])
+        return reduced.select(*table.columns, "raw_id")
+
+    def matched(self, table: Table, stored: DataFrame, highest_id: int) -> DataFrame:
+        """The same rows with what is stored for their keys; see ``match_stored``."""
+        return match_stored(stored, self.reduced(table, highest_id), table.natural_key, self.refresh)
 
     def _with_ids(self, table: Table, rows: DataFrame, highest_id: int) -> DataFrame:
         if self.new_ids is NewIds.CONSECUTIVE:
@@ -69,13 +76,18 @@ def nth_arrival(place: Column, rows_per_record: int) -> Column:
     return ((F.col(ARRIVAL) - 1) * rows_per_record + place + 1).alias(ARRIVAL)
 
 
+def one_per_key(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of table ``name`` that others refer to: should imported history repeat a key, its lowest id."""
+    table = WAREHOUSE[name]
+    # A code list is short enough for one task, which saves a shuffle.
+    return first_per_key(rows.coalesce(1) if name in STAGES["lookups"] else rows, table.natural_key, table.primary_key)
+
+
 def with_id(rows: DataFrame, name: str, parent: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Add the id of the row of table ``name`` that has the rows' natural key.
+    """Add the id of the row of table ``name`` that has the rows' natural key. ``parent`` has one row per key.
 
-    ``on`` names the key's columns in ``rows`` if they differ. Should imported history repeat a key,
-    its lowest id is taken, so that rows never multiply.
+    ``on`` names the key's columns in ``rows`` if they differ.
     """
     table = WAREHOUSE[name]
     key = on or table.natural_key
-    ids = parent.groupBy(table.natural_key).agg(F.min(table.primary_key).alias(table.primary_key))
-    return lookup(rows, ids.toDF(*key, table.primary_key), key, how)
+    return lookup(rows, parent.select(*table.natural_key, table.primary_key).toDF(*key, table.primary_key), key, how)

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import policy
-from deedbook.functions.labels import code_id
 from deedbook.functions.money import commission
 from deedbook.operators.joins import lookup
 from deedbook.operators.merge import first_per_key
-from deedbook.operators.ordering import number_rows
+from deedbook.operators.ordering import number_stored_rows
 from deedbook.plans.proposal import ARRIVAL, with_id
 from deedbook.plans.roster import with_buyer
 from deedbook.schema.books import NEIGHBORHOOD
-from deedbook.sources.scratch import checkpoint, materialize
+from deedbook.schema.warehouse import RATE
+from deedbook.sources.scratch import materialize
 
 UNRESOLVED_ROWS = "unresolved_rows"
 
@@ -32,8 +32,9 @@ LOOKUP_FLAGS = {
 
 
 def with_row_numbers(staged: DataFrame) -> DataFrame:
-    """Add ``row_no``, the place by ``raw_id`` among all staged rows. Only the ids are sorted."""
-    return staged.join(number_rows(staged.select("raw_id"), ["raw_id"], "row_no"), "raw_id")
+    """The columns that facts are made of, with ``row_no``, the place by ``raw_id`` among all staged rows."""
+    people = ["agent_full_name", "agent_phone", "office_name", "client_full_name", "client_phone", "client_type"]
+    return number_stored_rows(staged.drop("state_code", "line_id", *people), ["raw_id"], "row_no")
 
 
 def named_neighborhoods(neighborhoods: DataFrame, cities: DataFrame) -> DataFrame:
@@ -42,14 +43,23 @@ def named_neighborhoods(neighborhoods: DataFrame, cities: DataFrame) -> DataFram
 
 
 def look_up(
-    staged: DataFrame, neighborhoods: DataFrame, zips: DataFrame, agents: DataFrame, roster: DataFrame
+    staged: DataFrame,
+    neighborhoods: DataFrame,
+    zips: DataFrame,
+    types: DataFrame,
+    services: DataFrame,
+    agents: DataFrame,
+    roster: DataFrame,
 ) -> DataFrame:
-    """Every numbered staged row with its six ids, null where a lookup fails."""
+    """Every numbered staged row with its six ids, null where a lookup fails. A service needs a rate."""
+    rates = services.selectExpr("service_name AS service_type", "service_type_id", f"{RATE} AS commission_pct")
     sellers = first_per_key(roster, ["email"], "client_id").withColumnsRenamed(
         {"email": "client_email", "client_id": "seller_client_id", "seat": "seller_seat"}
     )
     rows = _with_neighborhood(staged, neighborhoods)
     rows = with_id(rows, "zip_codes", zips, how="left")
+    rows = with_id(rows, "property_types", types, on=["property_type"], how="left")
+    rows = lookup(rows, rates.dropna(), "service_type", "left")
     rows = with_id(rows, "agents", agents, on=["agent_email"], how="left")
     rows = lookup(rows, sellers, "client_email", "left").select(
         "raw_id",
@@ -57,7 +67,7 @@ def look_up(
         F.col("property_address").alias("address"),
         "zip_code_id",
         "neighborhood_id",
-        code_id("property_type", policy.PROPERTY_TYPES).alias("property_type_id"),
+        "property_type_id",
         "bedrooms",
         "bathrooms",
         "sqft",
@@ -66,13 +76,14 @@ def look_up(
         "asking_price",
         "agreed_price",
         "service_type",
-        code_id("service_type", policy.COMMISSION_PCT).alias("service_type_id"),
+        "service_type_id",
+        "commission_pct",
         "agent_id",
         "seller_client_id",
         "seller_seat",
         "seats",
     )
-    return checkpoint(rows)
+    return materialize(rows)
 
 
 def _with_neighborhood(staged: DataFrame, neighborhoods: DataFrame) -> DataFrame:
@@ -109,21 +120,21 @@ def resolved_records(looked_up: DataFrame) -> DataFrame:
         {
             "turnout": _cycle(policy.TURNOUTS),
             "closing_date": F.when(closed, F.date_add("list_date", _cycle(policy.DAYS_TO_CLOSE))),
-            "commission": F.when(closed, commission("agreed_price", "service_type")),
+            "commission": F.when(closed, commission("agreed_price", F.col("commission_pct"))),
         }
     )
 
 
 def home_records(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Resolved records with their ``property_id`` in place of the home's description."""
-    described = ["raw_id", "address", "neighborhood_id", "property_type_id", "bedrooms", "bathrooms", "sqft"]
-    return checkpoint(with_id(records, "properties", properties).drop(*described))
+    described = ["address", "neighborhood_id", "property_type_id", "bedrooms", "bathrooms", "sqft"]
+    return materialize(with_id(records, "properties", properties).drop(*described))
 
 
 def listing_records(records: DataFrame, listings: DataFrame, roster: DataFrame) -> DataFrame:
     """Home records with their ``listing_id`` and buyer."""
     described = ["property_id", "zip_code_id", "service_type_id", "asking_price", "seller_seat"]
-    return checkpoint(with_buyer(with_id(records, "listings", listings), roster).drop(*described))
+    return materialize(with_buyer(with_id(records, "listings", listings), roster).drop(*described))
 
 
 def closed_records(records: DataFrame) -> DataFrame:
@@ -133,5 +144,5 @@ def closed_records(records: DataFrame) -> DataFrame:
 
 def deal_records(records: DataFrame, transactions: DataFrame) -> DataFrame:
     """Closed records with their ``transaction_id``."""
-    booked = [ARRIVAL, "transaction_id", "buyer_client_id", "service_type", "closing_date", "commission"]
-    return checkpoint(with_id(records, "transactions", transactions).select(booked))
+    booked = ["transaction_id", "buyer_client_id", "service_type", "commission_pct", "closing_date", "commission"]
+    return materialize(with_id(records, "transactions", transactions).select(ARRIVAL, "raw_id", *booked))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedbook import policy
 from deedbook.concurrency import concurrently
 from deedbook.operators.joins import lookup
-from deedbook.operators.ordering import number_rows
+from deedbook.operators.ordering import number_stored_rows
 
 # How many consecutive seats the visitors of one record can span.
 _SPAN = (max(policy.TURNOUTS) - 1) * policy.VISITOR_STRIDE + 1
@@ -20,7 +20,7 @@ def client_roster(clients: DataFrame) -> DataFrame:
     """Every client with a ``seat``, their place from 0 by ascending id, and the number of ``seats``."""
     listed = clients.select("client_id", "email")
     roster, seats = concurrently(
-        clients.sparkSession, [lambda: number_rows(listed, ["client_id"], "seat", start=0), clients.count]
+        clients.sparkSession, [lambda: number_stored_rows(listed, ["client_id"], "seat", start=0), clients.count]
     )
     return roster.withColumn("seats", F.lit(seats).cast("bigint"))
 

@@ -11,6 +11,6 @@ SELECT coalesce(listing_id, (SELECT coalesce(max(id), 0) FROM used) + head.arriv
        if(listing_id IS NULL, head.agent_email, email) AS agent_email,
        coalesce(service_name, head.service_type) AS service_name,
        coalesce(tail.asking_price, asking_price) AS asking_price,
-       CASE WHEN tail.status = 'Closed' THEN if(tail.service_type = 'Lease', 'Rented', 'Sold')
+       CASE WHEN tail.status = 'Closed' THEN if(tail.service_type IN ('Sell', 'Buy'), 'Sold', 'Rented')
             ELSE coalesce(tail.status, status) END AS status
 FROM stored_listings LEFT JOIN agents USING (agent_id) FULL JOIN fed_listings USING (address, zip_code, list_date)

@@ -1,8 +1,8 @@
 -- The offices after a load.
--- uses: staged_rows, listed_cities
+-- uses: staged_rows, known_cities
 WITH added AS (
     SELECT DISTINCT ON (office_name) *
-    FROM staged_rows JOIN listed_cities USING (city_name) ANTI JOIN offices USING (office_name)
+    FROM staged_rows JOIN known_cities USING (city_name) ANTI JOIN offices USING (office_name)
     ORDER BY raw_id
 ), used AS (
     SELECT office_id AS id FROM offices UNION ALL SELECT office_id FROM agents

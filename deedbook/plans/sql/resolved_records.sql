@@ -1,5 +1,5 @@
 -- The staged rows that pass all lookups, with everything that the fact tables take from them.
--- uses: staged_rows, failed_lookups, client_seats, commission_rates
+-- uses: staged_rows, failed_lookups, client_seats, known_services
 WITH numbered AS (
     SELECT *, row_number() OVER (ORDER BY raw_id) AS row_no FROM staged_rows
 ), r AS (
@@ -8,7 +8,7 @@ WITH numbered AS (
     FROM numbered
     ANTI JOIN failed_lookups USING (raw_id)
     JOIN client_seats ON email = client_email
-    JOIN commission_rates ON service_name = service_type
+    JOIN known_services ON service_name = service_type
 )
 SELECT r.*,
        if(pick.client_id = seller_client_id, spare.client_id, pick.client_id) AS buyer_client_id,

@@ -10,7 +10,8 @@ from deedbook.functions.packing import packed
 from deedbook.functions.parsing import parse_date, parse_decimal, parse_integer, parse_price, parse_state
 from deedbook.operators.joins import lookup
 from deedbook.operators.merge import last_per_key
-from deedbook.schema.feed import FEED, STAGING, TEXT_LIMITS
+from deedbook.operators.ranges import near_keys_of
+from deedbook.schema.feed import FEED, STAGING, STORED_STAGING, TEXT_LIMITS
 from deedbook.schema.types import ONE_PLACE
 from deedbook.sources.books import Source, open_feed
 from deedbook.sources.store import TableStore
@@ -44,7 +45,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def checked_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The checked lines of a source's feed."""
-    return check_lines(open_feed(spark, source, spread=True))
+    return check_lines(open_feed(spark, source))
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -63,9 +64,10 @@ def good_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("reason")).select("line_id", "delivered_on", *map(staged, STAGING.columns))
 
 
-def staged_rows(checked: DataFrame, columns: Sequence[str] = tuple(STAGING.columns)) -> DataFrame:
+def staged_rows(checked: DataFrame, columns: Sequence[str] = tuple(STORED_STAGING.columns)) -> DataFrame:
     """One row per record, from its good line with the highest ``line_id``. Only ``columns`` are shuffled."""
-    return last_per_key(good_lines(checked).select("line_id", *columns), ["raw_id"], "line_id").select(*columns)
+    lines = good_lines(checked).select(F.col("line_id").alias("order"), *columns)
+    return last_per_key(lines, ["raw_id"], "order").select(*columns)
 
 
 def delivery_verdicts(checked: DataFrame) -> DataFrame:
@@ -89,17 +91,17 @@ def committed_lines(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def latest_by_delivery(typed_lines: DataFrame) -> DataFrame:
     """One row per record, as if the deliveries were staged one by one in date order."""
-    return last_per_key(typed_lines, ["raw_id"], F.struct("delivered_on", "line_id")).select(STAGING.columns)
+    return last_per_key(typed_lines, ["raw_id"], F.struct("delivered_on", "line_id")).select(STORED_STAGING.columns)
 
 
 def upsert_staged(store: TableStore, batch: DataFrame) -> DataFrame:
     """Insert or wholly replace staged rows, and return all of staging."""
-    return store.upsert(STAGING.name, batch, ["raw_id"])
+    return store.upsert(STAGING.name, batch, "raw_id")
 
 
 def quarantine_lines(store: TableStore, checked: DataFrame) -> DataFrame:
     """Add the bad lines to the quarantine table, except those that an earlier run put there."""
     rejected = bad_lines(checked)
     if REJECTED_LINES in store:
-        rejected = rejected.subtract(store[REJECTED_LINES])
+        rejected = rejected.subtract(store[REJECTED_LINES].where(near_keys_of(rejected, "line_id")))
     return store.append(REJECTED_LINES, rejected.hint("rebalance"))

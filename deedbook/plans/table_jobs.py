@@ -18,6 +18,8 @@ from deedbook.plans.history import History
 from deedbook.plans.load import Load
 from deedbook.plans.resolve import LOOKUP_FLAGS, UNRESOLVED_ROWS
 from deedbook.plans.roster import with_buyer
+from deedbook.schema.types import REPORTED_COMMISSION
+from deedbook.schema.warehouse import WAREHOUSE
 from deedbook.sources.books import Source
 from deedbook.sources.warehouse import Warehouse, as_books, with_names
 
@@ -28,9 +30,9 @@ _LISTING = [*_HOME, "list_date"]
 def trial_load(
     spark: SparkSession, source: Source, target: str | None, *tables: str, stage_only: Sequence[str] = ()
 ) -> Load:
-    """Merge the source's feed with its books as far as ``tables`` need it, and commit what was written."""
+    """Merge the source's feed with its books, and commit ``tables`` and those that they refer to."""
     load = Load(Warehouse.create(spark, target), source, history=History(spark, source), stage_only=stage_only)
-    load.together(*tables)
+    load.together(*WAREHOUSE.with_parents(tables))
     load.target.commit()
     return load
 
@@ -59,13 +61,13 @@ def _with_deal(rows: DataFrame, load: Load) -> DataFrame:
 
 def load_zip_codes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every ZIP with one city. The feed adds ZIPs of listed cities, but never moves a known one."""
-    load = trial_load(spark, source, target, "zip_codes", "cities", stage_only=PLACE_COLUMNS)
+    load = trial_load(spark, source, target, "zip_codes", stage_only=PLACE_COLUMNS)
     return with_names(load["zip_codes"], load, "cities").select("zip_code", "city_name")
 
 
 def load_neighborhoods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every pair of neighborhood and city; ``is_new`` marks those that only the feed knows."""
-    load = trial_load(spark, source, target, "neighborhoods", "cities", stage_only=PLACE_COLUMNS)
+    load = trial_load(spark, source, target, "neighborhoods", stage_only=PLACE_COLUMNS)
     is_new = F.col("neighborhood_id") > load.highest_stored_id("neighborhoods")
     neighborhoods = with_names(load["neighborhoods"], load, "cities")
     return neighborhoods.select("neighborhood_id", "neighborhood_name", "city_name", is_new.alias("is_new"))
@@ -73,14 +75,14 @@ def load_neighborhoods(spark: SparkSession, source: Source, target: str | None =
 
 def load_schools(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The tracked schools whose ZIP occurs in the books or the feed."""
-    load = trial_load(spark, source, target, "schools", "cities", stage_only=PLACE_COLUMNS)
+    load = trial_load(spark, source, target, "schools", stage_only=PLACE_COLUMNS)
     schools = with_names(load["schools"], load, "cities", "zip_codes")
     return schools.select("school_id", "school_name", "district_id", "school_level", "rating", "city_name", "zip_code")
 
 
 def merge_offices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored offices, and those that the feed names for the first time with standard contact details."""
-    load = trial_load(spark, source, target, "offices", "cities", stage_only=PLACE_COLUMNS)
+    load = trial_load(spark, source, target, "offices", stage_only=PLACE_COLUMNS)
     return as_books(spark, load)["offices"]
 
 
@@ -100,7 +102,7 @@ def merge_clients(spark: SparkSession, source: Source, target: str | None = None
 
 def load_assignments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Which listed services each client in the feed uses with their assigned agent."""
-    load = trial_load(spark, source, target, "client_agent_assignments", "service_types")
+    load = trial_load(spark, source, target, "client_agent_assignments")
     rows = _with_email(load["client_agent_assignments"], load["clients"], "client_id", "client_email")
     rows = with_names(_with_agent(rows, load), load, "service_types")
     return rows.select("client_email", "service_name", "agent_email", "status")
@@ -109,8 +111,9 @@ def load_assignments(spark: SparkSession, source: Source, target: str | None = N
 def resolve_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """For each staged row that passes all lookups, the values that the fact tables are built from."""
     load = trial_load(spark, source, target, "resolved_records")
+    commission = F.col("commission").cast(REPORTED_COMMISSION)
     return with_buyer(load["resolved_records"], load["roster"]).select(
-        "raw_id", "row_no", "seller_client_id", "buyer_client_id", "turnout", "closing_date", "commission"
+        "raw_id", "row_no", "seller_client_id", "buyer_client_id", "turnout", "closing_date", commission
     )
 
 
@@ -121,7 +124,7 @@ def unresolved_feed_rows(spark: SparkSession, source: Source, target: str | None
 
 def merge_properties(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Homes by address and ZIP, with their first description and their latest floor area."""
-    homes = as_books(spark, trial_load(spark, source, target, "properties", "property_types"))["brokerage_properties"]
+    homes = as_books(spark, trial_load(spark, source, target, "properties"))["brokerage_properties"]
     return homes.select(
         "property_id", *_HOME, "neighborhood_name", "city_name", "property_type", "bedrooms", "bathrooms", "sqft"
     )
@@ -142,7 +145,7 @@ def merge_school_proximity(spark: SparkSession, source: Source, target: str | No
 
 def merge_listings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Listings by home and list date, with their first parties and their latest price and status."""
-    load = trial_load(spark, source, target, "listings", "service_types")
+    load = trial_load(spark, source, target, "listings")
     listings = _with_home(_with_agent(with_names(load["listings"], load, "service_types"), load), load)
     return listings.select(
         "listing_id", *_LISTING, "seller_client_id", "agent_email", "service_name", "asking_price", "status"
@@ -196,6 +199,6 @@ def merge_revenues(spark: SparkSession, source: Source, target: str | None = Non
 
 def merge_expenses(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored expenses, with the three standard ones of every deal that the feed closes upserted."""
-    load = trial_load(spark, source, target, "expenses", "expense_categories")
+    load = trial_load(spark, source, target, "expenses")
     expenses = _with_deal(with_names(load["expenses"], load, "expense_categories"), load)
     return expenses.select("expense_id", *_LISTING, "category_name", "amount", "expense_date")

@@ -1,6 +1,7 @@
-"""The firm's code lists, rates and booking rules. Every job takes them from here.
+"""The firm's code lists, rates and booking rules.
 
-A code's id in the warehouse is its place in its list, so add new codes at the end.
+The code lists and rates seed a warehouse's lookup tables, and apply to sources that have none. To change
+them in a warehouse, use ``deedbook.plans.lookups.set_code``.
 """
 
 from datetime import timedelta
@@ -61,7 +62,7 @@ SCHOOL_DISTRICTS = {
 
 class School(NamedTuple):
     school_name: str
-    district_id: int
+    district_name: str
     school_level: str
     rating: Decimal
     address: str
@@ -69,11 +70,11 @@ class School(NamedTuple):
 
 
 SCHOOLS = (
-    School("PS 234 Independence (A+ Rated)", 1, "Elementary", Decimal("9.8"), "292 Greenwich St", "10012"),
-    School("PS 15 Williamsburg (Standard)", 2, "Middle", Decimal("7.5"), "150 Williamsburg Ave", "11201"),
-    School("McNair Academic High (A+ Rated)", 3, "High", Decimal("9.6"), "123 Coles St", "07302"),
-    School("Hoboken High School (Standard)", 4, "High", Decimal("8.2"), "800 Clinton St", "07030"),
-    School("Greenwich High School (A+ Rated)", 5, "High", Decimal("9.7"), "10 Hillside Rd", "06830"),
+    School("Lantern Street Elementary", "NYC District 2", "Elementary", Decimal("9.8"), "14 Lantern St", "10012"),
+    School("Ropewalk Middle School", "NYC District 15", "Middle", Decimal("7.5"), "61 Ropewalk Pl", "11201"),
+    School("Canal Basin High School", "Jersey City Public Schools", "High", Decimal("9.6"), "7 Basin Way", "07302"),
+    School("Ferry Point High School", "Hoboken Public Schools", "High", Decimal("8.2"), "35 Slip Ln", "07030"),
+    School("Cove Meadow High School", "Greenwich Public Schools", "High", Decimal("9.7"), "2 Meadow Rd", "06830"),
 )
 SCHOOL_DISTANCE_MILES = Decimal("0.40")
 

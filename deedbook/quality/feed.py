@@ -31,7 +31,7 @@ _KEY_FIELDS = ["agent_email", "client_email", "office_name", "property_address",
 def feed_correction_log(spark: SparkSession, source: Source) -> DataFrame:
     """For each good line that replaces an earlier one, the staging columns whose cleaned value it changed."""
     columns = sorted(STAGING.columns[1:])
-    lines = open_feed(spark, source, spread=True)
+    lines = open_feed(spark, source)
     outline = lines.select("line_id", parse_integer(F.col("raw_id"), "bigint").alias("raw_id"))
     typed = good_lines(check_lines(lines)).select("line_id", "raw_id", packed("line_id", *columns).alias("line"))
     versions = OrderedGroups.of(typed, ["raw_id"], "line_id", outline.dropna()).lag(F.col("line"), "previous").rows

@@ -10,6 +10,7 @@ from deedbook.operators.joins import lookup, union_all
 from deedbook.operators.merge import first_per_key
 from deedbook.reports.deals import closed_listings, is_converted
 from deedbook.schema.types import MONEY, MONEY_TOTAL
+from deedbook.schema.warehouse import RATE
 from deedbook.sources.books import Source, open_books
 
 _COMMISSION_ITEM = "Commission"
@@ -18,7 +19,8 @@ _COMMISSION_ITEM = "Commission"
 def reconcile_commissions(spark: SparkSession, source: Source) -> DataFrame:
     """List the commissions and standard expenses of closed deals that are unbooked or off the firm's rates."""
     books = open_books(spark, source)
-    due = commission("agreed_price", "service_name")
+    rates = books["service_types"].dropna()
+    due = commission("agreed_price", F.col(RATE))
     expected = {_COMMISSION_ITEM: to_cents(due), **standard_expenses(due)}
     entries = union_all(
         [
@@ -31,8 +33,7 @@ def reconcile_commissions(spark: SparkSession, source: Source) -> DataFrame:
     )
     items = {item: F.struct(amount.alias("expected"), F.col(item).alias("booked")) for item, amount in expected.items()}
     return (
-        closed_listings(books)
-        .where(F.col("service_name").isin(*policy.COMMISSION_PCT))
+        lookup(closed_listings(books), rates, "service_name")
         .join(booked, "transaction_id", "left")
         .select("transaction_id", F.explode(as_map(items)).alias("item", "amounts"))
         .where(~F.equal_null("amounts.booked", "amounts.expected"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import policy
-from deedbook.functions.labels import decode, full_name
+from deedbook.functions.labels import full_name
 from deedbook.functions.money import total
 from deedbook.operators.joins import lookup, union_all
 from deedbook.sources.books import Tables
@@ -43,10 +43,14 @@ def with_amounts(deals: DataFrame, books: Tables) -> DataFrame:
 
 
 def staff(books: Tables) -> DataFrame:
-    """The agents whose office exists, with that office's state; null if its city is unlisted."""
+    """The agents whose office exists, with that office's name and city."""
     agents = books["agents"].select("agent_id", full_name().alias("agent_name"), "email", "office_id")
-    state = decode("city_name", policy.CITY_STATES).alias("state_abbr")
-    return lookup(agents, books["offices"].select("office_id", "office_name", state), "office_id")
+    return lookup(agents, books["offices"].select("office_id", "office_name", "city_name"), "office_id")
+
+
+def with_state(rows: DataFrame, books: Tables) -> DataFrame:
+    """Add the ``state_abbr`` and ``state_name`` of the rows' city; null if it is unknown or has no state."""
+    return lookup(lookup(rows, books["cities"], "city_name", "left"), books["states"], "state_id", "left")
 
 
 def agent_results(books: Tables, per: Sequence[Column] = ()) -> DataFrame:

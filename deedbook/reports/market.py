@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedbook import policy
 from deedbook.functions.labels import as_map, tier
 from deedbook.functions.money import mean_ratio, percentage, quotient, ratio
+from deedbook.operators.joins import lookup
 from deedbook.reports.deals import closed_deals, closed_listings, is_converted
 from deedbook.schema.books import NEIGHBORHOOD
 from deedbook.sources.books import Source, Tables, open_books
@@ -46,6 +47,22 @@ def school_tier_prices(spark: SparkSession, source: Source) -> DataFrame:
     """
     books = open_books(spark, source)
     links = _tier_weights(books["school_proximity"], "property_id", "school_rating", policy.SCHOOL_TIERS)
+    return _tier_prices(books, links)
+
+
+def rerated_tier_prices(books: Tables, schools: DataFrame) -> DataFrame:
+    """The same by the ratings of ``schools``. ``moved_pairs`` of a deal and a link had the other tier on the link."""
+    now, then = (tier(F.col(rating), policy.SCHOOL_TIERS) for rating in ("rating", "school_rating"))
+    links = (
+        lookup(books["school_proximity"], schools.select("school_id", "rating"), "school_id")
+        .groupBy("property_id", now.alias("tier"))
+        .agg(F.count("*").alias("weight"), F.count_if(now != then).alias("moved_links"))
+    )
+    moved_pairs = F.sum(F.expr("deals div weight") * F.col("moved_links"))
+    return _tier_prices(books, links, moved_pairs.alias("moved_pairs"))
+
+
+def _tier_prices(books: Tables, links: DataFrame, *more_figures: Column) -> DataFrame:
     return (
         _weighted(_deals_per_home(books).join(links, "property_id"), "deals", "prices")
         .groupBy(F.col("tier").alias("school_tier"))
@@ -53,6 +70,7 @@ def school_tier_prices(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("property_count"),
             _mean_price_per("sqft").alias("avg_agreed_ppsf"),
             quotient(F.sum("prices"), F.sum("deals")).alias("avg_agreed_price"),
+            *more_figures,
         )
         .orderBy(F.desc_nulls_first("avg_agreed_ppsf"), "school_tier")
     )

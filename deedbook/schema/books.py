@@ -7,6 +7,7 @@ layout, and history is imported from it.
 from dataclasses import replace
 
 from deedbook.schema.model import Catalog, Field, Table, identifier, text
+from deedbook.schema.types import ONE_PLACE
 from deedbook.schema.warehouse import WAREHOUSE
 
 BOOK_NAMES = {
@@ -55,3 +56,19 @@ def _book(table: Table) -> Table:
 
 
 BOOKS = Catalog(_book(WAREHOUSE[name]) for name in BOOK_NAMES)
+
+# The list of schools with their current ratings, as it is delivered.
+SCHOOL_DIRECTORY = Table(
+    "school_directory",
+    [
+        identifier("school_id"),
+        text("school_name", 150),
+        text("district_name", 150),
+        text("school_level", 50, required=False),
+        Field("rating", ONE_PLACE, required=False),
+        text("address", 255, required=False),
+        text("city_name", 100),
+        text("zip_code", 20),
+    ],
+    unique=[["school_name"]],
+)

@@ -1,6 +1,6 @@
 """The raw deal feed, and the staging table that holds the typed, latest version of each record."""
 
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, LongType
 
 from deedbook.schema.model import Field, Table, identifier, text
 from deedbook.schema.types import MONEY, ONE_PLACE
@@ -35,6 +35,9 @@ STAGING = Table(
     unique=[],
 )
 
+# As stored, a row also has the id of the line that it came from, if the feed gave it one.
+STORED_STAGING = Table(STAGING.name, [*STAGING.fields, Field("line_id", LongType(), required=False)], unique=[])
+
 # The CSV fields are the staging columns, except that the feed calls the agreed price closed_price.
 FEED_FIELDS = ["closed_price" if column == "agreed_price" else column for column in STAGING.columns]
 

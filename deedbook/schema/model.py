@@ -126,3 +126,11 @@ class Catalog(dict[str, Table]):
             for field in table.links
             if field.parent == parent and on_delete in (None, field.on_delete)
         ]
+
+    def with_parents(self, names: Iterable[str]) -> list[str]:
+        """These names, and those of all tables that they refer to, directly or not."""
+        found = list(names)
+        for name in found:
+            parents = dict.fromkeys(field.parent for field in self[name].links) if name in self else ()
+            found += [parent for parent in parents if parent not in found]
+        return found

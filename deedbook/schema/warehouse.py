@@ -1,14 +1,17 @@
 """The 25 tables of the normalized warehouse, grouped by the stage of a load that commits them."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql.types import DateType, DecimalType, IntegerType, TimestampNTZType
 
 from deedbook import policy
-from deedbook.schema.feed import STAGING
+from deedbook.schema.feed import STORED_STAGING
 from deedbook.schema.model import Catalog, Field, OnDelete, Table, identifier, link, text
 from deedbook.schema.types import MONEY, ONE_PLACE
 
+RATE = "default_commission_pct"
+
 _PERSON = [text("first_name", 100), text("last_name", 100), text("email", 150), text("phone", 50, required=False)]
 
 _LOOKUPS = [
@@ -17,10 +20,15 @@ _LOOKUPS = [
         [identifier("state_id"), text("state_name", 100), text("state_abbr", 10)],
         unique=[["state_abbr"], ["state_name"]],
     ),
+    # The feed and the books name a city without its state, so one that only imported rows know has none.
     Table(
         "cities",
-        [identifier("city_id"), text("city_name", 100), link("state_id", "states", OnDelete.RESTRICT)],
-        unique=[["city_name", "state_id"]],
+        [
+            identifier("city_id"),
+            text("city_name", 100),
+            replace(link("state_id", "states", OnDelete.RESTRICT), required=False),
+        ],
+        unique=[["city_name"]],
     ),
     Table(
         "property_types",
@@ -32,7 +40,7 @@ _LOOKUPS = [
         [
             identifier("service_type_id"),
             text("service_name", 50),
-            Field("default_commission_pct", DecimalType(5, 2), required=False, default=Decimal("5.00")),
+            Field(RATE, DecimalType(5, 2), required=False, default=Decimal("5.00")),
         ],
         unique=[["service_name"]],
     ),
@@ -260,7 +268,7 @@ _FACTS = [
 ]
 
 STAGES = {
-    "staging": Catalog([STAGING]),
+    "staging": Catalog([STORED_STAGING]),
     "lookups": Catalog(_LOOKUPS),
     "places": Catalog(_PLACES),
     "people": Catalog(_PEOPLE),

@@ -9,6 +9,8 @@ from deedbook.concurrency import LazyTables
 from deedbook.schema.books import BOOKS
 from deedbook.schema.feed import FEED
 from deedbook.schema.model import Table
+from deedbook.schema.warehouse import STAGES
+from deedbook.sources.codes import listed_codes
 from deedbook.sources.feed_csv import read_feed_csv
 from deedbook.sources.files import Folder
 from deedbook.sources.store import COMMITS
@@ -17,57 +19,47 @@ from deedbook.sources.warehouse import Warehouse, as_books
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
-_MIN_BYTES_PER_TASK = 512 * 2**10
-_MAX_BYTES_PER_TASK = 128 * 2**20
-# Spreading pays only if it puts this many times more tasks to work.
-_MIN_GAIN = 4
 
-
-def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+def open_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """A folder's ``<table>.parquet`` or a given DataFrame, in the declared types."""
+    if not isinstance(source, Mapping):
+        return spark.read.schema(table.schema).parquet(f"{source}/{table.name}.parquet")
+    rows = source[table.name]
+    given = {field.name: field.dataType for field in rows.schema}
+    other = [field for field in table.fields if given.get(field.name, field.type) != field.type]
+    return rows.withColumns({field.name: F.col(field.name).cast(field.type) for field in other})
 
 
 def open_books(spark: SparkSession, source: Source, *, partial: bool = False) -> Tables:
     """The books in a warehouse, in a folder with one ``<table>.parquet`` each, or given as DataFrames.
 
-    With ``partial``, a table that an existing folder lacks reads as empty instead of failing.
+    They come with the lookup tables: a warehouse's own, or else the policy's. With ``partial``, a book
+    that the source lacks reads as empty instead of failing.
     """
     if isinstance(source, Warehouse):
         return as_books(spark, source)
-    if isinstance(source, Mapping):
-        return source
-    folder = Folder(spark, str(source))
-    if folder.has(COMMITS):
+    folder = None if isinstance(source, Mapping) else Folder(spark, str(source))
+    if folder and folder.has(COMMITS):
         return as_books(spark, Warehouse(spark, source))
 
+    def lacks(name: str) -> bool:
+        return folder.exists() and not folder.has(f"{name}.parquet") if folder else name not in source
+
     def read(name: str) -> DataFrame:
-        if partial and not folder.has(f"{name}.parquet") and folder.exists():
-            return BOOKS[name].empty(spark)
-        return _read_table(spark, source, BOOKS[name])
+        if name not in BOOKS:
+            return listed_codes(spark, name)
+        return BOOKS[name].empty(spark) if partial and lacks(name) else open_table(spark, source, BOOKS[name])
 
-    return LazyTables(spark, BOOKS, read)
+    return LazyTables(spark, [*BOOKS, *STAGES["lookups"]], read)
 
 
-def open_feed(spark: SparkSession, source: Source, *, spread: bool = False) -> DataFrame:
-    """The feed's lines: a folder's ``deal_feed.parquet``, CSV deliveries, or a given DataFrame.
+def is_csv_feed(spark: SparkSession, source: Source) -> bool:
+    """Whether the feed comes as CSV deliveries, whose lines bring no ``line_id`` of their own."""
+    return not isinstance(source, Mapping) and not Folder(spark, str(source)).has(f"{FEED.name}.parquet")
 
-    Parsing a line costs more than moving it, and neither a CSV file nor a row group can be split.
-    So ``spread`` deals a small feed that comes in few pieces out to all cores. A large one is never shuffled.
-    """
-    if isinstance(source, Mapping):
-        return source[FEED.name]
-    location = str(source)
-    if Folder(spark, location).has(f"{FEED.name}.parquet"):
-        lines, location = _read_table(spark, location, FEED), f"{location}/{FEED.name}.parquet"
-    else:
-        lines = read_feed_csv(spark, location).select(FEED.columns)
-    return _spread(lines, Folder(spark, location).size()) if spread else lines
-
-
-def _spread(lines: DataFrame, size: int) -> DataFrame:
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < _MIN_GAIN or size > cores * _MAX_BYTES_PER_TASK:
-        return lines
-    busy_tasks = lines.select(F.spark_partition_id()).distinct().count()
-    return lines.repartition(tasks, "line_id") if busy_tasks * _MIN_GAIN <= tasks else lines
+
+def open_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """The feed's lines: a folder's ``deal_feed.parquet``, CSV deliveries, or a given DataFrame."""
+    if is_csv_feed(spark, source):
+        return read_feed_csv(spark, str(source)).select(FEED.columns)
+    return open_table(spark, source, FEED)

@@ -22,10 +22,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def size(self) -> int:
-        """How many bytes lie at or under this path, which may be a glob pattern."""
-        matches = self._files.globStatus(self._path) or []
-        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern))]
 
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob pattern."""

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,13 +15,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets one for as long as it runs."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="deedbook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -30,6 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/deedbook-{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one, which is removed when the application ends."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -42,13 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     Readers can skip columns, and the optimizer learns the true size. Loops need that: the size
     estimates that a checkpoint inherits multiply with every join.
     """
-    return _written(rows, TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+    return _written(rows, temporary_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize the rows for one block only, as a stream must if it is to run for months."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = temporary_folder(rows.sparkSession)
     try:
         yield _written(rows, folder)
     finally:

@@ -14,30 +14,29 @@ from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedbook.concurrency import concurrently
+from deedbook.operators.ranges import near_keys_of
+from deedbook.schema.model import SchemaError
 from deedbook.sources.files import Folder
 from deedbook.sources.scratch import new_folder
 
 COMMITS = "_commits"
 
 
-class CommitConflict(RuntimeError):
-    """Another writer committed first. Open the store again and repeat the job."""
-
-
 class TableStore(Mapping[str, DataFrame]):
-    """The tables under ``root`` as of one commit, the latest by default, plus this handle's own writes.
+    """The tables under ``root`` as of the latest commit, plus this handle's own writes.
 
     Without a ``root``, a new store is made in the cluster's shared folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "tables")
         self._commits = Folder(spark, f"{self.root}/{COMMITS}")
-        name = self._commits.last_match("*.json") if version is None else _commit_name(version)
+        name = self._commits.last_match("*.json")
         state = json.loads(self._commits.read_text(name)) if name else {"version": 0, "notes": {}, "tables": {}}
         self.version: int = state["version"]
         self.notes: dict = state["notes"]
@@ -52,16 +51,15 @@ class TableStore(Mapping[str, DataFrame]):
         return store
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Self:
+    def open(cls, spark: SparkSession, root: str) -> Self:
         """Open a store that must exist, so that a mistyped folder doesn't pass for an empty one."""
-        store = cls(spark, root, version)
+        store = cls(spark, root)
         if not store.version:
             raise FileNotFoundError(f"{root} holds no tables")
         return store
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(name)).to(schema)
+        return self._read(name, self._tables[name]["parts"])
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -100,11 +98,13 @@ class TableStore(Mapping[str, DataFrame]):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting the stored ones, and return the whole table."""
+        self.check_columns(name, rows)
         return self._write(name, rows, self._tables[name]["parts"] if name in self else [])
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Insert or wholly replace rows, of which there is one per key, and return the whole table."""
-        if name not in self:
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Insert or wholly replace rows, of which there is one per integer key, and return the whole table."""
+        self.check_columns(name, rows)
+        if name not in self or self[name].isEmpty():
             return self.replace(name, rows)
         aside = self.snapshot()
         keys = aside.replace(name, rows).select(key)
@@ -113,33 +113,41 @@ class TableStore(Mapping[str, DataFrame]):
         return self[name]
 
     def merge(self, name: str, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite only the files that hold one of ``keys``, and return the whole table.
+        """Rewrite only the files that hold one of ``keys``, a single integer column, and return the whole table.
 
         ``rewrite`` gets all rows of those files and returns the rows that take their place.
         """
-        stored = self[name]
-        located = stored.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "left_semi")
-        touched = {row.file_name for row in located.select("file_name").distinct().collect()}
-        folders = {file: folder for *_, folder, file in (uri.split("/") for uri in stored.inputFiles())}
-        opened = {folders[file] for file in touched}
-        kept = [part for part in self._tables[name]["parts"] if part.partition("/")[0] not in opened]
-        kept += [f"{folder}/{file}" for file, folder in folders.items() if folder in opened and file not in touched]
-
-        paths = [f"{self.root}/{name}/{folders[file]}/{file}" for file in touched]
-        old_rows = self.spark.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)
-        return self._write(name, rewrite(old_rows).select(stored.columns), kept)
+        (key,) = keys.columns
+        nearby = self[name].where(near_keys_of(keys, key))
+        located = nearby.select(key, F.substring_index("_metadata.file_path", "/", -2).alias("part"))
+        touched = {part for (part,) in located.join(keys, key, "left_semi").select("part").distinct().collect()}
+        opened = {part.partition("/")[0] for part in touched}
+
+        parts = [part for part in self._tables[name]["parts"] if part not in opened]
+        for folder in sorted(opened):
+            parts += [f"{folder}/{file}" for file in Folder(self.spark, self.root).matches(f"{name}/{folder}/part-*")]
+        rows = rewrite(self._read(name, sorted(touched)) if touched else self[name].limit(0))
+        self.check_columns(name, rows)
+        return self._write(name, rows.select(self[name].columns), [part for part in parts if part not in touched])
+
+    def check_columns(self, name: str, rows: DataFrame) -> None:
+        """Raise ``SchemaError`` if the table exists and the rows have other columns or types."""
+        if name in self:
+            stored = {(field.name, field.dataType.simpleString()) for field in self._schema(name)}
+            if odd := sorted(stored.symmetric_difference(rows.dtypes)):
+                raise SchemaError(f"{name} and the rows for it differ in {', '.join(map(' '.join, odd))}")
 
     def clear(self) -> None:
         """Start again from no tables. Their files stay, for readers of earlier commits."""
         self._tables = {}
 
     def commit(self, **notes: object) -> None:
-        """Make this handle's writes visible, all at once. The notes tell a restarted job what is done."""
+        """Make this handle's writes visible, all at once. The notes tell a restarted job what is done.
+
+        Raises ``FileExistsError`` if another handle has committed since this one was opened.
+        """
         state = {"version": self.version + 1, "notes": self.notes | notes, "tables": self._tables}
-        try:
-            self._commits.create_text(_commit_name(state["version"]), json.dumps(state))
-        except FileExistsError as error:
-            raise CommitConflict(f"{self.root} has changed since version {self.version} was opened") from error
+        self._commits.create_text(_commit_name(state["version"]), json.dumps(state))
         self.version, self.notes = state["version"], state["notes"]
 
     def expired_folders(self, keep_versions: int) -> list[str]:
@@ -147,9 +155,10 @@ class TableStore(Mapping[str, DataFrame]):
 
         Folders that no commit lists are left out: they may be work in progress.
         """
+        states = (json.loads(self._commits.read_text(_commit_name(version))) for version in range(self.version, 0, -1))
         listed = [
-            {f"{self.root}/{name}/{part.partition('/')[0]}" for name in state for part in state._tables[name]["parts"]}
-            for state in (TableStore(self.spark, self.root, version) for version in range(self.version, 0, -1))
+            {f"{self.root}/{name}/{part.partition('/')[0]}" for name in tables for part in tables[name]["parts"]}
+            for tables in (state["tables"] for state in states)
         ]
         return sorted(set().union(*listed).difference(*listed[: max(keep_versions, 1)]))
 
@@ -160,6 +169,13 @@ class TableStore(Mapping[str, DataFrame]):
             rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in self.paths(name))
             self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {rows}")
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _read(self, name: str, parts: list[str]) -> DataFrame:
+        schema = self._schema(name)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{part}" for part in parts)).to(schema)
+
     def _write(self, name: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str] = ()) -> DataFrame:
         part = uuid4().hex
         rows.write.parquet(f"{self.root}/{name}/{part}", partitionBy=list(partition_by) or None)

@@ -1,15 +1,20 @@
 """The normalized warehouse as a table store, and its view as flat books."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook.concurrency import LazyTables
 from deedbook.operators.joins import lookup
+from deedbook.operators.merge import highest_ids
 from deedbook.schema.books import BOOK_NAMES, BOOKS, FOLDED_FIELDS
-from deedbook.schema.warehouse import WAREHOUSE
+from deedbook.schema.warehouse import STAGES, WAREHOUSE
 from deedbook.sources.store import TableStore
 
+# The note that holds, per table, the highest id that imported rows refer to, whether or not it exists.
+RESERVED_IDS = "reserved_ids"
+
 
 class Warehouse(TableStore):
     """A store of the 25 warehouse tables. One that hasn't been written yet reads as empty."""
@@ -17,6 +22,16 @@ class Warehouse(TableStore):
     def __getitem__(self, name: str) -> DataFrame:
         return super().__getitem__(name) if name in self else WAREHOUSE[name].empty(self.spark)
 
+    def highest_ids(self, names: Iterable[str] = WAREHOUSE) -> dict[str, int]:
+        """For each table the highest id in use, 0 if none is. A lower id for a new row could adopt orphans."""
+        stored = highest_ids(self, {name: {WAREHOUSE[name].primary_key: name} for name in names if name in self})
+        known = [stored, self.notes.get(RESERVED_IDS, {})]
+        return {name: max((ids[name] for ids in known if name in ids), default=0) for name in names}
+
+    def clear(self) -> None:
+        super().clear()
+        self.notes = self.notes | {RESERVED_IDS: {}}
+
     def create_temp_views(self) -> None:
         """Make every table available to this session's ``spark.sql`` under its own name."""
         for name in {*WAREHOUSE, *self}:
@@ -58,11 +73,17 @@ def folded_lookups(name: str) -> list[str]:
 
 
 def as_books(spark: SparkSession, tables: Mapping[str, DataFrame]) -> LazyTables:
-    """View warehouse tables as books."""
+    """View warehouse tables as books, beside the lookup tables. A link to a known school has its current rating."""
     origins = {book: name for name, book in BOOK_NAMES.items()}
 
     def fold(book: str) -> DataFrame:
-        name = origins[book]
-        return with_names(tables[name], tables, *folded_lookups(name)).select(BOOKS[book].columns)
-
-    return LazyTables(spark, BOOKS, fold)
+        if book not in BOOKS:
+            return tables[book]
+        rows = with_names(tables[origins[book]], tables, *folded_lookups(origins[book]))
+        if book == "school_proximity":
+            schools = tables["schools"].select("school_id", F.struct("rating").alias("school"))
+            rating = F.when(F.isnull("school"), F.col("school_rating")).otherwise(F.col("school.rating"))
+            rows = lookup(rows, schools, "school_id", "left").withColumn("school_rating", rating)
+        return rows.select(BOOKS[book].columns)
+
+    return LazyTables(spark, [*BOOKS, *STAGES["lookups"]], fold)

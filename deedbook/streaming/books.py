@@ -8,6 +8,7 @@ from deedbook import policy
 from deedbook.functions.labels import month_label, tier
 from deedbook.functions.money import difference, or_zero, total
 from deedbook.operators.joins import lookup, union_all
+from deedbook.operators.ranges import near_keys_of
 from deedbook.reports.deals import closed_deals, is_closed, staff
 from deedbook.schema.types import MONEY_TOTAL
 from deedbook.sources.books import Tables
@@ -22,8 +23,8 @@ TURNOUT = "open_house_turnout"
 def office_revenue(revenues: DataFrame, books: Tables, target: str) -> DataStreamWriter:
     """Keep ``office_revenue`` current: the revenues of closed deals per office and closing month.
 
-    Deals, agents and offices come from the fixed ``books``. Each batch is summed per agent before
-    it meets the offices, and then added to the stored totals.
+    Deals, agents and offices come from the fixed ``books``. A batch reads only the deals in its
+    ranges of ids, is summed per agent before it meets the offices, and is added to the stored totals.
     """
     deals = closed_deals(books).select(
         "transaction_id", F.col("closing_agent_id").alias("agent_id"), month_label("closing_date").alias("tx_month")
@@ -37,7 +38,8 @@ def office_revenue(revenues: DataFrame, books: Tables, target: str) -> DataStrea
         )
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        booked = summed(lookup(batch, deals, "transaction_id"), "agent_id").join(staff(books), "agent_id")
+        nearby = deals.where(near_keys_of(batch, "transaction_id"))
+        booked = summed(lookup(batch, nearby, "transaction_id"), "agent_id").join(staff(books), "agent_id")
         stored = [store[OFFICE_REVENUE]] if OFFICE_REVENUE in store else []
         store.replace(OFFICE_REVENUE, summed(union_all([booked, *stored]), "office_name"))
 
@@ -101,7 +103,8 @@ def open_house_turnout(sign_ins: DataFrame, books: Tables, target: str) -> DataS
         )
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        known = lookup(batch, books["open_houses"].select("open_house_id", "listing_id"), "open_house_id")
+        nearby = books["open_houses"].where(near_keys_of(batch, "open_house_id"))
+        known = lookup(batch, nearby.select("open_house_id", "listing_id"), "open_house_id")
         fold_into(store, TURNOUT, known, "open_house_id", per_open_house)
 
     entries = sign_ins.select(

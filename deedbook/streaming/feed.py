@@ -8,14 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedbook import policy
 from deedbook.concurrency import concurrently
-from deedbook.functions.labels import month_label, or_empty
+from deedbook.functions.labels import decode, month_label, or_empty
 from deedbook.functions.money import commission, to_cents, total
 from deedbook.functions.parsing import parse_state
 from deedbook.operators.joins import union_all
 from deedbook.operators.merge import last_per_key
+from deedbook.operators.ranges import near_keys_of
 from deedbook.plans.staging import check_lines, good_lines, quarantine_lines
 from deedbook.reports.deals import is_closed
-from deedbook.schema.feed import STAGING
+from deedbook.schema.feed import STORED_STAGING
 from deedbook.sources.scratch import materialized
 from deedbook.sources.store import TableStore
 from deedbook.streaming.tables import fold_into, into_store, totals_into_store
@@ -31,20 +32,24 @@ _CODE_LISTS = {
     "service_type": policy.COMMISSION_PCT,
 }
 
-_current_versions = partial(last_per_key, key=["raw_id"], order="line_id")
+
+def _current_versions(lines: DataFrame) -> DataFrame:
+    # Within a struct, a missing line_id is the lowest instead of being skipped.
+    return last_per_key(lines, ["raw_id"], F.struct("line_id"))
 
 
 def staging_upsert(lines: DataFrame, target: str) -> DataStreamWriter:
     """Keep ``staging_raw_data`` current, and quarantine each bad line once in ``rejected_lines``.
 
-    Each row remembers its ``line_id``, so an older version that arrives late replaces nothing.
+    Each row remembers its ``line_id``, so an older version that arrives late replaces nothing. The
+    target may be a warehouse that batch loads write to in between; a row from CSV yields to any line.
     """
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        checked = check_lines(batch)
-        typed = good_lines(checked).select(*STAGING.columns, "line_id")
-        stage = partial(fold_into, store, STAGING.name, typed, "raw_id", _current_versions)
-        concurrently(store.spark, [stage, partial(quarantine_lines, store, checked)])
+        with materialized(check_lines(batch)) as checked:
+            typed = good_lines(checked).select(STORED_STAGING.columns)
+            stage = partial(fold_into, store, STORED_STAGING.name, typed, "raw_id", _current_versions)
+            concurrently(store.spark, [stage, partial(quarantine_lines, store, checked)])
 
     return into_store(lines, target, apply_batch)
 
@@ -57,27 +62,27 @@ def closed_volume(lines: DataFrame, target: str) -> DataStreamWriter:
     """
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        if _VERSIONS not in store:
-            versions = store.replace(_VERSIONS, _current_versions(batch))
-            store.replace(CLOSED_VOLUME, _summed(_contributions(versions, 1)))
-            return
         with materialized(_current_versions(batch)) as arrived:
-            records, before = arrived.select("raw_id"), store[_VERSIONS]
-            after = store.merge(_VERSIONS, records, lambda stored: _current_versions(stored.unionByName(arrived)))
-            withdrawn = _contributions(before.join(records, "raw_id", "left_semi"), -1)
-            added = _contributions(after.join(records, "raw_id", "left_semi"), 1)
-            store.replace(CLOSED_VOLUME, _summed(union_all([store[CLOSED_VOLUME], withdrawn, added])))
+            nearby = near_keys_of(arrived, "raw_id")
+
+            def share_of_batch(sign: int) -> DataFrame:
+                return _contributions(store[_VERSIONS].where(nearby).join(arrived, "raw_id", "left_semi"), sign)
+
+            without_batch = [store[CLOSED_VOLUME], share_of_batch(-1)] if _VERSIONS in store else []
+            fold_into(store, _VERSIONS, arrived, "raw_id", _current_versions)
+            store.replace(CLOSED_VOLUME, _summed(union_all([*without_batch, share_of_batch(1)])))
 
     return into_store(good_lines(check_lines(lines)).select(_VERSION_COLUMNS), target, apply_batch)
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.where(is_closed() & F.col("service_type").isin(*policy.COMMISSION_PCT)).select(
+    rate = decode("service_type", policy.COMMISSION_PCT)
+    return versions.where(is_closed() & rate.isNotNull()).select(
         "office_name",
         month_label("transaction_date").alias("list_month"),
         F.lit(sign).alias("closed_records"),
         (F.col("agreed_price") * sign).alias("closed_volume"),
-        (to_cents(commission("agreed_price", "service_type")) * sign).alias("commission"),
+        (to_cents(commission("agreed_price", rate)) * sign).alias("commission"),
     )
 
 

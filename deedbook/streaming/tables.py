@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from deedbook.operators.joins import union_all
+from deedbook.operators.ranges import clustered
 from deedbook.schema.model import Table
 from deedbook.sources.scratch import materialized
 from deedbook.sources.store import TableStore
@@ -50,10 +50,12 @@ def totals_into_store(totals: DataFrame, target: str, name: str) -> DataStreamWr
 def fold_into(store: TableStore, name: str, rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame]) -> None:
     """Merge rows into a table that has one row per key, rewriting only the files that hold their keys.
 
-    ``fold`` reduces any mix of new rows and its own earlier results to one row per key.
+    ``fold`` reduces any mix of new rows and its own earlier results to one row per key. Each file holds
+    one range of keys, so a batch of recent keys touches few. A table with other columns raises ``SchemaError``.
     """
-    if name not in store:
-        store.replace(name, fold(rows))
-        return
     with materialized(fold(rows)) as changes:
-        store.merge(name, changes.select(key), lambda stored: fold(union_all([stored, changes])))
+        store.check_columns(name, changes)
+        if name in store:
+            store.merge(name, changes.select(key), lambda stored: clustered(fold(stored.unionByName(changes)), key))
+        else:
+            store.replace(name, clustered(changes, key))

@@ -9,7 +9,7 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 from deedbook import policy
-from deedbook.schema.books import BOOKS
+from deedbook.schema.books import BOOKS, SCHOOL_DIRECTORY
 from deedbook.schema.feed import FEED_FIELDS
 
 CITIES = ["New York", "New York", "Hoboken", "Jersey City", "Stamford", "Albany", "hoboken"]
@@ -72,7 +72,17 @@ def tables(seed=1, repeat_keys=False):
     """The books and a feed that overlaps them, as lists of dicts. Natural keys repeat only if asked to."""
     rng = random.Random(seed)
     books = _books(rng, repeat_keys)
-    return books | {"deal_feed": _feed(rng, books)}
+    return books | {"deal_feed": _feed(rng, books), "school_directory": _schools()}
+
+
+def _schools():
+    """Links name schools 1 to 7, so two of those are missing here, and one has no link."""
+    ratings = {1: Decimal("8.9"), 2: Decimal("9.0"), 4: None, 5: Decimal("10.0"), 7: Decimal("0.0"), 2**40: None}
+    rows = [
+        (school, f"School {school}", f"District {n % 2}", None, rating, None, CITIES[n], ZIPS[n])
+        for n, (school, rating) in enumerate(ratings.items())
+    ]
+    return [dict(zip(SCHOOL_DIRECTORY.columns, row)) for row in rows]
 
 
 def _books(rng, repeat_keys):

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedbook.schema.books import BOOKS
+from deedbook.schema.books import BOOKS, SCHOOL_DIRECTORY
 from deedbook.schema.feed import FEED
 
-SOURCE_TABLES = {FEED.name: FEED, **BOOKS}
+SOURCE_TABLES = {FEED.name: FEED, **BOOKS, SCHOOL_DIRECTORY.name: SCHOOL_DIRECTORY}
 
 
 def _arrow_table(schema, rows):

@@ -45,6 +45,8 @@ QUICK_JOBS = {
     "reconcile_attendance": "attendance_differences",
     "reconcile_listing_status": "listing_contradictions",
     "client_identity_groups": "identity_groups",
+    "consolidate_clients": "consolidated_clients",
+    "refresh_school_tiers": "rerated_tier_means",
     "profit_rollup": "profit_by_level",
     "top_agents_per_office": "office_leaders",
     "office_yearly_growth": "year_on_year_growth",
@@ -76,6 +78,7 @@ LOADING_JOBS = {
     "merge_revenues": "merged_revenues",
     "merge_expenses": "merged_expenses",
     "warehouse_incremental_load": "incremental_load_totals",
+    "preview_load_changes": "overwritten_values",
     "warehouse_reset_load": "reset_load_totals",
     "feed_to_agent_scorecard": "feed_agent_ranking",
     "refresh_state_dashboard": "refreshed_state_totals",

@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedbook.operators.constraints import violation_counts
-from deedbook.plans.maintenance import ConstraintViolation, append_batch, delete_rows, insert_rows, update_rows
+from deedbook.plans.maintenance import append_batch, delete_rows
 from deedbook.quality import audits, purges
+from deedbook.quality.consolidation import consolidate_clients
 from deedbook.schema.books import BOOKS
-from deedbook.schema.feed import FEED_KEYS
+from deedbook.schema.feed import FEED, FEED_KEYS
 from deedbook.schema.model import SchemaError
 from deedbook.schema.warehouse import WAREHOUSE
 from deedbook.sources.store import TableStore
 from deedbook.sources.warehouse import Warehouse
-from tests.support import SOURCE_TABLES, frame, records, table_of, tuples, write_tables
+from tests.support import assert_same_rows, frame, records, table_of, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def faulty_tables(awkward_tables):
 
 def test_required_fields_equal_counting_by_hand(spark, faulty_tables, tmp_path):
     expected = []
-    for name, table in SOURCE_TABLES.items():
+    for name, table in {FEED.name: FEED, **BOOKS}.items():
         for column in (field.name for field in table.fields if field.required):
             values = [row[column] for row in faulty_tables[name]]
             expected.append((name, column, len(values), values.count(None), values.count(""), None not in values))
@@ -118,26 +119,17 @@ def test_deletes_follow_all_three_rules(spark, warehouse):
     assert all(after[name].isEmpty() for name in ("appointments", "open_houses", "open_house_attendees"))
 
 
-def test_an_insert_gets_unused_ids(spark, warehouse):
-    columns = "first_name string, last_name string, email string, office_id int"
-    insert_rows(warehouse, "agents", frame(spark, columns, [("Di", "Okoro", "di@example.com", 1)]))
-    agents = Warehouse(spark, warehouse.root)["agents"]
-    assert max(tuples(agents)) == (8, "Di", "Okoro", "di@example.com", None, 1)
+def test_consolidation_breaks_no_link_and_leaves_nothing_to_do(spark, awkward_folder, awkward_tables, tmp_path):
+    def consolidated(source, target):
+        consolidate_clients(spark, source, str(target))
+        return {name: records(rows) for name, rows in TableStore.open(spark, target).items()}
 
-
-def test_a_change_that_breaks_rules_is_refused_whole(spark, warehouse):
-    columns = "first_name string, last_name string, email string, office_id int"
-    batch = frame(spark, columns, [("Di", "Okoro", "di@example.com", 1), ("x" * 101, "", "1@example.com", 9)])
-    with pytest.raises(ConstraintViolation, match=r"length \(first_name\), parent \(office_id\), unique \(email\)"):
-        insert_rows(warehouse, "agents", batch)
-    with pytest.raises(ConstraintViolation, match=r"required \(email\)"):
-        update_rows(warehouse, "agents", "agent_id = 1", {"email": F.lit(None)})
-    with pytest.raises(ConstraintViolation, match="agent_id can't be updated"):
-        update_rows(warehouse, "agents", "true", {"agent_id": F.lit(5)})
-
-    update_rows(warehouse, "agents", "agent_id = 2", {"phone": F.lit("555-2")})
-    agents = Warehouse(spark, warehouse.root)["agents"]
-    assert sorted(tuples(agents, "email", "phone")) == [("1@example.com", None), ("2@example.com", "555-2")]
+    once = consolidated(awkward_folder, tmp_path / "once")
+    assert len(once["brokerage_clients"]) < len(awkward_tables["brokerage_clients"])
+    assert all(len(once[name]) == len(awkward_tables[name]) for name in ("listings", "deals"))
+    assert broken_links(awkward_tables | once) <= broken_links(awkward_tables)
+    for name, rows in consolidated(write_tables(tmp_path / "books", once), tmp_path / "twice").items():
+        assert_same_rows(rows, once[name])
 
 
 def test_violations_are_counted_per_rule(warehouse):

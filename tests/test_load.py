@@ -1,5 +1,6 @@
 """Whole loads. The people and homes are made up for the tests."""
 
+import shutil
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -10,15 +11,22 @@ from pyspark.sql import functions as F
 
 from deedbook.definitions import definition
 from deedbook.operators.constraints import violation_counts
+from deedbook.plans.directory import load_school_directory
+from deedbook.plans.facts import REFRESHED
 from deedbook.plans.history import History
 from deedbook.plans.load import create_warehouse, load_feed
+from deedbook.plans.lookups import set_code
+from deedbook.plans.preview import preview_load_changes
 from deedbook.plans.roster import client_roster, with_visitors
+from deedbook.plans.staging_jobs import upsert_staging
 from deedbook.plans.warehouse_jobs import (
     audit_loaded_warehouse,
     feed_to_reports,
     warehouse_create_schema,
     warehouse_next_delivery,
 )
+from deedbook.quality.reconcile import reconcile_commissions
+from deedbook.reports.profit import state_market_dashboard
 from deedbook.reports.publish import REPORTS
 from deedbook.schema.books import BOOK_NAMES, BOOKS
 from deedbook.schema.feed import FEED_FIELDS
@@ -26,9 +34,10 @@ from deedbook.schema.model import OnDelete, SchemaError
 from deedbook.schema.warehouse import STAGES, WAREHOUSE
 from deedbook.sources.books import open_books
 from deedbook.sources.warehouse import Warehouse
-from tests.awkward import DELIVERIES
+from tests.awkward import DELIVERIES, feed_line
 from tests.row_model import RowModel, by_natural_key
-from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_table, write_tables
+from tests.support import assert_same_rows, frame, records, run_sql, source_of, tuples, write_table, write_tables
+from tests.test_feed_csv import write_file
 
 WORKED_FEED = [
     '10,1 Alder St,New York, ny ,10012,SoHo,Condo,2,1.5,1000,"$1,050,000","$1,000,000",2024-01-01,Closed,'
@@ -115,9 +124,16 @@ def worked_warehouse(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def two_runs(spark, awkward_folder, tmp_path_factory):
     """The warehouse after all earlier deliveries and after the latest, and the totals reported."""
-    folder = str(tmp_path_factory.mktemp("two-runs"))
-    totals = records(warehouse_next_delivery(spark, awkward_folder, folder))
-    return Warehouse(spark, folder, version=len(STAGES)), Warehouse(spark, folder), totals
+    states = []
+
+    def load_and_remember(*arguments):
+        states.append(load_feed(*arguments))
+        return states[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("deedbook.plans.warehouse_jobs.load_feed", load_and_remember)
+        totals = records(warehouse_next_delivery(spark, awkward_folder, str(tmp_path_factory.mktemp("two-runs"))))
+    return *states, totals
 
 
 @pytest.mark.parametrize("report", REPORTS)
@@ -180,6 +196,9 @@ def test_loading_a_delivery_again_changes_nothing(spark, two_runs, awkward_table
     latest = [line for line in awkward_tables["deal_feed"] if line["delivered_on"] == DELIVERIES[-1]]
     after = load_feed(spark, write_tables(tmp_path, {"deal_feed": latest}), before.root)
     assert_same_contents(contents(after), contents(before))
+    assert all(after.paths(name) == before.paths(name) for name in [*REFRESHED, *STAGES["lookups"]])
+    assert records(preview_load_changes(spark, str(tmp_path), after.root)) == []
+    assert Warehouse(spark, after.root).version == after.version
 
 
 def test_a_failed_strict_load_resumes_after_its_last_commit(spark, awkward_folder, awkward_tables, tmp_path):
@@ -207,6 +226,74 @@ def test_a_failed_strict_load_resumes_after_its_last_commit(spark, awkward_folde
     assert len(refused) == 2
     assert_equals_model(resumed, model)
 
+    other_feed = write_tables(tmp_path / "other", {"deal_feed": awkward_tables["deal_feed"][1:]})
+    for feed, changed in ((other_feed, {}), (awkward_folder, {"reset": False})):
+        with pytest.raises(ValueError, match="the load monday was"):
+            load_feed(spark, feed, folder, **options | changed)
+
+
+def test_loads_go_by_the_stored_codes_and_rates(spark, tmp_path):
+    elsewhere = {"city_name": "Easton", "zip_code": "18042", "neighborhood_name": "Mill Hill", "office_name": "West"}
+    lines = [
+        feed_line(1),
+        feed_line(2, agent_email="kai@example.com", property_type="Barge", service_type="Rent", **elsewhere),
+        feed_line(3, property_address="3 Cedar Ln", service_type="Appraisal", closed_price="100.10"),
+        feed_line(4, sqft="large"),
+    ]
+    prices = ["asking_price", "closed_price"]
+    unrelated = [*(f"extra {n}" for n in range(11)), "", *(f"more {n}" for n in range(25))]
+    sixty_columns = [*(name for name in FEED_FIELDS if name not in prices), *unrelated, *prices]
+    write_file(tmp_path / "wide.csv", lines, sixty_columns)
+    warehouse = load_feed(spark, str(tmp_path / "wide.csv"), str(tmp_path / "warehouse"))
+    assert tuples(warehouse["listings"], "asking_price") == [(1050000,)]
+    assert tuples(warehouse["revenues"], "amount") == [(50000,)]
+
+    set_code(warehouse, "service_types", "Sell", default_commission_pct=6)
+    set_code(warehouse, "service_types", "Rent", default_commission_pct="2.25")
+    set_code(warehouse, "service_types", "Appraisal")
+    set_code(warehouse, "property_types", "Barge")
+    with pytest.raises(ValueError, match="states has no PA"):
+        set_code(warehouse, "cities", "Easton", state_abbr="PA")
+    set_code(warehouse, "states", "PA", state_name="Pennsylvania")
+    set_code(warehouse, "cities", "Easton", state_abbr="PA")
+    edited = {name: records(warehouse[name]) for name in [*STAGES["lookups"], "rejected_lines"]}
+    assert tuples(reconcile_commissions(spark, warehouse).where("item = 'Commission'"), "difference") == [(-10000,)]
+
+    warehouse = load_feed(spark, str(tmp_path / "wide.csv"), warehouse.root)
+    assert_same_contents({name: records(warehouse[name]) for name in edited}, edited)
+    assert ("18042", 6) in tuples(warehouse["zip_codes"], "zip_code", "city_id")
+    assert sorted(tuples(warehouse["revenues"], "amount", "notes")) == [
+        (Decimal("5.01"), "5.0% Commission Revenue (Appraisal)"),
+        (22500, "2.25% Commission Revenue (Rent)"),
+        (60000, "5.0% Commission Revenue (Sell)"),
+    ]
+    assert sorted(tuples(warehouse["listings"], "status")) == [("Rented",), ("Rented",), ("Sold",)]
+    assert ("Pennsylvania", 1) in tuples(state_market_dashboard(spark, warehouse), "state_name", "closed_deals")
+
+
+def test_upserted_staging_is_reported_from_the_written_table(spark, awkward_folder, monkeypatch):
+    def write_only_once(store, name, rows, key):
+        return store[name] if name in store else store.replace(name, rows)
+
+    monkeypatch.setattr(Warehouse, "upsert", write_only_once)
+    assert set(tuples(upsert_staging(spark, awkward_folder), "action")) == {("kept",), ("same",)}
+
+
+def test_a_rerated_school_changes_the_report(spark, worked_warehouse, tmp_path):
+    shutil.copytree(worked_warehouse, tmp_path / "copy")
+    school = {"school_name": "Renamed", "district_name": "New District", "city_name": "Hoboken", "zip_code": "07031"}
+    directory = source_of(spark, school_directory=[school | {"school_id": 4, "rating": Decimal("9.5")}])
+    schools = load_school_directory(Warehouse(spark, tmp_path / "copy"), directory)
+    assert sorted(tuples(schools, "school_id", "district_id")) == [(1, 1), (4, 6)]
+    tiers = REPORTS["school_tier_prices"](spark, str(tmp_path / "copy"))
+    assert tuples(tiers, "school_tier", "property_count") == [("A+ Tier (Rating 9.0-10.0)", 3)]
+
+
+def test_given_tables_are_cast_to_their_declared_types(spark, worked_warehouse):
+    books = dict(open_books(spark, worked_warehouse))
+    books["deals"] = books["deals"].withColumn("listing_id", F.col("listing_id").cast("int"))
+    assert tuples(REPORTS["neighborhood_price_per_sqft"](spark, books)) == WORKED_REPORTS["neighborhood_price_per_sqft"]
+
 
 def test_imported_books_read_back_unchanged(spark, awkward_folder, awkward_tables, tmp_path):
     listed = warehouse_create_schema(spark, awkward_folder, str(tmp_path))
@@ -232,18 +319,19 @@ def test_a_load_neither_adds_orphans_nor_adopts_any_but_by_fixed_client_ids(spar
         if not (row["parent_table"] == "brokerage_clients" and row["missing_id"] in client_ids)
     )
     found = {row[:3]: row[3] for row in audit}
-    # The books also name schools that aren't tracked, and two cities whose state is unknown.
+    # The books also name schools that aren't tracked.
     assert found.pop(("property_school_proximity", "parent", "school_id")) > 0
-    assert found.pop(("cities", "required", "state_id")) == 2
     assert found == inherited
 
 
-def test_history_may_lack_tables_but_its_folder_must_exist(spark, awkward_tables, tmp_path):
+def test_history_may_lack_tables_only_if_asked_and_its_folder_must_exist(spark, awkward_tables, tmp_path):
     write_table(tmp_path / "offices.parquet", BOOKS["offices"], awkward_tables["offices"])
-    history = History(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        History(spark, str(tmp_path))["listings"]
+    history = History(spark, str(tmp_path), partial=True)
     assert (history["offices"].count(), history["listings"].count()) == (len(awkward_tables["offices"]), 0)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        History(spark, str(tmp_path / "mistyped"))["agents"]
+        History(spark, str(tmp_path / "mistyped"), partial=True)["agents"]
 
 
 @pytest.mark.parametrize("size", [1, 2, 63, 64, 65, 200])

@@ -12,9 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deedbook.operators.graphs import connected_components, follow_chains
+from deedbook.operators.joins import lookup
 from deedbook.operators.medians import exact_medians
-from deedbook.operators.merge import absent_rows, changed_rows, last_per_key, upsert
+from deedbook.operators.merge import absent_rows, changed_rows, first_per_key, last_per_key, match_stored, upsert
 from deedbook.operators.ordering import cut_into_tiles, number_rows, rank_descending
+from deedbook.operators.ranges import key_ranges
 from deedbook.operators.regression import least_squares
 from deedbook.operators.timelines import with_next_event, with_trailing_sums
 from deedbook.operators.windows import OrderedGroups
@@ -46,11 +48,26 @@ def test_merges_equal_applying_rows_one_by_one(spark, stored, batch):
 
     old = frame(spark, "key int, kept int, refreshed int", [(key, *values) for key, values in stored.items()])
     new = frame(spark, "at int, key int, kept int, refreshed int", [(at, *row) for at, row in enumerate(batch)][::-1])
-    assert_holds(upsert(old, new, ["key"], "at", ["refreshed"]), upserted)
+    with_ids = old.select((-1 - F.col("key")).alias("at"), "*")
+    matched = match_stored(with_ids, first_per_key(new, ["key"], "at", ["refreshed"]), ["key"], ["refreshed"])
+    assert_holds(upsert(with_ids, matched, ["refreshed"]), upserted)
     assert_holds(absent_rows(old, new, ["key"], "at"), added)
     assert_holds(last_per_key(new, ["key"], "at"), last)
 
 
+def test_a_lookup_refuses_keys_of_two_types(spark):
+    with pytest.raises(TypeError, match="id is int on one side of a lookup and bigint"):
+        lookup(frame(spark, "id int", [(1,)]), spark.range(3), "id")
+
+
+def test_key_ranges_are_few_cover_every_key_and_skip_the_widest_gaps(spark):
+    keys = [-(2**63), 2**63 - 1, *range(-50, 5000, 7), *range(10**9, 10**9 + 40)]
+    ranges = key_ranges(frame(spark, "id bigint", zip([*keys, None])), "id")
+    assert len(ranges) <= 16 and (10**9, 10**9 + 39) in ranges
+    assert all(any(low <= key <= high for low, high in ranges) for key in keys)
+    assert key_ranges(spark.range(0), "id") == []
+
+
 def test_a_change_to_or_from_null_is_a_change(spark):
     before = frame(spark, "id int, value int", [(1, None), (2, None), (3, 5), (4, 5)])
     after = frame(spark, "id int, value int", [(1, None), (2, 5), (3, None), (4, 5), (5, 5)])

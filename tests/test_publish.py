@@ -49,17 +49,15 @@ def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
     main(["run", "agent_scorecard", warehouse, "--output", result])
     assert tuples(spark.read.parquet(result), "agent_name", "net_profit") == [("Ana Ruiz", 46000)]
 
-    main(["delete", warehouse, "transactions", "--where", "agreed_price > 0"])
+    booked = TableStore(spark, warehouse).paths("expenses")
+    main(["code", warehouse, "service_types", "Sell", "default_commission_pct=6"])
     capsys.readouterr()
-    count_expenses = ["sql", warehouse, "SELECT count(*) || ' expenses' FROM expenses"]
-    main(count_expenses)
-    assert "0 expenses" in capsys.readouterr().out
-    main([*count_expenses, "--version", "6"])
-    assert "3 expenses" in capsys.readouterr().out
+    main(["preview", feed, warehouse])
+    assert "|50000.00 |60000.00 |" in capsys.readouterr().out
 
-    scattered = TableStore(spark, warehouse).paths("agents")
-    main(["compact", warehouse, "agents"])
-    assert TableStore(spark, warehouse)["agents"].count() == 1
+    main(["delete", warehouse, "transactions", "--where", "agreed_price > 0"])
+    main(["sql", warehouse, "SELECT count(*) || ' expenses' FROM expenses"])
+    assert "0 expenses" in capsys.readouterr().out
     main(["expired", warehouse, "--keep", "1", "--rows", "999"])
     listed = capsys.readouterr().out
-    assert len(scattered) == 2 and all(folder in listed for folder in scattered)
+    assert booked and all(folder in listed for folder in booked)

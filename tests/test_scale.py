@@ -12,9 +12,13 @@ from deedbook.jobs import JOBS
 from deedbook.operators.joins import lookup
 from deedbook.operators.ordering import number_rows
 from deedbook.operators.windows import MAX_GROUP_SETTING, OrderedGroups
+from deedbook.plans.load import Load
+from deedbook.plans.proposal import with_id
 from deedbook.plans.staging import checked_feed, staged_rows
 from deedbook.reports.profit import state_market_dashboard
 from deedbook.reports.publish import REPORTS
+from deedbook.sources.books import open_books
+from deedbook.sources.warehouse import Warehouse
 from tests.support import session_settings
 
 ROWS = 90_000
@@ -25,6 +29,21 @@ def plan_of(result, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def all_plans(spark, capsys, monkeypatch):
+    """Gives a result's plan, and those of everything that was written or checkpointed on the way to it."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def explained(rows):
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(explained(rows))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    return lambda result: plan_of(result, capsys)
+
+
 def largest_task_share(rows, measure):
     """The share of the rows in the fullest task. Aggregating the measure keeps it from being pruned."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(measure)).collect()
@@ -36,6 +55,7 @@ def skewed(spark):
     """Rows of which a third share one key, in a session whose size limits are scaled down with the data."""
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.minPartitionNum": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -67,8 +87,9 @@ def test_a_large_tie_is_split_in_a_numbering(skewed):
 @pytest.mark.parametrize(
     "job", [*REPORTS, "comparable_sales", "neighborhood_price_trend", "listing_history", "match_property_addresses"]
 )
-def test_plans_force_no_broadcast_and_hold_no_python_or_pairing_of_rows(spark, awkward_folder, capsys, job):
-    plan = plan_of(JOBS[job](spark, awkward_folder), capsys)
+def test_plans_force_no_broadcast_and_hold_no_python_or_pairing_of_rows(spark, awkward_folder, all_plans, job):
+    plan = all_plans(JOBS[job](spark, awkward_folder))
+    assert ".parquet" in plan
     assert not re.search("Broadcast|Python|Pandas|Cartesian", plan)
     assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan), "a window has no partition"
 
@@ -83,9 +104,21 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_agents_per_office(spark, sample), capsys, "simple"))
 
 
-def test_staging_parses_each_line_once_and_shuffles_once(spark, awkward_folder, capsys):
-    plan = plan_of(staged_rows(checked_feed(spark, awkward_folder)), capsys, "simple")
-    assert plan.count("regexp_extract(sqft") == plan.count("Exchange") == 1
+@pytest.mark.parametrize("strict", [False, True])
+def test_staging_and_quarantine_together_parse_each_line_once(spark, awkward_folder, all_plans, strict):
+    staged, _ = Load(Warehouse(spark), awkward_folder, strict=strict).together("staging_raw_data", "rejected_lines")
+    assert all_plans(staged).count("regexp_extract(sqft") == 1
+
+
+def test_staging_shuffles_once(spark, awkward_folder, capsys):
+    assert plan_of(staged_rows(checked_feed(spark, awkward_folder)), capsys, "simple").count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_looking_up_an_id_shuffles_each_side_once(spark, awkward_folder, capsys):
+    books = open_books(spark, awkward_folder)
+    looked_up = with_id(books["listings"], "transactions", books["deals"])
+    assert plan_of(looked_up, capsys, "simple").count("Exchange") == 2
 
 
 def test_nothing_is_kept_where_a_lost_executor_would_take_it_along():

@@ -7,8 +7,10 @@ import pytest
 
 from deedbook.cli import main
 from deedbook.concurrency import LazyTables
+from deedbook.schema.model import SchemaError
 from deedbook.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, new_folder
-from deedbook.sources.store import CommitConflict, TableStore
+from deedbook.sources.store import TableStore
+from deedbook.streaming.tables import fold_into
 from tests.support import frame, session_settings, tuples
 
 
@@ -25,19 +27,34 @@ def test_writes_become_visible_together_on_commit(spark, tmp_path):
     assert (tuples(reader["a"]), tuples(reader["b"]), reader.notes) == ([(1, "x")], [(2, "y")], {"note": "first"})
 
 
-def test_earlier_versions_stay_readable(spark, tmp_path):
-    store = TableStore(spark, tmp_path)
+def test_a_reader_keeps_the_state_that_it_opened(spark, tmp_path):
+    store, readers = TableStore(spark, tmp_path), []
     for value in ("old", "new"):
         store.clear()
         store.replace("a", pairs(spark, (1, value)))
         store.commit()
-    assert [tuples(TableStore(spark, tmp_path, version)["a"]) for version in (1, None)] == [[(1, "old")], [(1, "new")]]
+        readers.append(TableStore(spark, tmp_path))
+    assert [tuples(reader["a"]) for reader in readers] == [[(1, "old")], [(1, "new")]]
+
+
+def test_rows_with_other_columns_are_refused(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    wider = store.replace("t", pairs(spark, (1, "a"))).selectExpr("*", "1 AS more")
+    for write in (
+        lambda: store.append("t", wider),
+        lambda: store.upsert("t", wider, "id"),
+        lambda: store.merge("t", wider.select("id"), lambda _: wider),
+        lambda: fold_into(store, "t", wider, "id", lambda rows: rows),
+    ):
+        with pytest.raises(SchemaError, match="differ in more int"):
+            write()
+    assert tuples(store["t"]) == [(1, "a")]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     first.commit(by="first")
-    with pytest.raises(CommitConflict):
+    with pytest.raises(FileExistsError):
         second.commit(by="second")
     assert TableStore(spark, tmp_path).notes == {"by": "first"}
 
@@ -54,7 +71,7 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     store = TableStore(spark, tmp_path / "a folder é")
     untouched = store.append("t", pairs(spark, (1, "a"), (2, "b"))).inputFiles()
     touched = set(store.append("t", pairs(spark, (3, "c"), (4, "d"))).inputFiles()) - set(untouched)
-    merged = store.upsert("t", pairs(spark, (4, None), (5, "e")), ["id"])
+    merged = store.upsert("t", pairs(spark, (4, None), (5, "e")), "id")
     assert sorted(tuples(merged)) == [(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "e")]
     assert set(untouched) < set(merged.inputFiles())
     assert not touched & set(merged.inputFiles())

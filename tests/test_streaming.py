@@ -7,11 +7,16 @@ import pytest
 
 from deedbook.cli import main
 from deedbook.definitions import definition
+from deedbook.plans.load import create_warehouse
+from deedbook.plans.staging_jobs import load_staging
 from deedbook.sources.books import open_books
 from deedbook.sources.store import TableStore
 from deedbook.streaming import books, feed
+from deedbook.streaming.jobs import start_stream
 from deedbook.streaming.tables import read_stream
-from tests.support import SOURCE_TABLES, assert_matches_sql, write_table, write_tables
+from tests.awkward import feed_line
+from tests.support import SOURCE_TABLES, assert_matches_sql, session_settings, tuples, write_table, write_tables
+from tests.test_feed_csv import write_file
 
 
 @pytest.fixture
@@ -83,3 +88,56 @@ def test_a_stream_starts_from_the_command_line(spark, awkward_folder, awkward_ta
     main([*command, "--books", awkward_folder])
     live = TableStore.open(spark, tmp_path / "live")[books.OFFICE_REVENUE]
     assert_matches_sql(live, awkward_folder, definition("office_month_revenue"))
+
+
+@pytest.fixture
+def stream_lines(spark, tmp_path):
+    """Stream some lines into ``tmp_path/live`` as one micro-batch, and open the result."""
+
+    def run(lines, stream="staging_upsert"):
+        write_table(tmp_path / "deal_feed" / f"{lines[0]['line_id']}.parquet", SOURCE_TABLES["deal_feed"], lines)
+        start_stream(spark, stream, str(tmp_path), str(tmp_path / "live")).awaitTermination()
+        return TableStore.open(spark, tmp_path / "live")
+
+    return run
+
+
+def floor_areas(store):
+    staged = tuples(store["staging_raw_data"], "raw_id", "sqft", "property_address")
+    assert {address for *_, address in staged} == {"1 Alder St"}
+    return sorted(row[:2] for row in staged)
+
+
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_batch_loads_and_the_stream_share_one_staging_table(spark, tmp_path, stream_lines, as_csv):
+    def load(name, lines):
+        write_tables(tmp_path / name, {"deal_feed": lines})
+        write_file(tmp_path / name / "feed.csv", lines)
+        load_staging(spark, str(tmp_path / name / "feed.csv" if as_csv else tmp_path / name), str(tmp_path / "live"))
+
+    load("first", [feed_line(n) for n in (11, 12, 13)])
+    late, correction = feed_line(5, raw_id="11", sqft="5"), feed_line(20, raw_id="12", sqft="20")
+    # Lines from CSV have no id of their own, so they yield even to a late line.
+    first = (11, 5 if as_csv else 1000)
+    assert floor_areas(stream_lines([late, correction])) == [first, (12, 20), (13, 1000)]
+    load("second", [feed_line(30, raw_id="13", sqft="30")])
+    assert floor_areas(stream_lines([feed_line(40)])) == [first, (12, 20), (13, 30), (40, 1000)]
+
+
+def test_the_stream_fills_a_new_warehouse(spark, tmp_path, stream_lines):
+    create_warehouse(spark, str(tmp_path / "live"))
+    stream_lines([feed_line(1), feed_line(2)])
+    assert floor_areas(stream_lines([feed_line(3, raw_id="2", sqft="3")])) == [(1, 1000), (2, 3)]
+
+
+@pytest.mark.parametrize(
+    "stream, table", [("staging_upsert", "staging_raw_data"), ("closed_volume", "record_versions")]
+)
+def test_a_batch_of_consecutive_keys_rewrites_at_most_two_files(spark, stream_lines, stream, table):
+    sixteen_files = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, sixteen_files):
+        before = stream_lines([feed_line(n) for n in range(1600)], stream)[table]
+        after = stream_lines([feed_line(2000 + n, raw_id=str(n), status="Active") for n in range(680, 720)], stream)
+    assert len(before.inputFiles()) == 16
+    assert 1 <= len(set(before.inputFiles()) - set(after[table].inputFiles())) <= 2
+    assert sorted(tuples(after[table].groupBy("status").count())) == [("Active", 40), ("Closed", 1560)]
