@@ -1,12 +1,13 @@
 """Group near-duplicate documents: Order MinHash proposes pairs, and banded alignment decides.
 
 The classes are the connected groups of all similar pairs that share a sketch, but few pairs are ever
-listed. Equal texts count once. A first pass gives each text one likely partner, which already joins
-most of any large group. A second pass examines every pair of a bucket that still lies in two classes.
-Both cut large buckets into tiles, and pass on only the pairs that their parity bits don't rule out.
+listed. Equal texts count once. A first pass gives each text two likely partners, which already joins
+most of any large group. Later passes look only at the pairs of a bucket that still lie in two classes.
+They try each text's closest partners first, and more of them each time, until none is left untried.
+Large buckets are cut into tiles, and parity bits rule out most pairs without reading the texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,17 @@ from deedbook.operators.graphs import connected_components
 from deedbook.operators.joins import lookup
 from deedbook.sources.scratch import materialize
 
-# Up to so many pairs are broadcast to fetch their texts, at about 150 bytes each; beyond, the texts are shuffled.
+# Up to so many pairs are broadcast to fetch their texts, at about 300 bytes each; beyond, the texts are shuffled.
 _MAX_BROADCAST_PAIRS = 200_000
+_REACH_GROWTH = 32
 
 
 def duplicate_classes(
     docs: DataFrame,
     method: OrderMinHash = OrderMinHash(),
     *,
-    tile_rows: int = 1024,
+    tile_rows: int = 512,
+    first_reach: int = 16,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def duplicate_classes(
     ``is_first`` marks the rows with that key and, should it repeat, with the smallest digest. Case and
     the kind of white space don't count. Null texts and texts without words form one class. A repeated
     row is returned each time. Rows with a null key are left out, and other columns are ignored.
+    ``tile_rows`` and ``first_reach``, the partners per text in the second pass, change only the work.
     """
     rows = docs.select(F.col(key).alias("key"), _digest(text).alias("digest"), whole_text(text).alias("text"))
     rows = rows.where(F.isnotnull("key"))
@@ -45,15 +49,16 @@ def duplicate_classes(
     texts = materialize(distinct.select(F.monotonically_increasing_id().alias("node"), "key", "digest", "sketch.*"))
     members = materialize(_bucket_members(texts))
 
-    likely = _plausible_pairs(_diagonal_tiles(members, tile_rows), method, only_first=True)
-    components = connected_components(_aligned(likely.groupBy("a").agg(F.min("b").alias("b")), texts, rows, method))
-    nodes = materialize(_relabel(texts.select("node", "key", "digest", F.col("node").alias("class")), components))
-
-    tiles = _mixed_tiles(members.join(nodes.select("node", "class"), "node"), tile_rows)
-    links = _aligned(_plausible_pairs(tiles, method).distinct(), texts, rows, method)
-    for end in ("a", "b"):
-        links = lookup(links, nodes.select(F.col("node").alias(end), F.col("class").alias(f"{end}_class")), end)
-    nodes = materialize(_relabel(nodes, connected_components(links.select("a_class", "b_class").toDF("a", "b"))))
+    likely = _aligned(_likely_pairs(_diagonal_tiles(members, tile_rows), method), texts, rows, method)
+    nodes = _relabel(texts.select("node", "key", "digest", F.col("node").alias("class")), likely)
+    reach, is_complete = first_reach, False
+    while not is_complete:
+        tiles = _mixed_tiles(members.join(nodes.select("node", "class"), "node"), tile_rows)
+        pairs, is_complete = _closest_pairs(tiles, method, reach)
+        links = _aligned(pairs, texts, rows, method)
+        for end in ("a", "b"):
+            links = lookup(links, nodes.select(F.col("node").alias(end), F.col("class").alias(f"{end}_class")), end)
+        nodes, reach = _relabel(nodes, links.select("a_class", "b_class").toDF("a", "b")), reach * _REACH_GROWTH
 
     firsts = nodes.groupBy("class").agg(F.min(F.struct("key", "digest")).alias("first"))
     classed = lookup(rows.select("key", "digest"), lookup(nodes, firsts, "class").select("digest", "first"), "digest")
@@ -113,39 +118,64 @@ def _mixed_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     return tiled.withColumns({"asks": asks, "answers": F.col("tile") % width == _block(width)})
 
 
-def _plausible_pairs(tiles: DataFrame, method: OrderMinHash, only_first: bool = False) -> DataFrame:
-    """Pairs of nodes ``a > b`` of one tile and two classes that may be similar; or each asker's lowest partner."""
+def _likely_pairs(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each text with its closest partner, and with the lowest of the closer half, so that a group gathers round few."""
+
+    def pick(partners: np.ndarray) -> list[int]:
+        return sorted({0, partners[: len(partners) // 2 + 1].argmin()})
+
+    picks = _picks(tiles, method, pick).groupBy("node").agg(F.min_by("partner", "strain"), F.min("partner"))
+    return _as_pairs(picks.toDF("node", "x", "y").select("node", F.explode(F.array("x", "y")).alias("partner")))
+
+
+def _closest_pairs(tiles: DataFrame, method: OrderMinHash, reach: int) -> tuple[DataFrame, bool]:
+    """Each asking text with its ``reach`` closest partners, and whether no text has more."""
+    picks = _picks(tiles, method, lambda partners: slice(reach + 1)).distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy("strain", "partner"))
+    closest = materialize(picks.withColumn("place", place).where(F.col("place") <= reach + 1))
+    return _as_pairs(closest), closest.where(F.col("place") > reach).isEmpty()
+
+
+def _as_pairs(picks: DataFrame) -> DataFrame:
+    return picks.select(F.greatest("node", "partner").alias("a"), F.least("node", "partner").alias("b")).distinct()
+
+
+def _picks(tiles: DataFrame, method: OrderMinHash, pick: Callable[[np.ndarray], slice | list[int]]) -> DataFrame:
+    """Of each asking ``node``'s partners in each tile, those at the places that ``pick`` gives."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        pairs = [
-            (max(node, partner), min(node, partner))
-            for node, partners in _partners(tile, method)
-            for partner in sorted(partners)[: 1 if only_first else None]
-        ]
-        return pa.table(dict(zip("ab", np.array(pairs, np.int64).reshape(-1, 2).T)))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for node, partners, strains in _partners(tile, method):
+            places = pick(partners)
+            found.append((np.full_like(partners[places], node), partners[places], strains[places]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["node", "partner", "strain"])
 
     columns = tiles.select("bucket", "tile", "node", "class", "size", "parity", "asks", "answers")
-    return columns.groupBy("bucket", "tile").applyInArrow(compare, "a long, b long")
+    return columns.groupBy("bucket", "tile").applyInArrow(compare, "node long, partner long, strain double")
 
 
-def _partners(tile: pa.Table, method: OrderMinHash) -> Iterator[tuple[int, list[int]]]:
-    """For each asking node, the answering ones of other classes whose size and parity bits allow a link."""
+def _partners(tile: pa.Table, method: OrderMinHash) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each asking node with the answering ones of other classes that may be similar, closest first.
+
+    A pair's strain is the share of its allowed differences that its parity bits already show.
+    """
     nodes, classes, sizes = (tile[name].to_numpy() for name in ("node", "class", "size"))
     asks, answers = tile["asks"].to_numpy(), tile["answers"].to_numpy()
     bits = Ragged.from_bytes(tile["parity"].combine_chunks(), np.uint64)
     parities = list(bits)
-    by_length = [np.flatnonzero(answers & (bits.lengths == length)) for length in np.unique(bits.lengths[answers])]
+    by_length = [np.flatnonzero(answers & (bits.lengths == length)) for length in set(bits.lengths[answers])]
     stacks = [np.stack([parities[row] for row in rows]) for rows in by_length]
     for asker in np.flatnonzero(asks):
         totals = sizes + sizes[asker]
-        spare = totals - 2 * method.matches_needed(totals)
-        possible = (classes != classes[asker]) & (np.abs(sizes - sizes[asker]) <= spare)
-        partners = []
+        allowed = totals - 2 * method.matches_needed(totals)
+        possible = (classes != classes[asker]) & (np.abs(sizes - sizes[asker]) <= allowed)
+        strains = np.ones(len(nodes))
         for rows, stack in zip(by_length, stacks):
             if (chosen := possible[rows]).any():
-                close = _differing_bits(parities[asker], stack[chosen]) <= spare[rows[chosen]]
-                partners += nodes[rows[chosen][close]].tolist()
-        yield nodes[asker], partners
+                strains[rows[chosen]] = _differing_bits(parities[asker], stack[chosen]) / (allowed[rows[chosen]] + 1)
+        if len(close := np.flatnonzero(strains < 1)):
+            close = close[np.lexsort((nodes[close], strains[close]))]
+            yield nodes[asker], nodes[close], strains[close]
 
 
 def _differing_bits(own: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -173,6 +203,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, rows: DataFrame, method: OrderM
     return both.mapInArrow(align, "a long, b long")
 
 
-def _relabel(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    merged = lookup(nodes, components.toDF("class", "component"), "class", "left")
-    return merged.withColumn("class", F.coalesce("component", "class")).drop("component")
+def _relabel(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the classes that the links connect."""
+    merged = lookup(nodes, connected_components(links).toDF("class", "component"), "class", "left")
+    return materialize(merged.withColumn("class", F.coalesce("component", "class")).drop("component"))
