@@ -9,11 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.labels import decode
 from deedbook.llm.gru import PADDING, BidirectionalGru
 from deedbook.llm.learning import Adam, draw
 from deedbook.llm.ragged import Ragged, offsets_of, ranges
 from deedbook.llm.texts import per_text, struct_of, whole_text
-from deedbook.operators.joins import lookup
 
 UNDETERMINED = "und"
 # Texts are read in windows, many side by side, so that a long text takes no more steps than a short one.
@@ -43,19 +43,19 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from one excerpt each of at most ``max_examples`` documents, in equal numbers per language.
 
-        Rows with a null label or without a letter are ignored; without any others, every text is
-        undetermined. Raise ``hidden`` and ``steps`` for more than a handful of languages.
+        Copies count once. Rows with a null label or without a letter are ignored; without any others,
+        every text is undetermined. Raise ``hidden`` and ``steps`` for more than a handful of languages.
         """
         rows = docs.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
         rows = rows.where(F.isnotnull("label"))
-        sizes = rows.groupBy("label").count()
+        sizes = dict(rows.groupBy("label").count().collect()) or {UNDETERMINED: 0}
         start = draw("text") * F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
         excerpts = rows.select("label", F.substring("text", start.cast("int") + 1, _EXCERPT_CHARS).alias("text"))
         # A row's draw times its language's size is about its place among that language's rows.
-        place = draw("label", "text") * F.col("count")
+        place = draw("label", "text") * decode("label", sizes)
         sample = (
-            lookup(excerpts.where(F.col("text").rlike(r"\p{L}")), sizes, "label")
-            .where(place < max_examples / max(sizes.count(), 1))
+            excerpts.where((place < max_examples / len(sizes)) & F.col("text").rlike(r"\p{L}"))
+            .distinct()
             .orderBy(place, "label", "text")
             .limit(max_examples)
             .toArrow()
