@@ -14,8 +14,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.ragged import Ragged, bounded_slices
-from deedbook.llm.texts import SLICE_BYTES, per_text, whole_text
+from deedbook.llm.ragged import Ragged
+from deedbook.llm.texts import per_text, whole_text
 from deedbook.llm.vocabulary import Vocabulary
 
 _FIRST_REACH = 128
@@ -51,7 +51,6 @@ def encode_documents(
         forest = [[next(parts) for _ in range(count)] for count in trees.value_lengths().to_pylist()]
         return pa.array(concatenate(forest, vocabulary), pa.list_(pa.int32()))
 
-    @F.arrow_udf("array<string>")
     def cut_into_leaves(texts: pa.Array) -> pa.Array:
         return pa.array([halves(whole, leaf_chars) for whole in texts.to_pylist()], pa.list_(pa.string()))
 
@@ -60,7 +59,8 @@ def encode_documents(
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
 
     long_rows = rows.where(is_long).withColumn("digest", F.sha2("text", 256))
-    leaves = long_rows.select("key", "digest", F.posexplode_outer(cut_into_leaves("text")).alias("place", "text"))
+    cut = long_rows.withColumn("text", per_text(cut_into_leaves, F.col("text"), "array<string>"))
+    leaves = cut.select("key", "digest", F.posexplode("text").alias("place", "text"))
     # Counting the copies of repeated rows also spreads the leaves over the cluster.
     spread = leaves.groupBy("key", "digest", "place", "text").agg(F.count("*").cast("int").alias("copies"))
     trees = (
@@ -76,13 +76,10 @@ def encode_documents(
 def decode_documents(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add the decoded ``text``, replacing a column of that name. Null or empty ids give an empty text."""
 
-    @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        parts = bounded_slices(sequences.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4)
-        texts = [vocabulary.decode(Ragged.from_lists(sequences[part])) for part in parts]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        return vocabulary.decode(Ragged.from_lists(sequences))
 
-    return rows.withColumn(text, decode(ids))
+    return rows.withColumn(text, per_text(decode, F.col(ids), "string"))
 
 
 def halves(text: str, leaf_chars: int) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deedbook.llm.order_minhash import SKETCH, OrderMinHash
 from deedbook.llm.ragged import Ragged
-from deedbook.llm.texts import per_text, text_slices, whole_text
+from deedbook.llm.texts import per_text, row_slices, whole_text
 from deedbook.operators.graphs import connected_components
 from deedbook.operators.joins import lookup
 from deedbook.sources.scratch import materialize
@@ -190,7 +190,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, rows: DataFrame, method: OrderM
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch[rows_at] for rows_at in text_slices(batch["first"])):
+            for part in (batch[rows_at] for rows_at in row_slices(batch["first"])):
                 verdicts = map(method.are_similar, method.shingles(part["first"]), method.shingles(part["second"]))
                 yield part.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
 

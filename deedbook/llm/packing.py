@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedbook.llm.texts import text_slices, whole_text
+from deedbook.llm.texts import row_slices, whole_text
 from deedbook.llm.vocabulary import Vocabulary
 
 # A sequence id holds its stream's number above this many bits.
@@ -127,7 +127,7 @@ def pack_documents(
         packer, first_id, made = SumOfSquaresPacker(capacity), 0, 0
         for batch in filter(len, batches):
             first_id = batch["stream"][0].as_py() << _SEQUENCE_BITS
-            for part in text_slices(batch["text"]):
+            for part in row_slices(batch["text"]):
                 full = [window for piece in pieces(batch[part]) if (window := packer.place(piece))]
                 yield _sequences(full, first_id + made, arrow_schema)
                 made += len(full)

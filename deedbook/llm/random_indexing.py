@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from deedbook.llm.learning import TABLE_BLOCKS, sum_tables, table_blocks
 from deedbook.llm.ragged import Ragged
-from deedbook.llm.texts import Words, scramble, text_slices, whole_text
+from deedbook.llm.texts import Words, row_slices, scramble, whole_text
 
 _WORDS_AT_ONCE = 4096
 
@@ -32,7 +32,7 @@ class WordVectors:
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = np.zeros((rows, dimensions), np.int64)
             for (texts,) in (batch.columns for batch in batches):
-                for part in text_slices(texts):
+                for part in row_slices(texts):
                     add_contexts(table, Words.split(texts[part]))
             yield table_blocks(table)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,22 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Cut a batch of strings or binaries into slices of whole rows and about ``SLICE_BYTES``."""
-    return list(bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)) or [slice(0, 0)]
+def row_slices(batch: pa.Array) -> Iterator[slice]:
+    """Cut a batch of strings, binaries or lists of ids into slices of whole rows and about ``SLICE_BYTES``."""
+    sizes = pc.multiply(batch.value_lengths(), 8) if pa.types.is_list(batch.type) else pc.binary_length(batch)
+    for part in bounded_slices(sizes.fill_null(0).to_numpy(), SLICE_BYTES):
+        yield part
+        # Workers outlive their tasks, and Arrow would keep each one's peak for as long.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], texts: Column, returns: str) -> Column:
-    """Apply a function of Arrow arrays to a string or binary column without nulls, slice by slice."""
+    """Apply a function of Arrow arrays to a column of texts or of their ids, passing results on slice by slice."""
 
-    def by_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch[part]) for part in text_slices(batch)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in row_slices(batch):
+                yield compute(batch[part])
 
     # Declared so, Spark doesn't evaluate the function once more for a filter on its result.
     return F.arrow_udf(by_slices, returns).asNondeterministic()(texts)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.texts import Words, text_slices
+from deedbook.llm.texts import Words, row_slices
 from deedbook.operators.joins import lookup
 from deedbook.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ class WordCounts:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text_slices(batch["text"]):
+                for part in row_slices(batch["text"]):
                     words = folded_words(batch["text"][part])
                     yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.numbers.values)})
 
