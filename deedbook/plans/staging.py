@@ -1,6 +1,6 @@
 """Validate and type the feed's lines, and keep the latest version of each record in staging."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,13 @@ from deedbook.operators.ranges import near_keys_of
 from deedbook.schema.feed import FEED, STAGING, STORED_STAGING, TEXT_LIMITS
 from deedbook.schema.types import ONE_PLACE
 from deedbook.sources.books import Source, open_feed
+from deedbook.sources.files import Folder
 from deedbook.sources.store import TableStore
 
 REJECTED_LINES = "rejected_lines"
 
+_MIN_BYTES_PER_TASK, _ROW_GROUP_BYTES = 256 * 2**10, 128 * 2**20
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``parsed``, a line's numbers and date, and ``reason``, the first check it fails or null."""
@@ -44,8 +47,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def checked_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """The checked lines of a source's feed."""
-    return check_lines(open_feed(spark, source))
+    """The checked lines of a source's feed.
+
+    Checking a line costs more than moving it, and a row group can't be split. So a Parquet feed too
+    small to have one for every core is dealt out first.
+    """
+    lines, cores = open_feed(spark, source), spark.sparkContext.defaultParallelism
+    size = 0 if isinstance(source, Mapping) else Folder(spark, f"{source}/{FEED.name}.parquet").size()
+    is_worth_dealing = cores * _MIN_BYTES_PER_TASK < size < cores * _ROW_GROUP_BYTES
+    return check_lines(lines.repartition(cores, "line_id") if is_worth_dealing else lines)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

@@ -35,17 +35,20 @@ def read_csv_records(spark: SparkSession, location: str) -> CsvRecords:
     """Read all UTF-8 files under ``location``. Records end with LF or CRLF; blank lines are no records."""
     lines = materialize(_follow_quotes(_scan(spark, location)))
     pieces = materialize(_settle(lines))
-    files = pieces.groupBy("file", "modified_at").agg(
-        F.sum("records").alias("records"), (F.max_by("ends_inside", "piece") == 1).alias("ends_in_quotes")
+    ends_in_quotes = (F.max_by("ends_inside", "piece") == 1).alias("ends_in_quotes")
+    files = pieces.groupBy("file", "modified_at").agg(F.sum("records").alias("records"), ends_in_quotes)
+
+    settled = (
+        lookup(lines, pieces.select("file", "piece", "starts_inside", "records_before"), ["file", "piece"])
+        .withColumn("actual", _actual())
+        .withColumn("number", F.col("records_before") + F.col("actual.records") - 1)
+        .where(F.col("actual.is_part") | ~_is_blank())
     )
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        settled = lookup(rows, pieces.select("file", "piece", "starts_inside", "records_before"), ["file", "piece"])
-        actual = settled.withColumn("actual", _actual())
-        return actual.withColumn("number", F.col("records_before") + F.col("actual.records") - 1)
-
-    at_top = lines.where("if_outside.records <= 1 OR if_inside.records = 0")
-    return CsvRecords(_assemble(numbered(lines)), _assemble(numbered(at_top).where("number = 0")), files)
+    whole = settled.where("NOT actual.is_part").select("file", "number", "text")
+    # The first condition follows from the second, but can be checked before the join.
+    at_top = settled.where("(if_outside.records <= 1 OR if_inside.records = 0) AND number = 0")
+    records = whole.unionByName(_put_together(settled.where("actual.is_part")))
+    return CsvRecords(_in_cells(records), _in_cells(_put_together(at_top)), files)
 
 
 def cell_value(cell: Column) -> Column:
@@ -128,10 +131,12 @@ def _is_blank() -> Column:
     return F.col("text").isin("", "\r")
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
-    whole = lines.where(~F.col("actual.is_part") & ~_is_blank()).select("file", "number", "text")
+def _put_together(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("piece", "at", "text")))["text"]
-    joined = lines.where("actual.is_part").groupBy("file", "number").agg(F.array_join(in_order, "\n").alias("text"))
+    return lines.groupBy("file", "number").agg(F.array_join(in_order, "\n").alias("text"))
+
+
+def _in_cells(records: DataFrame) -> DataFrame:
     text = F.when(F.col("text").endswith("\r"), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
     cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),"))
-    return whole.unionByName(joined).select("file", "number", cells.alias("cells"))
+    return records.select("file", "number", cells.alias("cells"))

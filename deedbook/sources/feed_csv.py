@@ -41,16 +41,15 @@ def read_feed_csv(spark: SparkSession, location: str, *, undated_on: date | None
     files = materialize(_describe_files(content, undated_on))
     _refuse_unreadable(files)
 
-    records = lookup(content.records.where("number > 0"), files, "file").selectExpr(
-        "delivered_on",
-        "records_before + number AS record_no",
-        *(f"get(cells, places[{place}]) AS {name}" for place, name in enumerate(FEED_FIELDS)),
+    values = F.transform(F.transform("places", lambda place: or_empty(F.get("cells", place))), cell_value)
+    records = lookup(content.records.where("number > 0"), files, "file").select(
+        "delivered_on", (F.col("records_before") + F.col("number")).alias("record_no"), values.alias("fields")
     )
-    return records.select(
-        (F.unix_date("delivered_on").cast("bigint") * _LINES_PER_DAY + F.col("record_no")).alias("line_id"),
+    return records.selectExpr(
+        f"unix_date(delivered_on) * {_LINES_PER_DAY} + record_no AS line_id",
         "delivered_on",
         "record_no",
-        *(or_empty(cell_value(F.col(name))).alias(name) for name in FEED_FIELDS),
+        *(f"fields[{place}] AS {name}" for place, name in enumerate(FEED_FIELDS)),
     )
 
 

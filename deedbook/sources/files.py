@@ -22,6 +22,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """How many bytes lie at or under this path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern))]
