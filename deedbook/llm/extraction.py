@@ -6,7 +6,6 @@ pages. One scan finds the stretch with the highest sum.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import product
 from math import log
 
 import pyarrow as pa
@@ -16,19 +15,19 @@ from pyspark.sql import functions as F
 from deedbook.llm.markup import Token, read_page
 from deedbook.llm.texts import per_text, whole_text
 
-# Whether it is a tag, its kind, and its zone.
+# Whether it is a tag, its kind, and its zone: in or beside the page's article, or else its bulk of text.
 Feature = tuple[bool, str, str]
 Weights = Mapping[Feature, float]
 
 # The share of content that is assumed until labelled pages say otherwise, and how many tokens that counts for.
-_SHARE_BY_ZONE = {"inside": 0.95, "outside": 0.02}
-_SHARE_BY_KIND = {
-    (False, "prose"): 0.8,
-    (False, "loose"): 0.5,
-    (False, "link"): 0.1,
-    (True, "prose"): 0.8,
-    (True, "link"): 0.1,
-    (True, "layout"): 0.05,
+_ZONES = "in article", "beside article", "in bulk", "beside bulk"
+_ASSUMED_SHARES = {
+    (False, "prose"): (0.95, 0.02, 0.95, 0.25),
+    (False, "loose"): (0.95, 0.02, 0.9, 0.15),
+    (False, "link"): (0.5, 0.02, 0.5, 0.02),
+    (True, "prose"): (0.95, 0.02, 0.95, 0.25),
+    (True, "link"): (0.55, 0.02, 0.55, 0.05),
+    (True, "layout"): (0.8, 0.02, 0.7, 0.05),
 }
 _ASSUMED_TOKENS = 20
 # No single token is ever certain.
@@ -54,12 +53,12 @@ def learn_weights(labelled: DataFrame) -> Weights:
         seen, content = Counter(), Counter()
         for batch in batches:
             for html, start, end in zip(*(column.to_pylist() for column in batch.columns)):
-                for token in read_page(html):
-                    is_content = start <= token.start and token.end <= end and not token.is_furniture
-                    # Each token also shows what to expect on pages that don't mark their main element.
-                    for zone in {"unmarked", token.zone} if _is_scored(token) else {"unmarked"}:
-                        seen[token.is_tag, token.kind, zone] += token.count
-                        content[token.is_tag, token.kind, zone] += token.count * is_content
+                for token in filter(_is_scored, read_page(html)):
+                    is_content = start <= token.start and token.end <= end
+                    # Each token also shows what to expect on pages that mark no article.
+                    for feature in {_feature(token), _feature_without_article(token)}:
+                        seen[feature] += token.count
+                        content[feature] += token.count * is_content
         if seen:
             rows = [(*feature, total, content[feature]) for feature, total in seen.items()]
             yield pa.record_batch(list(map(list, zip(*rows))), ["is_tag", "kind", "zone", "seen", "content"])
@@ -69,11 +68,11 @@ def learn_weights(labelled: DataFrame) -> Weights:
     counts = {tuple(row[:3]): row[3:] for row in partial.groupBy("is_tag", "kind", "zone").sum().collect()}
 
     weights = {}
-    for (is_tag, kind), zone in product(_SHARE_BY_KIND, ("inside", "outside", "unmarked")):
-        seen, content = counts.get((is_tag, kind, zone), (0, 0))
-        assumed = _SHARE_BY_ZONE.get(zone, _SHARE_BY_KIND[is_tag, kind])
-        share = min(max((content + assumed * _ASSUMED_TOKENS) / (seen + _ASSUMED_TOKENS), _DOUBT), 1 - _DOUBT)
-        weights[is_tag, kind, zone] = log(share) if is_tag else -log(1 - share)
+    for (is_tag, kind), assumed_shares in _ASSUMED_SHARES.items():
+        for zone, assumed in zip(_ZONES, assumed_shares):
+            seen, content = counts.get((is_tag, kind, zone), (0, 0))
+            share = min(max((content + assumed * _ASSUMED_TOKENS) / (seen + _ASSUMED_TOKENS), _DOUBT), 1 - _DOUBT)
+            weights[is_tag, kind, zone] = log(share) if is_tag else -log(1 - share)
     return weights
 
 
@@ -96,7 +95,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, *, html: str = "html")
 def main_content(html: str, weights: Weights) -> tuple[str, int, int]:
     """The text, start and end of one page's best stretch."""
     tokens = list(filter(_is_scored, read_page(html)))
-    best = tokens[best_stretch(token.count * weights[token.is_tag, token.kind, token.zone] for token in tokens)]
+    best = tokens[best_stretch(token.count * weights[_feature(token)] for token in tokens)]
     if not best:
         return "", 0, 0
     return " ".join("".join(token.text for token in best).split()), best[0].start, best[-1].end
@@ -114,5 +113,15 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _feature(token: Token) -> Feature:
+    if token.in_article is None:
+        return _feature_without_article(token)
+    return token.is_tag, token.kind, "in article" if token.in_article else "beside article"
+
+
+def _feature_without_article(token: Token) -> Feature:
+    return token.is_tag, token.kind, "in bulk" if token.in_bulk else "beside bulk"
+
+
 def _is_scored(token: Token) -> bool:
     return token.is_tag or not token.is_furniture

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -24,6 +23,7 @@ _INLINE = frozenset(
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Elements that hold running text.
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_WITHIN_TEXT = _INLINE | _PROSE | frozenset("dd dl dt li ol ul".split())
 # Elements that are page furniture, and words in a class, id or role that make an element so.
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_NAME = re.compile(
@@ -34,13 +34,28 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"(?<!\S)(?:site[-_]?)?header(?!\S)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A headline belongs to a text that follows within so many tokens, which leaves room for a byline.
+_HEADLINE_REACH = 24
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """Tokens ``first`` to ``stop``. ``container`` is the nearest element around it that is more than a paragraph."""
+
+    name: str
+    classes: str
+    looks_like_furniture: bool
+    container: "_Element | None"
+    first: int
+    stop: int | None = None
 
 
 @dataclass(slots=True)
 class Token:
     """A tag, or the text between two tags, at code points ``start`` to ``end`` of its page.
 
-    The ``zone`` is "inside" or "outside" the element that the page declares its main one, or "unmarked".
+    ``in_article`` is None if the page marks no article. ``in_bulk`` tells whether the token lies in the
+    container that holds most of the running text.
     """
 
     is_tag: bool
@@ -49,16 +64,10 @@ class Token:
     text: str
     start: int
     end: int
-    zone: str = "unmarked"
+    container: _Element | None = None
     is_furniture: bool = False
-
-
-@dataclass(slots=True)
-class _Element:
-    name: str
-    looks_like_furniture: bool
-    first: int
-    stop: int | None = None
+    in_article: bool | None = None
+    in_bulk: bool = False
 
 
 def read_page(html: str) -> list[Token]:
@@ -70,7 +79,8 @@ def read_page(html: str) -> list[Token]:
         if found["name"]:
             reader.add_tag(found)
     reader.add_text(html, position, len(html))
-    _mark_regions(reader.tokens, reader.regions)
+    _mark_furniture(reader.tokens, reader.regions)
+    _mark_article(reader.tokens, reader.regions, _mark_bulk(reader.tokens, reader.regions))
     return reader.tokens
 
 
@@ -81,12 +91,13 @@ class _Reader:
         self._stack: list[_Element] = []
         self._open: Counter[str] = Counter()
         self._prose_depth = 0
+        self._container = _Element("", "", False, None, 0)
 
     def add_text(self, html: str, start: int, end: int) -> None:
         if start < end:
             text = unescape(html[start:end])
             kind = "link" if self._open.get("a") else "prose" if self._prose_depth else "loose"
-            self.tokens.append(Token(False, kind, len(text.split()), text, start, end))
+            self.tokens.append(Token(False, kind, len(text.split()), text, start, end, self._container))
 
     def add_tag(self, tag: re.Match) -> None:
         name = tag["name"].lower()
@@ -98,12 +109,17 @@ class _Reader:
             if name in _CLOSED_BY_SIBLING and self._stack and self._stack[-1].name == name:
                 self._close(name)
             if name not in _VOID and not (tag["attributes"].endswith("/") and name != "a"):
-                self._begin(_Element(name, self._looks_like_furniture(name, tag["attributes"]), len(self.tokens)))
+                self._begin(name, tag["attributes"])
         self.tokens.append(Token(True, kind, 1, "" if in_line else " ", *tag.span()))
         if tag["closing"]:
             self._close(name)
 
-    def _begin(self, element: _Element) -> None:
+    def _begin(self, name: str, attributes: str) -> None:
+        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+        is_furniture = self._looks_like_furniture(name, values)
+        element = _Element(name, values.get("class", ""), is_furniture, self._container, len(self.tokens))
+        if name not in _WITHIN_TEXT:
+            self._container = element
         self._stack.append(element)
         self._open[element.name] += 1
         self._prose_depth += element.name in _PROSE
@@ -113,14 +129,13 @@ class _Reader:
     def _close(self, name: str) -> None:
         while self._open.get(name):
             element = self._stack.pop()
-            element.stop = len(self.tokens)
+            element.stop, self._container = len(self.tokens), element.container
             self._open[element.name] -= 1
             self._prose_depth -= element.name in _PROSE
             if element.name == name:
                 break
 
-    def _looks_like_furniture(self, name: str, attributes: str) -> bool:
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    def _looks_like_furniture(self, name: str, values: dict[str, str]) -> bool:
         names = " ".join([values[key] for key in ("class", "id", "role") if key in values])
         if name in _FURNITURE or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
             return True
@@ -129,27 +144,55 @@ class _Reader:
         return name not in ("html", "body") and bool(_FURNITURE_NAME.search(names))
 
 
-def _mark_regions(tokens: list[Token], regions: list[_Element]) -> None:
-    """Flag the furniture, and set the zones by the largest article, or failing that by the main element."""
-    words_before = list(accumulate((0 if token.is_tag else token.count for token in tokens), initial=0))
-    for region in regions:
-        region.stop = region.stop or len(tokens)
-    mains, headlines = ([region.first for region in regions if region.name == name] for name in ("main", "h1"))
+def _words(tokens: list[Token]) -> int:
+    return sum(token.count for token in tokens if not token.is_tag)
+
 
-    def words(region: _Element) -> int:
-        return words_before[region.stop] - words_before[region.first]
+def _holds(region: _Element, place: int) -> bool:
+    return region.first <= place and (region.stop is None or place < region.stop)
 
-    def wraps_content(region: _Element) -> bool:
-        landmarks = mains + headlines if 2 * words(region) > words_before[-1] else mains
-        return any(region.first <= landmark < region.stop for landmark in landmarks)
 
+def _mark_furniture(tokens: list[Token], regions: list[_Element]) -> None:
+    """Flag what looks like furniture, unless it wraps the main element, or the headline and most of the words."""
+    main, headline = (next((each.first for each in regions if each.name == name), -1) for name in ("main", "h1"))
+    all_words = _words(tokens)
     for region in regions:
-        if region.looks_like_furniture and not tokens[region.first].is_furniture and not wraps_content(region):
-            for token in tokens[region.first : region.stop]:
-                token.is_furniture = True
-
-    marked = [each for each in regions if each.name in ("article", "main") and not tokens[each.first].is_furniture]
-    if marked:
-        main = max(marked, key=lambda region: (region.name == "article" and words(region), words(region)))
-        for place, token in enumerate(tokens):
-            token.zone = "inside" if main.first < place < main.stop else "outside"
+        if region.looks_like_furniture and not tokens[region.first].is_furniture and not _holds(region, main):
+            inside = tokens[region.first : region.stop]
+            if not (_holds(region, headline) and 2 * _words(inside) > all_words):
+                for token in inside:
+                    token.is_furniture = True
+
+
+def _mark_bulk(tokens: list[Token], regions: list[_Element]) -> int:
+    """Flag the container with the most words, its headline and its like siblings, and return those words' number."""
+    words: Counter[_Element] = Counter()
+    for token in tokens:
+        if not token.is_tag and not token.is_furniture and token.kind != "link":
+            words[token.container] += token.count
+    if not words:
+        return 0
+    headlines = {each.first for each in regions if each.name == "h1" and not tokens[each.first].is_furniture}
+
+    def headlines_near(element: _Element) -> set[int]:
+        return headlines.intersection(range(element.first - _HEADLINE_REACH, element.first + _HEADLINE_REACH))
+
+    def continues(main: _Element, other: _Element) -> bool:
+        is_alike = (other.container, other.name, other.classes) == (main.container, main.name, main.classes)
+        return is_alike and (bool(main.classes) or 4 * words[other] >= words[main])
+
+    largest = max(words, key=lambda element: words[element] * (2 if headlines_near(element) else 1))
+    parts = sorted((element for element in words if continues(largest, element)), key=lambda element: element.first)
+    for token in tokens[min([parts[0].first, *headlines_near(parts[0])]) : parts[-1].stop]:
+        token.in_bulk = True
+    return words[largest]
+
+
+def _mark_article(tokens: list[Token], regions: list[_Element], bulk_words: int) -> None:
+    """Go by the largest article element, unless it has neither a headline nor the size to be more than a teaser."""
+    articles = [each for each in regions if each.name == "article" and not tokens[each.first].is_furniture]
+    words = {article: _words(tokens[article.first : article.stop]) for article in articles}
+    if main := max(words, key=words.get, default=None):
+        if 2 * words[main] >= bulk_words or any(each.name == "h1" and _holds(main, each.first) for each in regions):
+            for place, token in enumerate(tokens):
+                token.in_article = _holds(main, place)

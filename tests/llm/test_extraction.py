@@ -15,12 +15,16 @@ from tests.support import frame, tuples
 LINKS = "<ul>" + "<li><a href='/a>b'>Section name</a></li>" * 6 + "</ul>"
 FIRST, SECOND = prose(1, 60), prose(2, 40)
 BODY = f"<h1>Title</h1>\n<p>{FIRST}</p><div class='ad-slot'><p>Buy it now</p></div><p>{SECOND}<p>End."
+COMMENT = f"<div><b>A reader</b><p>{prose(4, 25)}</p></div>"
 TEXT = f"Title {FIRST} {SECOND} End."
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>Legal</footer>",
     "unnamed comments": f"<main><article>{BODY}</article><div><p>{prose(3, 300)}</p></div></main>",
     "named parts": f"<div id=menu>{LINKS}</div><div>{BODY}</div><div class='x comments'><p>{prose(3, 300)}</div>",
     "nothing named": f"<div>Welcome back</div>{LINKS}<div>{BODY}</div>{LINKS}<div><p>All rights reserved</p></div>",
+    "comments and teasers": f"<div>{BODY}</div><div>{COMMENT * 9}</div><article><p>Read on</p></article>",
+    "split body": f"<div><h1>Title</h1><div class=k>{FIRST}</div><div class=k><p>{SECOND}<p>End.</div></div>{COMMENT}",
+    "table": f"<table><tr><td>{LINKS}<td><b>Title</b><br>{FIRST}<br><br>{SECOND}<br>End.<td>Open daily</table>",
     "wrapped in a form": f"<body class=nav-open><form>{LINKS}<div class=has-sidebar>{BODY}</div></form>",
     "hidden parts": f"<article>{BODY}<p hidden>No<p style='display: none'>No<form>No</form><svg><text>No</svg>",
     "code": f"<title>No</title><script>a = '</p><p>no'</script><style>p{{}}</style><article><!-- <p>no -->{BODY}",
@@ -63,7 +67,7 @@ def test_weights_have_their_sign_and_follow_the_labels(spark, weights):
 def test_every_page_gets_a_text_whatever_it_holds(spark):
     long_text = prose("long", 100_000)
     cases = [(None, ""), ("", ""), ("<a href='", ""), ("<!--", ""), ("bare", "bare"), ("bare", "bare")]
-    cases += [("<div>" * 20_000 + long_text, long_text), ("one<hr><hr>two", "one"), ("<nav>menu", "")]
+    cases += [("<div>" * 20_000 + long_text, long_text), ("<div>one</div><td>two", "one"), ("<nav>menu", "")]
     pages = with_clashing_columns(frame(spark, "html string, wanted string", cases))
     untrained = learn_weights(label_by_markup(pages))
     extracted = extract_main_text(pages, untrained).select("content.text", "wanted")
