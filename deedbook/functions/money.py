@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from deedbook import policy
-from deedbook.functions.labels import decode
 from deedbook.schema.types import MONEY, MONEY_TOTAL, UNROUNDED_COMMISSION
 
 

@@ -9,7 +9,7 @@ from deedbook.concurrency import LazyTables
 from deedbook.schema.books import BOOKS
 from deedbook.schema.feed import FEED
 from deedbook.schema.model import Table
-from deedbook.schema.warehouse import STAGES
+from deedbook.schema.warehouse import STAGES, WAREHOUSE
 from deedbook.sources.codes import listed_codes
 from deedbook.sources.feed_csv import read_feed_csv
 from deedbook.sources.files import Folder
@@ -33,8 +33,8 @@ def open_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 def open_books(spark: SparkSession, source: Source, *, partial: bool = False) -> Tables:
     """The books in a warehouse, in a folder with one ``<table>.parquet`` each, or given as DataFrames.
 
-    They come with the lookup tables: a warehouse's own, or else the policy's. With ``partial``, a book
-    that the source lacks reads as empty instead of failing.
+    They come with the lookup tables: a warehouse's own or given ones, else the policy's. With ``partial``,
+    a book that the source lacks reads as empty instead of failing.
     """
     if isinstance(source, Warehouse):
         return as_books(spark, source)
@@ -47,7 +47,7 @@ def open_books(spark: SparkSession, source: Source, *, partial: bool = False) ->
 
     def read(name: str) -> DataFrame:
         if name not in BOOKS:
-            return listed_codes(spark, name)
+            return listed_codes(spark, name) if folder or lacks(name) else open_table(spark, source, WAREHOUSE[name])
         return BOOKS[name].empty(spark) if partial and lacks(name) else open_table(spark, source, BOOKS[name])
 
     return LazyTables(spark, [*BOOKS, *STAGES["lookups"]], read)

@@ -121,8 +121,9 @@ class TableStore(Mapping[str, DataFrame]):
         nearby = self[name].where(near_keys_of(keys, key))
         located = nearby.select(key, F.substring_index("_metadata.file_path", "/", -2).alias("part"))
         touched = {part for (part,) in located.join(keys, key, "left_semi").select("part").distinct().collect()}
-        opened = {part.partition("/")[0] for part in touched}
 
+        # A folder is listed whole until one of its files is replaced; from then on its files are.
+        opened = {part.partition("/")[0] for part in touched}.intersection(self._tables[name]["parts"])
         parts = [part for part in self._tables[name]["parts"] if part not in opened]
         for folder in sorted(opened):
             parts += [f"{folder}/{file}" for file in Folder(self.spark, self.root).matches(f"{name}/{folder}/part-*")]

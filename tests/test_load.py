@@ -268,7 +268,8 @@ def test_loads_go_by_the_stored_codes_and_rates(spark, tmp_path):
         (60000, "5.0% Commission Revenue (Sell)"),
     ]
     assert sorted(tuples(warehouse["listings"], "status")) == [("Rented",), ("Rented",), ("Sold",)]
-    assert ("Pennsylvania", 1) in tuples(state_market_dashboard(spark, warehouse), "state_name", "closed_deals")
+    dashboard = state_market_dashboard(spark, open_books(spark, warehouse))
+    assert ("Pennsylvania", 1) in tuples(dashboard, "state_name", "closed_deals")
 
 
 def test_upserted_staging_is_reported_from_the_written_table(spark, awkward_folder, monkeypatch):

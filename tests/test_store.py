@@ -77,6 +77,14 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert not touched & set(merged.inputFiles())
 
 
+def test_merges_into_one_folder_never_bring_a_replaced_file_back(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.replace("t", spark.range(0, 4, 1, 4).selectExpr("int(id) AS id", "'old' AS value"))
+    for key in (0, 1, 0):
+        store.upsert("t", pairs(spark, (key, "new")), "id")
+    assert sorted(tuples(store["t"])) == [(0, "new"), (1, "new"), (2, "old"), (3, "old")]
+
+
 def test_only_folders_that_no_kept_version_needs_are_expired(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("still_current", pairs(spark, (1, "a")))
