@@ -23,7 +23,7 @@ from deedbook.sources.scratch import materialize
 
 # Up to so many pairs are broadcast to fetch their texts, at about 300 bytes each; beyond, the texts are shuffled.
 _MAX_BROADCAST_PAIRS = 200_000
-_REACH_GROWTH = 32
+_REACH_GROWTH = 64
 
 
 def duplicate_classes(
@@ -31,7 +31,7 @@ def duplicate_classes(
     method: OrderMinHash = OrderMinHash(),
     *,
     tile_rows: int = 512,
-    first_reach: int = 16,
+    first_reach: int = 64,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -51,14 +51,18 @@ def duplicate_classes(
 
     likely = _aligned(_likely_pairs(_diagonal_tiles(members, tile_rows), method), texts, rows, method)
     nodes = _relabel(texts.select("node", "key", "digest", F.col("node").alias("class")), likely)
-    reach, is_complete = first_reach, False
-    while not is_complete:
-        tiles = _mixed_tiles(members.join(nodes.select("node", "class"), "node"), tile_rows)
-        pairs, is_complete = _closest_pairs(tiles, method, reach)
-        links = _aligned(pairs, texts, rows, method)
+    contested, reach = _outside_largest_class(members.join(nodes.select("node", "class"), "node")), first_reach
+    while True:
+        picks = _closest_partners(_grid_tiles(contested, tile_rows), method, reach)
+        links = _aligned(_as_pairs(picks), texts, rows, method)
         for end in ("a", "b"):
             links = lookup(links, nodes.select(F.col("node").alias(end), F.col("class").alias(f"{end}_class")), end)
-        nodes, reach = _relabel(nodes, links.select("a_class", "b_class").toDF("a", "b")), reach * _REACH_GROWTH
+        nodes = _relabel(nodes, links.select("a_class", "b_class").toDF("a", "b"))
+        unfinished = picks.where(F.col("place") == reach).select("node")
+        if unfinished.isEmpty():
+            break
+        contested = _around(unfinished, members).join(nodes.select("node", "class"), "node")
+        reach *= _REACH_GROWTH
 
     firsts = nodes.groupBy("class").agg(F.min(F.struct("key", "digest")).alias("first"))
     classed = lookup(rows.select("key", "digest"), lookup(nodes, firsts, "class").select("digest", "first"), "digest")
@@ -101,25 +105,34 @@ def _diagonal_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     return members.withColumns({"tile": block, "class": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)})
 
 
-def _mixed_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Let each member outside its bucket's largest class meet every member once, in a grid of tiles."""
+def _outside_largest_class(members: DataFrame) -> DataFrame:
+    """The buckets with several classes. Each pair across classes has a member outside the largest, which ``asks``."""
     sizes = members.groupBy("bucket", "class").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class")).alias("largest"))
-    mixed = lookup(members, largest, "bucket").where("largest.count < members")
+    roles = {"asks": F.col("class") != F.col("largest.class"), "askers": F.col("members") - F.col("largest.count")}
+    return lookup(members, largest, "bucket").withColumns(roles).where("askers > 0")
 
-    height = F.ceil((F.col("members") - F.col("largest.count")) / tile_rows)
-    width = F.ceil(F.col("members") / tile_rows)
-    outside = F.col("class") != F.col("largest.class")
+
+def _around(askers: DataFrame, members: DataFrame) -> DataFrame:
+    """The buckets of some nodes, each of which ``asks``."""
+    counts = lookup(members, askers, "node", "left_semi").groupBy("bucket").agg(F.count("*").alias("askers"))
+    flagged = lookup(lookup(members, counts, "bucket"), askers.withColumn("asks", F.lit(True)), "node", "left")
+    return flagged.fillna({"asks": False})
+
+
+def _grid_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Let each of a bucket's ``askers`` meet every member once, in a grid of tiles."""
+    height, width = F.ceil(F.col("askers") / tile_rows), F.ceil(F.col("members") / tile_rows)
     own_column = F.sequence(_block(width), height * width - 1, width)
     own_row = F.sequence(_block(height) * width, (_block(height) + 1) * width - 1)
-    tiles = F.when(outside, F.array_union(own_column, own_row)).otherwise(own_column)
-    tiled = mixed.withColumn("tile", F.explode(tiles))
-    asks = outside & (F.floor(F.col("tile") / width) == _block(height))
-    return tiled.withColumns({"asks": asks, "answers": F.col("tile") % width == _block(width)})
+    tiles = F.when(F.col("asks"), F.array_union(own_column, own_row)).otherwise(own_column)
+    asks = F.col("asks") & (F.floor(F.col("tile") / width) == _block(height))
+    answers = F.col("tile") % width == _block(width)
+    return members.withColumn("tile", F.explode(tiles)).withColumns({"asks": asks, "answers": answers})
 
 
 def _likely_pairs(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each text with its closest partner, and with the lowest of the closer half, so that a group gathers round few."""
+    """Each text with its closest partner, and with the lowest of the closer half, which unites a large group."""
 
     def pick(partners: np.ndarray) -> list[int]:
         return sorted({0, partners[: len(partners) // 2 + 1].argmin()})
@@ -128,12 +141,11 @@ def _likely_pairs(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
     return _as_pairs(picks.toDF("node", "x", "y").select("node", F.explode(F.array("x", "y")).alias("partner")))
 
 
-def _closest_pairs(tiles: DataFrame, method: OrderMinHash, reach: int) -> tuple[DataFrame, bool]:
-    """Each asking text with its ``reach`` closest partners, and whether no text has more."""
-    picks = _picks(tiles, method, lambda partners: slice(reach + 1)).distinct()
+def _closest_partners(tiles: DataFrame, method: OrderMinHash, reach: int) -> DataFrame:
+    """Each asking text's ``reach`` closest partners by ``place``. A text that fills the last place may have more."""
+    picks = _picks(tiles, method, lambda partners: slice(reach)).repartition("node").distinct()
     place = F.row_number().over(Window.partitionBy("node").orderBy("strain", "partner"))
-    closest = materialize(picks.withColumn("place", place).where(F.col("place") <= reach + 1))
-    return _as_pairs(closest), closest.where(F.col("place") > reach).isEmpty()
+    return materialize(picks.withColumn("place", place).where(F.col("place") <= reach))
 
 
 def _as_pairs(picks: DataFrame) -> DataFrame:

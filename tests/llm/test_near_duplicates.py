@@ -72,7 +72,7 @@ def crowded_corpus():
 
 @pytest.mark.parametrize("small_steps", [False, True])
 def test_classes_equal_aligning_every_pair(spark, monkeypatch, small_steps):
-    options = {"tile_rows": 16, "first_reach": 1} if small_steps else {}
+    options = {"tile_rows": 16, "first_reach": 2} if small_steps else {}
     if small_steps:
         monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_PAIRS", 0)
     rows = crowded_corpus()
@@ -83,7 +83,7 @@ def test_classes_equal_aligning_every_pair(spark, monkeypatch, small_steps):
 def test_later_passes_alone_find_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_likely_pairs", lambda *_: spark.range(0).selectExpr("id AS a", "id AS b"))
     rows = crowded_corpus()
-    found = tuples(duplicate_classes(documents(spark, rows), tile_rows=16, first_reach=1), "doc_id", "class_id")
+    found = tuples(duplicate_classes(documents(spark, rows), tile_rows=16, first_reach=2), "doc_id", "class_id")
     assert sorted(found) == sorted(classes_by_every_pair(rows).items())
 
 
