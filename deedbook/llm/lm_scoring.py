@@ -1,8 +1,8 @@
 """Score documents with a self-attention model over subword ids, trained on the corpus itself.
 
 Training is parallel stochastic gradient descent (Zinkevich and others, 2010). The training documents
-are dealt out to replicas of a briefly warmed-up model; each replica makes one pass over its share,
-and their parameters are averaged. So every training token is learned from, at any size of corpus.
+are dealt out in shares, and a short warm-up on one gives a common start. From there a replica makes one
+pass over each share, and the replicas are averaged. So every training token is learned from.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.attention import BOUNDARY, AttentionModel, Windows
-from deedbook.llm.learning import TABLE_BLOCKS, bounded_sample, sum_tables, table_blocks
+from deedbook.llm.learning import TABLE_BLOCKS, sum_tables, table_blocks
 from deedbook.llm.ragged import Ragged
 from deedbook.llm.texts import per_text, struct_of, whole_text
 from deedbook.llm.unigrams import PARTIAL_SCORE, WordCounts, folded_words
@@ -24,8 +24,7 @@ from deedbook.llm.vocabulary import Vocabulary
 from deedbook.sources.scratch import materialize
 
 _RARE, _SYMBOLS = BOUNDARY + 1, 4096
-# The warm-up only gives the replicas a common start, so a bounded sample is enough for it.
-_WARM_UP_DOCUMENTS, _WARM_UP_BYTES, _WARM_UP_STEPS = 2000, 4096, 500
+_WARM_UP_STEPS = 500
 # Parameters are averaged as whole multiples of this, so that the order of adding doesn't matter.
 _RESOLUTION = 2.0**-24
 
@@ -115,14 +114,16 @@ def _train(
     def windows(rows: pa.Table) -> Windows:
         return Windows.over(alphabet.spell(Ragged.from_bytes(rows["ids"].combine_chunks().sort(), id_type)))
 
-    openings = docs.select("key", F.substring("ids", 1, _WARM_UP_BYTES).alias("ids"))
-    sample = windows(bounded_sample(openings, _WARM_UP_DOCUMENTS, "key", "ids").toArrow())
-    warm = model.trained(sample, batch=256, rate=0.05, steps=min(_WARM_UP_STEPS, len(sample)))
+    def averaged(start: AttentionModel, shares: DataFrame, **settings) -> AttentionModel:
+        def train_replica(share: pa.Table) -> pa.Table:
+            values = start.trained(windows(share), **settings).flattened()
+            return pa.Table.from_batches([table_blocks(np.append(np.rint(values / _RESOLUTION), 1))])
 
-    def train_replica(share: pa.Table) -> pa.Table:
-        values = warm.trained(windows(share), batch=2048, rate=0.02).flattened()
-        return pa.Table.from_batches([table_blocks(np.append(np.rint(values / _RESOLUTION), 1))])
+        blocks = shares.groupBy("replica").applyInArrow(train_replica, TABLE_BLOCKS)
+        sums = sum_tables(blocks, len(start.flattened()) + 1)
+        return start.with_values(sums[:-1] * _RESOLUTION / sums[-1])
 
-    shares = docs.select(F.pmod(F.xxhash64("ids", "key"), replicas).alias("replica"), "ids").groupBy("replica")
-    sums = sum_tables(shares.applyInArrow(train_replica, TABLE_BLOCKS), len(warm.flattened()) + 1)
-    return warm.with_values(sums[:-1] * _RESOLUTION / sums[-1])
+    dealt = docs.select(F.pmod(F.xxhash64("ids", "key"), replicas).alias("replica"), "ids")
+    first_share = dealt.where(F.col("replica") == dealt.agg(F.min("replica")).scalar())
+    warm = averaged(model, first_share, batch=256, rate=0.08, steps=_WARM_UP_STEPS)
+    return averaged(warm, dealt, batch=2048, rate=0.04)
