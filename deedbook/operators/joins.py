@@ -1,7 +1,6 @@
 """Joins and unions."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,4 +28,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    parts = list(parts)
+    # In halves, because every union has Spark analyze all that lies under it again.
+    if half := len(parts) // 2:
+        return union_all(parts[:half]).unionByName(union_all(parts[half:]), allowMissingColumns=True)
+    return parts[0]

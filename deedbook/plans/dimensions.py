@@ -12,6 +12,7 @@ from deedbook.operators.joins import lookup
 from deedbook.operators.merge import first_per_key
 from deedbook.plans.proposal import ARRIVAL, NewIds, Proposal, with_id
 from deedbook.sources.constants import constant_rows
+from deedbook.sources.scratch import materialize
 
 # The staging columns that the places are built from, and those that the agents need with them.
 PLACE_COLUMNS = ["raw_id", "city_name", "zip_code", "neighborhood_name", "office_name"]
@@ -27,6 +28,22 @@ def _first_of_each(staged: DataFrame, key: list[str], *described: str) -> DataFr
     return first_per_key(staged.select("raw_id", *key, *described), key, "raw_id")
 
 
+def office_sightings(staged: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each office's first record in a known city."""
+    return materialize(_first_of_each(with_id(staged, "cities", cities), ["office_name"], "city_id", "zip_code"))
+
+
+def agent_sightings(staged: DataFrame) -> DataFrame:
+    """Each agent's first record with each office."""
+    return materialize(_first_of_each(staged, ["agent_email", "office_name"], "agent_full_name", "agent_phone"))
+
+
+def client_sightings(staged: DataFrame) -> DataFrame:
+    """Each client's first record with each agent."""
+    pair = ["client_email", "agent_email"]
+    return materialize(_first_of_each(staged, pair, "client_full_name", "client_phone", "client_type"))
+
+
 def zip_codes(staged: DataFrame, cities: DataFrame) -> Proposal:
     """Each ZIP seen with a known city."""
     return _first_seen(with_id(staged, "cities", cities), "zip_code", "city_id")
@@ -37,9 +54,8 @@ def neighborhoods(staged: DataFrame, cities: DataFrame) -> Proposal:
     return _first_seen(with_id(staged, "cities", cities), "neighborhood_name", "city_id")
 
 
-def offices(staged: DataFrame, cities: DataFrame, zips: DataFrame) -> Proposal:
+def offices(sightings: DataFrame, zips: DataFrame) -> Proposal:
     """Each office, placed where its first home in a known city lies: the feed has no office addresses."""
-    sightings = _first_of_each(with_id(staged, "cities", cities), ["office_name"], "city_id", "zip_code")
     return _first_seen(
         with_id(sightings, "zip_codes", zips),
         "office_name",
@@ -58,9 +74,8 @@ def schools(districts: DataFrame, zips: DataFrame) -> Proposal:
     return Proposal(with_id(tracked.join(districts, "district_name"), "zip_codes", zips), NewIds.FIXED)
 
 
-def agents(staged: DataFrame, known_offices: DataFrame) -> Proposal:
+def agents(sightings: DataFrame, known_offices: DataFrame) -> Proposal:
     """Each agent email seen with a known office."""
-    sightings = _first_of_each(staged, ["agent_email", "office_name"], "agent_full_name", "agent_phone")
     return _first_seen(
         with_id(sightings, "offices", known_offices),
         *name_parts("agent_full_name"),
@@ -70,10 +85,8 @@ def agents(staged: DataFrame, known_offices: DataFrame) -> Proposal:
     )
 
 
-def clients(staged: DataFrame, known_agents: DataFrame) -> Proposal:
+def clients(sightings: DataFrame, known_agents: DataFrame) -> Proposal:
     """Each client email seen with a known agent, who becomes the client's assigned agent."""
-    pair = ["client_email", "agent_email"]
-    sightings = _first_of_each(staged, pair, "client_full_name", "client_phone", "client_type")
     return _first_seen(
         with_id(sightings, "agents", known_agents, on=["agent_email"]),
         *name_parts("client_full_name"),

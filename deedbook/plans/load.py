@@ -32,10 +32,10 @@ log = logging.getLogger(__name__)
 _PROPOSALS = {
     "zip_codes": (dimensions.zip_codes, STAGING.name, "keys of cities"),
     "neighborhoods": (dimensions.neighborhoods, STAGING.name, "keys of cities"),
-    "offices": (dimensions.offices, STAGING.name, "keys of cities", "zip_codes"),
+    "offices": (dimensions.offices, "office_sightings", "zip_codes"),
     "schools": (dimensions.schools, "keys of school_districts", "zip_codes"),
-    "agents": (dimensions.agents, STAGING.name, "keys of offices"),
-    "clients": (dimensions.clients, STAGING.name, "keys of agents"),
+    "agents": (dimensions.agents, "agent_sightings", "keys of offices"),
+    "clients": (dimensions.clients, "client_sightings", "keys of agents"),
     "client_agent_assignments": (
         dimensions.assignments,
         STAGING.name,
@@ -56,8 +56,11 @@ _PROPOSALS = {
     "expenses": (facts.expenses, "deal_records", "keys of expense_categories"),
 }
 
-# Likewise for the intermediate results that several tables share.
+# Likewise for the intermediate results that several tables share, or that can be made ahead of their table.
 _INTERMEDIATES = {
+    "office_sightings": (dimensions.office_sightings, STAGING.name, "keys of cities"),
+    "agent_sightings": (dimensions.agent_sightings, STAGING.name),
+    "client_sightings": (dimensions.client_sightings, STAGING.name),
     "roster": (roster.client_roster, "clients"),
     "numbered": (resolve.with_row_numbers, STAGING.name),
     "named_neighborhoods": (resolve.named_neighborhoods, "neighborhoods", "cities"),

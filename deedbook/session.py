@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load compiles several hundred classes, and the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling each of them asks the application for dozens of classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
