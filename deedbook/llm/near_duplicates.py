@@ -143,9 +143,10 @@ def _likely_pairs(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _closest_partners(tiles: DataFrame, method: OrderMinHash, reach: int) -> DataFrame:
     """Each asking text's ``reach`` closest partners by ``place``. A text that fills the last place may have more."""
-    picks = _picks(tiles, method, lambda partners: slice(reach)).repartition("node").distinct()
-    place = F.row_number().over(Window.partitionBy("node").orderBy("strain", "partner"))
-    return materialize(picks.withColumn("place", place).where(F.col("place") <= reach))
+    picks = _picks(tiles, method, lambda partners: slice(reach))
+    # Spark applies the limit before the shuffle too, so no task gets a text's partners from all tiles.
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy("strain", "partner"))
+    return materialize(picks.withColumn("place", place).where(F.col("place") <= reach).distinct())
 
 
 def _as_pairs(picks: DataFrame) -> DataFrame:
