@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     run.epilog = _summaries(JOBS)
 
     stream = command("stream", _stream, "keep a table current as Parquet files arrive", "stream", "incoming", "target")
-    stream.add_argument("--books", help="the warehouse or books in which to look up deals, agents and open houses")
+    stream.add_argument("--books", help="the warehouse or books with the deals, agents, open houses, codes and rates")
     stream.add_argument("--every", help="keep running, and look for files at this interval, such as '1 minute'")
     stream.epilog = _summaries({name: entry.job for name, entry in STREAMS.items()})
 

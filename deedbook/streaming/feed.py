@@ -2,21 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from deedbook import policy
 from deedbook.concurrency import concurrently
-from deedbook.functions.labels import decode, month_label, or_empty
+from deedbook.functions.labels import month_label, or_empty
 from deedbook.functions.money import commission, to_cents, total
 from deedbook.functions.parsing import parse_state
-from deedbook.operators.joins import union_all
+from deedbook.operators.joins import lookup, union_all
 from deedbook.operators.merge import last_per_key
 from deedbook.operators.ranges import near_keys_of
+from deedbook.plans.proposal import one_per_key
 from deedbook.plans.staging import check_lines, good_lines, quarantine_lines
 from deedbook.reports.deals import is_closed
 from deedbook.schema.feed import STORED_STAGING
+from deedbook.schema.warehouse import RATE, WAREHOUSE
+from deedbook.sources.books import Tables
+from deedbook.sources.codes import listed_codes
 from deedbook.sources.scratch import materialized
 from deedbook.sources.store import TableStore
 from deedbook.streaming.tables import fold_into, into_store, totals_into_store
@@ -24,13 +27,13 @@ from deedbook.streaming.tables import fold_into, into_store, totals_into_store
 CLOSED_VOLUME = "closed_volume"
 FEED_QUALITY = "feed_quality"
 
-_VERSIONS = "record_versions"
+_VERSIONS, _BOOKED_RATES = "record_versions", "booked_rates"
 _VERSION_COLUMNS = ["raw_id", "line_id", "office_name", "transaction_date", "status", "service_type", "agreed_price"]
-_CODE_LISTS = {
-    "city_name": policy.CITY_STATES,
-    "property_type": policy.PROPERTY_TYPES,
-    "service_type": policy.COMMISSION_PCT,
-}
+_CODE_LISTS = {"city_name": "cities", "property_type": "property_types", "service_type": "service_types"}
+
+
+def _codes(spark: SparkSession, books: Tables | None, name: str) -> DataFrame:
+    return listed_codes(spark, name) if books is None else one_per_key(name, books[name])
 
 
 def _current_versions(lines: DataFrame) -> DataFrame:
@@ -54,35 +57,48 @@ def staging_upsert(lines: DataFrame, target: str) -> DataStreamWriter:
     return into_store(lines, target, apply_batch)
 
 
-def closed_volume(lines: DataFrame, target: str) -> DataStreamWriter:
+def closed_volume(lines: DataFrame, target: str, books: Tables | None = None) -> DataStreamWriter:
     """Keep ``closed_volume`` current: closed records, their volume and commission per office and list month.
 
     Only a record's latest version counts. Those versions are kept in a narrow table, and each
     batch moves the totals by the difference between its records' old and new versions.
+
+    The services and their rates are those of the ``books``, else the policy's. If the stream is
+    resumed with other rates, its next batch sums all versions again.
     """
+    rates = _codes(lines.sparkSession, books, "service_types").select(F.col("service_name").alias("service_type"), RATE)
+    listed_rates = set(rates.collect())
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        with materialized(_current_versions(batch)) as arrived:
-            nearby = near_keys_of(arrived, "raw_id")
+        if _BOOKED_RATES in store and set(store[_BOOKED_RATES].collect()) == listed_rates:
+            _move_totals(store, batch, rates)
+        else:
+            fold_into(store, _VERSIONS, batch, "raw_id", _current_versions)
+            store.replace(CLOSED_VOLUME, _summed(_contributions(store[_VERSIONS], rates, 1)))
+            store.replace(_BOOKED_RATES, rates)
 
-            def share_of_batch(sign: int) -> DataFrame:
-                return _contributions(store[_VERSIONS].where(nearby).join(arrived, "raw_id", "left_semi"), sign)
+    return into_store(good_lines(check_lines(lines)).select(_VERSION_COLUMNS), target, apply_batch)
 
-            without_batch = [store[CLOSED_VOLUME], share_of_batch(-1)] if _VERSIONS in store else []
-            fold_into(store, _VERSIONS, arrived, "raw_id", _current_versions)
-            store.replace(CLOSED_VOLUME, _summed(union_all([*without_batch, share_of_batch(1)])))
 
-    return into_store(good_lines(check_lines(lines)).select(_VERSION_COLUMNS), target, apply_batch)
+def _move_totals(store: TableStore, batch: DataFrame, rates: DataFrame) -> None:
+    with materialized(_current_versions(batch)) as arrived:
+        nearby = near_keys_of(arrived, "raw_id")
+
+        def share_of_batch(sign: int) -> DataFrame:
+            return _contributions(store[_VERSIONS].where(nearby).join(arrived, "raw_id", "left_semi"), rates, sign)
 
+        without_batch = [store[CLOSED_VOLUME], share_of_batch(-1)]
+        fold_into(store, _VERSIONS, arrived, "raw_id", _current_versions)
+        store.replace(CLOSED_VOLUME, _summed(union_all([*without_batch, share_of_batch(1)])))
 
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    rate = decode("service_type", policy.COMMISSION_PCT)
-    return versions.where(is_closed() & rate.isNotNull()).select(
+
+def _contributions(versions: DataFrame, rates: DataFrame, sign: int) -> DataFrame:
+    return lookup(versions.where(is_closed()), rates, "service_type").select(
         "office_name",
         month_label("transaction_date").alias("list_month"),
         F.lit(sign).alias("closed_records"),
         (F.col("agreed_price") * sign).alias("closed_volume"),
-        (to_cents(commission("agreed_price", rate)) * sign).alias("commission"),
+        (to_cents(commission("agreed_price", F.col(RATE))) * sign).alias("commission"),
     )
 
 
@@ -98,13 +114,22 @@ def _summed(contributions: DataFrame) -> DataFrame:
     )
 
 
-def feed_quality(lines: DataFrame, target: str) -> DataStreamWriter:
-    """Keep ``feed_quality`` current: per delivery its bad lines, and the good lines that a load would distort."""
+def feed_quality(lines: DataFrame, target: str, books: Tables | None = None) -> DataStreamWriter:
+    """Keep ``feed_quality`` current: per delivery its bad lines, and the good lines that a load would distort.
+
+    A line is judged once, by the code lists as the stream found them at its start: those of the
+    ``books``, else the policy's.
+    """
+
+    def is_unlisted(field: str, name: str) -> Column:
+        listed = _codes(lines.sparkSession, books, name).select(*WAREHOUSE[name].natural_key).dropna()
+        return ~or_empty(field).isin([code for (code,) in listed.collect()])
+
     warnings = {
         "defaulted_states": parse_state(F.col("state_code")).isNull(),
         "zero_asking": F.col("parsed.asking_price") == 0,
         "closed_without_price": is_closed() & (F.col("parsed.agreed_price") == 0),
-        "unlisted_codes": F.greatest(*(~or_empty(name).isin(*codes) for name, codes in _CODE_LISTS.items())),
+        "unlisted_codes": F.greatest(*(is_unlisted(field, name) for field, name in _CODE_LISTS.items())),
     }
     is_good = F.isnull("reason")
     quality = (

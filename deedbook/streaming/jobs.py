@@ -15,17 +15,18 @@ from deedbook.streaming.tables import read_stream
 
 
 class Stream(NamedTuple):
-    """A stream's job, the tables that arrive for it, and whether it also looks rows up in fixed books."""
+    """A stream's job, the tables that arrive for it, and whether it looks rows or only codes up in fixed books."""
 
     job: Callable[..., DataStreamWriter]
     arriving: list[Table]
     needs_books: bool = False
+    reads_codes: bool = False
 
 
 STREAMS = {
     "staging_upsert": Stream(feed.staging_upsert, [FEED]),
-    "closed_volume": Stream(feed.closed_volume, [FEED]),
-    "feed_quality": Stream(feed.feed_quality, [FEED]),
+    "closed_volume": Stream(feed.closed_volume, [FEED], reads_codes=True),
+    "feed_quality": Stream(feed.feed_quality, [FEED], reads_codes=True),
     "office_revenue": Stream(books.office_revenue, [BOOKS["revenues"]], needs_books=True),
     "deal_profit": Stream(books.deal_profit, [BOOKS["deals"], BOOKS["revenues"], BOOKS["expenses"]]),
     "open_house_turnout": Stream(books.open_house_turnout, [BOOKS["open_house_attendees"]], needs_books=True),
@@ -37,13 +38,15 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a stream over the files in ``incoming/<table>``, keeping its tables in ``target``.
 
-    ``fixed`` gives the books for the streams that need them. The stream ends once it has caught
-    up, unless ``every`` names an interval, such as '1 minute', at which to look for more files.
+    ``fixed`` gives the books for the streams that need them, and code lists in place of the policy's.
+    The stream ends once it has caught up, unless ``every`` names an interval, such as '1 minute', at
+    which to look for more files.
     """
     stream = STREAMS[name]
     if stream.needs_books and fixed is None:
         raise ValueError(f"the stream {name} needs fixed books to look its rows up in")
     arriving = [read_stream(spark, table, f"{incoming}/{table.name}") for table in stream.arriving]
-    fixed_books = [open_books(spark, fixed)] if stream.needs_books else []
-    writer = stream.job(*arriving, *fixed_books, target)
+    takes_books = fixed is not None and (stream.needs_books or stream.reads_codes)
+    fixed_books = {"books": open_books(spark, fixed)} if takes_books else {}
+    writer = stream.job(*arriving, target=target, **fixed_books)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -8,9 +8,12 @@ import pytest
 from deedbook.cli import main
 from deedbook.definitions import definition
 from deedbook.plans.load import create_warehouse
+from deedbook.plans.lookups import LOOKUPS, set_code
 from deedbook.plans.staging_jobs import load_staging
 from deedbook.sources.books import open_books
+from deedbook.sources.codes import listed_codes
 from deedbook.sources.store import TableStore
+from deedbook.sources.warehouse import Warehouse
 from deedbook.streaming import books, feed
 from deedbook.streaming.jobs import start_stream
 from deedbook.streaming.tables import read_stream
@@ -94,9 +97,9 @@ def test_a_stream_starts_from_the_command_line(spark, awkward_folder, awkward_ta
 def stream_lines(spark, tmp_path):
     """Stream some lines into ``tmp_path/live`` as one micro-batch, and open the result."""
 
-    def run(lines, stream="staging_upsert"):
+    def run(lines, stream="staging_upsert", fixed=None):
         write_table(tmp_path / "deal_feed" / f"{lines[0]['line_id']}.parquet", SOURCE_TABLES["deal_feed"], lines)
-        start_stream(spark, stream, str(tmp_path), str(tmp_path / "live")).awaitTermination()
+        start_stream(spark, stream, str(tmp_path), str(tmp_path / "live"), fixed=fixed).awaitTermination()
         return TableStore.open(spark, tmp_path / "live")
 
     return run
@@ -130,6 +133,34 @@ def test_the_stream_fills_a_new_warehouse(spark, tmp_path, stream_lines):
     assert floor_areas(stream_lines([feed_line(3, raw_id="2", sqft="3")])) == [(1, 1000), (2, 3)]
 
 
+@pytest.fixture
+def code_lists(spark, tmp_path):
+    """A warehouse with only the policy's lookups."""
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    warehouse.replace_all({name: listed_codes(spark, name) for name in LOOKUPS})
+    warehouse.commit()
+    return warehouse
+
+
+def test_closed_volume_is_rebooked_when_a_stored_rate_changes(stream_lines, code_lists):
+    def totals(*lines):
+        live = stream_lines(lines, "closed_volume", code_lists.root)[feed.CLOSED_VOLUME]
+        return tuples(live, "closed_records", "commission")
+
+    sale = partial(feed_line, service_type="Sell", closed_price="1000000")
+    assert totals(sale(1), sale(2)) == [(2, 100_000)]
+    set_code(code_lists, "service_types", "Sell", default_commission_pct=6)
+    assert totals(sale(3)) == [(3, 180_000)]
+    assert totals(sale(4, raw_id="1", status="Active")) == [(2, 120_000)]
+
+
+def test_a_stored_city_is_no_unlisted_code(stream_lines, code_lists):
+    set_code(code_lists, "cities", "Yonkers", state_abbr="NY")
+    lines = [feed_line(1), feed_line(2, city_name="Yonkers"), feed_line(3, city_name="Albany")]
+    live = stream_lines(lines, "feed_quality", code_lists.root)[feed.FEED_QUALITY]
+    assert tuples(live, "line_count", "unlisted_codes") == [(3, 1)]
+
+
 @pytest.mark.parametrize(
     "stream, table", [("staging_upsert", "staging_raw_data"), ("closed_volume", "record_versions")]
 )
