@@ -21,6 +21,7 @@ from deedbook.sources.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, score double"
 _MIN_BLOCK_ROWS, _QUERIES_AT_ONCE = 256, 128
+_MIN_CURVES = 3
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class CurveIndex:
 
         nonzero = vectors.where(F.exists("vector", lambda component: component != 0))
         entries = nonzero.select("vec_id", F.posexplode_outer(keys("vector")).alias("curve", "key"))
-        size = nonzero.count()
         numbered = number_rows(entries, ["curve", "key", "vec_id"], "number", start=0)
+        size = numbered.count() // curves
         places = F.transform(F.sort_array(F.collect_list("number")), lambda number: number % size).alias("places")
         return cls(materialize(nonzero.join(numbered.groupBy("vec_id").agg(places), "vec_id")), size)
 
@@ -60,22 +61,44 @@ class CurveIndex:
 
         Clustered vectors need a narrow one; for evenly spread ones it grows nearly with the table.
         """
+        return int(self._windows(is_query, k, recall, max_queries)[-1])
+
+    def tuned(self, is_query: Column, k: int, recall: float = 0.97, max_queries: int = 256) -> tuple["CurveIndex", int]:
+        """The index with only the curves that pay, and the window at which those reach the ``recall``.
+
+        A search shuffles every vector once per curve. So it takes the fewest curves, three at least,
+        whose windows together are at most twice as long as those of the best number of curves.
+        """
+        windows = self._windows(is_query, k, recall, max_queries)
+        counts = np.arange(min(_MIN_CURVES, len(windows)), len(windows) + 1)
+        lengths = counts * windows[counts - 1]
+        curves = int(counts[lengths <= 2 * lengths.min()][0])
+        fewer = self.rows.withColumn("places", F.slice("places", 1, curves))
+        return CurveIndex(fewer, self.size), int(windows[curves - 1])
+
+    def _windows(self, is_query: Column, k: int, recall: float, max_queries: int) -> np.ndarray:
+        """The window that the first curve needs alone, that the first two need, and so on."""
         truth = self.exact(is_query, k, max_queries).select("query_id", "vec_id")
         own = self.rows.select(F.col("vec_id").alias("query_id"), F.col("places").alias("own"))
+        # What is broadcast and collected has at most k rows for each of max_queries.
         pairs = self.rows.join(F.broadcast(own.join(F.broadcast(truth), "query_id")), "vec_id")
-        closest = F.array_min(F.zip_with("own", "places", lambda here, there: F.abs(here - there)))
-        gaps = sorted(gap for (gap,) in pairs.select(closest).collect())
-        return max([k, *gaps[: ceil(recall * len(gaps))]])
+        apart = F.zip_with("own", "places", lambda here, there: F.abs(here - there))
+        gaps = np.array([by_curve for (by_curve,) in pairs.select(apart).collect()] or [[0]])
+        closest = np.sort(np.minimum.accumulate(gaps, axis=1), axis=0)
+        return closest[: ceil(recall * len(gaps))].max(axis=0, initial=k)
 
     def search(self, is_query: Column, k: int, window: int | None = None, *, block_rows: int = 4096) -> DataFrame:
         """The ``k`` largest inner products found for each row that ``is_query`` selects, itself excepted.
 
         Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, with ties to the smaller id. A window
-        reaches ``window`` rows to either side, by default ``window_for`` these queries. Each curve is
-        cut into blocks, and a task holds one with about ``block_rows`` queries at most, however many
-        vectors are equal. An empty index gives an empty result.
+        reaches ``window`` rows to either side; by default, curves and window are ``tuned`` to these queries.
+        Each curve is cut into blocks, and a task holds one with about ``block_rows`` queries at most,
+        however many vectors are equal. An empty index gives an empty result.
         """
-        window = max(k, window or self.window_for(is_query, k))
+        if window is None:
+            index, window = self.tuned(is_query, k)
+            return index.search(is_query, k, window, block_rows=block_rows)
+        window = max(k, window)
         block = min(max(window, _MIN_BLOCK_ROWS), block_rows)
         share_in_reach = min(1, (2 * window + block) / max(self.size, 1))
         groups = max(1, ceil(self.rows.where(is_query).count() * share_in_reach / block_rows))
@@ -94,7 +117,7 @@ class CurveIndex:
         asked = on_curves(self.rows.where(is_query)).withColumn("block", reached).withColumn("group", one_of(groups))
         tile = ["curve", "block", "group"]
         tiles = stored.groupBy(tile).cogroup(asked.toDF(*asked.columns).groupBy(tile))
-        return ranked(tiles.applyInArrow(search_block, _MATCHES).repartition("query_id").distinct(), k)
+        return ranked(tiles.applyInArrow(search_block, _MATCHES), k).distinct()
 
 
 def _nearest(candidates: pa.Table, queries: pa.Table, k: int, window: int | None = None) -> pa.Table:

@@ -30,8 +30,11 @@ def one_of(count: int) -> Column:
 
 
 def ranked(matches: DataFrame, k: int) -> DataFrame:
-    """Merge the tasks' matches into each query's best ``k``. Spark trims them before the shuffle too."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    """Merge the tasks' matches into each query's best ``k``. Spark trims them before the shuffle too.
+
+    A match that several tasks found has the same rank each time.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 

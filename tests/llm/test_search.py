@@ -95,6 +95,14 @@ def test_narrow_windows_find_the_neighbours_of_clustered_vectors(spark):
     assert window <= 40 and recall(found, by_every_pair(rows, range(0, 3000, 25), 10)) >= 0.9
 
 
+def test_curves_that_do_not_narrow_the_windows_are_left_out(spark):
+    rows = dict(enumerate(np.random.default_rng(5).normal(size=(800, 64)).tolist()))
+    is_query = F.col("vec_id") % 20 == 0
+    index, window = CurveIndex.build(vectors(spark, rows.items())).tuned(is_query, 10, max_queries=20)
+    assert 3 <= len(index.rows.first().places) <= 5
+    assert recall(tuples(index.search(is_query, 10, window)), by_every_pair(rows, range(0, 800, 20), 10)) >= 0.9
+
+
 def test_wide_windows_give_the_exact_answer_whatever_the_rows(spark):
     rows = dict(enumerate(np.random.default_rng(4).integers(1, 9, (60, 3)).astype(float).tolist()))
     rows |= dict.fromkeys(range(100, 130), [9.0, 9.0, -1.0]) | {200: [-2.0], 202: [1.0] * 7}
