@@ -20,7 +20,7 @@ from deedbook.operators.ordering import number_rows
 from deedbook.sources.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, score double"
-_MIN_BLOCK_ROWS, _QUERIES_AT_ONCE = 256, 128
+_MIN_BLOCK_ROWS, _MAX_BLOCK_QUERIES, _SCORES_AT_ONCE = 256, 4096, 2**20
 _MIN_CURVES = 3
 
 
@@ -87,13 +87,16 @@ class CurveIndex:
         closest = np.sort(np.minimum.accumulate(gaps, axis=1), axis=0)
         return closest[: ceil(recall * len(gaps))].max(axis=0, initial=k)
 
-    def search(self, is_query: Column, k: int, window: int | None = None, *, block_rows: int = 4096) -> DataFrame:
+    def search(self, is_query: Column, k: int, window: int | None = None, *, block_rows: int = 65_536) -> DataFrame:
         """The ``k`` largest inner products found for each row that ``is_query`` selects, itself excepted.
 
         Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, with ties to the smaller id. A window
         reaches ``window`` rows to either side; by default, curves and window are ``tuned`` to these queries.
-        Each curve is cut into blocks, and a task holds one with about ``block_rows`` queries at most,
-        however many vectors are equal. An empty index gives an empty result.
+        An empty index gives an empty result.
+
+        Each curve is cut into blocks as long as the window, so that a query meets three of them. A task
+        holds one block and a bounded share of its queries, however many vectors are equal. ``block_rows``
+        limits a block to what fits in memory, 34 MB for 64 dimensions; a longer window meets more blocks.
         """
         if window is None:
             index, window = self.tuned(is_query, k)
@@ -101,7 +104,7 @@ class CurveIndex:
         window = max(k, window)
         block = min(max(window, _MIN_BLOCK_ROWS), block_rows)
         share_in_reach = min(1, (2 * window + block) / max(self.size, 1))
-        groups = max(1, ceil(self.rows.where(is_query).count() * share_in_reach / block_rows))
+        groups = max(1, ceil(self.rows.where(is_query).count() * share_in_reach / min(block_rows, _MAX_BLOCK_QUERIES)))
 
         def on_curves(rows: DataFrame) -> DataFrame:
             return rows.select("vec_id", "vector", F.posexplode("places").alias("curve", "place"))
@@ -127,23 +130,26 @@ def _nearest(candidates: pa.Table, queries: pa.Table, k: int, window: int | None
     stored, asked = stored[:, :width], asked[:, :width]
     ids, query_ids = candidates["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
-    for start in range(0, len(query_ids) if len(ids) else 0, _QUERIES_AT_ONCE):
-        batch = slice(start, start + _QUERIES_AT_ONCE)
+    errors = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(stored).max(initial=0)
+    step = ceil(_SCORES_AT_ONCE / max(len(ids), 1))
+    for start in range(0, len(query_ids) if len(ids) else 0, step):
+        batch = slice(start, start + step)
         allowed = query_ids[batch, None] != ids
         if window is not None:
             allowed &= np.abs(queries["place"].to_numpy()[batch, None] - candidates["place"].to_numpy()) <= window
-        numbers, rows, scores = _contenders(asked[batch], stored, allowed, min(k, len(ids)))
+        numbers, rows, scores = _contenders(asked[batch], stored, allowed, errors[batch], min(k, len(ids)))
         found.append(best_matches(query_ids[batch][numbers], ids[rows], scores, k))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _contenders(asked: np.ndarray, stored: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The pairs within rounding error of their query's best ``k``, with scores summed in one fixed order.
+def _contenders(
+    asked: np.ndarray, stored: np.ndarray, allowed: np.ndarray, error: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The pairs within rounding ``error`` of their query's best ``k``, with scores summed in one fixed order.
 
     A matrix product rounds differently from block to block, which would break ties at random.
     """
     rough = np.where(allowed, asked @ stored.T, -np.inf)
-    error = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(stored).max()
     numbers, rows = np.nonzero(allowed & ~(rough < (np.partition(rough, -k, axis=1)[:, -k] - error)[:, None]))
     scores = np.zeros(len(rows))
     for own, other in zip(asked.T, stored.T):
