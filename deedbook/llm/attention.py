@@ -11,8 +11,9 @@ from deedbook.llm.ragged import Ragged, offsets_of, ranges
 
 BOUNDARY = 0
 # A window reads WINDOW symbols and predicts the one after each of its last STRIDE; the others are context only.
-WINDOW, STRIDE = 16, 12
-_WIDTH, _COMPONENTS = 8, 16
+WINDOW, STRIDE = 20, 16
+# For the same work, more components predict better than wider embeddings.
+_WIDTH, _COMPONENTS = 4, 32
 _SCORED_AT_ONCE = 512
 # How many places each symbol of a window lies before each predicting one; the mask hides those after it.
 _DISTANCES = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
@@ -74,12 +75,12 @@ class AttentionModel:
         """A model that predicts about the symbols' frequencies."""
         random = np.random.default_rng(0)
         parameters = {
-            "embedding": random.normal(0, 0.3, (len(counts), _WIDTH)),
+            "embedding": random.normal(0, 0.1, (len(counts), _WIDTH)),
             "query": random.normal(0, 0.02, (_WIDTH, _WIDTH)),
             "distance": np.ones(WINDOW),
             "own": random.normal(0, 0.1, (_WIDTH, _COMPONENTS)),
             "context": random.normal(0, 0.1, (_WIDTH, _COMPONENTS)),
-            "components": np.log(counts + 0.5) + random.normal(0, 0.3, (_COMPONENTS, len(counts))),
+            "components": np.log(counts + 0.5) + random.normal(0, 1, (_COMPONENTS, len(counts))),
         }
         return cls({name: value.astype(np.float32) for name, value in parameters.items()})
 
@@ -119,8 +120,10 @@ class AttentionModel:
         done = self._forward(symbols, components)
         shares = predicted.ravel().astype(components.dtype) / int(predicted.sum())
         of_joint = np.repeat(shares / done.joint_totals, _COMPONENTS).reshape(done.joint.shape)
-        credit = sum_by_row(symbols[:, -STRIDE:], done.joint * of_joint, len(components))
-        of_gates = ((shares / done.gate_totals)[:, None] - done.likelihoods * of_joint) * done.gate_slopes
+        credit = sum_by_row(symbols[:, -STRIDE:], np.multiply(done.joint, of_joint, out=done.joint), len(components))
+        of_joint *= done.likelihoods
+        of_gates = np.subtract((shares / done.gate_totals)[:, None], of_joint, out=of_joint)
+        of_gates *= done.gate_slopes
 
         of_context = of_gates @ (4 * weights["context"].T) * done.inverse_totals
         of_sums = of_context.reshape(done.queries.shape)

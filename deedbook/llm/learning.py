@@ -55,10 +55,11 @@ def _block_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def sum_by_row(rows: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
     """The gradient of a table lookup: for each of ``size`` rows, the sum of the vectors that came from it."""
-    width = vectors.shape[-1]
-    table = np.zeros((size, width), vectors.dtype)
-    cells = np.arange(table.size).reshape(table.shape).take(rows.ravel(), axis=0)
-    np.add.at(table.ravel(), cells.ravel(), vectors.ravel())
+    table = np.zeros((size, vectors.shape[-1]), vectors.dtype)
+    # The cost lies in the indexing, and a complex number carries two neighbouring cells under one index.
+    packed = table if table.shape[1] % 2 else table.view(np.result_type(table, np.complex64))
+    cells = np.arange(packed.size).reshape(packed.shape).take(rows.ravel(), axis=0)
+    np.add.at(packed.ravel(), cells.ravel(), vectors.ravel().view(packed.dtype))
     return table
 
 

@@ -24,7 +24,7 @@ from deedbook.llm.vocabulary import Vocabulary
 from deedbook.sources.scratch import materialize
 
 _RARE, _SYMBOLS = BOUNDARY + 1, 4096
-_WARM_UP_STEPS = 500
+_WARM_UP_STEPS = 1000
 # Parameters are averaged as whole multiples of this, so that the order of adding doesn't matter.
 _RESOLUTION = 2.0**-24
 
@@ -125,5 +125,5 @@ def _train(
 
     dealt = docs.select(F.pmod(F.xxhash64("ids", "key"), replicas).alias("replica"), "ids")
     first_share = dealt.where(F.col("replica") == dealt.agg(F.min("replica")).scalar())
-    warm = averaged(model, first_share, batch=256, rate=0.08, steps=_WARM_UP_STEPS)
-    return averaged(warm, dealt, batch=2048, rate=0.04)
+    warm = averaged(model, first_share, batch=256, rate=0.12, steps=_WARM_UP_STEPS)
+    return averaged(warm, dealt, batch=1536, rate=0.06)

@@ -70,3 +70,10 @@ def test_the_subwords_of_a_symbol_share_its_whole_probability():
 def test_the_jobs_baseline_equals_its_sql(spark, sample):
     expected = run_corpus_sql(sample, definition("word_frequency_scores"))
     assert_same_rows(records(language_model_scores(spark, sample).drop("score")), expected)
+
+
+@pytest.mark.usefixtures("vocabulary")
+def test_the_model_predicts_held_out_texts_better_than_word_frequencies(spark, large_sample):
+    held_out = language_model_scores(spark, large_sample).where("held_out")
+    by_model, by_frequencies = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert by_model > by_frequencies

@@ -6,6 +6,7 @@ import pytest
 
 from deedbook.llm.attention import BOUNDARY, STRIDE, WINDOW, AttentionModel, Windows
 from deedbook.llm.gru import PADDING, BidirectionalGru
+from deedbook.llm.learning import sum_by_row
 from deedbook.llm.ragged import Ragged
 
 
@@ -36,6 +37,14 @@ def attention():
     return in_doubles(AttentionModel.untrained(np.arange(1, 7)))
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+@pytest.mark.parametrize("width", [1, 3, 4])
+def test_vectors_are_summed_by_their_rows(width, dtype):
+    rng = np.random.default_rng(5)
+    rows, vectors = rng.integers(0, 6, (5, 9)), rng.integers(-9, 9, (9, 5, width)).astype(dtype).swapaxes(0, 1)
+    assert sum_by_row(rows, vectors, 7).tolist() == [vectors[rows == row].sum(axis=0).tolist() for row in range(7)]
+
+
 def test_backpropagation_through_time(gru):
     windows, labels = np.random.default_rng(3).integers(0, 6, (9, 5)), np.array([0, 1, 2, 1, 0])
     windows[4:, 2] = PADDING
