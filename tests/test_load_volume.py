@@ -47,3 +47,11 @@ def test_tables_and_intermediate_results_are_written_compactly(spark):
         (path,) = (Path(file.removeprefix("file://")) for file in written.inputFiles())
         assert path.stat().st_size < 10_000
         assert pq.read_table(path)["id"].to_pylist() == list(range(100_000))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_shuffles_only_the_columns_that_it_was_given(spark, written_plans):
+    rows = frame(spark, "a int, key int", [(1, 1), (2, None), (3, 3)])
+    found = materialize(joins.lookup(rows, frame(spark, "b int, key int", [(8, 1), (9, None)]), "key", "left"))
+    assert shuffled_columns(written_plans()) == [{"key", "a"}, {"_their_key", "b"}]
+    assert tuples(found.orderBy("a")) == [(1, 1, 8), (None, 2, None), (3, 3, None)]
