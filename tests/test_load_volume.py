@@ -49,6 +49,28 @@ def test_tables_and_intermediate_results_are_written_compactly(spark):
         assert pq.read_table(path)["id"].to_pylist() == list(range(100_000))
 
 
+@pytest.mark.usefixtures("short_ranges")
+def test_a_second_delivery_is_staged_and_numbered_without_shuffling_single_rows(spark, written_plans):
+    first = load_of(spark, [feed_line(n, sqft="1") for n in range(60, 0, -2)])
+    first["staging_raw_data"]
+    resent = [feed_line(n, raw_id=str(n % 20 + 30), sqft=str(n)) for n in range(40)]
+    numbered = load_of(spark, resent, first.target)["numbered"]
+    latest = dict.fromkeys(range(2, 61, 2), 1) | {n + 30: n + 20 for n in range(20)}
+    expected = [(row_no, *row) for row_no, row in enumerate(sorted(latest.items()), 1)]
+    assert sorted(tuples(numbered, "row_no", "raw_id", "sqft")) == expected
+    assert len(first.target["staging_raw_data"].inputFiles()) > 3
+    assert not any("property_address" in columns for columns in shuffled_columns(written_plans()))
+
+
+def test_a_table_counts_as_clustered_only_until_it_is_written_to(spark):
+    store = Warehouse(spark)
+    store.replace_clustered("ids", spark.range(5), "id")
+    store.commit()
+    assert Warehouse(spark, store.root).clustered_by("ids") == "id"
+    store.upsert("ids", spark.range(2, 3), "id")
+    assert store.clustered_by("ids") is None
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_shuffles_only_the_columns_that_it_was_given(spark, written_plans):
     rows = frame(spark, "a int, key int", [(1, 1), (2, None), (3, 3)])
