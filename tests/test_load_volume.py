@@ -77,3 +77,11 @@ def test_a_lookup_shuffles_only_the_columns_that_it_was_given(spark, written_pla
     found = materialize(joins.lookup(rows, frame(spark, "b int, key int", [(8, 1), (9, None)]), "key", "left"))
     assert shuffled_columns(written_plans()) == [{"key", "a"}, {"_their_key", "b"}]
     assert tuples(found.orderBy("a")) == [(1, 1, 8), (None, 2, None), (3, 3, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_possible_matches_are_found_without_shuffling_the_rows(spark, written_plans):
+    rows = spark.range(-50_000, 50_000).withColumn("text", F.sha1(F.col("id").cast("string")))
+    kept = {key for (key,) in tuples(materialize(joins.possible_matches(rows, spark.range(-500, 500), "id")), "id")}
+    assert kept >= set(range(-500, 500)) and len(kept) < 1100
+    assert not any("text" in columns for columns in shuffled_columns(written_plans()))
