@@ -85,3 +85,9 @@ def test_possible_matches_are_found_without_shuffling_the_rows(spark, written_pl
     kept = {key for (key,) in tuples(materialize(joins.possible_matches(rows, spark.range(-500, 500), "id")), "id")}
     assert kept >= set(range(-500, 500)) and len(kept) < 1100
     assert not any("text" in columns for columns in shuffled_columns(written_plans()))
+
+
+def test_each_client_is_sighted_once_with_their_first_known_agent(spark):
+    unknown = {"agent_email": "far@example.com", "city_name": "Elsewhere", "office_name": "Far"}
+    load = load_of(spark, [feed_line(1, **unknown), feed_line(2), feed_line(3, agent_email="kai@example.com")])
+    assert tuples(load["client_sightings"], "raw_id") == [(2,)]
