@@ -91,3 +91,10 @@ def test_each_client_is_sighted_once_with_their_first_known_agent(spark):
     unknown = {"agent_email": "far@example.com", "city_name": "Elsewhere", "office_name": "Far"}
     load = load_of(spark, [feed_line(1, **unknown), feed_line(2), feed_line(3, agent_email="kai@example.com")])
     assert tuples(load["client_sightings"], "raw_id") == [(2,)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_records_are_shuffled_without_the_values_that_follow_from_their_row_number(spark, written_plans):
+    listed = load_of(spark, [feed_line(1), feed_line(2)])["listing_records"]
+    assert sorted(tuples(listed, "arrival", "turnout")) == [(1, 4), (2, 5)]
+    assert not {"turnout", "closing_date", "commission"} & set().union(*shuffled_columns(written_plans()))
