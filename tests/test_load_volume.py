@@ -87,6 +87,20 @@ def test_possible_matches_are_found_without_shuffling_the_rows(spark, written_pl
     assert not any("text" in columns for columns in shuffled_columns(written_plans()))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lists_of_members_merge_like_single_rows_and_a_hot_group_is_spread(spark):
+    lists = spark.range(40_000).selectExpr(
+        "id * 3 + 1 AS at", "if(id % 4 > 0, 0, id % 1000) AS house", "array(id, id + 4000, id) AS client"
+    )
+    single = lists.selectExpr("*", "posexplode(client)").selectExpr("at + pos AS at", "house", "col AS client")
+    stored = frame(spark, "house bigint, client bigint", [(0, 1), (0, 1), (4, 4), (4, None), (None, 8), (-1, 8)])
+    added = merge.absent_members(stored, lists, ["house", "client"], "at").withColumn("task", F.spark_partition_id())
+    rows = tuples(added)
+    expected = tuples(merge.absent_rows(stored, single, ["house", "client"], "at"), *lists.columns)
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    assert len({task for _, house, _, task in rows if house == 0}) == spark.sparkContext.defaultParallelism
+
+
 def test_each_client_is_sighted_once_with_their_first_known_agent(spark):
     unknown = {"agent_email": "far@example.com", "city_name": "Elsewhere", "office_name": "Far"}
     load = load_of(spark, [feed_line(1, **unknown), feed_line(2), feed_line(3, agent_email="kai@example.com")])
