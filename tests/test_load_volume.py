@@ -112,3 +112,9 @@ def test_records_are_shuffled_without_the_values_that_follow_from_their_row_numb
     listed = load_of(spark, [feed_line(1), feed_line(2)])["listing_records"]
     assert sorted(tuples(listed, "arrival", "turnout")) == [(1, 4), (2, 5)]
     assert not {"turnout", "closing_date", "commission"} & set().union(*shuffled_columns(written_plans()))
+
+
+def test_new_ids_are_given_after_the_shuffle(spark, written_plans):
+    homes = load_of(spark, [feed_line(1), feed_line(2), feed_line(3, property_address="3 Cedar Ln")])["properties"]
+    assert sorted(tuples(homes, "property_id")) == [(1,), (3,)]
+    assert "min_by(property_id" not in written_plans()
