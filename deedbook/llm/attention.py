@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from deedbook.llm.learning import Adam, Parameters, sum_by_row
+from deedbook.llm.learning import Adam, Parameters, RowSums
 from deedbook.llm.ragged import Ragged, offsets_of, ranges
 
 BOUNDARY = 0
@@ -14,7 +14,8 @@ BOUNDARY = 0
 WINDOW, STRIDE = 20, 16
 # For the same work, more components predict better than wider embeddings.
 _WIDTH, _COMPONENTS = 4, 32
-_SCORED_AT_ONCE = 512
+# So many windows are computed together, which keeps their arrays in the processor's cache.
+_AT_ONCE = 256
 # How many places each symbol of a window lies before each predicting one; the mask hides those after it.
 _DISTANCES = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _VISIBLE = _DISTANCES >= 0
@@ -45,19 +46,18 @@ class Windows:
         return len(self.owners)
 
 
-class _Pass(NamedTuple):
+class _Attended(NamedTuple):
+    """``features`` has a row per prediction: the symbol's ``own`` embedding, then its ``context``."""
+
     embedded: np.ndarray
     own: np.ndarray
     queries: np.ndarray
-    affinity_slopes: np.ndarray
+    affinities: np.ndarray
+    squares: np.ndarray
     attention: np.ndarray
     inverse_totals: np.ndarray
     context: np.ndarray
-    gate_slopes: np.ndarray
-    gate_totals: np.ndarray
-    likelihoods: np.ndarray
-    joint: np.ndarray
-    joint_totals: np.ndarray
+    features: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -105,85 +105,119 @@ class AttentionModel:
 
     def log10_probabilities(self, sequences: Ragged) -> np.ndarray:
         """Of each whole sequence, followed by its end."""
-        windows, components = Windows.over(sequences), self._components()
+        windows, components, mixing = Windows.over(sequences), self._components(), self._mixing()
+        offsets, floors = self._offsets(), _TINY * _totals(components)
         by_window = np.empty(len(windows))
-        for start in range(0, len(windows), _SCORED_AT_ONCE):
-            batch = slice(start, start + _SCORED_AT_ONCE)
-            done = self._forward(windows.symbols[batch], components)
-            logs = np.log10(done.joint_totals / done.gate_totals).reshape(-1, STRIDE)
-            by_window[batch] = np.einsum("ij,ij->i", logs, windows.predicted[batch])
+        for start in range(0, len(windows), _AT_ONCE):
+            part = slice(start, start + _AT_ONCE)
+            read = windows.symbols[part].astype(np.intp)
+            following = read[:, -STRIDE:].ravel()
+            gates = _bases(self._attend(read[:, :-1], offsets).features @ mixing, 1)
+            gates *= gates
+            gates *= gates
+            gate_totals = _totals(gates) + _COMPONENTS * _TINY
+            gates *= components.take(following, axis=0)
+            logs = np.log10((_totals(gates) + floors.take(following)) / gate_totals).reshape(-1, STRIDE)
+            by_window[part] = np.einsum("ij,ij->i", logs, windows.predicted[part])
         return np.bincount(windows.owners, by_window, len(sequences)).astype(np.float64)
 
     def gradients(self, symbols: np.ndarray, predicted: np.ndarray) -> Parameters:
         """Of the mean log loss over the predicted symbols."""
-        weights, components = self.parameters, self._components()
-        done = self._forward(symbols, components)
-        shares = predicted.ravel().astype(components.dtype) / int(predicted.sum())
-        of_joint = np.repeat(shares / done.joint_totals, _COMPONENTS).reshape(done.joint.shape)
-        credit = sum_by_row(symbols[:, -STRIDE:], np.multiply(done.joint, of_joint, out=done.joint), len(components))
-        of_joint *= done.likelihoods
-        of_gates = np.subtract((shares / done.gate_totals)[:, None], of_joint, out=of_joint)
-        of_gates *= done.gate_slopes
-
-        of_context = of_gates @ (4 * weights["context"].T) * done.inverse_totals
-        of_sums = of_context.reshape(done.queries.shape)
-        of_affinities = of_sums @ done.embedded.swapaxes(1, 2)
-        of_affinities -= _totals(of_context * done.context).reshape(-1, STRIDE, 1)
-        of_affinities *= done.affinity_slopes
-        of_affinities *= 4
-        of_queries = (of_affinities @ done.embedded).reshape(done.own.shape)
-        of_embedded = done.attention.swapaxes(1, 2) @ of_sums
-        of_embedded += of_affinities.swapaxes(1, 2) @ done.queries
-        of_own = of_gates @ (4 * weights["own"].T) + of_queries @ weights["query"].T
-        of_embedded[:, -STRIDE:] += of_own.reshape(done.queries.shape)
-        of_distances = np.bincount(_DISTANCES[_VISIBLE], of_affinities.sum(axis=0)[_VISIBLE])
+        weights, components, mixing, offsets = self.parameters, self._components(), self._mixing(), self._offsets()
+        shares = predicted.astype(components.dtype) / int(predicted.sum())
+        credit, of_embedding = RowSums(*components.shape, shares.dtype), RowSums(len(components), _WIDTH, shares.dtype)
+        of_mixing, of_query, of_offsets = 0, 0, 0
+        for start in range(0, len(symbols), _AT_ONCE):
+            part = slice(start, start + _AT_ONCE)
+            read = symbols[part].astype(np.intp)
+            done, following = self._attend(read[:, :-1], offsets), read[:, -STRIDE:].ravel()
+            gates = _bases(done.features @ mixing, 1)
+            slopes = gates * gates
+            slopes *= gates
+            gates *= slopes
+            gates += _TINY
+
+            gate_totals, of_gates = _totals(gates), components.take(following, axis=0)
+            joint = np.multiply(gates, of_gates, out=gates)
+            of_joint = _across(shares[part].ravel() / _totals(joint), joint)
+            joint *= of_joint
+            credit.add(following, joint)
+            of_gates *= of_joint
+            np.subtract(_across(shares[part].ravel() / gate_totals, joint), of_gates, out=of_gates)
+            of_gates *= slopes
+            of_mixing += 4 * (of_gates.T @ done.features).T
+            of_own, of_context = _halves(of_gates @ (4 * mixing.T))
+
+            of_context *= done.inverse_totals
+            of_sums = of_context.reshape(done.queries.shape)
+            of_affinities = (4 * of_sums) @ done.embedded.swapaxes(1, 2)
+            of_affinities -= _across(4 * _totals(of_context * done.context), of_affinities)
+            of_affinities *= done.squares
+            of_affinities *= done.affinities
+            of_queries = (of_affinities @ done.embedded).reshape(done.own.shape)
+            of_embedded = done.attention.swapaxes(1, 2) @ of_sums
+            of_embedded += of_affinities.swapaxes(1, 2) @ done.queries
+            of_own += of_queries @ weights["query"].T
+            of_embedded[:, -STRIDE:] += of_own.reshape(done.queries.shape)
+            of_embedding.add(read[:, :-1], of_embedded)
+            of_query += done.own.T @ of_queries
+            of_offsets += _totals(of_affinities.reshape(len(read), -1).T)
         return {
-            "embedding": sum_by_row(symbols[:, :-1], of_embedded, len(components)),
-            "query": done.own.T @ of_queries,
-            "distance": of_distances.astype(components.dtype),
-            "own": 4 * (done.own.T @ of_gates),
-            "context": 4 * (done.context.T @ of_gates),
-            "components": np.ascontiguousarray((components * credit.sum(axis=0) - credit).T),
+            "embedding": of_embedding.table,
+            "query": of_query,
+            "distance": np.bincount(_DISTANCES[_VISIBLE], of_offsets[_VISIBLE.ravel()]).astype(components.dtype),
+            "own": of_mixing[:_WIDTH],
+            "context": of_mixing[_WIDTH:],
+            "components": np.ascontiguousarray((components * _totals(credit.table.T) - credit.table).T),
         }
 
     def _components(self) -> np.ndarray:
         """An array of (symbol, component) in which each component sums to one."""
         logits = self.parameters["components"]
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True)) + 1e-12
-        return np.ascontiguousarray((odds / odds.sum(axis=1, keepdims=True)).T)
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        odds += 1e-12
+        return odds.T @ np.diag(1 / odds.sum(axis=1))
+
+    def _mixing(self) -> np.ndarray:
+        """What each feature adds to the base of each component's gate."""
+        return np.concatenate([self.parameters["own"], self.parameters["context"]])
+
+    def _offsets(self) -> np.ndarray:
+        """What their distance adds to the affinity of two places in a window."""
+        return np.where(_VISIBLE, self.parameters["distance"][_DISTANCES], -np.inf)
 
-    def _forward(self, symbols: np.ndarray, components: np.ndarray) -> _Pass:
-        weights = self.parameters
-        embedded = weights["embedding"].take(symbols[:, :-1], axis=0)
+    def _attend(self, symbols: np.ndarray, offsets: np.ndarray) -> _Attended:
+        embedded = self.parameters["embedding"].take(symbols, axis=0)
         own = embedded[:, -STRIDE:].reshape(-1, _WIDTH)
-        queries = (own @ weights["query"]).reshape(-1, STRIDE, _WIDTH)
-        affinities = queries @ embedded.swapaxes(1, 2)
-        affinities += np.where(_VISIBLE, weights["distance"][_DISTANCES], -np.inf)
-        attention, affinity_slopes = _steep(affinities)
-        inverse_totals = np.repeat(1 / (_totals(attention) + _TINY), _WIDTH).reshape(own.shape)
+        queries = (own @ self.parameters["query"]).reshape(-1, STRIDE, _WIDTH)
+        affinities = _bases(queries @ embedded.swapaxes(1, 2), offsets)
+        squares = affinities * affinities
+        attention = squares * squares
+        inverse_totals = _across(1 / (_totals(attention) + _TINY), own)
         context = (attention @ embedded).reshape(own.shape)
         context *= inverse_totals
+        features = np.concatenate([_as_items(own), _as_items(context)], axis=1).view(own.dtype)
+        return _Attended(embedded, own, queries, affinities, squares, attention, inverse_totals, context, features)
+
+
+def _bases(values: np.ndarray, offsets: np.ndarray | int) -> np.ndarray:
+    """The positive part of the sum, in place. (1 + x/4)^4 stands in for softmax's far slower exp(x)."""
+    values += offsets
+    return values.clip(0, np.inf, out=values)
+
+
+def _across(of_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each row's value in all its cells. On short rows this is faster than broadcasting."""
+    return of_rows.repeat(rows.shape[-1]).reshape(rows.shape)
+
+
+def _as_items(vectors: np.ndarray) -> np.ndarray:
+    """A view in which each embedding is one item, and so is copied in one move."""
+    return vectors.view(f"V{_WIDTH * vectors.itemsize}")
+
 
-        activations = own @ weights["own"]
-        activations += context @ weights["context"]
-        activations += 1
-        gates, gate_slopes = _steep(activations)
-        gates += _TINY
-        likelihoods = components.take(symbols[:, -STRIDE:].ravel(), axis=0)
-        joint = gates * likelihoods
-        return _Pass(
-            *(embedded, own, queries, affinity_slopes, attention, inverse_totals, context),
-            *(gate_slopes, _totals(gates), likelihoods, joint, _totals(joint)),
-        )
-
-
-def _steep(bases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fourth and third power of the positive part: (1 + x/4)^4 stands in for softmax's far slower exp(x)."""
-    bases.clip(0, np.inf, out=bases)
-    cubes = bases * bases
-    cubes *= bases
-    bases *= cubes
-    return bases, cubes
+def _halves(features: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(_as_items(features).T).view(features.dtype).reshape(2, -1, _WIDTH)
 
 
 def _totals(rows: np.ndarray) -> np.ndarray:

@@ -53,14 +53,25 @@ def _block_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"block": pa.array(list(blocks), pa.int32()), "cells": cells})
 
 
+class RowSums:
+    """A ``table`` of zeros, to whose rows vectors are added batch by batch."""
+
+    def __init__(self, size: int, width: int, dtype: np.dtype):
+        self.table = np.zeros((size, width), dtype)
+        # The cost lies in the indexing, and a complex number carries two neighbouring cells under one index.
+        self._packed = self.table if width % 2 else self.table.view(np.result_type(dtype, np.complex64))
+        self._cells = np.arange(self._packed.size).reshape(self._packed.shape)
+
+    def add(self, rows: np.ndarray, vectors: np.ndarray) -> None:
+        cells = self._cells.take(rows.ravel(), axis=0)
+        np.add.at(self._packed.ravel(), cells.ravel(), vectors.ravel().view(self._packed.dtype))
+
+
 def sum_by_row(rows: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
     """The gradient of a table lookup: for each of ``size`` rows, the sum of the vectors that came from it."""
-    table = np.zeros((size, vectors.shape[-1]), vectors.dtype)
-    # The cost lies in the indexing, and a complex number carries two neighbouring cells under one index.
-    packed = table if table.shape[1] % 2 else table.view(np.result_type(table, np.complex64))
-    cells = np.arange(packed.size).reshape(packed.shape).take(rows.ravel(), axis=0)
-    np.add.at(packed.ravel(), cells.ravel(), vectors.ravel().view(packed.dtype))
-    return table
+    sums = RowSums(size, vectors.shape[-1], vectors.dtype)
+    sums.add(rows, vectors)
+    return sums.table
 
 
 class Adam:

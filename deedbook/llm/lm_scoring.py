@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deedbook.llm.attention import BOUNDARY, AttentionModel, Windows
 from deedbook.llm.learning import TABLE_BLOCKS, sum_tables, table_blocks
 from deedbook.llm.ragged import Ragged
-from deedbook.llm.texts import per_text, struct_of, whole_text
+from deedbook.llm.texts import per_text, row_slices, struct_of, whole_text
 from deedbook.llm.unigrams import PARTIAL_SCORE, WordCounts, folded_words
 from deedbook.llm.vocabulary import Vocabulary
 from deedbook.sources.scratch import materialize
@@ -80,11 +80,21 @@ def score_documents(
     counts = WordCounts.gather(rows.where("NOT held_out"), max_frequent_words)
     frequent, id_type = counts.frequent, np.min_scalar_type(vocabulary.size)
 
+    def encode(words: pa.Array) -> pa.Array:
+        subwords = vocabulary.encode(pc.utf8_replace_slice(words, 0, 0, " "))
+        return subwords.holding(subwords.values.astype(id_type)).to_lists()
+
+    # The frequent words occur in most slices, so they are encoded once for all.
+    frequent_ids = [encode(frequent.words[part]) for part in row_slices(frequent.words)]
+
     def read(texts: pa.Array) -> pa.Array:
         words = folded_words(texts)
-        subwords = vocabulary.encode(pc.utf8_replace_slice(words.distinct, 0, 0, " "))
-        ids = words.numbers.expand(subwords.holding(subwords.values.astype(id_type)))
-        return struct_of(**frequent.partial_scores(words), ids=ids.to_bytes())
+        places = frequent.places_of(words)
+        is_rare = places < 0
+        subwords = pa.concat_arrays([*frequent_ids, encode(words.distinct.filter(is_rare))])
+        entries = np.where(is_rare, len(frequent.words) + np.cumsum(is_rare) - 1, places)
+        ids = words.numbers.expand(Ragged.from_lists(subwords.take(entries)))
+        return struct_of(**frequent.partial_scores(words, places), ids=ids.to_bytes())
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

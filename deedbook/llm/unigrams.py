@@ -35,9 +35,12 @@ class FrequentWords:
     counts: np.ndarray
     ends: int
 
-    def partial_scores(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
+    def places_of(self, words: Words) -> np.ndarray:
+        """Where each distinct word stands among the frequent ones; -1 for the others."""
+        return pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
+
+    def partial_scores(self, words: Words, places: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """The columns of ``PARTIAL_SCORE``: sums that take all other words as unknown, and a list of those."""
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
         counts = np.append(self.counts, 0)[places]
         rare = words.numbers.where((counts == 0)[words.numbers.values])
         log_counts = words.as_values(np.log10(counts + _SMOOTHING)).sums()

@@ -1,5 +1,7 @@
 """The hand-written gradients against finite differences, and what the networks may see."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -94,3 +96,17 @@ def test_attention_learns_what_lies_three_symbols_back():
 
     model = AttentionModel.untrained(np.ones(5)).trained(Windows.over(periodic(1)), batch=64, rate=0.05, steps=400)
     assert model.log10_probabilities(periodic(2)).mean() > 0.25 * 60 * np.log10(1 / 4)
+
+
+def test_a_large_batch_has_the_gradients_of_its_parts_and_takes_little_more_memory(attention):
+    symbols, predicted = np.random.default_rng(6).integers(0, 6, (300, WINDOW + 1)), np.ones((300, STRIDE), bool)
+    gradients, peaks = [], []
+    for copies in (1, 10):
+        batch = np.tile(symbols, (copies, 1)), np.tile(predicted, (copies, 1))
+        tracemalloc.start()
+        gradients.append(attention.gradients(*batch))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 3 * peaks[0]
+    for name, gradient in gradients[0].items():
+        assert gradients[1][name] == pytest.approx(gradient), name
