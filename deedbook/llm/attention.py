@@ -47,17 +47,13 @@ class Windows:
 
 
 class _Attended(NamedTuple):
-    """``features`` has a row per prediction: the symbol's ``own`` embedding, then its ``context``."""
-
     embedded: np.ndarray
     own: np.ndarray
     queries: np.ndarray
-    affinities: np.ndarray
-    squares: np.ndarray
+    affinity_slopes: np.ndarray
     attention: np.ndarray
     inverse_totals: np.ndarray
     context: np.ndarray
-    features: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -105,37 +101,32 @@ class AttentionModel:
 
     def log10_probabilities(self, sequences: Ragged) -> np.ndarray:
         """Of each whole sequence, followed by its end."""
-        windows, components, mixing = Windows.over(sequences), self._components(), self._mixing()
-        offsets, floors = self._offsets(), _TINY * _totals(components)
+        windows, components, offsets = Windows.over(sequences), self._components(), self._offsets()
         by_window = np.empty(len(windows))
         for start in range(0, len(windows), _AT_ONCE):
             part = slice(start, start + _AT_ONCE)
             read = windows.symbols[part].astype(np.intp)
             following = read[:, -STRIDE:].ravel()
-            gates = _bases(self._attend(read[:, :-1], offsets).features @ mixing, 1)
-            gates *= gates
-            gates *= gates
-            gate_totals = _totals(gates) + _COMPONENTS * _TINY
+            gates = self._gates(self._attend(read[:, :-1], offsets))[0]
+            gate_totals = _totals(gates)
             gates *= components.take(following, axis=0)
-            logs = np.log10((_totals(gates) + floors.take(following)) / gate_totals).reshape(-1, STRIDE)
+            logs = np.log10(_totals(gates) / gate_totals).reshape(-1, STRIDE)
             by_window[part] = np.einsum("ij,ij->i", logs, windows.predicted[part])
         return np.bincount(windows.owners, by_window, len(sequences)).astype(np.float64)
 
     def gradients(self, symbols: np.ndarray, predicted: np.ndarray) -> Parameters:
         """Of the mean log loss over the predicted symbols."""
-        weights, components, mixing, offsets = self.parameters, self._components(), self._mixing(), self._offsets()
+        weights, components, offsets = self.parameters, self._components(), self._offsets()
         shares = predicted.astype(components.dtype) / int(predicted.sum())
         credit, of_embedding = RowSums(*components.shape, shares.dtype), RowSums(len(components), _WIDTH, shares.dtype)
-        of_mixing, of_query, of_offsets = 0, 0, 0
+        # Training magnifies rounding, so every sum over the batch is taken in an order that the parts don't change.
+        own, context, all_of_queries = np.empty((3, shares.size, _WIDTH), shares.dtype)
+        all_of_gates, of_offsets = np.empty((shares.size, _COMPONENTS), shares.dtype), 0
         for start in range(0, len(symbols), _AT_ONCE):
-            part = slice(start, start + _AT_ONCE)
+            part, rows = slice(start, start + _AT_ONCE), slice(start * STRIDE, (start + _AT_ONCE) * STRIDE)
             read = symbols[part].astype(np.intp)
             done, following = self._attend(read[:, :-1], offsets), read[:, -STRIDE:].ravel()
-            gates = _bases(done.features @ mixing, 1)
-            slopes = gates * gates
-            slopes *= gates
-            gates *= slopes
-            gates += _TINY
+            gates, slopes = self._gates(done)
 
             gate_totals, of_gates = _totals(gates), components.take(following, axis=0)
             joint = np.multiply(gates, of_gates, out=gates)
@@ -144,43 +135,37 @@ class AttentionModel:
             credit.add(following, joint)
             of_gates *= of_joint
             np.subtract(_across(shares[part].ravel() / gate_totals, joint), of_gates, out=of_gates)
-            of_gates *= slopes
-            of_mixing += 4 * (of_gates.T @ done.features).T
-            of_own, of_context = _halves(of_gates @ (4 * mixing.T))
+            of_gates = np.multiply(of_gates, slopes, out=all_of_gates[rows])
+            of_own, of_context = of_gates @ (4 * weights["own"].T), of_gates @ (4 * weights["context"].T)
 
             of_context *= done.inverse_totals
             of_sums = of_context.reshape(done.queries.shape)
             of_affinities = (4 * of_sums) @ done.embedded.swapaxes(1, 2)
             of_affinities -= _across(4 * _totals(of_context * done.context), of_affinities)
-            of_affinities *= done.squares
-            of_affinities *= done.affinities
+            of_affinities *= done.affinity_slopes
             of_queries = (of_affinities @ done.embedded).reshape(done.own.shape)
             of_embedded = done.attention.swapaxes(1, 2) @ of_sums
             of_embedded += of_affinities.swapaxes(1, 2) @ done.queries
             of_own += of_queries @ weights["query"].T
             of_embedded[:, -STRIDE:] += of_own.reshape(done.queries.shape)
             of_embedding.add(read[:, :-1], of_embedded)
-            of_query += done.own.T @ of_queries
-            of_offsets += _totals(of_affinities.reshape(len(read), -1).T)
+            own[rows], context[rows], all_of_queries[rows] = done.own, done.context, of_queries
+            of_affinities[0] += of_offsets
+            of_offsets = of_affinities.sum(axis=0)
         return {
             "embedding": of_embedding.table,
-            "query": of_query,
-            "distance": np.bincount(_DISTANCES[_VISIBLE], of_offsets[_VISIBLE.ravel()]).astype(components.dtype),
-            "own": of_mixing[:_WIDTH],
-            "context": of_mixing[_WIDTH:],
-            "components": np.ascontiguousarray((components * _totals(credit.table.T) - credit.table).T),
+            "query": own.T @ all_of_queries,
+            "distance": np.bincount(_DISTANCES[_VISIBLE], of_offsets[_VISIBLE]).astype(components.dtype),
+            "own": 4 * (own.T @ all_of_gates),
+            "context": 4 * (context.T @ all_of_gates),
+            "components": np.ascontiguousarray((components * credit.table.sum(axis=0) - credit.table).T),
         }
 
     def _components(self) -> np.ndarray:
         """An array of (symbol, component) in which each component sums to one."""
         logits = self.parameters["components"]
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        odds += 1e-12
-        return odds.T @ np.diag(1 / odds.sum(axis=1))
-
-    def _mixing(self) -> np.ndarray:
-        """What each feature adds to the base of each component's gate."""
-        return np.concatenate([self.parameters["own"], self.parameters["context"]])
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True)) + 1e-12
+        return np.ascontiguousarray((odds / odds.sum(axis=1, keepdims=True)).T)
 
     def _offsets(self) -> np.ndarray:
         """What their distance adds to the affinity of two places in a window."""
@@ -190,20 +175,31 @@ class AttentionModel:
         embedded = self.parameters["embedding"].take(symbols, axis=0)
         own = embedded[:, -STRIDE:].reshape(-1, _WIDTH)
         queries = (own @ self.parameters["query"]).reshape(-1, STRIDE, _WIDTH)
-        affinities = _bases(queries @ embedded.swapaxes(1, 2), offsets)
-        squares = affinities * affinities
-        attention = squares * squares
+        affinities = queries @ embedded.swapaxes(1, 2)
+        affinities += offsets
+        attention, affinity_slopes = _steep(affinities)
         inverse_totals = _across(1 / (_totals(attention) + _TINY), own)
         context = (attention @ embedded).reshape(own.shape)
         context *= inverse_totals
-        features = np.concatenate([_as_items(own), _as_items(context)], axis=1).view(own.dtype)
-        return _Attended(embedded, own, queries, affinities, squares, attention, inverse_totals, context, features)
+        return _Attended(embedded, own, queries, affinity_slopes, attention, inverse_totals, context)
+
+    def _gates(self, attended: _Attended) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each component in each prediction, and its slope."""
+        activations = attended.own @ self.parameters["own"]
+        activations += attended.context @ self.parameters["context"]
+        activations += 1
+        gates, slopes = _steep(activations)
+        gates += _TINY
+        return gates, slopes
 
 
-def _bases(values: np.ndarray, offsets: np.ndarray | int) -> np.ndarray:
-    """The positive part of the sum, in place. (1 + x/4)^4 stands in for softmax's far slower exp(x)."""
-    values += offsets
-    return values.clip(0, np.inf, out=values)
+def _steep(bases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fourth and third power of the positive part: (1 + x/4)^4 stands in for softmax's far slower exp(x)."""
+    bases.clip(0, np.inf, out=bases)
+    cubes = bases * bases
+    cubes *= bases
+    bases *= cubes
+    return bases, cubes
 
 
 def _across(of_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -211,14 +207,5 @@ def _across(of_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return of_rows.repeat(rows.shape[-1]).reshape(rows.shape)
 
 
-def _as_items(vectors: np.ndarray) -> np.ndarray:
-    """A view in which each embedding is one item, and so is copied in one move."""
-    return vectors.view(f"V{_WIDTH * vectors.itemsize}")
-
-
-def _halves(features: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(_as_items(features).T).view(features.dtype).reshape(2, -1, _WIDTH)
-
-
 def _totals(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, rows.shape[-1]) @ np.ones(rows.shape[-1], rows.dtype)
