@@ -49,6 +49,24 @@ def test_tables_and_intermediate_results_are_written_compactly(spark):
         assert pq.read_table(path)["id"].to_pylist() == list(range(100_000))
 
 
+def test_csv_lines_are_followed_without_shuffling_their_text(spark, tmp_path, written_plans):
+    (tmp_path / "feed.csv").write_text('a,b\n1,"two\nlines"\n')
+    read = read_csv_records(spark, str(tmp_path))
+    shuffles = shuffled_columns(written_plans())
+    assert shuffles and not any("text" in columns for columns in shuffles)
+    assert sorted(tuples(read.records, "number", "cells")) == [(0, ["a", "b"]), (1, ["1", '"two\nlines"'])]
+
+
+@pytest.mark.usefixtures("short_ranges")
+def test_compressed_deliveries_read_back_in_order(spark, tmp_path, written_plans):
+    lines = [feed_line(n * 7 % 40) for n in range(41)]
+    write_feed_csv(source_of(spark, deal_feed=lines)["deal_feed"], str(tmp_path / "out"), compression="gzip")
+    assert shuffled_columns(written_plans()) == [{"range", "rows"}]
+    assert len(list(tmp_path.glob("out/*/*.csv.gz"))) > 3
+    read = read_feed_csv(spark, str(tmp_path / "out")).orderBy("line_id")
+    assert tuples(read, "raw_id") == [(str(n),) for n in [0, *range(40)]]
+
+
 @pytest.mark.usefixtures("short_ranges")
 def test_a_second_delivery_is_staged_and_numbered_without_shuffling_single_rows(spark, written_plans):
     first = load_of(spark, [feed_line(n, sqft="1") for n in range(60, 0, -2)])
