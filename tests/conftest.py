@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from deedbook.operators.buckets import Buckets
 from deedbook.operators.windows import MAX_GROUP_SETTING
 from deedbook.session import build_session
 from tests import awkward
@@ -72,6 +73,21 @@ def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def written_plans(spark, capsys, monkeypatch):
+    """Gives the plans of what has been written since it was last asked."""
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain("formatted") or write(rows)))
+    return lambda: capsys.readouterr().out
+
+
+@pytest.fixture
+def three_buckets(monkeypatch):
+    """Keep even a few rows in buckets, as large tables are."""
+    monkeypatch.setattr(Buckets, "holding", lambda spark, rows, narrow=False: Buckets(3))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the paths of large data: many partitions, no broadcasts, windows cut in pieces."""

@@ -14,7 +14,7 @@ from deedbook.operators.constraints import violation_counts
 from deedbook.plans.directory import load_school_directory
 from deedbook.plans.facts import REFRESHED
 from deedbook.plans.history import History
-from deedbook.plans.load import create_warehouse, load_feed
+from deedbook.plans.load import Load, create_warehouse, load_feed
 from deedbook.plans.lookups import set_code
 from deedbook.plans.preview import preview_load_changes
 from deedbook.plans.roster import client_roster, with_visitors
@@ -178,6 +178,17 @@ def test_two_runs_equal_loading_record_by_record(two_runs, awkward_tables, tmp_p
         assert reported["expenses"]["amount_total"] == sum(row["amount"] for row in model.tables["expenses"].values())
 
 
+@pytest.mark.usefixtures("three_buckets")
+def test_a_later_run_gives_the_same_tables_in_buckets(spark, two_runs, awkward_tables, tmp_path, monkeypatch):
+    # With fewer cores than buckets, the stored tables are read in passes.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    latest = [line for line in awkward_tables["deal_feed"] if line["delivered_on"] == DELIVERIES[-1]]
+    load = Load(two_runs[0].snapshot(), write_tables(tmp_path, {"deal_feed": latest}))
+    names = [*STAGES["people"], *STAGES["facts"]]
+    for name, rows in zip(names, load.together(*names)):
+        assert sorted(tuples(rows)) == sorted(tuples(two_runs[1][name])), name
+
+
 def test_rows_keep_their_ids_in_a_later_run(two_runs):
     first, second = map(by_natural_key, two_runs[:2])
     for name, rows in first.items():

@@ -1,6 +1,5 @@
 """How much a load shuffles and writes. The people and homes are made up for the tests."""
 
-import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,16 +13,7 @@ from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Warehouse
 from tests.awkward import feed_line
-from tests.support import frame, source_of, tuples
-
-
-@pytest.fixture
-def written_plans(spark, capsys, monkeypatch):
-    """Gives the plans of what has been written since it was last asked."""
-    frame_type = type(spark.range(0))
-    write = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain("formatted") or write(rows)))
-    return lambda: capsys.readouterr().out
+from tests.support import frame, shuffled_columns, source_of, tuples
 
 
 @pytest.fixture
@@ -31,12 +21,6 @@ def short_ranges(monkeypatch):
     monkeypatch.setattr("deedbook.operators.versions._MAX_ROWS_PER_RANGE", 10)
 
 
-def shuffled_columns(plans):
-    """The names of the columns that each shuffle moves."""
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans)
-    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
-
-
 def load_of(spark, lines, warehouse=None):
     return Load(Warehouse(spark) if warehouse is None else warehouse, source_of(spark, deal_feed=lines))
 
