@@ -120,3 +120,11 @@ def test_new_ids_are_given_after_the_shuffle(spark, written_plans):
     homes = load_of(spark, [feed_line(1), feed_line(2), feed_line(3, property_address="3 Cedar Ln")])["properties"]
     assert sorted(tuples(homes, "property_id")) == [(1,), (3,)]
     assert "min_by(property_id" not in written_plans()
+
+
+def test_a_restart_recognizes_its_feed_without_copying_it(spark, written_plans):
+    first, second = feed_line(1), feed_line(2, bedrooms="studio")
+    feeds = [first, second], [second, first], [first, feed_line(2, bedrooms="loft")]
+    sent, resent, other = (load_of(spark, lines).fingerprint() for lines in feeds)
+    assert sent == resent != other and sent.startswith("2 lines")
+    assert written_plans() == ""
