@@ -1,5 +1,6 @@
 """How much a load shuffles and writes. The people and homes are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Warehouse
 from tests.awkward import feed_line
-from tests.support import frame, shuffled_columns, source_of, tuples
+from tests.support import frame, session_settings, shuffled_columns, source_of, tuples
 
 
 @pytest.fixture
@@ -128,3 +129,27 @@ def test_a_restart_recognizes_its_feed_without_copying_it(spark, written_plans):
     sent, resent, other = (load_of(spark, lines).fingerprint() for lines in feeds)
     assert sent == resent != other and sent.startswith("2 lines")
     assert written_plans() == ""
+
+
+def test_gzipped_files_read_like_plain_ones_without_a_copy_of_their_lines(spark, tmp_path, monkeypatch):
+    many = "".join(f"{n},x\r\n" for n in range(1000))
+    texts = {"long": f'\n"a\nb",c\n{many}1,"two\n\nlines"\n\n{many}', "open": 'a,b\n1,2\n3,"x\ny', "empty": ""}
+    copies = []
+
+    def recorded(rows):
+        copies.append(materialize(rows))
+        return copies[-1]
+
+    def read(suffix, pack):
+        (tmp_path / suffix).mkdir()
+        for name, text in texts.items():
+            (tmp_path / suffix / f"{name}.{suffix}").write_bytes(pack(text.encode()))
+        content = read_csv_records(spark, str(tmp_path / suffix))
+        return [sorted(tuples(rows.drop("file", "modified_at"))) for rows in content]
+
+    monkeypatch.setattr("deedbook.sources.csv_records.materialize", recorded)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "502"}):
+        zipped = read("gz", gzip.compress)
+    assert sum(rows.count() for rows in copies) < 20
+    assert zipped[-1] == [(3, True), (2002, False)]
+    assert zipped == read("csv", bytes)
