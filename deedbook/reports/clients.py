@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.labels import full_name
 from deedbook.functions.money import total
 from deedbook.operators.ordering import cut_into_tiles
-from deedbook.reports.deals import with_amounts
+from deedbook.reports.deals import booked_deals
 from deedbook.sources.books import Source, open_books
 
 
@@ -18,7 +18,7 @@ def buyer_value_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """
     books = open_books(spark, source)
     contributions = (
-        with_amounts(books["deals"], books)
+        booked_deals(books)
         .where(F.isnotnull("revenue") & F.isnotnull("expenses"))
         .groupBy(F.col("buyer_client_id").alias("client_id"))
         .agg(F.count("*").alias("total_deals"), total(F.col("revenue") - F.col("expenses")).alias("net_contribution"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from deedbook import policy
 from deedbook.functions.labels import as_map, tier
 from deedbook.functions.money import mean_ratio, percentage, quotient, ratio
+from deedbook.operators.buckets import in_same_buckets, lookup_stored
 from deedbook.operators.joins import lookup
-from deedbook.reports.deals import closed_deals, closed_listings, is_converted
+from deedbook.reports.deals import closed_deals, is_converted
 from deedbook.schema.books import NEIGHBORHOOD
-from deedbook.sources.books import Source, Tables, open_books
+from deedbook.sources.books import Source, Tables, open_books, shared
 
 
 def neighborhood_price_per_sqft(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,10 +83,13 @@ def open_house_turnout(spark: SparkSession, source: Source) -> DataFrame:
     A deal weighs once per open house of its listing.
     """
     books = open_books(spark, source)
-    open_houses = _tier_weights(books["open_houses"], "listing_id", "attendees_count", policy.TURNOUT_TIERS)
+    held = books["open_houses"].select("listing_id", "attendees_count")
+    listed = books["listings"].select("listing_id", "list_date", "asking_price")
+    held, listed, deals = in_same_buckets([held, listed, _closings(books)], ["listing_id"])
+    open_houses = _tier_weights(held, "listing_id", "attendees_count", policy.TURNOUT_TIERS)
     listings = (
-        _deals_per(closed_deals(books), "listing_id")
-        .join(books["listings"], "listing_id")
+        _deals_per(deals, "listing_id")
+        .join(listed, "listing_id")
         .withColumn("days", F.col("closing_days") - F.col("deals") * F.unix_date("list_date"))
     )
     return (
@@ -100,6 +104,10 @@ def open_house_turnout(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _closings(books: Tables) -> DataFrame:
+    return closed_deals(books).select("listing_id", "agreed_price", "closing_date")
+
+
 def _deals_per(deals: DataFrame, key: str) -> DataFrame:
     return deals.groupBy(key).agg(
         F.count("*").alias("deals"),
@@ -108,8 +116,11 @@ def _deals_per(deals: DataFrame, key: str) -> DataFrame:
     )
 
 
+@shared
 def _deals_per_home(books: Tables) -> DataFrame:
-    return _deals_per(closed_listings(books), "property_id").join(books["brokerage_properties"], "property_id")
+    deals = lookup_stored(_closings(books), books["listings"].select("listing_id", "property_id"), ["listing_id"])
+    homes = books["brokerage_properties"].select("property_id", *NEIGHBORHOOD, "sqft")
+    return _deals_per(deals, "property_id").drop("closing_days").join(homes, "property_id")
 
 
 def _tier_weights(rows: DataFrame, key: str, measure: str, tiers: policy.Tiers) -> DataFrame:

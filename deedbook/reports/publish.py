@@ -15,7 +15,7 @@ from deedbook.operators.summaries import row_counts
 from deedbook.reports import clients, market, profit
 from deedbook.reports.deals import with_amounts
 from deedbook.schema.books import NEIGHBORHOOD
-from deedbook.sources.books import Source, Tables, open_books
+from deedbook.sources.books import SharedBooks, Source, Tables, open_books
 from deedbook.sources.store import TableStore
 
 REPORTS = {
@@ -39,7 +39,7 @@ DEAL_FACTS = "deal_facts"
 
 def publish_reports(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write all ten reports from one state of the books, and count the rows of each as written."""
-    books = open_books(spark, source)
+    books = SharedBooks(spark, open_books(spark, source))
     store = TableStore(spark, target)
     store.replace_all(LazyTables(spark, REPORTS, lambda name: REPORTS[name](spark, books)))
     store.commit()
