@@ -3,11 +3,12 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deedbook.operators import joins, merge
+from deedbook.operators import joins, merge, versions
 from deedbook.plans.load import Load
 from deedbook.sources.csv_records import read_csv_records
 from deedbook.sources.feed_csv import read_feed_csv, write_feed_csv
@@ -153,3 +154,17 @@ def test_gzipped_files_read_like_plain_ones_without_a_copy_of_their_lines(spark,
     assert sum(rows.count() for rows in copies) < 20
     assert zipped[-1] == [(3, True), (2002, False)]
     assert zipped == read("csv", bytes)
+
+
+def test_only_bad_lines_keep_their_numbers_as_text(spark):
+    load = load_of(spark, [feed_line(1, sqft="900"), feed_line(2, sqft="800", bedrooms="studio")])
+    assert sorted(tuples(load["checked_lines"], "line_id", "sqft")) == [(1, None), (2, "800")]
+    assert tuples(load["staging_raw_data"], "raw_id", "sqft") == [(1, 900)]
+    assert tuples(load["rejected_lines"], "raw_id", "sqft", "bedrooms") == [("2", "800", "studio")]
+
+
+def test_ascending_ids_take_next_to_no_room_in_a_shuffled_batch():
+    batch = pa.table({"id": [-(2**63), 2**63 - 1, None, *range(100_000)]})
+    packed = versions._compressed(batch)
+    assert len(packed) < 2000
+    assert versions._decompressed(pa.py_buffer(packed)) == batch
