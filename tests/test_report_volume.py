@@ -4,7 +4,9 @@ import pytest
 
 from deedbook.definitions import definition
 from deedbook.operators import buckets
+from deedbook.plans import table_jobs
 from deedbook.reports.publish import publish_reports
+from deedbook.sources.scratch import materialize
 from deedbook.sources.store import TableStore
 from tests.support import assert_matches_sql, shuffled_columns
 
@@ -34,3 +36,10 @@ def test_a_table_with_a_hot_key_is_not_gathered_in_one_bucket(spark):
     hot = even.selectExpr("if(id % 10 > 0, 0, id) AS id")
     copied, left = buckets.in_same_buckets([even, hot], ["id"])
     assert copied.inputFiles() and left is hot
+
+
+def test_merged_revenues_get_their_addresses_without_a_shuffle(spark, awkward_folder, written_plans):
+    revenues = table_jobs.merge_revenues(spark, awkward_folder)
+    written_plans()
+    assert_matches_sql(materialize(revenues), awkward_folder, definition("merged_revenues"))
+    assert shuffled_columns(written_plans()) == []
