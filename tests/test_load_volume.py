@@ -168,3 +168,11 @@ def test_ascending_ids_take_next_to_no_room_in_a_shuffled_batch():
     packed = versions._compressed(batch)
     assert len(packed) < 2000
     assert versions._decompressed(pa.py_buffer(packed)) == batch
+
+
+@pytest.mark.usefixtures("as_if_large", "three_buckets", "short_ranges")
+def test_many_new_clients_are_numbered_in_order_without_shuffling_single_rows(spark, written_plans):
+    emails = [f"client{n * 7 % 41}@example.com" for n in range(40)]
+    load = load_of(spark, [feed_line(3 * n, client_email=email) for n, email in enumerate(emails, 1)])
+    assert sorted(tuples(load["clients"], "client_id", "email")) == list(enumerate(emails, 1))
+    assert not any("assigned_agent_id" in columns for columns in shuffled_columns(written_plans()))
