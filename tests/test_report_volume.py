@@ -5,6 +5,7 @@ import pytest
 from deedbook.definitions import definition
 from deedbook.operators import buckets
 from deedbook.plans import table_jobs
+from deedbook.reports.profit import state_market_dashboard
 from deedbook.reports.publish import publish_reports
 from deedbook.sources.scratch import materialize
 from deedbook.sources.store import TableStore
@@ -43,3 +44,10 @@ def test_merged_revenues_get_their_addresses_without_a_shuffle(spark, awkward_fo
     written_plans()
     assert_matches_sql(materialize(revenues), awkward_folder, definition("merged_revenues"))
     assert shuffled_columns(written_plans()) == []
+
+
+def test_the_dashboard_shuffles_no_single_deals_or_bookings(spark, awkward_folder, written_plans):
+    dashboard = materialize(state_market_dashboard(spark, awkward_folder))
+    assert_matches_sql(dashboard, awkward_folder, definition("state_totals"))
+    shuffles = shuffled_columns(written_plans())
+    assert shuffles and not any("transaction_id" in columns for columns in shuffles)
