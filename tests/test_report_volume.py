@@ -51,3 +51,10 @@ def test_the_dashboard_shuffles_no_single_deals_or_bookings(spark, awkward_folde
     assert_matches_sql(dashboard, awkward_folder, definition("state_totals"))
     shuffles = shuffled_columns(written_plans())
     assert shuffles and not any("transaction_id" in columns for columns in shuffles)
+
+
+def test_merged_open_houses_get_their_agents_without_a_shuffle(spark, awkward_folder, written_plans):
+    open_houses = table_jobs.merge_open_houses(spark, awkward_folder)
+    assert not any("attendees_count" in columns for columns in shuffled_columns(written_plans()))
+    assert_matches_sql(materialize(open_houses), awkward_folder, definition("merged_open_houses"))
+    assert shuffled_columns(written_plans()) == []
